@@ -1,0 +1,132 @@
+"""Uploaded files and the queue that they fill."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from premium_ledger.codes import RequestKind
+from premium_ledger.operators import staging, suggestions
+from premium_ledger.operators.keyed import distinct_keys, union_all
+from premium_ledger.plans import intake, posting
+from premium_ledger.queries import NEXT_RUN
+from premium_ledger.reports import uploads as upload_reports
+from premium_ledger.session import new_work_folder
+from premium_ledger.sources import uploads
+from premium_ledger.sources.desk import requests_of
+from premium_ledger.sources.report_files import export_report_csv, read_report_csv
+from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import Warehouse
+
+STAGING_COLUMNS = (
+    "id", "element_id", "policy_number", "created_at", "processed_flag", "processed_at", "error_msg",
+)
+
+
+def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.desk_files(read_table(spark, data_dir, "desk_requests"))
+
+
+def _upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = uploads.data_rows(uploads.read_uploads(uploaded_files(spark, data_dir)))
+    return staging.classify_upload(rows, read_table(spark, data_dir, "accepted"))
+
+
+def _imported(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
+    warehouse = Warehouse(spark, data_dir)
+    intake.import_uploads(warehouse, uploaded_files(spark, data_dir), as_of)
+    return warehouse
+
+
+def read_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untouched cells of every uploaded CSV file, row by row; refused files are recorded."""
+    sheets = uploads.read_upload_csv(uploaded_files(spark, data_dir))
+    return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
+
+
+def read_upload_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untouched cells of every uploaded workbook's first tab; refused files are recorded."""
+    sheets = uploads.read_upload_xlsx(uploaded_files(spark, data_dir))
+    return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
+
+
+def classify_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded row, cleaned and marked as blank, already accepted or good to queue."""
+    return _upload_report(spark, data_dir).drop("created_at")
+
+
+def upload_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file with failed rows, the list that its sender needs to correct it."""
+    return upload_reports.upload_row_errors(_upload_report(spark, data_dir))
+
+
+def import_uploads(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Import all uploads, and show each file's job with its status and row counts."""
+    return _imported(spark, data_dir, as_of).tables()["upload_jobs"].drop("created_at", "finished_at")
+
+
+def stage_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Import all uploads, and show staging with open numbers requeued and accepted ones flagged."""
+    return _imported(spark, data_dir, as_of).tables()["staging"].select(*STAGING_COLUMNS)
+
+
+def export_upload_report(
+    spark: SparkSession, data_dir: str, date_prefix: str | None = None
+) -> DataFrame:
+    """Export the row-by-row upload report as daily CSV files, and read them back."""
+    folder = new_work_folder(spark, "upload-report")
+    export_report_csv(_upload_report(spark, data_dir), folder, date_prefix)
+    return read_report_csv(spark, folder).select(
+        "job_id", "row_no", "report_date", "created_at", "policy_number", "element_id", "status",
+        "error_code",
+    )
+
+
+def refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Run the requested retries, and show the upload report with their outcomes and new counts."""
+    warehouse = Warehouse(spark, data_dir)
+    intake.record_report(warehouse, _upload_report(spark, data_dir))
+    retries = requests_of(read_table(spark, data_dir, "desk_requests"), RequestKind.REPROCESS)
+    posted = posting.reprocess_policies(warehouse, retries, as_of)
+    intake.refresh_report(warehouse, retries, posted["posting_outcomes"])
+    return upload_reports.with_job_counts(warehouse.tables()["upload_report"]).select(
+        "job_id", "row_no", "policy_number", "retried", "status", "error_code", "collection_id",
+        "success_count", "error_count",
+    )
+
+
+def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each number in the register or in a request is accepted or already waiting."""
+    tables = read_tables(spark, data_dir)
+    named = union_all(tables[name].select("policy_number") for name in ("policies", "desk_requests"))
+    numbers = distinct_keys(named, "policy_number")
+    return staging.flag_duplicates(numbers, tables["staging"], tables["accepted"])
+
+
+def pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that the next run will take, numbered in the order it takes them."""
+    tables = read_tables(spark, data_dir)
+    return staging.pending_queue(tables["staging"], tables["accepted"]).select(
+        "staging_id", "queue_pos", "policy_number", "element_id", "created_at"
+    )
+
+
+def latest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue with each policy only once, by its newest pending row."""
+    tables = read_tables(spark, data_dir)
+    return staging.latest_pending(tables["staging"], tables["accepted"])
+
+
+def dedupe_staging(
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean staging down to the newest row of each number, and show what is left."""
+    warehouse = Warehouse(spark, data_dir)
+    intake.dedupe_staging(warehouse, numbers)
+    return warehouse.tables()["staging"]
+
+
+def suggest_policy_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each staged number that names no policy, the one that was probably meant."""
+    tables = read_tables(spark, data_dir)
+    return suggestions.suggest_policy_numbers(tables["staging"], tables["policies"])

@@ -1,0 +1,77 @@
+"""Corrections to the books after the fact."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from premium_ledger.codes import RequestKind
+from premium_ledger.operators import numbering, removal, settlement
+from premium_ledger.operators.keyed import flag_key
+from premium_ledger.plans import maintenance
+from premium_ledger.queries import NEXT_RUN
+from premium_ledger.queries.intake import STAGING_COLUMNS
+from premium_ledger.sources.desk import requests_of
+from premium_ledger.sources.tables import Tables, read_tables
+from premium_ledger.sources.warehouse import Warehouse
+
+
+def _delete_requested(warehouse: Warehouse) -> Tables:
+    requests = requests_of(warehouse.tables()["desk_requests"], RequestKind.DELETE)
+    return maintenance.delete_collections(warehouse, requests)
+
+
+def delete_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the collections that users named, and show what each request removed and freed."""
+    return _delete_requested(Warehouse(spark, data_dir))["deletions"]
+
+
+def reset_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the collections that users named, and show staging with their policies' rows reset."""
+    warehouse = Warehouse(spark, data_dir)
+    reset = _delete_requested(warehouse)["staging"]
+    staging = flag_key(warehouse.tables()["staging"], reset, "id", "was_reset")
+    return staging.select("id", "was_reset", *STAGING_COLUMNS[1:])
+
+
+def discard_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove half-written collections, and show those that remain with their child row counts."""
+    warehouse = Warehouse(spark, data_dir)
+    maintenance.discard_failed(warehouse)
+    return removal.count_children(warehouse.tables())
+
+
+def resolve_netting_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice to net for each collection that was posted but never netted."""
+    tables = read_tables(spark, data_dir)
+    resolved = settlement.resolve_netting_invoice(tables["collections"], tables["invoices"])
+    return resolved.select(F.col("id").alias("collection_id"), "outcome", "netting_serial")
+
+
+def close_collections(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Close the collections that only lack their netted status, and show the state of all."""
+    warehouse = Warehouse(spark, data_dir)
+    closed = maintenance.close_collections(warehouse, as_of)["collections"]
+    return flag_key(warehouse.tables()["collections"], closed, "id", "closed_now").select(
+        F.col("id").alias("collection_id"), "closed_now", "status", "trn_id", "status_date"
+    )
+
+
+def assign_journal_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the draft journals, and show each one's code and whether it collides with the ledger."""
+    return maintenance.number_drafts(Warehouse(spark, data_dir))["draft_numbers"]
+
+
+def receipt_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent that each receipt inherits from the ledger, beside the one of its own collection."""
+    return numbering.receipt_agent(read_tables(spark, data_dir))
+
+
+def extract_ledger_period(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2023, 1, 1),
+    last: date = date(2023, 12, 31),
+) -> DataFrame:
+    """Write a period's ledger lines with their headers' codes as an extract, and read it back."""
+    return maintenance.extract_ledger_period(Warehouse(spark, data_dir), first, last)

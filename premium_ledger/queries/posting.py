@@ -1,0 +1,159 @@
+"""Posting runs. Each query commits a whole run and then shows one side of what it wrote."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from premium_ledger.codes import JournalType, RequestKind
+from premium_ledger.functions.money import as_totals
+from premium_ledger.operators import documents
+from premium_ledger.operators.keyed import flag_key, union_all
+from premium_ledger.operators.receivables import debit_notes, journal_ids
+from premium_ledger.plans import daily, posting
+from premium_ledger.queries import NEXT_RUN
+from premium_ledger.queries.intake import uploaded_files
+from premium_ledger.reports import runs
+from premium_ledger.reports.receivables import debit_note_dues
+from premium_ledger.sources.desk import requests_of
+from premium_ledger.sources.tables import Tables, read_table
+from premium_ledger.sources.warehouse import Warehouse
+
+
+def _post(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Tables, Tables]:
+    """Post the pending queue. Returns the rows that the run wrote and the tables after it."""
+    warehouse = Warehouse(spark, data_dir)
+    return posting.process_pending(warehouse, as_of), warehouse.tables()
+
+
+def _new_headers(posted: Tables) -> DataFrame:
+    return posted["gl_transactions"].where(F.col("trt_code") != JournalType.DEBIT_NOTE)
+
+
+def process_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Post the pending queue, and show each queue row's collection or the reason it has none."""
+    posted, _ = _post(spark, data_dir, as_of)
+    outcomes = posted["posting_outcomes"].drop("processed_at")
+    return outcomes.withColumnRenamed("request_id", "staging_id")
+
+
+def reprocess_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Post the policies that users asked to retry, and show each request's outcome."""
+    retries = requests_of(read_table(spark, data_dir, "desk_requests"), RequestKind.REPROCESS)
+    posted = posting.reprocess_policies(Warehouse(spark, data_dir), retries, as_of)
+    return posted["posting_outcomes"].drop("processed_at")
+
+
+def upload_to_ledger(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Import all uploads and post the resulting queue, and show the day's totals by outcome."""
+    files = uploaded_files(spark, data_dir)
+    return daily.upload_to_ledger(Warehouse(spark, data_dir), files, as_of).drop("processed_at")
+
+
+def quick_collections(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Collect the queue without commissions or journals, and show each row's outcome."""
+    return posting.quick_collections(Warehouse(spark, data_dir), as_of)["quick_outcomes"]
+
+
+def collection_documents(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+) -> DataFrame:
+    """The run's collections, each put together from its header, line, payment and summary."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return runs.collection_documents(posted)
+
+
+def status_history(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The status trail of all collections after the run, with the run's own entries marked."""
+    posted, after = _post(spark, data_dir, as_of)
+    new = posted["collections"].select(F.col("id").alias("collection_id"))
+    return flag_key(documents.status_history(after["collections"]), new, "collection_id", "is_new")
+
+
+def commission_accruals(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+) -> DataFrame:
+    """The commissions that the run accrued, each with its tax and its credit note."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return runs.accruals_with_tax(posted)
+
+
+def transaction_log(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The id, number, code and amount of every journal of the run."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return posted["transaction_log"].drop("created_at")
+
+
+def journal_headers(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The headers that the run added to the ledger, with fiscal period and narration."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return _new_headers(posted).select(
+        F.col("id").alias("trn_id"), "trt_code", "sub_type", "journal_no", "segment_code",
+        "journal_date", "fiscal_year", "fiscal_month", "source", "branch_id", "cashier_id",
+        *as_totals("total_amount"), "notes",
+    )
+
+
+def credit_note_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The expense, payable and withheld-tax lines of the run's credit notes."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return posted["gl_lines"].where(F.col("trt_code") == JournalType.CREDIT_NOTE).select(
+        "trn_id", "serial", "dr_cr", "account_code", "policy_number", "agent_id", "cpc_id",
+        "currency", *as_totals("amount", "amount_lc"),
+    )
+
+
+def receipt_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The cash and receivable lines of the run's receipts."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return posted["gl_lines"].where(F.col("trt_code") == JournalType.RECEIPT).select(
+        "trn_id", "serial", "dr_cr", "account_code", "customer_id", "agent_id", "payment_method",
+        "payee", "currency", "exrate", "amount", "amount_lc",
+    )
+
+
+def posted_invoices(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The open items of the run's journals, those of credit notes linked to their debit notes."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return runs.new_invoices(posted).select(
+        "serial", "trn_id", "line_serial", "customer_id", "trt_code",
+        *as_totals("amount", "amount_lc", "due_amount"),
+        "exrate", "status", "due_date", "debit_trn_id", "debit_invoice_serial",
+    )
+
+
+def nettings(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Which debit note each of the run's receipts pays."""
+    posted, _ = _post(spark, data_dir, as_of)
+    log = posted["netting_log"].select("netting_id", "collection_id")
+    return posted["nettings"].join(log, "netting_id").select(
+        "collection_id", "netting_id", "debit_trn_id", "debit_line", "invoice_serial",
+        "receipt_trn_id", "receipt_line", "amount", "amount_lc",
+    )
+
+
+def advance_journal_counters(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+) -> DataFrame:
+    """The yearly journal counters after the run, and how far it moved each."""
+    posted, after = _post(spark, data_dir, as_of)
+    return runs.counter_movements(after["ledger_setup"], _new_headers(posted))
+
+
+def settle_dues(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """What every debit note still has due after the run, and whether the run settled it."""
+    posted, after = _post(spark, data_dir, as_of)
+    settled = journal_ids(debit_notes(posted["gl_transactions"]))
+    return flag_key(debit_note_dues(after), settled, "trn_id", "settled").select(
+        "trn_id", "settled", "due_amount_fc", "due_amount_lc", "details_due_fc", "details_due_lc",
+        "invoice_due",
+    )
+
+
+def accept_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """The accepted and staging lists after the run has moved its successes from one to the other."""
+    _, after = _post(spark, data_dir, as_of)
+    lists = (after[name].withColumn("list_name", F.lit(name)) for name in ("accepted", "staging"))
+    return union_all(lists).select(
+        "list_name", "id", "policy_number", "created_at", "collection_id", "collection_serial"
+    )
