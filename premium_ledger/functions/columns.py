@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def renamed(**columns: Column | str) -> list[Column]:
     """Existing columns, or expressions, under the names of the keywords."""
     return [
-        (F.col(column) if isinstance(column, str) else column).alias(name)
+        F.expr(f"{column} AS {name}") if isinstance(column, str) else column.alias(name)
         for name, column in columns.items()
     ]
 

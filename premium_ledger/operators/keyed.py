@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
@@ -70,7 +70,7 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if int(size) <= max_bytes else table
 
 
-def highest(rows: DataFrame, *columns: str) -> list[int]:
+def highest(rows: DataFrame, *columns: Column | str) -> list[int]:
     """The greatest value of each column, 0 where there is none. New ids continue from these."""
     return [value or 0 for value in rows.agg(*map(F.max, columns)).first()]
 

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,47 +29,26 @@ class DraftStatus:
 
 @dataclass(frozen=True)
 class HighWaterMarks:
-    """The last value of every series that a posting run continues."""
+    """Where the books stand: the last value of every series that a posting run continues."""
 
     collection_id: int
     collection_serial: int
-    trn_id: int
     invoice_serial: int
     accepted_id: int
     netting_id: int
     credit_note_no: int
     receipt_no: int
-
-
-def read_high_water_marks(tables: Tables, fiscal_year: int) -> HighWaterMarks:
-    def last_of(table: str, *columns: str) -> list[int]:
-        return highest(tables[table], *columns)
-
-    def last_number(trt_code: int) -> list[int]:
-        in_series = (F.col("trt_code") == trt_code) & (F.col("fiscal_year") == fiscal_year)
-        return highest(journal_counters(tables["ledger_setup"]).where(in_series), "journal_no")
-
-    found = run_together(tables["ledger_setup"].sparkSession, [
-        partial(last_of, "collections", "id", "serial"),
-        partial(last_of, "gl_transactions", "id"),
-        partial(last_of, "invoices", "serial"),
-        partial(last_of, "accepted", "id"),
-        partial(last_of, "nettings", "netting_id"),
-        partial(last_number, JournalType.CREDIT_NOTE),
-        partial(last_number, JournalType.RECEIPT),
-    ])
-    return HighWaterMarks(*(value for values in found for value in values))
+    trn_id: int
+    credited_agent: int | None
 
 
 def is_receipt() -> Column:
     return F.col("trt_code") == JournalType.RECEIPT
 
 
-def _commission_note_headers(gl_transactions: DataFrame, config: PostingConfig) -> DataFrame:
-    is_commission_note = (F.col("source") == config.collection_source) & F.col(
-        "segment_code"
-    ).contains(config.credit_note_prefix)
-    return journal_ids(gl_transactions.where(is_commission_note), "collection_id")
+def _is_commission_note(config: PostingConfig) -> Column:
+    has_prefix = F.col("segment_code").contains(config.credit_note_prefix)
+    return (F.col("source") == config.collection_source) & has_prefix
 
 
 def _invoiced_parties(invoices: DataFrame) -> DataFrame:
@@ -79,25 +57,44 @@ def _invoiced_parties(invoices: DataFrame) -> DataFrame:
 
 def commission_notes(tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """The ledger's invoiced commission notes, each with the ``party_id`` of its first invoice."""
-    headers = _commission_note_headers(tables["gl_transactions"], config)
-    return headers.join(_invoiced_parties(tables["invoices"]), "trn_id")
-
-
-def last_credited_agent(tables: Tables, config: PostingConfig = DEFAULTS) -> int | None:
-    """The party of the ledger's latest invoiced commission note."""
-    # The latest note almost always has an invoice, and then the two tables need not be joined.
-    [latest_id] = highest(_commission_note_headers(tables["gl_transactions"], config), "trn_id")
-    latest = _invoiced_parties(tables["invoices"]).where(F.col("trn_id") == latest_id).first()
-    if not (latest_id and latest):
-        latest = commission_notes(tables, config).orderBy(F.desc("trn_id")).first()
-    return latest["party_id"] if latest else None
+    headers = tables["gl_transactions"].where(_is_commission_note(config))
+    return journal_ids(headers, "collection_id").join(_invoiced_parties(tables["invoices"]), "trn_id")
+
+
+def _end_of_ledger(tables: Tables, config: PostingConfig) -> list[int | None]:
+    """The last journal's id, and the party of the last invoiced commission note."""
+    note_id = F.when(_is_commission_note(config), F.col("id"))
+    last_id, last_note_id = highest(tables["gl_transactions"], "id", note_id)
+    # The last note almost always has an invoice, and then the two tables need not be joined.
+    note = _invoiced_parties(tables["invoices"]).where(F.col("trn_id") == last_note_id).first()
+    if not (last_note_id and note):
+        note = commission_notes(tables, config).orderBy(F.desc("trn_id")).first()
+    return [last_id, note["party_id"] if note else None]
+
+
+def read_high_water_marks(
+    tables: Tables, fiscal_year: int, config: PostingConfig = DEFAULTS
+) -> HighWaterMarks:
+    counters = journal_counters(tables["ledger_setup"]).where(F.col("fiscal_year") == fiscal_year)
+    journal_numbers = [
+        F.when(F.col("trt_code") == trt_code, F.col("journal_no"))
+        for trt_code in (JournalType.CREDIT_NOTE, JournalType.RECEIPT)
+    ]
+    found = run_together(counters.sparkSession, [
+        lambda: highest(tables["collections"], "id", "serial"),
+        lambda: highest(tables["invoices"], "serial"),
+        lambda: highest(tables["accepted"], "id"),
+        lambda: highest(tables["nettings"], "netting_id"),
+        lambda: highest(counters, *journal_numbers),
+        lambda: _end_of_ledger(tables, config),
+    ])
+    return HighWaterMarks(*(value for values in found for value in values))
 
 
 def number_journals(
     policies: DataFrame,
     commissions: DataFrame,
     marks: HighWaterMarks,
-    ledger_agent: int | None,
     as_of: datetime,
     config: PostingConfig = DEFAULTS,
 ) -> DataFrame:
@@ -127,7 +124,7 @@ def number_journals(
     if config.receipt_agent == "own":
         credited = F.when(F.col("calc_flag") == 1, F.col("agent_id"))
     else:
-        credited = F.coalesce("credited_agent", F.lit(ledger_agent))
+        credited = F.coalesce("credited_agent", F.lit(marks.credited_agent))
     return placed.withColumns({
         "collection_id": rank + marks.collection_id,
         "collection_serial": rank + marks.collection_serial,

@@ -1,43 +1,57 @@
 """Cut the register and the ledger down to what a list of policy numbers can reach.
 
-A day's queue is tiny next to years of ledger. While its keys are few enough to broadcast, the large
-tables are filtered as they are scanned and only the matching rows are ever shuffled. With more keys
-than that the tables are left whole, and the joins that follow do the selecting.
+A day's queue is tiny next to years of ledger. While its keys are few enough to broadcast, each large
+table is scanned once and filtered on the spot, and only the matching rows are ever shuffled. With more
+keys than that the tables are left whole, and the joins that follow do the selecting.
 """
 
 from collections import ChainMap
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premium_ledger.operators.keyed import having_key
-from premium_ledger.session import pin
-from premium_ledger.sources.tables import LazyTables, Tables
+from premium_ledger.session import pin, run_together
+from premium_ledger.sources.tables import Tables
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_KEYS = 2_000_000
+
+# The column by which each table hangs on a journal.
 JOURNAL_KEYS = {"gl_transactions": "id", "gl_lines": "trn_id", "invoices": "trn_id"}
+# Pricing and posting never read these columns, and need not carry them.
+UNUSED_COLUMNS = {
+    "policies": ["subjects", "issue_date"],
+    "gl_lines": ["dr_cr", "customer_id", "currency", "exrate", "amount", "amount_lc", "journal_date"],
+}
 
 
-def _among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(ids.toDF("_wanted")), F.col(column) == F.col("_wanted"), "left_semi")
+def _matching(tables: Tables, name: str, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of a table whose ``column`` is among ``keys``, which must be few, in few partitions."""
+    rows = tables[name].drop(*UNUSED_COLUMNS.get(name, []))
+    wanted = F.broadcast(keys.toDF("wanted"))
+    return pin(rows.join(wanted, F.col(column) == F.col("wanted"), "left_semi").hint("rebalance"))
 
 
 def narrow_to_numbers(
-    tables: Tables, numbers: DataFrame, max_ids: int = MAX_BROADCAST_IDS
+    tables: Tables,
+    requests: DataFrame,
+    ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS),
+    max_keys: int = MAX_BROADCAST_KEYS,
 ) -> Tables:
-    """``tables`` with only the policies of ``numbers``, and at least their vouchers and journals."""
-    register = tables["policies"].drop("subjects")
-    policies = pin(having_key(register, numbers, "policy_number"))
-    if policies.count() > max_ids:
-        return ChainMap({"policies": policies}, tables)
-
-    vouchers = pin(_among(tables["vouchers"], "policy_id", policies.select("id")))
-    if vouchers.count() > max_ids:
-        return ChainMap({"policies": policies, "vouchers": vouchers}, tables)
-
-    def open_table(name: str) -> DataFrame:
-        if name not in JOURNAL_KEYS:
-            return tables[name]
-        return _among(tables[name], JOURNAL_KEYS[name], vouchers.select("trn_id"))
-
-    return ChainMap({"policies": policies, "vouchers": vouchers}, LazyTables(open_table))
+    """``tables`` with only the policies that pinned ``requests`` name, and at least their journals."""
+    if requests.count() > max_keys:
+        return ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
+    policies = _matching(tables, "policies", "policy_number", requests.select("policy_number"))
+    narrowed = {"policies": policies}
+
+    if policies.count() <= max_keys:
+        vouchers = narrowed["vouchers"] = _matching(tables, "vouchers", "policy_id", policies.select("id"))
+        if vouchers.count() <= max_keys:
+            scans = (
+                partial(_matching, tables, name, JOURNAL_KEYS[name], vouchers.select("trn_id"))
+                for name in ledger_tables
+            )
+            narrowed.update(zip(ledger_tables, run_together(requests.sparkSession, scans)))
+    return ChainMap(narrowed, tables)

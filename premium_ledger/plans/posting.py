@@ -7,6 +7,7 @@ writes nothing, uses no number and never stops another policy.
 import hashlib
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,27 +122,25 @@ def plan_posting(
     The same requests, tables and time always give the same rows, so an interrupted run can simply be
     started again. Raises ``JournalCodeCollision`` rather than reuse a code.
     """
+    spark = requests.sparkSession
     requests = pin(requests.select("request_id", "policy_number", "created_at"))
-    reached = narrow_to_numbers(tables, requests)
-    (verdicts, commissions), marks, ledger_agent = run_together(requests.sparkSession, [
-        lambda: _assess(requests, reached, as_of, config),
-        lambda: numbering.read_high_water_marks(tables, as_of.year),
-        lambda: numbering.last_credited_agent(tables, config),
+    reached, marks = run_together(spark, [
+        partial(narrow_to_numbers, tables, requests),
+        partial(numbering.read_high_water_marks, tables, as_of.year, config),
     ])
-    valid = verdicts.where(F.col("error_code").isNull()).drop("error_code", "is_accepted")
-    journals = pin(numbering.number_journals(valid, commissions, marks, ledger_agent, as_of, config))
-    _require_unused_codes(journals, tables["gl_transactions"], as_of)
-
+    verdicts, commissions = _assess(requests, reached, as_of, config)
+    valid = verdicts.where("error_code IS NULL").drop("error_code", "is_accepted")
+    journals = pin(numbering.number_journals(valid, commissions, marks, as_of, config))
     receipts = journals.where(numbering.is_receipt())
-    outcomes = _outcomes(requests, verdicts, receipts, as_of, accepted_status)
-    writes = [
-        append("posting_outcomes", outcomes),
-        upsert("gl_transactions", settlement.settle_dues(receipts, reached)),
-        upsert("invoices", settlement.settle_invoices(receipts, reached["invoices"])),
-        delete("staging", having_key(tables["staging"], receipts, "policy_number")),
-        *_new_rows(journals, config),
-    ]
-    return Batch(writes, _fingerprint([requests, verdicts, journals], as_of, config, accepted_status))
+
+    _, fingerprint, outcomes, new_rows, changed_rows = run_together(spark, [
+        partial(_require_unused_codes, journals, tables["gl_transactions"], as_of, config),
+        partial(_fingerprint, [requests, verdicts, journals], as_of, config, accepted_status),
+        partial(_outcomes, requests, verdicts, receipts, as_of, accepted_status),
+        partial(_new_rows, journals, config),
+        partial(_changed_rows, receipts, reached),
+    ])
+    return Batch([*changed_rows, append("posting_outcomes", outcomes), *new_rows], fingerprint)
 
 
 def _assess(
@@ -152,21 +151,26 @@ def _assess(
         F.min(F.struct("created_at", "request_id")).alias("queued")
     )
     policies = policies_by_number(tables["policies"], *CONTEXT_COLUMNS)
-    commissions = pin(posting_amounts(policies, tables, as_of, config))
+    commissions, resolved = run_together(requests.sparkSession, [
+        lambda: pin(posting_amounts(policies, tables, as_of, config)),
+        lambda: pin(resolve_ledger(policy_context(policies, tables, as_of, config), tables, config)),
+    ])
     counts = commissions.groupBy("policy_id").agg(F.count("*").alias("commission_rows"))
-    assessed = (
-        policy_context(policies, tables, as_of, config)
-        .transform(resolve_ledger, tables, config)
-        .transform(commission_eligibility, counts)
-    )
+    assessed = commission_eligibility(resolved, counts)
     verdicts = judge_numbers(numbers, assessed, tables["accepted"]).select(
         "policy_number", "queued", "is_accepted", "error_code", *POSTED_COLUMNS
     )
     return pin(verdicts), commissions
 
 
-def _require_unused_codes(journals: DataFrame, gl_transactions: DataFrame, as_of: datetime) -> None:
-    same_month = gl_transactions.where(F.col("segment_code").contains(f"-{as_of:%y-%m}-"))
+def _require_unused_codes(
+    journals: DataFrame, gl_transactions: DataFrame, as_of: datetime, config: PostingConfig
+) -> None:
+    code, month = F.col("segment_code"), f"{as_of:%y-%m}"
+    same_month = gl_transactions.where(
+        code.startswith(f"{config.credit_note_prefix}-{month}")
+        | code.startswith(f"{config.receipt_prefix}-{month}")
+    )
     collisions = numbering.segment_code_collisions(journals, same_month)
     count, example = collisions.agg(F.count("*"), F.min("segment_code")).first()
     if count:
@@ -203,6 +207,14 @@ def _outcomes(
     )
 
 
+def _changed_rows(receipts: DataFrame, tables: Tables) -> list[Write]:
+    return [
+        upsert("gl_transactions", settlement.settle_dues(receipts, tables)),
+        upsert("invoices", settlement.settle_invoices(receipts, tables["invoices"])),
+        delete("staging", having_key(tables["staging"], receipts, "policy_number")),
+    ]
+
+
 def _new_rows(journals: DataFrame, config: PostingConfig) -> list[Write]:
     receipts = journals.where(numbering.is_receipt())
     credit_notes = journals.where(~numbering.is_receipt())

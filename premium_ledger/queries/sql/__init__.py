@@ -1,0 +1,25 @@
+"""What each query returns, stated a second time in plain DuckDB SQL for the tests to compare with.
+
+A statement reads the business tables as views. It can also read other statements by their file names,
+which it lists in a ``-- uses:`` comment. Those about uploads need the files' contents as two more
+views, ``upload_files`` and ``upload_rows``, because SQL cannot open a workbook.
+"""
+
+import re
+from importlib.resources import files
+
+
+def _text(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _with_dependencies(name: str) -> list[str]:
+    used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", _text(name), re.MULTILINE)))
+    return [*(step for other in used for step in _with_dependencies(other)), name]
+
+
+def statement(name: str) -> str:
+    """The statement in ``<name>.sql``, made self-contained."""
+    steps = dict.fromkeys(_with_dependencies(name))
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in steps)
+    return f"WITH {definitions}\nSELECT * FROM {name}"

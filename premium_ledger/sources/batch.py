@@ -21,9 +21,9 @@ class Write:
     rows: DataFrame
 
     def stored_rows(self) -> DataFrame:
-        """The rows in the table's declared columns; for a delete, only their distinct keys."""
+        """The rows in the table's declared columns; for a delete, only their keys."""
         rows = conform(self.rows, self.table)
-        return rows.select(*TABLES[self.table].key).distinct() if self.mode == "delete" else rows
+        return rows.select(*TABLES[self.table].key) if self.mode == "delete" else rows
 
 
 def append(table: str, rows: DataFrame) -> Write:

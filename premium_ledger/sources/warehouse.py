@@ -69,8 +69,7 @@ class Warehouse:
 
     def stage(self, batch: Batch) -> list[Part]:
         """Write a batch's tables side by side without committing them."""
-        attempt = batch.fingerprint or uuid.uuid4().hex
-        writes = (partial(self._write, write, attempt) for write in batch.writes)
+        writes = (partial(self._write, write, batch.fingerprint) for write in batch.writes)
         return run_together(self.spark, writes)
 
     def compact(self, max_parts: int = 1) -> None:
@@ -92,15 +91,16 @@ class Warehouse:
             self._runs[commit["run_id"]] = [Part(**part) for part in commit["parts"]]
         return [part for parts in self._runs.values() for part in parts]
 
-    def _write(self, write: Write, attempt: str) -> Part:
+    def _write(self, write: Write, fingerprint: str | None) -> Part:
         version = self._next_version()
         stem = f"{write.table}/{version:010d}-{write.mode}"
-        receipt = f"{stem}-{attempt}.finished"
-        path = self._state.read(receipt)
-        if path is None:
-            path = f"{stem}-{uuid.uuid4().hex}"
-            rows = write.stored_rows().withColumn("_version", F.lit(version))
-            rows.write.parquet(f"{self.state_dir}/{path}")
+        receipt = f"{stem}-{fingerprint}.finished"
+        if fingerprint and (finished := self._state.read(receipt)):
+            return Part(write.table, write.mode, finished)
+        path = f"{stem}-{uuid.uuid4().hex}"
+        rows = write.stored_rows().withColumn("_version", F.lit(version))
+        rows.write.parquet(f"{self.state_dir}/{path}")
+        if fingerprint:
             self._state.create(receipt, path)
         return Part(write.table, write.mode, path)
 
