@@ -1,5 +1,7 @@
 """The row-by-row upload report as CSV files, one folder per day."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -36,4 +39,6 @@ def export_report_csv(report: DataFrame, folder: str, date_prefix: str | None =
 
 
 def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(folder)
+    # With a null marker that no cell can hold, only an unquoted empty cell reads as null.
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.schema(REPORT_SCHEMA).csv(folder)

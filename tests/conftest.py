@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from premium_ledger.session import build_session
+from tests.support.books import Books
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,8 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def books(spark, tmp_path) -> Books:
+    return Books(spark, tmp_path)
