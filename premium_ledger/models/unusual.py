@@ -94,7 +94,7 @@ def _usual_habits(journals: DataFrame) -> DataFrame:
 def score_unusual_journals(tables: Tables) -> DataFrame:
     """Every journal with its ``score``, its ``rank`` from the most unusual on, and the main ``reason``."""
     journals = pin(_describe(tables))
-    profiles = _usual_amounts(journals).join(_usual_habits(journals), "peers")
+    profiles = pin(_usual_amounts(journals).join(_usual_habits(journals), "peers"))
     surprises = {name: -F.log(F.col("shares")[F.col(name)]) for name in HABITS}
     surprises["amount"] = F.zeroifnull((F.col("size") - F.col("mean")) ** 2 / F.col("variance") / 2)
     strongest = F.greatest(*(

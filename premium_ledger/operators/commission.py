@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from premium_ledger.codes import JournalType, Line
@@ -174,6 +174,18 @@ def calculate_commissions(
     )
 
 
+def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
+    """Every rule that matches a quote, with its ``basis_rows`` and whether it ``pays`` or gives way."""
+    basis = with_age(counted_basis(_quoted_policies(requests, tables), tables, config), F.col("payment_date"))
+    # Only one agent's and the default rules of one scope and type compete, so these groups are tiny.
+    rivals = Window.partitionBy(*QUOTE, *RULE_SCOPE, "comm_type")
+    pays = F.col("rule_agent_id").isNotNull() | (F.count("rule_agent_id").over(rivals) == 0)
+    return match_commission_rules(basis, tables["commission_rules"], config).select(
+        *QUOTE, "days", *RULE_SCOPE, "rule_agent_id", "comm_type", "from_day", "to_day", "percentage",
+        "is_taxable", "basis_rows", pays.alias("pays"),
+    )
+
+
 def quote_totals(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """Answer every request with its totals: 0 if nothing is earned, null if the premium is."""
     basis = counted_basis(_quoted_policies(requests, tables), tables, config)

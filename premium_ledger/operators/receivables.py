@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from premium_ledger.codes import JournalType
 from premium_ledger.config import DEFAULTS, PostingConfig
-from premium_ledger.operators.keyed import lookup
+from premium_ledger.operators.keyed import distinct_keys, lookup
 from premium_ledger.sources.tables import Tables
 
 
@@ -31,13 +31,16 @@ def _with_first_invoice(journals: DataFrame, invoices: DataFrame) -> DataFrame:
     return journals.join(first, "trn_id", "left")
 
 
-def _with_line_facts(journals: DataFrame, gl_lines: DataFrame, config: PostingConfig) -> DataFrame:
-    has_cost_center = F.col("cpc_id").isNotNull()
-    facts = gl_lines.where(has_cost_center | bills_without_agent(config)).groupBy("trn_id").agg(
-        F.min(F.when(has_cost_center, F.struct("serial", "cpc_id")))["cpc_id"].alias("cpc_id"),
-        F.bool_or(bills_without_agent(config)).alias("billed_directly"),
+def _with_first_cost_center(journals: DataFrame, gl_lines: DataFrame) -> DataFrame:
+    first = gl_lines.dropna(subset=["cpc_id"]).groupBy("trn_id").agg(
+        F.min(F.struct("serial", "cpc_id"))["cpc_id"].alias("cpc_id")
     )
-    return journals.join(facts, "trn_id", "left")
+    return journals.join(first, "trn_id", "left")
+
+
+def _with_direct_billing(journals: DataFrame, gl_lines: DataFrame, config: PostingConfig) -> DataFrame:
+    direct = distinct_keys(gl_lines.where(bills_without_agent(config)), "trn_id")
+    return journals.join(direct.withColumn("billed_directly", F.lit(True)), "trn_id", "left")
 
 
 def _per_policy(
@@ -78,7 +81,7 @@ def resolve_cost_center(
     policies: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """Add ``cpc_id``, the first cost centre on any line of any of the policy's journals."""
-    journals = _with_line_facts(journal_ids(tables["gl_transactions"]), tables["gl_lines"], config)
+    journals = _with_first_cost_center(journal_ids(tables["gl_transactions"]), tables["gl_lines"])
     resolved = _per_policy(policies, tables["vouchers"], journals, _cost_center())
     return resolved.fillna(config.default_cost_center, ["cpc_id"])
 
@@ -90,7 +93,8 @@ def resolve_ledger(
     journals = (
         journal_ids(tables["gl_transactions"], "trt_code")
         .transform(_with_first_invoice, tables["invoices"])
-        .transform(_with_line_facts, tables["gl_lines"], config)
+        .transform(_with_first_cost_center, tables["gl_lines"])
+        .transform(_with_direct_billing, tables["gl_lines"], config)
     )
     billed_directly = _of_first_debit_note("billed_directly").alias("billed_directly")
     facts = [*_receivable(), _cost_center(), billed_directly]

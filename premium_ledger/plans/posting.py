@@ -18,7 +18,8 @@ from premium_ledger.functions.dates import time_literal
 from premium_ledger.operators import documents, ledger, numbering, quick, settlement
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import CONTEXT_COLUMNS, policies_by_number, policy_context
-from premium_ledger.operators.keyed import having_key, lookup, union_all
+from premium_ledger.operators.keyed import having_key, highest, lookup, union_all
+from premium_ledger.operators.ordered import assign_ids
 from premium_ledger.operators.receivables import resolve_ledger
 from premium_ledger.operators.scope import narrow_to_numbers
 from premium_ledger.operators.staging import pending_rows
@@ -32,6 +33,7 @@ from premium_ledger.sources.batch import Batch, Store, Write, append, delete, re
 from premium_ledger.sources.desk import as_requests
 from premium_ledger.sources.tables import Tables
 
+REQUEST_COLUMNS = ("request_id", "policy_number", "created_at")
 POSTED_COLUMNS = (
     "policy_id", "customer_id", "agent_id", "payee", "branch_id", "payment_method", "currency",
     "exrate", "premium", "debit_trn_id", "invoice_serial", "cpc_id", "calc_flag",
@@ -123,7 +125,7 @@ def plan_posting(
     started again. Raises ``JournalCodeCollision`` rather than reuse a code.
     """
     spark = requests.sparkSession
-    requests = pin(requests.select("request_id", "policy_number", "created_at"))
+    requests = pin(requests.select(*REQUEST_COLUMNS))
     reached, marks = run_together(spark, [
         partial(narrow_to_numbers, tables, requests),
         partial(numbering.read_high_water_marks, tables, as_of.year, config),
@@ -143,6 +145,20 @@ def plan_posting(
     return Batch([*changed_rows, append("posting_outcomes", outcomes), *new_rows], fingerprint)
 
 
+def preview_posting(
+    requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig = DEFAULTS
+) -> DataFrame:
+    """The outcomes that posting ``requests`` would have, without building a single journal."""
+    requests = pin(requests.select(*REQUEST_COLUMNS))
+    verdicts, _ = _assess(requests, narrow_to_numbers(tables, requests), as_of, config)
+    last_id, last_serial = highest(tables["collections"], "id", "serial")
+    valid = verdicts.where("error_code IS NULL").select("policy_number", "queued.*")
+    collections = assign_ids(valid, ["created_at", "request_id"], "rank").withColumns({
+        "collection_id": F.col("rank") + last_id, "collection_serial": F.col("rank") + last_serial,
+    })
+    return _outcomes(requests, verdicts, collections, as_of, Status.ERROR)
+
+
 def _assess(
     requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig
 ) -> tuple[DataFrame, DataFrame]:
@@ -180,13 +196,13 @@ def _require_unused_codes(
 def _outcomes(
     requests: DataFrame,
     verdicts: DataFrame,
-    receipts: DataFrame,
+    collections: DataFrame,
     as_of: datetime,
     accepted_status: str,
 ) -> DataFrame:
     """Only the first request of a valid number succeeds; its repeats find it already processed."""
     by_number = verdicts.select("policy_number", "is_accepted", "error_code", "queued").join(
-        receipts.select("policy_number", "collection_id", "collection_serial"),
+        collections.select("policy_number", "collection_id", "collection_serial"),
         "policy_number", "left",
     )
     succeeds = F.col("error_code").isNull() & (F.col("request_id") == F.col("queued.request_id"))

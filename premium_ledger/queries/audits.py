@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.reports import audits
-from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import open_books
 
 
 def unbalanced_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journals that lack a header or lines, or whose two sides differ."""
-    return audits.unbalanced_journals(read_tables(spark, data_dir))
+    return audits.unbalanced_journals(open_books(spark, data_dir))
 
 
 def journal_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped and reused numbers in the yearly journal series."""
-    return audits.journal_number_gaps(read_table(spark, data_dir, "gl_transactions"))
+    return audits.journal_number_gaps(open_books(spark, data_dir)["gl_transactions"])
 
 
 def journal_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored journal counter is behind, ahead of or in step with the ledger."""
-    return audits.journal_counter_drift(read_tables(spark, data_dir))
+    return audits.journal_counter_drift(open_books(spark, data_dir))
 
 
 def orphan_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journals and open items of collections that no longer exist."""
-    return audits.orphan_journals(read_tables(spark, data_dir))
+    return audits.orphan_journals(open_books(spark, data_dir))
 
 
 def double_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premiums that were collected again."""
-    return audits.double_collections(read_table(spark, data_dir, "collections"))
+    return audits.double_collections(open_books(spark, data_dir)["collections"])
 
 
 def acceptance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection behind each accepted policy, and netted collections that nobody accepted."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return audits.acceptance_reconciliation(tables["accepted"], tables["collections"])
 
 
 def dues_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debit notes whose three records of the open balance disagree."""
-    return audits.dues_reconciliation(read_tables(spark, data_dir))
+    return audits.dues_reconciliation(open_books(spark, data_dir))
 
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each link between policy and ledger are empty or point to nothing."""
-    return audits.broken_references(read_tables(spark, data_dir))
+    return audits.broken_references(open_books(spark, data_dir))
 
 
 def booked_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-currency lines against the exchange rate of their day."""
-    return audits.booked_rate_check(read_tables(spark, data_dir))
+    return audits.booked_rate_check(open_books(spark, data_dir))

@@ -11,19 +11,25 @@ from premium_ledger.operators.receivables import resolve_ledger
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.reports import commissions as reports
 from premium_ledger.sources.desk import requests_of
-from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import open_books
 
 
 def calculate_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission and tax, rule by rule, of each policy and payment date that users asked about."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     quotes = requests_of(tables["desk_requests"], RequestKind.QUOTE)
     return commission.calculate_commissions(quotes, tables)
 
 
+def match_commission_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each quote is what it is: all rules that match it, those that an agent's rule overrides too."""
+    tables = open_books(spark, data_dir)
+    return commission.explain_quotes(requests_of(tables["desk_requests"], RequestKind.QUOTE), tables)
+
+
 def commission_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue lines that each policy earns commission on, per voucher."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return commission.commission_basis(policy_book(tables["policies"]), tables).select(
         "policy_id", "voucher_id", "trn_id", "cpc_id", "account_code", "line_agent_id",
         "effective_date",
@@ -32,7 +38,7 @@ def commission_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_amounts(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """The commissions of the whole book if it were paid now, as they would be booked."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return commission.posting_amounts(policy_book(tables["policies"]), tables, as_of)
 
 
@@ -40,7 +46,7 @@ def commission_eligibility(
     spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
 ) -> DataFrame:
     """Whether posting each policy now would book commission, and if not, why."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     policies = policy_book(tables["policies"])
     counts = commission.count_commissions(policies, tables, as_of)
     return validation.commission_eligibility(resolve_ledger(policies, tables), counts).select(
@@ -52,19 +58,19 @@ def commission_rule_usage(
     spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
 ) -> DataFrame:
     """How often each rule matches and pays across the book, to find dead and overridden ones."""
-    return reports.commission_rule_usage(read_tables(spark, data_dir), as_of)
+    return reports.commission_rule_usage(open_books(spark, data_dir), as_of)
 
 
 def commission_outlook(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """What each day of delay over the next thirty does to each agent's unpaid commission."""
-    return reports.commission_outlook(read_tables(spark, data_dir), as_of)
+    return reports.commission_outlook(open_books(spark, data_dir), as_of)
 
 
 def commission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past collections whose booked commission is not what the rules give."""
-    return reports.commission_audit(read_tables(spark, data_dir))
+    return reports.commission_audit(open_books(spark, data_dir))
 
 
 def commission_band_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ages at which the rules pay twice or not at all."""
-    return reports.commission_band_conflicts(read_table(spark, data_dir, "commission_rules"))
+    return reports.commission_band_conflicts(open_books(spark, data_dir)["commission_rules"])

@@ -11,7 +11,7 @@ from premium_ledger.operators.removal import named_collections
 from premium_ledger.reports import desk
 from premium_ledger.session import run_together
 from premium_ledger.sources.desk import requests_of
-from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import open_books
 
 # The desk's saved searches: list, terms and flag.
 SAVED_SEARCHES = (
@@ -23,23 +23,23 @@ SAVED_SEARCHES = (
 
 def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collections, successes and errors for every day since the first collection."""
-    return desk.daily_dashboard(read_table(spark, data_dir, "collections"))
+    return desk.daily_dashboard(open_books(spark, data_dir)["collections"])
 
 
 def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's list of collections, newest first, with the day's counts."""
-    return desk.collection_report(read_table(spark, data_dir, "collections"))
+    return desk.collection_report(open_books(spark, data_dir)["collections"])
 
 
 def collection_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection as one record with its customer's name and its lines."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return desk.collection_details(tables["collections"], tables["parties"])
 
 
 def recent_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred latest postings, less those that are gone or that users asked to delete."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     deleted = named_collections(requests_of(tables["desk_requests"], RequestKind.DELETE))
     recent = desk.recent_successes(tables["accepted"], tables["collections"])
     return lacking_key(recent, deleted, "collection_id").select(*recent.columns)
@@ -53,7 +53,7 @@ def search_records(
     last: date | None = None,
 ) -> DataFrame:
     """The hits of the given searches among the records of a period, newest first in each list."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return union_all(run_together(
         spark, (partial(desk.search_records, tables, *search, first, last) for search in searches)
     ))

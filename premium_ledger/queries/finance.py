@@ -6,51 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.reports import accounts, receivables
-from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import open_books
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's opening balance, movements and closing balance, month by month."""
-    return accounts.trial_balance(read_table(spark, data_dir, "gl_lines"))
+    return accounts.trial_balance(open_books(spark, data_dir)["gl_lines"])
 
 
 def agent_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's commission earned and paid, journal by journal, with the running balance."""
-    return accounts.agent_statement(read_table(spark, data_dir, "gl_lines"))
+    return accounts.agent_statement(open_books(spark, data_dir)["gl_lines"])
 
 
 def withheld_tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax withheld from each agent per month and in the year to date."""
-    return accounts.withheld_tax_report(read_tables(spark, data_dir))
+    return accounts.withheld_tax_report(open_books(spark, data_dir))
 
 
 def commission_expense_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of revenue goes to commission, by year and cost centre with all subtotals."""
-    return accounts.commission_expense_rollup(read_table(spark, data_dir, "gl_lines"))
+    return accounts.commission_expense_rollup(open_books(spark, data_dir)["gl_lines"])
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """Each customer's unpaid premium by how long it is overdue."""
-    return receivables.receivables_aging(read_tables(spark, data_dir), as_of)
+    return receivables.receivables_aging(open_books(spark, data_dir), as_of)
 
 
 def revalue_open_receivables(
     spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
 ) -> DataFrame:
     """The exchange gain or loss on each open foreign-currency debit note."""
-    return receivables.revalue_open_receivables(read_tables(spark, data_dir), as_of)
+    return receivables.revalue_open_receivables(open_books(spark, data_dir), as_of)
 
 
 def allocate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a customer's debit notes each payment covers, oldest first."""
-    return receivables.allocate_receipts(read_table(spark, data_dir, "gl_lines"))
+    return receivables.allocate_receipts(open_books(spark, data_dir)["gl_lines"])
 
 
 def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's cluster of policies that share debit notes, with the cluster's dues."""
-    return receivables.settlement_clusters(read_tables(spark, data_dir))
+    return receivables.settlement_clusters(open_books(spark, data_dir))
 
 
 def payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's group of holders and payers, with the group's unpaid premium."""
-    return receivables.payer_groups(read_tables(spark, data_dir))
+    return receivables.payer_groups(open_books(spark, data_dir))

@@ -7,48 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from premium_ledger.models import forecast, lateness, unusual
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.reports import activity
-from premium_ledger.sources.tables import read_table, read_tables
+from premium_ledger.sources.warehouse import open_books
 
 
 def collection_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """The share of each month's policies that had been collected after each further month."""
-    return activity.collection_cohorts(read_tables(spark, data_dir), as_of.date())
+    return activity.collection_cohorts(open_books(spark, data_dir), as_of.date())
 
 
 def collection_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long collections take between statuses: mean, median, 95th percentile and worst."""
-    return activity.collection_step_times(read_table(spark, data_dir, "collections"))
+    return activity.collection_step_times(open_books(spark, data_dir)["collections"])
 
 
 def approx_agent_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers each agent bills, per month and in all."""
-    return activity.approx_agent_reach(read_table(spark, data_dir, "gl_lines"))
+    return activity.approx_agent_reach(open_books(spark, data_dir)["gl_lines"])
 
 
 def approx_days_to_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many days half, nine tenths and nearly all of each branch's premiums take."""
-    return activity.approx_days_to_collect(read_tables(spark, data_dir))
+    return activity.approx_days_to_collect(open_books(spark, data_dir))
 
 
 def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents that have two percent or more of the ledger's agent lines."""
-    return activity.heavy_agents(read_table(spark, data_dir, "gl_lines"))
+    return activity.heavy_agents(open_books(spark, data_dir)["gl_lines"])
 
 
 def predict_late_collection(
     spark: SparkSession, data_dir: str, split: date = date(2023, 7, 1)
 ) -> DataFrame:
     """How likely each policy from ``split`` on is to be paid more than thirty days into its cover."""
-    return lateness.predict_late_collection(read_tables(spark, data_dir), split)
+    return lateness.predict_late_collection(open_books(spark, data_dir), split)
 
 
 def forecast_daily_collections(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Each branch's expected collections for the 31 days from ``first_day``, beside the actual ones."""
-    return forecast.forecast_daily_collections(read_table(spark, data_dir, "collections"), first_day)
+    return forecast.forecast_daily_collections(open_books(spark, data_dir)["collections"], first_day)
 
 
 def score_unusual_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All journals, ranked by how far they are from their agent's usual amounts, accounts and times."""
-    return unusual.score_unusual_journals(read_tables(spark, data_dir))
+    return unusual.score_unusual_journals(open_books(spark, data_dir))

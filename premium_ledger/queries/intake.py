@@ -15,38 +15,37 @@ from premium_ledger.session import new_work_folder
 from premium_ledger.sources import uploads
 from premium_ledger.sources.desk import requests_of
 from premium_ledger.sources.report_files import export_report_csv, read_report_csv
-from premium_ledger.sources.tables import read_table, read_tables
-from premium_ledger.sources.warehouse import Warehouse
+from premium_ledger.sources.warehouse import Warehouse, open_books
 
 STAGING_COLUMNS = (
     "id", "element_id", "policy_number", "created_at", "processed_flag", "processed_at", "error_msg",
 )
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.desk_files(read_table(spark, data_dir, "desk_requests"))
+def _uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.desk_files(open_books(spark, data_dir)["desk_requests"])
 
 
 def _upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = uploads.data_rows(uploads.read_uploads(uploaded_files(spark, data_dir)))
-    return staging.classify_upload(rows, read_table(spark, data_dir, "accepted"))
+    rows = uploads.data_rows(uploads.read_uploads(_uploaded_files(spark, data_dir)))
+    return staging.classify_upload(rows, open_books(spark, data_dir)["accepted"])
 
 
 def _imported(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
     warehouse = Warehouse(spark, data_dir)
-    intake.import_uploads(warehouse, uploaded_files(spark, data_dir), as_of)
+    intake.import_uploads(warehouse, _uploaded_files(spark, data_dir), as_of)
     return warehouse
 
 
 def read_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untouched cells of every uploaded CSV file, row by row; refused files are recorded."""
-    sheets = uploads.read_upload_csv(uploaded_files(spark, data_dir))
+    sheets = uploads.read_upload_csv(_uploaded_files(spark, data_dir))
     return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
 
 
 def read_upload_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untouched cells of every uploaded workbook's first tab; refused files are recorded."""
-    sheets = uploads.read_upload_xlsx(uploaded_files(spark, data_dir))
+    sheets = uploads.read_upload_xlsx(_uploaded_files(spark, data_dir))
     return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
 
 
@@ -83,12 +82,12 @@ def export_upload_report(
 
 
 def refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
-    """Run the requested retries, and show the upload report with their outcomes and new counts."""
+    """The upload report with the outcomes of the requested retries laid over it, and new counts."""
     warehouse = Warehouse(spark, data_dir)
+    tables = warehouse.tables()
+    retries = requests_of(tables["desk_requests"], RequestKind.REPROCESS)
     intake.record_report(warehouse, _upload_report(spark, data_dir))
-    retries = requests_of(read_table(spark, data_dir, "desk_requests"), RequestKind.REPROCESS)
-    posted = posting.reprocess_policies(warehouse, retries, as_of)
-    intake.refresh_report(warehouse, retries, posted["posting_outcomes"])
+    intake.refresh_report(warehouse, retries, posting.preview_posting(retries, tables, as_of))
     return upload_reports.with_job_counts(warehouse.tables()["upload_report"]).select(
         "job_id", "row_no", "policy_number", "retried", "status", "error_code", "collection_id",
         "success_count", "error_count",
@@ -97,7 +96,7 @@ def refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RU
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each number in the register or in a request is accepted or already waiting."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     named = union_all(tables[name].select("policy_number") for name in ("policies", "desk_requests"))
     numbers = distinct_keys(named, "policy_number")
     return staging.flag_duplicates(numbers, tables["staging"], tables["accepted"])
@@ -105,7 +104,7 @@ def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that the next run will take, numbered in the order it takes them."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return staging.pending_queue(tables["staging"], tables["accepted"]).select(
         "staging_id", "queue_pos", "policy_number", "element_id", "created_at"
     )
@@ -113,7 +112,7 @@ def pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue with each policy only once, by its newest pending row."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return staging.latest_pending(tables["staging"], tables["accepted"])
 
 
@@ -128,5 +127,5 @@ def dedupe_staging(
 
 def suggest_policy_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each staged number that names no policy, the one that was probably meant."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return suggestions.suggest_policy_numbers(tables["staging"], tables["policies"])

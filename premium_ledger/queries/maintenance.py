@@ -12,8 +12,8 @@ from premium_ledger.plans import maintenance
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.queries.intake import STAGING_COLUMNS
 from premium_ledger.sources.desk import requests_of
-from premium_ledger.sources.tables import Tables, read_tables
-from premium_ledger.sources.warehouse import Warehouse
+from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.warehouse import Warehouse, open_books
 
 
 def _delete_requested(warehouse: Warehouse) -> Tables:
@@ -43,7 +43,7 @@ def discard_failed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_netting_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice to net for each collection that was posted but never netted."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     resolved = settlement.resolve_netting_invoice(tables["collections"], tables["invoices"])
     return resolved.select(F.col("id").alias("collection_id"), "outcome", "netting_serial")
 
@@ -64,7 +64,7 @@ def assign_journal_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent that each receipt inherits from the ledger, beside the one of its own collection."""
-    return numbering.receipt_agent(read_tables(spark, data_dir))
+    return numbering.receipt_agent(open_books(spark, data_dir))
 
 
 def extract_ledger_period(

@@ -11,13 +11,12 @@ from premium_ledger.operators.keyed import union_all
 from premium_ledger.plans.posting import screen_policies
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.sources.desk import requests_of
-from premium_ledger.sources.tables import read_tables
-from premium_ledger.sources.warehouse import Warehouse
+from premium_ledger.sources.warehouse import Warehouse, open_books
 
 
 def lookup_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each find request with the policy, its first insured subject and who is billed."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     requests = requests_of(tables["desk_requests"], RequestKind.FIND)
     return context.lookup_policies(requests, tables).select(
         "request_id", "found", "policy_id", "currency", "net_premium", "customer_name",
@@ -27,7 +26,7 @@ def lookup_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_context(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """The payer, agent, branch, defaults and exchange rate that each policy would be posted with."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     policies = context.policies_by_number(tables["policies"], *context.CONTEXT_COLUMNS)
     return context.policy_context(policies, tables, as_of).select(
         "policy_number", "policy_id", "customer_id", "payee", "agent_id", "currency", "premium",
@@ -37,7 +36,7 @@ def policy_context(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RU
 
 def resolve_receivable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debit note and invoice that each policy's payment would settle."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     return receivables.resolve_receivable(context.policy_book(tables["policies"]), tables).select(
         "policy_id",
         *renamed(trn_id="debit_trn_id", invoice_serial="invoice_serial", found="receivable_found"),
@@ -46,13 +45,13 @@ def resolve_receivable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centre that bears each policy's commission."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     policies = context.policy_book(tables["policies"])
     return receivables.resolve_cost_center(policies, tables).select("policy_id", "cpc_id")
 
 
 def validate_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """Whether each registered or staged number could be posted, or the first reason why not."""
-    tables = read_tables(spark, data_dir)
+    tables = open_books(spark, data_dir)
     numbers = union_all(tables[name].select("policy_number") for name in ("policies", "staging"))
     return screen_policies(Warehouse(spark, data_dir), numbers, as_of)

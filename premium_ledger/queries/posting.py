@@ -12,12 +12,12 @@ from premium_ledger.operators.keyed import flag_key, union_all
 from premium_ledger.operators.receivables import debit_notes, journal_ids
 from premium_ledger.plans import daily, posting
 from premium_ledger.queries import NEXT_RUN
-from premium_ledger.queries.intake import uploaded_files
 from premium_ledger.reports import runs
 from premium_ledger.reports.receivables import debit_note_dues
 from premium_ledger.sources.desk import requests_of
-from premium_ledger.sources.tables import Tables, read_table
-from premium_ledger.sources.warehouse import Warehouse
+from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.uploads import desk_files
+from premium_ledger.sources.warehouse import Warehouse, open_books
 
 
 def _post(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Tables, Tables]:
@@ -37,16 +37,29 @@ def process_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
     return outcomes.withColumnRenamed("request_id", "staging_id")
 
 
+def preview_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """A dry run: what posting the queue would answer for each row, with nothing written."""
+    tables = open_books(spark, data_dir)
+    outcomes = posting.preview_posting(posting.pending_requests(tables["staging"], tables), tables, as_of)
+    return outcomes.drop("processed_at").withColumnRenamed("request_id", "staging_id")
+
+
+def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Post the pending queue, and show the run's totals by outcome."""
+    posted, _ = _post(spark, data_dir, as_of)
+    return runs.run_summary(posted)
+
+
 def reprocess_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """Post the policies that users asked to retry, and show each request's outcome."""
-    retries = requests_of(read_table(spark, data_dir, "desk_requests"), RequestKind.REPROCESS)
+    retries = requests_of(open_books(spark, data_dir)["desk_requests"], RequestKind.REPROCESS)
     posted = posting.reprocess_policies(Warehouse(spark, data_dir), retries, as_of)
     return posted["posting_outcomes"].drop("processed_at")
 
 
 def upload_to_ledger(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """Import all uploads and post the resulting queue, and show the day's totals by outcome."""
-    files = uploaded_files(spark, data_dir)
+    files = desk_files(open_books(spark, data_dir)["desk_requests"])
     return daily.upload_to_ledger(Warehouse(spark, data_dir), files, as_of).drop("processed_at")
 
 
@@ -97,7 +110,7 @@ def journal_headers(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
 def credit_note_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """The expense, payable and withheld-tax lines of the run's credit notes."""
     posted, _ = _post(spark, data_dir, as_of)
-    return posted["gl_lines"].where(F.col("trt_code") == JournalType.CREDIT_NOTE).select(
+    return runs.lines_of(posted, JournalType.CREDIT_NOTE).select(
         "trn_id", "serial", "dr_cr", "account_code", "policy_number", "agent_id", "cpc_id",
         "currency", *as_totals("amount", "amount_lc"),
     )
@@ -106,7 +119,7 @@ def credit_note_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT
 def receipt_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """The cash and receivable lines of the run's receipts."""
     posted, _ = _post(spark, data_dir, as_of)
-    return posted["gl_lines"].where(F.col("trt_code") == JournalType.RECEIPT).select(
+    return runs.lines_of(posted, JournalType.RECEIPT).select(
         "trn_id", "serial", "dr_cr", "account_code", "customer_id", "agent_id", "payment_method",
         "payee", "currency", "exrate", "amount", "amount_lc",
     )

@@ -145,10 +145,9 @@ def heavy_agents(gl_lines: DataFrame, percent: int = 2) -> DataFrame:
 
     Each task sends on one count per agent, which is as cheap as a sketch and has no error.
     """
-    lines = gl_lines.dropna(subset=["agent_id"])
-    return (
-        lines.groupBy("agent_id")
-        .agg(F.count("*").alias("line_estimate"))
-        .withColumn("total_lines", lines.agg(F.count("*")).scalar())
-        .where(F.col("line_estimate") * 100 >= F.col("total_lines") * percent)
+    counts = pin(
+        gl_lines.dropna(subset=["agent_id"]).groupBy("agent_id").agg(F.count("*").alias("line_estimate"))
+    )
+    return counts.withColumn("total_lines", counts.agg(F.sum("line_estimate")).scalar()).where(
+        F.col("line_estimate") * 100 >= F.col("total_lines") * percent
     )

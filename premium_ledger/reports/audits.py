@@ -11,13 +11,7 @@ from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.columns import constants, renamed
 from premium_ledger.functions.dates import day_of
 from premium_ledger.functions.money import convert, or_zero, total
-from premium_ledger.operators.keyed import (
-    broadcast_if_small,
-    distinct_keys,
-    lacking_key,
-    lookup,
-    union_all,
-)
+from premium_ledger.operators.keyed import broadcast_if_small, lacking_key, lookup, union_all
 from premium_ledger.operators.ordered import look_back
 from premium_ledger.operators.receivables import journal_ids
 from premium_ledger.operators.setup import SERIES, day_rates, journal_counters
@@ -201,21 +195,31 @@ def broken_references(tables: Tables, links: Mapping[str, str] = POSTING_LINKS)
 
     def values(column: str) -> DataFrame:
         table, name = column.split(".")
-        return tables[table].select(F.col(name).alias("value"))
-
-    def measure(source: str, target: str) -> DataFrame:
-        known = distinct_keys(values(target), "value").withColumn("known", F.lit(True))
-        dangles = F.col("value").isNotNull() & F.col("known").isNull()
-        rows = F.col("count")
-        return values(source).groupBy("value").count().join(known, "value", "left").agg(*renamed(
-            link=F.lit(source),
-            total_rows=F.zeroifnull(F.sum(rows)),
-            null_rows=F.zeroifnull(F.sum(F.when(F.col("value").isNull(), rows))),
-            dangling_rows=F.zeroifnull(F.sum(F.when(dangles, rows))),
-            dangling_values=F.count_if(dangles),
+        return tables[table].select(F.col(name).alias("value"), F.lit(column).alias("origin"))
+
+    def measure(target: str) -> DataFrame:
+        """Count each value once in the target and in all columns that point to it; no join is needed."""
+        sources = [source for source in links if links[source] == target]
+        uses = F.array(*(
+            F.struct(*constants(link=source, rows=F.count_if(F.col("origin") == source)))
+            for source in sources
         ))
+        return (
+            union_all(map(values, [target, *sources]))
+            .groupBy("value")
+            .agg(F.bool_or(F.col("origin") == target).alias("known"), uses.alias("uses"))
+            .select(F.col("value").isNull().alias("empty"), "known", F.inline("uses"))
+        )
 
-    return union_all(measure(source, target) for source, target in links.items())
+    rows, dangles = F.col("rows"), ~F.col("empty") & ~F.col("known")
+    measured = union_all(map(measure, dict.fromkeys(links.values())))
+    every_link = measured.sparkSession.range(1).select(F.explode(F.lit(list(links))).alias("link"))
+    return union_all([measured, every_link]).groupBy("link").agg(*renamed(
+        total_rows=F.zeroifnull(F.sum(rows)),
+        null_rows=F.zeroifnull(F.sum(F.when(F.col("empty"), rows))),
+        dangling_rows=F.zeroifnull(F.sum(F.when(dangles, rows))),
+        dangling_values=F.count_if(dangles & (rows > 0)),
+    ))
 
 
 def booked_rate_check(tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:

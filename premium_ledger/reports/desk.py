@@ -14,6 +14,7 @@ from premium_ledger.functions.text import has_all_terms
 from premium_ledger.operators.context import party_names
 from premium_ledger.operators.keyed import lookup
 from premium_ledger.operators.ordered import assign_ids, look_back
+from premium_ledger.session import pin
 from premium_ledger.sources.tables import Tables
 
 # The desk has always counted only posted collections as successes, although a finished one moves on
@@ -35,7 +36,7 @@ def daily_dashboard(
     success_statuses: Sequence[int] = SUCCESS_STATUSES,
 ) -> DataFrame:
     """The counts of every day from ``first`` through ``last``, or of the whole history."""
-    counted = (
+    counted = pin(
         collections.where(within_days("created_at", first, last))
         .groupBy(day_of("created_at").alias("report_date"))
         .agg(*dashboard_counts(success_statuses))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ID = "bigint"
 COUNT = "bigint"
@@ -27,12 +28,14 @@ class Table:
     """A table's columns and types.
 
     ``key`` names the columns by which an upsert or a delete addresses rows. ``optional`` columns
-    are filled by our own postings and read as null from a source that lacks them.
+    are filled by our own postings and read as null from a source that lacks them. A ``lenient`` column
+    is read from the first of its listed source columns that holds a value of the right type.
     """
 
     required: dict[str, str]
     key: tuple[str, ...] = ()
     optional: dict[str, str] = field(default_factory=dict)
+    lenient: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, str]:
@@ -67,6 +70,9 @@ BUSINESS_TABLES = {
              effective_date=TIME,
              subjects=_list_of(serial=CODE, description=TEXT, sum_insured=MONEY)),
         key=("id",),
+        # The names that different exports of the register give these columns.
+        lenient=dict(id=("id", "policy_id"), net_premium=("net_premium",),
+                     payment_method=("payment_method", "pay_method", "payment_method_id")),
     ),
     "parties": Table(
         dict(id=ID, name=TEXT, taxes=_list_of(account_code=CODE, percentage=PERCENT)), key=("id",)
@@ -243,13 +249,16 @@ LIVE_TABLES = {
 TABLES = BUSINESS_TABLES | POSTING_TABLES | DESK_TABLES | LIVE_TABLES
 
 
-def require_columns(rows: DataFrame, name: str) -> DataFrame:
-    """Return ``rows``, or fail if they lack a required column of the table ``name``."""
-    present = {column.lower() for column in rows.columns}
-    missing = [column for column in TABLES[name].required if column not in present]
+def from_source(rows: DataFrame, name: str) -> DataFrame:
+    """Outside rows as the table ``name``. Fails if they lack one of its required columns."""
+    table, present = TABLES[name], {column.lower() for column in rows.columns}
+    missing = [c for c in table.required if present.isdisjoint(table.lenient.get(c, [c]))]
     if missing:
         raise SchemaError(f"table {name} lacks the columns: {', '.join(missing)}")
-    return rows
+    for column, sources in table.lenient.items():
+        values = (F.col(source).try_cast(table.required[column]) for source in sources if source in present)
+        rows = rows.withColumn(column, F.coalesce(*values))
+    return conform(rows, name)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premium_ledger.schemas import BUSINESS_TABLES, TABLES, conform, empty_table, require_columns
+from premium_ledger.schemas import BUSINESS_TABLES, TABLES, empty_table, from_source
 
 Tables = Mapping[str, DataFrame]
 
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     if name not in BUSINESS_TABLES:
         return empty_table(spark, name)
-    return conform(require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), name), name)
+    return from_source(spark.read.parquet(f"{folder}/{name}.parquet"), name)
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

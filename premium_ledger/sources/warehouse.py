@@ -9,6 +9,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from premium_ledger.schemas import TABLES, empty_table
 from premium_ledger.session import new_work_folder, run_together
 from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write, replace
 from premium_ledger.sources.files import Folder
-from premium_ledger.sources.tables import LazyTables, Tables, read_table
+from premium_ledger.sources.tables import LazyTables, Tables, read_tables
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,10 @@ class Part:
 
 
 class Warehouse:
-    """The tables of ``data_dir``, with all changes kept under ``state_dir``. One writer at a time.
+    """The books in ``data_dir``, with all further changes kept under ``state_dir``.
 
-    Without a ``state_dir`` the changes go to a new folder in the cluster's shared folder.
+    Without a ``state_dir`` the changes go to a new folder in the cluster's shared folder. Runs on one
+    instance take turns; a run that another process overtakes fails without effect.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, state_dir: str | None = None):
@@ -40,6 +42,7 @@ class Warehouse:
         self.data_dir = data_dir
         self._state = Folder(spark, state_dir or new_work_folder(spark, "books"))
         self._runs: dict[str, list[Part]] = {}
+        self._turn = RLock()
 
     @property
     def state_dir(self) -> str:
@@ -47,7 +50,12 @@ class Warehouse:
 
     def tables(self) -> Tables:
         """The tables as the last finished run left them."""
-        return LazyTables(partial(self._current, self._parts()))
+        opening = open_books(self.spark, self.data_dir)
+        return LazyTables(partial(self._current, opening, self._parts()))
+
+    def written(self) -> Tables:
+        """The rows that all finished runs wrote, whatever became of them later."""
+        return LazyTables(partial(self._written, self._parts()))
 
     def run(self, job: Job, run_id: str | None = None) -> Tables:
         """Commit the batch that ``job`` plans from the current tables; return the rows it wrote.
@@ -55,17 +63,11 @@ class Warehouse:
         A ``run_id`` that has been committed before is not run again.
         """
         run_id = run_id or uuid.uuid4().hex
-        tables = self.tables()
-        if run_id not in self._runs:
-            commit_file = self._next_commit_file()
-            parts = self.stage(job(tables))
-            commit = {"run_id": run_id, "parts": [asdict(part) for part in parts]}
-            try:
-                self._state.create(commit_file, json.dumps(commit, indent=1))
-            except FileExistsError as clash:
-                raise ConcurrentRunError(f"run {run_id} was overtaken; start it again") from clash
-            self._runs[run_id] = parts
-        return LazyTables(partial(self._written, self._runs[run_id]))
+        with self._turn:
+            tables, version = self.tables(), self._next_version()
+            if run_id not in self._runs:
+                self._commit(run_id, version, self.stage(job(tables)))
+            return LazyTables(partial(self._written, self._runs[run_id]))
 
     def stage(self, batch: Batch) -> list[Part]:
         """Write a batch's tables side by side without committing them."""
@@ -82,14 +84,24 @@ class Warehouse:
     def _next_version(self) -> int:
         return len(self._runs) + 1
 
-    def _next_commit_file(self) -> str:
-        return f"commits/{self._next_version():010d}.json"
-
     def _parts(self) -> list[Part]:
-        while (text := self._state.read(self._next_commit_file())) is not None:
-            commit = json.loads(text)
-            self._runs[commit["run_id"]] = [Part(**part) for part in commit["parts"]]
-        return [part for parts in self._runs.values() for part in parts]
+        with self._turn:
+            while (text := self._state.read(_commit_file(self._next_version()))) is not None:
+                commit = json.loads(text)
+                self._runs[commit["run_id"]] = [Part(**part) for part in commit["parts"]]
+            return [part for parts in self._runs.values() for part in parts]
+
+    def _commit(self, run_id: str, version: int, parts: list[Part]) -> None:
+        commit = {
+            "run_id": run_id,
+            "data_dir": Folder(self.spark, self.data_dir).path,
+            "parts": [asdict(part) for part in parts],
+        }
+        try:
+            self._state.create(_commit_file(version), json.dumps(commit, indent=1))
+        except FileExistsError as clash:
+            raise ConcurrentRunError(f"run {run_id} was overtaken; start it again") from clash
+        self._runs[run_id] = parts
 
     def _write(self, write: Write, fingerprint: str | None) -> Part:
         version = self._next_version()
@@ -113,14 +125,13 @@ class Warehouse:
     def _written(self, parts: list[Part], name: str) -> DataFrame:
         return self._scan(parts, name, ("append", "upsert", "replace")).drop("_version")
 
-    def _current(self, parts: list[Part], name: str) -> DataFrame:
+    def _current(self, opening: Tables, parts: list[Part], name: str) -> DataFrame:
         parts = _live_parts(parts, name)
         if not parts:
-            return read_table(self.spark, self.data_dir, name)
+            return opening[name]
         rows = self._scan(parts, name, ("append", "upsert", "replace"))
         if parts[0].mode != "replace":
-            opening = read_table(self.spark, self.data_dir, name)
-            rows = opening.withColumn("_version", F.lit(0)).unionByName(rows)
+            rows = opening[name].withColumn("_version", F.lit(0)).unionByName(rows)
         if any(part.mode in ("upsert", "delete") for part in parts):
             changes = self._scan(parts, name, ("upsert", "delete"))
             same_key = [rows[column] == changes[column] for column in TABLES[name].key]
@@ -129,6 +140,18 @@ class Warehouse:
         return rows.drop("_version")
 
 
+def open_books(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a plain folder, or the current ones if it is the state folder of a warehouse."""
+    first_commit = Folder(spark, folder).read(_commit_file(1))
+    if first_commit is None:
+        return read_tables(spark, folder)
+    return Warehouse(spark, json.loads(first_commit)["data_dir"], folder).tables()
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 def _live_parts(parts: list[Part], name: str) -> list[Part]:
     """A table's writes from its last replacement on."""
     own = [part for part in parts if part.table == name]
