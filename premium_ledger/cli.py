@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger import queries
-from premium_ledger.operators.commission import calculate_commissions
+from premium_ledger.operators.quotes import calculate_commissions
 from premium_ledger.plans import daily, intake, maintenance, posting
 from premium_ledger.reports.runs import run_summary
 from premium_ledger.schemas import TABLES
@@ -37,10 +37,10 @@ STREAMS = {
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules in ``queries``, by name."""
+    """The public functions of the packages in ``queries``, by name."""
     modules = (
         importlib.import_module(f"{queries.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(queries.__path__) if not found.ispkg
+        for found in pkgutil.iter_modules(queries.__path__) if found.ispkg
     )
     return {
         name: function
@@ -140,7 +140,7 @@ def _stream(store: Store, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     query = all_queries()[options.name]
     timed = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    return query(spark, options.state or options.data, **timed)
+    return query(spark, Warehouse(spark, options.data, options.state).current_dir, **timed)
 
 
 def _parser() -> argparse.ArgumentParser:

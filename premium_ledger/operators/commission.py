@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premium_ledger.codes import JournalType, Line
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.dates import day_difference, day_literal
 from premium_ledger.functions.money import as_fraction, convert, round_money
-from premium_ledger.operators.context import policies_by_number, policy_currency
-from premium_ledger.operators.keyed import broadcast_if_small, distinct_keys, lookup
+from premium_ledger.operators.context import policy_currency
+from premium_ledger.operators.keyed import broadcast_if_small, lookup
 from premium_ledger.operators.receivables import journal_ids
 from premium_ledger.operators.setup import attach_fx_rate
 from premium_ledger.schemas import PERCENT, TOTAL
@@ -18,7 +18,6 @@ from premium_ledger.sources.tables import Tables
 
 PRICING_COLUMNS = ("agent_id", "net_premium", "effective_date")
 RULE_SCOPE = ["cpc_id", "account_code"]
-QUOTE = ["policy_number", "payment_date"]
 
 # Wide enough to hold a percentage of a premium, and tax on that, without rounding.
 EXACT_AMOUNT = "decimal(26,11)"
@@ -50,8 +49,8 @@ def commission_basis(
     """
     journals = journal_ids(tables["gl_transactions"])
     lines = lookup(_revenue_lines(tables), journals, "trn_id", "left_semi")
-    basis = lookup(_earning_vouchers(tables, config), lines, "trn_id", "inner")
-    return lookup(basis, policies, "policy_id", "inner")
+    vouchers = lookup(_earning_vouchers(tables, config), policies, "policy_id", "inner")
+    return lookup(vouchers, lines, "trn_id", "inner")
 
 
 def counted_basis(
@@ -158,49 +157,6 @@ def price_basis(
     )
 
 
-def _quoted_policies(requests: DataFrame, tables: Tables) -> DataFrame:
-    policies = policies_by_number(tables["policies"], *PRICING_COLUMNS)
-    return distinct_keys(requests, QUOTE).join(policies, "policy_number")
-
-
-def calculate_commissions(
-    requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS
-) -> DataFrame:
-    """Quote each distinct ``policy_number`` and ``payment_date``, rule by rule. Changes nothing."""
-    basis = commission_basis(_quoted_policies(requests, tables), tables, config)
-    return price_basis(basis, F.col("payment_date"), tables, config).select(
-        *QUOTE, "voucher_id", "comm_type", "days", "from_day", "to_day", "percentage", "tax_per",
-        "amount", "amount_with_tax",
-    )
-
-
-def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
-    """Every rule that matches a quote, with its ``basis_rows`` and whether it ``pays`` or gives way."""
-    basis = with_age(counted_basis(_quoted_policies(requests, tables), tables, config), F.col("payment_date"))
-    # Only one agent's and the default rules of one scope and type compete, so these groups are tiny.
-    rivals = Window.partitionBy(*QUOTE, *RULE_SCOPE, "comm_type")
-    pays = F.col("rule_agent_id").isNotNull() | (F.count("rule_agent_id").over(rivals) == 0)
-    return match_commission_rules(basis, tables["commission_rules"], config).select(
-        *QUOTE, "days", *RULE_SCOPE, "rule_agent_id", "comm_type", "from_day", "to_day", "percentage",
-        "is_taxable", "basis_rows", pays.alias("pays"),
-    )
-
-
-def quote_totals(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
-    """Answer every request with its totals: 0 if nothing is earned, null if the premium is."""
-    basis = counted_basis(_quoted_policies(requests, tables), tables, config)
-    totals = price_basis(basis, F.col("payment_date"), tables, config).groupBy(*QUOTE).agg(
-        F.sum("basis_rows").alias("commission_rows"),
-        counted_total("amount").alias("amount"),
-        counted_total("amount_with_tax").alias("amount_with_tax"),
-    )
-    earns_nothing = F.col("commission_rows").isNull()
-    return lookup(requests, totals, QUOTE).withColumns({
-        name: F.when(earns_nothing, 0).otherwise(F.col(name))
-        for name in ("commission_rows", "amount", "amount_with_tax")
-    })
-
-
 def posting_amounts(
     policies: DataFrame, tables: Tables, day: date, config: PostingConfig = DEFAULTS
 ) -> DataFrame:

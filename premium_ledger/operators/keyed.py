@@ -64,10 +64,14 @@ def flag_key(rows: DataFrame, others: DataFrame, keys: Keys, flag: str) -> DataF
     return lookup(rows, marked, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which starts from the sizes of the files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a setup list for broadcast if its files are small; a larger one is joined by shuffle."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(size) <= max_bytes else table
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
 
 
 def highest(rows: DataFrame, *columns: Column | str) -> list[int]:

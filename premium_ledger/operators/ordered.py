@@ -8,8 +8,9 @@ come from a sample and must be the same for both steps.
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from premium_ledger.session import pin
@@ -33,62 +34,84 @@ def assign_ids(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> D
     return placed.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
 
 
-def look_back(
-    rows: DataFrame,
-    order_by: Order,
-    partition_by: Sequence[str] = (),
-    *,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add what came strictly before each row of a series.
+@dataclass(frozen=True)
+class _Running:
+    """A sum, or else a last non-null value, that is taken along a series."""
 
-    ``position`` counts the series' rows from 1. Each of ``sums`` adds up an expression over the
-    earlier rows (0 if there are none), and each of ``latest`` is its last non-null earlier value.
-    Null is an ordinary value in ``partition_by``.
-    """
-    sums = {"position": F.lit(1).cast("bigint"), **(sums or {})}
-    values = {**sums, **(latest or {})}
+    name: str
+    value: Column
+    is_sum: bool
 
-    def so_far(name: str, column: str, window) -> Column:
-        gathered = F.sum(column) if name in sums else F.last(column, ignorenulls=True)
+    def before(self, stage: str, window: WindowSpec) -> Column:
+        """What the rows before this one in ``window`` come to."""
+        column = f"{stage}_{self.name}"
+        gathered = F.sum(column) if self.is_sum else F.last(column, ignorenulls=True)
         return gathered.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def combine(name: str, earlier: str, later: str) -> Column:
-        if name in sums:
-            return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
-        return F.coalesce(later, earlier)
+    def joined(self, earlier: str, later: str) -> Column:
+        """What two neighbouring stretches come to together."""
+        first, second = f"{earlier}_{self.name}", f"{later}_{self.name}"
+        both = F.zeroifnull(first) + F.zeroifnull(second) if self.is_sum else F.coalesce(second, first)
+        return both.alias(self.name)
 
+
+def _within_ranges(
+    rows: DataFrame, order_by: Order, partition_by: Sequence[str], values: Sequence[_Running]
+) -> DataFrame:
+    """Each row's ``_own`` values, and the ``_local`` ones of the rows before it in its range."""
     in_range = Window.partitionBy("_range", "_series").orderBy(*order_by)
-    local = pin(
+    return (
         rows.repartitionByRange(*partition_by, *order_by)
         .withColumns({
             "_range": F.spark_partition_id(),
             "_series": F.struct(*partition_by) if partition_by else F.lit(0),
-            **{f"_own_{name}": value for name, value in values.items()},
+            **{f"_own_{each.name}": each.value for each in values},
         })
         .withColumns({
             "_is_last": F.lead("_range").over(in_range).isNull(),
-            **{f"_local_{name}": so_far(name, f"_own_{name}", in_range) for name in values},
+            **{f"_local_{each.name}": each.before("_own", in_range) for each in values},
         })
     )
 
-    # Only one series can straddle the border of two ranges, so there are fewer carries than ranges.
+
+def _carries(local: DataFrame, values: Sequence[_Running]) -> DataFrame:
+    """What a series brings into a range from earlier ones.
+
+    Only one series can straddle the border of two ranges, so there are fewer carries than ranges.
+    """
     across_ranges = Window.partitionBy("_series").orderBy("_range")
-    carries = (
+    return (
         local.where("_is_last")
+        .withColumns({f"_total_{each.name}": each.joined("_local", "_own") for each in values})
         .select("_range", "_series", *(
-            combine(name, f"_local_{name}", f"_own_{name}").alias(name) for name in values
+            each.before("_total", across_ranges).alias(f"_carry_{each.name}") for each in values
         ))
-        .select("_range", "_series", *(
-            so_far(name, name, across_ranges).alias(f"_carry_{name}") for name in values
-        ))
-        .where(F.col("_carry_position").isNotNull())
+        .dropna(subset=["_carry_position"])
     )
+
+
+def look_back(
+    rows: DataFrame,
+    order_by: Order,
+    partition_by: Sequence[str] = (),
+    *,
+    sums: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add what came strictly before each row of a series.
+
+    ``position`` counts the series' rows from 1. Each of ``sums`` adds up an expression over the
+    earlier rows (0 if there are none), and each of ``latest`` is its last non-null earlier value.
+    Null is an ordinary value in ``partition_by``.
+    """
+    values = [
+        _Running("position", F.lit(1), is_sum=True),
+        *(_Running(name, value, is_sum=True) for name, value in (sums or {}).items()),
+        *(_Running(name, value, is_sum=False) for name, value in (latest or {}).items()),
+    ]
+    local = pin(_within_ranges(rows, order_by, partition_by, values))
     return (
-        local.join(F.broadcast(carries), ["_range", "_series"], "left")
-        .select(*rows.columns, *(
-            combine(name, f"_carry_{name}", f"_local_{name}").alias(name) for name in values
-        ))
+        local.join(F.broadcast(_carries(local, values)), ["_range", "_series"], "left")
+        .select(*rows.columns, *(each.joined("_carry", "_local") for each in values))
         .withColumn("position", F.col("position") + 1)
     )

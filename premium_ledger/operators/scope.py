@@ -2,21 +2,22 @@
 
 A day's queue is tiny next to years of ledger. While its keys are few enough to broadcast, each large
 table is scanned once and filtered on the spot, and only the matching rows are ever shuffled. With more
-keys than that the tables are left whole, and the joins that follow do the selecting.
+keys than that, or a ledger too small to be worth it, the joins that follow do the selecting.
 """
 
 from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.operators.keyed import having_key
+from premium_ledger.operators.keyed import estimated_bytes, having_key
 from premium_ledger.session import pin, run_together
 from premium_ledger.sources.tables import Tables
 
 MAX_BROADCAST_KEYS = 2_000_000
+SMALL_LEDGER_BYTES = 32 << 20
 
 # The column by which each table hangs on a journal.
 JOURNAL_KEYS = {"gl_transactions": "id", "gl_lines": "trn_id", "invoices": "trn_id"}
@@ -27,31 +28,39 @@ UNUSED_COLUMNS = {
 }
 
 
-def _matching(tables: Tables, name: str, column: str, keys: DataFrame) -> DataFrame:
-    """The rows of a table whose ``column`` is among ``keys``, which must be few, in few partitions."""
+def _matching(tables: Tables, name: str, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of a table whose ``key`` is among a few ``wanted`` integers, gathered and pinned."""
     rows = tables[name].drop(*UNUSED_COLUMNS.get(name, []))
-    wanted = F.broadcast(keys.toDF("wanted"))
-    return pin(rows.join(wanted, F.col(column) == F.col("wanted"), "left_semi").hint("rebalance"))
+    found = rows.join(F.broadcast(wanted.toDF("wanted")), key == F.col("wanted"), "left_semi")
+    return pin(found.hint("rebalance"))
+
+
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() <= MAX_BROADCAST_KEYS
 
 
 def narrow_to_numbers(
-    tables: Tables,
-    requests: DataFrame,
-    ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS),
-    max_keys: int = MAX_BROADCAST_KEYS,
+    tables: Tables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
 ) -> Tables:
-    """``tables`` with only the policies that pinned ``requests`` name, and at least their journals."""
-    if requests.count() > max_keys:
-        return ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
-    policies = _matching(tables, "policies", "policy_number", requests.select("policy_number"))
-    narrowed = {"policies": policies}
-
-    if policies.count() <= max_keys:
-        vouchers = narrowed["vouchers"] = _matching(tables, "vouchers", "policy_id", policies.select("id"))
-        if vouchers.count() <= max_keys:
-            scans = (
-                partial(_matching, tables, name, JOURNAL_KEYS[name], vouchers.select("trn_id"))
-                for name in ledger_tables
-            )
-            narrowed.update(zip(ledger_tables, run_together(requests.sparkSession, scans)))
-    return ChainMap(narrowed, tables)
+    """``tables`` with little more than the policies that ``requests`` name, and their journals."""
+    narrowed = ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
+    if estimated_bytes(tables["gl_lines"]) <= SMALL_LEDGER_BYTES:
+        return narrowed
+
+    # A hash has a fixed size, however long the number is; a policy that matches by chance does no harm.
+    number_hash = F.xxhash64("policy_number")
+    numbers = pin(requests.select(number_hash).distinct())
+    if not _are_few(numbers):
+        return narrowed
+    policies = narrowed["policies"] = _matching(tables, "policies", number_hash, numbers)
+    if not _are_few(policies):
+        return narrowed
+    vouchers = narrowed["vouchers"] = _matching(tables, "vouchers", F.col("policy_id"), policies.select("id"))
+    if not _are_few(vouchers):
+        return narrowed
+    scans = (
+        partial(_matching, tables, name, F.col(JOURNAL_KEYS[name]), vouchers.select("trn_id"))
+        for name in ledger_tables
+    )
+    narrowed.update(zip(ledger_tables, run_together(requests.sparkSession, scans)))
+    return narrowed

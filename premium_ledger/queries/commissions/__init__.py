@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.codes import RequestKind
-from premium_ledger.operators import commission, validation
+from premium_ledger.operators import commission, quotes, validation
 from premium_ledger.operators.context import policy_book
 from premium_ledger.operators.receivables import resolve_ledger
 from premium_ledger.queries import NEXT_RUN
@@ -17,14 +17,13 @@ from premium_ledger.sources.warehouse import open_books
 def calculate_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission and tax, rule by rule, of each policy and payment date that users asked about."""
     tables = open_books(spark, data_dir)
-    quotes = requests_of(tables["desk_requests"], RequestKind.QUOTE)
-    return commission.calculate_commissions(quotes, tables)
+    return quotes.calculate_commissions(requests_of(tables["desk_requests"], RequestKind.QUOTE), tables)
 
 
 def match_commission_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each quote is what it is: all rules that match it, those that an agent's rule overrides too."""
     tables = open_books(spark, data_dir)
-    return commission.explain_quotes(requests_of(tables["desk_requests"], RequestKind.QUOTE), tables)
+    return quotes.explain_quotes(requests_of(tables["desk_requests"], RequestKind.QUOTE), tables)
 
 
 def commission_basis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ class Folder:
     def _locate(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._locate(name))
+
     def read(self, name: str) -> str | None:
         """The file's text, or None if there is no such file."""
-        file = self._locate(name)
-        if not self._system.exists(file):
+        if not self.has(name):
             return None
-        stream = self._system.open(file)
+        stream = self._system.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -33,5 +35,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(file) or not self._system.rename(draft, file):
+        if self.has(name) or not self._system.rename(draft, file):
             raise FileExistsError(f"{self.path}/{name}")

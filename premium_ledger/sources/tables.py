@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.schemas import BUSINESS_TABLES, TABLES, empty_table, from_source
+from premium_ledger.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -46,6 +47,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A business table as a stream of the files that it has and that are added to it."""
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(TABLES[name].ddl)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -5,29 +5,36 @@ file that lists the directories. Readers follow commit files only, so they never
 Nothing is overwritten or removed.
 """
 
+import dataclasses
 import json
+import logging
 import uuid
-from dataclasses import asdict, dataclass
 from functools import partial
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premium_ledger.schemas import TABLES, empty_table
+from premium_ledger.schemas import BUSINESS_TABLES, TABLES, empty_table
 from premium_ledger.session import new_work_folder, run_together
-from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write, replace
+from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write, append, delete, replace
 from premium_ledger.sources.files import Folder
 from premium_ledger.sources.tables import LazyTables, Tables, read_tables
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
+ADDING = ("append", "upsert", "replace")
+SUPERSEDING = ("upsert", "delete")
+
+
+@dataclasses.dataclass(frozen=True)
 class Part:
-    """The directory that holds one finished write."""
+    """The directory that holds one finished write. A ``merged`` one restates the writes before it."""
 
     table: str
     mode: Mode
     path: str
+    merged: bool = False
 
 
 class Warehouse:
@@ -48,6 +55,11 @@ class Warehouse:
     def state_dir(self) -> str:
         return self._state.path
 
+    @property
+    def current_dir(self) -> str:
+        """The folder from which ``open_books`` reads the books as they stand."""
+        return self.state_dir if self._parts() else self.data_dir
+
     def tables(self) -> Tables:
         """The tables as the last finished run left them."""
         opening = open_books(self.spark, self.data_dir)
@@ -55,7 +67,7 @@ class Warehouse:
 
     def written(self) -> Tables:
         """The rows that all finished runs wrote, whatever became of them later."""
-        return LazyTables(partial(self._written, self._parts()))
+        return LazyTables(partial(self._written, [part for part in self._parts() if not part.merged]))
 
     def run(self, job: Job, run_id: str | None = None) -> Tables:
         """Commit the batch that ``job`` plans from the current tables; return the rows it wrote.
@@ -74,12 +86,28 @@ class Warehouse:
         writes = (partial(self._write, write, batch.fingerprint) for write in batch.writes)
         return run_together(self.spark, writes)
 
-    def compact(self, max_parts: int = 1) -> None:
-        """Rewrite each table that is spread over more than ``max_parts`` writes as a single one."""
-        parts = self._parts()
-        scattered = [name for name in TABLES if len(_live_parts(parts, name)) > max_parts]
-        if scattered:
-            self.run(lambda tables: Batch([replace(name, tables[name]) for name in scattered]))
+    def compact(self, max_parts: int = 2) -> None:
+        """Merge the changes of each table that has more than ``max_parts``, to keep reading it cheap.
+
+        The opening tables are not copied, so the cost follows the changes rather than the books.
+        """
+        with self._turn:
+            committed = self._parts()
+            live = {name: _live_parts(committed, name) for name in TABLES}
+            scattered = [name for name in TABLES if len(live[name]) > max_parts]
+            if scattered:
+                batch = Batch([write for name in scattered for write in self._merged(live[name], name)])
+                parts = [dataclasses.replace(part, merged=True) for part in self.stage(batch)]
+                self._commit(f"compact-{uuid.uuid4().hex}", self._next_version(), parts)
+
+    def _merged(self, parts: list[Part], name: str) -> list[Write]:
+        surviving = self._current({name: empty_table(self.spark, name)}, parts, name)
+        if name not in BUSINESS_TABLES or parts[0].mode == "replace":
+            return [replace(name, surviving)]
+        if not any(part.mode in SUPERSEDING for part in parts):
+            return [append(name, surviving)]
+        superseded = self._scan(parts, name, SUPERSEDING).select(*TABLES[name].key).distinct()
+        return [append(name, surviving), delete(name, superseded)]
 
     def _next_version(self) -> int:
         return len(self._runs) + 1
@@ -95,19 +123,21 @@ class Warehouse:
         commit = {
             "run_id": run_id,
             "data_dir": Folder(self.spark, self.data_dir).path,
-            "parts": [asdict(part) for part in parts],
+            "parts": [dataclasses.asdict(part) for part in parts],
         }
         try:
             self._state.create(_commit_file(version), json.dumps(commit, indent=1))
         except FileExistsError as clash:
             raise ConcurrentRunError(f"run {run_id} was overtaken; start it again") from clash
         self._runs[run_id] = parts
+        log.info("Committed run %s with %d writes to %s", run_id, len(parts), self.state_dir)
 
     def _write(self, write: Write, fingerprint: str | None) -> Part:
         version = self._next_version()
         stem = f"{write.table}/{version:010d}-{write.mode}"
         receipt = f"{stem}-{fingerprint}.finished"
         if fingerprint and (finished := self._state.read(receipt)):
+            log.info("Keeping %s from an interrupted attempt", finished)
             return Part(write.table, write.mode, finished)
         path = f"{stem}-{uuid.uuid4().hex}"
         rows = write.stored_rows().withColumn("_version", F.lit(version))
@@ -123,17 +153,17 @@ class Warehouse:
         return self.spark.read.schema(f"{TABLES[name].ddl}, _version int").parquet(*paths)
 
     def _written(self, parts: list[Part], name: str) -> DataFrame:
-        return self._scan(parts, name, ("append", "upsert", "replace")).drop("_version")
+        return self._scan(parts, name, ADDING).drop("_version")
 
     def _current(self, opening: Tables, parts: list[Part], name: str) -> DataFrame:
         parts = _live_parts(parts, name)
         if not parts:
             return opening[name]
-        rows = self._scan(parts, name, ("append", "upsert", "replace"))
+        rows = self._scan(parts, name, ADDING)
         if parts[0].mode != "replace":
             rows = opening[name].withColumn("_version", F.lit(0)).unionByName(rows)
-        if any(part.mode in ("upsert", "delete") for part in parts):
-            changes = self._scan(parts, name, ("upsert", "delete"))
+        if any(part.mode in SUPERSEDING for part in parts):
+            changes = self._scan(parts, name, SUPERSEDING)
             same_key = [rows[column] == changes[column] for column in TABLES[name].key]
             superseded = [*same_key, rows["_version"] < changes["_version"]]
             rows = rows.join(changes, superseded, "left_anti")
@@ -153,7 +183,10 @@ def _commit_file(version: int) -> str:
 
 
 def _live_parts(parts: list[Part], name: str) -> list[Part]:
-    """A table's writes from its last replacement on."""
+    """A table's writes from its last replacement or compaction on."""
     own = [part for part in parts if part.table == name]
-    start = max((index for index, part in enumerate(own) if part.mode == "replace"), default=0)
-    return own[start:]
+    fresh_starts = (
+        index for index, part in enumerate(own)
+        if part.mode == "replace" or (part.merged and part.mode == "append")
+    )
+    return own[max(fresh_starts, default=0):]

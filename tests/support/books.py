@@ -32,7 +32,7 @@ class Books:
         self.rows[table].append(row)
 
     def policy(self, key: int, installments: int = 1, line_agent: int | None = AGENT, **changes) -> None:
-        """Policy ``P<key>`` over 1000, billed under cost centre ``key`` by debit notes ``key * 10 + 1``, ..."""
+        """Policy ``P<key>`` over 1000, in cost centre ``key``, with debit notes from ``key * 10 + 1``."""
         self.add("policies", **dict(
             id=key, policy_number=f"P{key}", customer_id=CUSTOMER, agent_id=AGENT, net_premium=1000,
             effective_date=COVER_START, subjects=[(1, "Car", 1)],

@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from premium_ledger.queries.sql import statement
+from premium_ledger.queries.statements import statement
 from premium_ledger.schemas import BUSINESS_TABLES
 from tests.support.spreadsheets import read_plainly
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from premium_ledger.operators.commission import calculate_commissions
+from premium_ledger.operators.quotes import calculate_commissions
 from tests.support.books import AGENT, COVER_START, Books
 
 AGES = (0, 40, 50, 59, 60, 73, 90, 91)

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -32,12 +33,12 @@ def test_long_chains_stars_and_trees_take_few_passes(spark, monkeypatch, links_p
         *((node, chance.choice(tree[:place])) for place, node in enumerate(tree) if place),
         (20_000, 20_001), (20_001, 20_000), (20_000, 20_001), (30_000, 30_000),
     ]
-    seeds, merge_links = [], components._merge_links
-    monkeypatch.setattr(components, "_merge_links", lambda seed, size: seeds.append(seed) or merge_links(seed, size))
+    passes = Mock(wraps=components._merge_links)
+    monkeypatch.setattr(components, "_merge_links", passes)
 
     found = _groups(session.createDataFrame(links, SCHEMA), links_per_merge=links_per_merge)
     assert found == set(map(frozenset, [chain, star, tree, [20_000, 20_001]]))
-    assert len(seeds) <= 14
+    assert passes.call_count <= 14
 
 
 def test_no_links_give_no_components(spark):

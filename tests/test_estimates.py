@@ -20,7 +20,8 @@ def test_agent_reach_is_within_five_percent(spark):
     sizes = {1: 1, 2: 40, 3: 3000, 4: 60_000}
     lines = spark.createDataFrame(sizes.items(), "agent_id bigint, size bigint").selectExpr(
         "agent_id", "explode(sequence(1, size)) AS customer_id", "4430 AS account_code", "1 AS dr_cr",
-        "0 AS is_deleted", "explode(array(DATE'2024-01-05', DATE'2024-01-06', DATE'2024-02-01', NULL)) AS journal_date",
+        "0 AS is_deleted",
+        "explode(array(DATE'2024-01-05', DATE'2024-01-06', DATE'2024-02-01', NULL)) AS journal_date",
     )
     rows = approx_agent_reach(lines).collect()
     assert len(rows) == 3 * len(sizes)
@@ -83,7 +84,8 @@ def test_the_forecast_learns_weekdays_and_growth_from_the_past_only(spark):
     seen, blind = forecast(collections), forecast(collections.where("created_at < '2024-01-01'"))
     assert seen.branch_id.value_counts().to_dict() == {1: 31, 2: 31, 9: 31, 1241: 31}
     assert seen.actual.sum() == sum(day >= first_day for _, day in rows) - 1
-    assert seen.baseline.sum() / 31 == pytest.approx(sum(0 < (first_day - day).days <= 28 for _, day in rows) / 28)
+    last_four_weeks = sum(0 < (first_day - day).days <= 28 for _, day in rows)
+    assert seen.baseline.sum() / 31 == pytest.approx(last_four_weeks / 28)
     assert ((seen.forecast - seen.actual) ** 2).sum() < 0.5 * ((seen.baseline - seen.actual) ** 2).sum()
     assert (seen.forecast >= 0).all() and np.allclose(seen.forecast, blind.forecast)
 
@@ -94,7 +96,8 @@ def test_journals_are_judged_by_the_habits_of_their_own_agent(books):
     def journal(key, agent, amount, account=4616, entered=monday, dated=None):
         books.add("gl_transactions", id=key, trt_code=7, total_amount=amount, created_at=entered,
                   journal_date=dated or entered)
-        books.add("gl_lines", trn_id=key, serial=1, dr_cr=1, account_code=account, agent_id=agent, is_deleted=0)
+        books.add("gl_lines", trn_id=key, serial=1, dr_cr=1, account_code=account, agent_id=agent,
+                  is_deleted=0)
 
     for key in range(100, 2100):
         agent = key % 2

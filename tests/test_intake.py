@@ -16,7 +16,8 @@ from tests.support.compare import tuples
 
 
 def test_import_cleans_counts_and_stages_each_file_once(books):
-    books.upload(1, "list.csv", "POLICY_NUMBER,ELEMENT_ID\n P1\t,a\nP1,b\n,c\nNaN,\nNone,\n007,\nDONE,d".encode())
+    sheet = "POLICY_NUMBER,ELEMENT_ID\n\N{NO-BREAK SPACE}P1\t,a\nP1,b\n,c\nNaN,\nNone,\n007,\nDONE,d"
+    books.upload(1, "list.csv", sheet.encode())
     books.upload(2, "notes.txt", b"POLICY_NUMBER\nP2")
     books.add("accepted", id=1, policy_number="DONE", created_at=COVER_START)
     books.stage("P1", "DONE", "OTHER")
@@ -73,8 +74,9 @@ def test_awkward_texts_survive_the_csv_export(spark, tmp_path):
     pieces = ["a", ",", '"', "\\", "\n", "\r", "\r\n", " ", "#", "\0", "\ufeff", "وث"]
     texts = [None, "", "NA", "null", "007", "x" * 200_000]
     texts += ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(pieces, repeat=size)]
-    export_report_csv(_report(spark, [(n, RUN_TIME, text) for n, text in enumerate(texts)]), str(tmp_path / "out"))
-    assert tuples(read_report_csv(spark, str(tmp_path / "out")), "row_no", "policy_number") == list(enumerate(texts))
+    folder = str(tmp_path / "out")
+    export_report_csv(_report(spark, [(n, RUN_TIME, text) for n, text in enumerate(texts)]), folder)
+    assert tuples(read_report_csv(spark, folder), "row_no", "policy_number") == list(enumerate(texts))
 
 
 def test_the_export_keeps_to_its_dates_and_never_overwrites(spark, tmp_path):

@@ -78,8 +78,9 @@ def fresh(warehouse):
 
 
 def _credit_note(posted, number: str) -> list[tuple]:
-    lines = posted["gl_lines"].where(F.col("policy_number") == number)
-    return [(side, account, float(amount)) for side, account, amount in tuples(lines, "dr_cr", "account_code", "amount")]
+    note = posted["gl_lines"].where(F.col("policy_number") == number)
+    lines = tuples(note, "dr_cr", "account_code", "amount")
+    return [(side, account, float(amount)) for side, account, amount in lines]
 
 
 def test_successes_take_consecutive_ids_in_queue_order(posted):
@@ -131,24 +132,28 @@ def test_the_run_passes_the_audits_of_numbers_and_commissions(after):
 def test_all_notes_of_a_policy_are_settled_but_only_its_first_invoice(after):
     notes = after["gl_transactions"].where("id IN (11, 12, 111)")
     assert tuples(notes, "id", "due_amount_lc") == [(11, 0), (12, 0), (111, 1000)]
-    assert tuples(after["invoices"].where("serial IN (11, 12)"), "serial", "due_amount") == [(11, 0), (12, 1000)]
+    invoices = after["invoices"].where("serial IN (11, 12)")
+    assert tuples(invoices, "serial", "due_amount") == [(11, 0), (12, 1000)]
 
 
 def test_documents_carry_the_bookkeeping_conventions(posted):
     def values(table: str, *columns: str) -> set:
         return set(tuples(posted[table], *columns))
 
-    assert values("collections", "collection_type", "source", "cashier_id", "total_credit") == {(1, "COL", 1923, 0)}
+    assert values("collections", "collection_type", "source", "cashier_id") == {(1, "COL", 1923)}
+    assert values("collections", "total_credit") == {(0,)}
     assert values("collections", "id", "trn_id") == values("netting_log", "collection_id", "receipt_trn_id")
     assert values("collection_lines", "debit_line", "due_amount") == {(1, 0)}
-    assert values("collection_payments", "account_code", "bank_code", "bank_branch_code") == {(4374, 142, 182)}
+    assert values("collection_payments", "serial", "account_code") == {(1, 4374)}
+    assert values("collection_payments", "bank_code", "bank_branch_code") == {(142, 182)}
     assert values("collection_summaries", "dr_cr", "account_code") == {(2, 4430)}
     assert values("gl_lines", "branch_id", "is_deleted") == {(1241, 0)}
 
 
 def test_a_receipt_inherits_the_latest_agent_unless_limited_to_its_own(posted, fresh):
     def agents(run) -> list[int]:
-        return [agent for _, agent in tuples(run["gl_lines"].where("account_code = 4430"), "trn_id", "agent_id")]
+        credits = run["gl_lines"].where("account_code = 4430")
+        return [agent for _, agent in tuples(credits, "trn_id", "agent_id")]
 
     own = posting.process_pending(fresh, RUN_TIME, replace(DEFAULTS, receipt_agent="own"))
     assert agents(posted) == [CUSTOMER, AGENT, AGENT, AGENT, UNTAXED_AGENT, UNTAXED_AGENT]

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from premium_ledger.operators import scope
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import policy_book
 from premium_ledger.operators.keyed import broadcast_if_small, having_key, lookup
-from premium_ledger.operators.scope import narrow_to_numbers
 from premium_ledger.queries import NEXT_RUN, audits, commissions, finance, policies
 from premium_ledger.session import shared_folder
 from premium_ledger.sources.tables import read_tables
@@ -58,7 +58,9 @@ def test_eligibility_reads_only_the_lines_that_it_needs(spark, small_dir):
 
 
 @pytest.mark.parametrize("max_keys", [0, 1, 2, 100])
-def test_narrowing_changes_no_price_at_whichever_step_it_gives_up(books, max_keys):
+def test_narrowing_changes_no_price_at_whichever_step_it_gives_up(books, monkeypatch, max_keys):
+    monkeypatch.setattr(scope, "SMALL_LEDGER_BYTES", 0)
+    monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", max_keys)
     books.policy(1, installments=2, effective_date=NEXT_RUN)
     books.policy(2, policy_number="P1", effective_date=NEXT_RUN)
     books.policy(3, effective_date=NEXT_RUN)
@@ -66,7 +68,7 @@ def test_narrowing_changes_no_price_at_whichever_step_it_gives_up(books, max_key
         books.rule(key, band=(-1, 0))
     books.stage("P1")
     tables = books.tables()
-    reached = narrow_to_numbers(tables, tables["staging"], max_keys=max_keys)
+    reached = scope.narrow_to_numbers(tables, tables["staging"])
     named = having_key(tables["policies"], tables["staging"], "policy_number")
     assert reached["gl_lines"].count() == (6 if max_keys == 100 else 8)
     assert_same_rows(

@@ -77,17 +77,32 @@ def test_a_run_that_was_overtaken_is_refused(store):
     assert _staged(store) == dict(A=1, B=2, C=3, D=4)
 
 
-def test_compacting_keeps_the_rows_and_leaves_one_directory(books):
-    books.stage("A", "B")
+def test_compacting_merges_the_changes_without_copying_the_opening_table(books):
+    books.stage("A", "B", "C", "D")
     warehouse = books.warehouse()
-    before = warehouse.tables()
-    warehouse.run(lambda _: Batch([delete("staging", _rows(warehouse, A=1))]))
-    warehouse.run(lambda _: Batch([upsert("staging", _rows(warehouse, C=1, D=2))]))
+    warehouse.run(lambda _: Batch([delete("staging", _rows(warehouse, A=1, C=3))]))
+    earlier = warehouse.tables()
+    warehouse.run(lambda _: Batch([upsert("staging", _rows(warehouse, E=1, F=2))]))
+    warehouse.run(lambda _: Batch([upsert("staging", _rows(warehouse, G=2))]))
     warehouse.compact()
+
     reopened = Warehouse(warehouse.spark, warehouse.data_dir, warehouse.state_dir)
-    assert _staged(reopened) == dict(C=1, D=2)
-    assert len({file.rpartition("/")[0] for file in reopened.tables()["staging"].inputFiles()}) == 1
-    assert tuples(before["staging"], "policy_number") == [("A",), ("B",)]
+    assert _staged(reopened) == dict(D=4, E=1, G=2)
+    changes = [file for file in reopened.tables()["staging"].inputFiles() if "/staging/" in file]
+    assert all("/0000000004-" in file for file in changes)
+    assert warehouse.spark.read.parquet(*(file for file in changes if "append" in file)).count() == 2
+    assert reopened.written()["staging"].count() == 3
+    assert tuples(earlier["staging"], "policy_number") == [("B",), ("D",)]
+
+
+def test_a_register_export_may_name_and_fill_its_columns_differently(books, tmp_path):
+    books.policy(7)
+    export = books.tables()["policies"].withColumnRenamed("id", "POLICY_ID").withColumns({
+        "payment_method": F.lit(""), "PAY_METHOD": F.lit(0), "net_premium": F.lit("n/a"),
+    })
+    export.write.parquet(str(tmp_path / "export/policies.parquet"))
+    policies = read_table(books.spark, str(tmp_path / "export"), "policies")
+    assert tuples(policies, "id", "payment_method", "net_premium") == [(7, 0, None)]
 
 
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
@@ -108,5 +123,6 @@ def test_posting_to_a_database_gives_the_same_books_as_to_a_warehouse(books):
     database = _database(warehouse, set(BUSINESS_TABLES) - {"desk_requests"})
     for store in (warehouse, database):
         process_pending(store, RUN_TIME)
-    for name in ("staging", "collections", "gl_transactions", "gl_lines", "invoices", "ledger_setup", "nettings"):
+    changed = "staging collections gl_transactions gl_lines invoices ledger_setup nettings".split()
+    for name in changed:
         assert_same_rows(database.tables()[name], warehouse.tables()[name])

@@ -82,7 +82,8 @@ def test_posting_continues_every_series_without_gaps(feed, database):
     (live_tables.stream_latest_pending, ["staging"], "latest_pending", "waiting_policies"),
     (live_tables.stream_daily_dashboard, ["collections"], "branch_dashboard", "branch_dashboard"),
     (live_tables.stream_customer_balances, ["gl_lines"], "customer_balances", "customer_balances"),
-    (matching.stream_receipt_matching, ["collections", "gl_transactions"], "receipt_matches", "receipt_matches"),
+    (matching.stream_receipt_matching, ["collections", "gl_transactions"],
+     "receipt_matches", "receipt_matches"),
 ])
 def test_the_stored_table_ends_as_in_one_batch(feed, database, start, sources, table, statement):
     wanted = expected(database, statement)
