@@ -17,7 +17,7 @@ from premium_ledger.schemas import TABLES
 from premium_ledger.session import build_session
 from premium_ledger.sources.batch import Store
 from premium_ledger.sources.database import Database
-from premium_ledger.sources.tables import stream_table
+from premium_ledger.sources.tables import query_tables, stream_table
 from premium_ledger.sources.uploads import desk_files, folder_files
 from premium_ledger.sources.warehouse import Warehouse
 from premium_ledger.streaming import desk, live_tables, matching
@@ -123,11 +123,22 @@ def _number(store: Store, _: Options) -> DataFrame:
     return maintenance.number_drafts(store)["draft_numbers"]
 
 
+def _align(store: Store, _: Options) -> DataFrame:
+    """Catch up the journal counters that are behind the ledger."""
+    return maintenance.align_journal_counters(store)["ledger_setup"]
+
+
 def _show(store: Store, options: Options) -> DataFrame:
     """Show a table as it stands."""
     return store.tables()[options.table]
 
 
+def _sql(store: Store, options: Options) -> DataFrame:
+    """Run SQL over the tables as they stand."""
+    arguments = dict(argument.split("=", 1) for argument in options.arguments)
+    return query_tables(store.spark, store.tables(), options.statement, **arguments)
+
+
 def _stream(store: Store, options: Options) -> None:
     """Follow the files that are added to the tables."""
     if not isinstance(store, Warehouse):
@@ -158,13 +169,17 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (_import, _day):
         command(job).add_argument("--folder", help="take the files from here, not from the desk's requests")
-    for job in (_post, _quick, _close, _discard, _number):
+    for job in (_post, _quick, _close, _discard, _number, _align):
         command(job)
     command(_reprocess).add_argument("numbers", nargs="+")
     command(_dedupe).add_argument("numbers", nargs="*")
     command(_delete).add_argument("ids", nargs="+")
     command(_show).add_argument("table", choices=TABLES)
 
+    sql = command(_sql)
+    sql.add_argument("statement", help="such as 'SELECT * FROM {policies} WHERE policy_number = :number'")
+    sql.add_argument("arguments", nargs="*", metavar="name=value")
+
     quote = command(_quote)
     quote.add_argument("numbers", nargs="+")
     quote.add_argument("--paid", type=date.fromisoformat, help="payment date, if not the run's")

@@ -49,7 +49,8 @@ class PostingConfig:
     bank_code: int = 142
     bank_branch_code: int = 182
 
-    # Journal sources and the prefixes of journal codes.
+    # How collections and journals are marked, and the prefixes of journal codes.
+    collection_trans_type: int = 3
     collection_source: str = "COL"
     receipt_source: str = "RCT"
     credit_note_prefix: str = "CN-COL-01"

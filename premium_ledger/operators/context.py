@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.lists import entry_count, sort_nulls_last
-from premium_ledger.operators.keyed import broadcast_if_small, first_per_key, flag_key, lookup
+from premium_ledger.operators.keyed import broadcast_if_small, first_per_key, lookup
 from premium_ledger.operators.setup import attach_fx_rate, known_branches
 from premium_ledger.schemas import MONEY
 from premium_ledger.sources.tables import Tables
@@ -56,13 +56,14 @@ def attach_parties(
     policies: DataFrame, parties: DataFrame, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """Add ``payee``, and whether customer and agent are known parties."""
-    customers = party_names(parties, "customer_id", "payee").withColumn("found", F.lit(True))
-    named = lookup(policies, customers, "customer_id").withColumns({
-        "customer_known": F.col("found").isNotNull(),
-        "payee": F.when(F.col("found"), F.col("payee")).otherwise(config.unknown_payee),
-    })
-    agents = parties.select(F.col("id").alias("agent_id"))
-    return flag_key(named.drop("found"), agents, "agent_id", "agent_known")
+    customers = party_names(parties, "customer_id", "payee").withColumn("customer_known", F.lit(True))
+    agents = parties.select(F.col("id").alias("agent_id"), F.lit(True).alias("agent_known"))
+    payee = F.when(F.col("customer_known"), F.col("payee")).otherwise(config.unknown_payee)
+    return (
+        lookup(lookup(policies, customers, "customer_id"), agents, "agent_id")
+        .fillna(False, ["customer_known", "agent_known"])
+        .withColumn("payee", payee)
+    )
 
 
 def attach_branch(

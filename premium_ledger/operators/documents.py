@@ -34,7 +34,7 @@ def collection_headers(receipts: DataFrame, config: PostingConfig = DEFAULTS) ->
         *renamed(id="collection_id", serial="collection_serial", total_debit="premium",
                  status_date="created_at", history=trail),
         *constants(status=CollectionStatus.NETTED, collection_type=CollectionType.FULL,
-                   total_credit=0, source=config.collection_source,
+                   total_credit=0, trans_type=config.collection_trans_type, source=config.collection_source,
                    cashier_id=config.collection_cashier, created_by=config.posting_user),
     )
 

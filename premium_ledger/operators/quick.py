@@ -30,7 +30,7 @@ def price_quick_collections(
         F.when(~F.col("found"), Rejection.POLICY_NOT_FOUND)
         .when(F.col("net_premium").isNull(), Rejection.PREMIUM_MISSING)
     )
-    judged = attach_fx_rate(lookup_policies(queue, tables), tables["ledger_setup"], as_of).select(
+    checked = attach_fx_rate(lookup_policies(queue, tables), tables["ledger_setup"], as_of).select(
         *QUEUE_ORDER, "policy_number", "acc_customer_id", "customer_name", "branch_id",
         "net_premium", error_code.alias("error_code"),
         F.coalesce(F.nullifzero("exrate"), F.lit(1)).cast(RATE).alias("exrate"),
@@ -49,7 +49,7 @@ def price_quick_collections(
         "total_debit": convert("net_premium", "exrate"),
         "notes": F.format_string(config.quick_narration, payer),
     }
-    return look_back(judged, QUEUE_ORDER, sums={"successes_before": succeeds.cast(ID)}).select(
+    return look_back(checked, QUEUE_ORDER, sums={"successes_before": succeeds.cast(ID)}).select(
         "staging_id", "policy_number", "error_code", "branch_id",
         time_literal(as_of).alias("created_at"),
         *(F.when(succeeds, value).alias(name) for name, value in collection.items()),

@@ -32,7 +32,8 @@ def _matching(tables: Tables, name: str, key: Column, wanted: DataFrame) -> Data
     """The rows of a table whose ``key`` is among a few ``wanted`` integers, gathered and pinned."""
     rows = tables[name].drop(*UNUSED_COLUMNS.get(name, []))
     found = rows.join(F.broadcast(wanted.toDF("wanted")), key == F.col("wanted"), "left_semi")
-    return pin(found.hint("rebalance"))
+    own_id = F.col(rows.columns[0])
+    return pin(found.hint("rebalance", own_id))
 
 
 def _are_few(keys: DataFrame) -> bool:

@@ -40,7 +40,7 @@ def netting_log(receipts: DataFrame) -> DataFrame:
 
 def settle_dues(paid_policies: DataFrame, tables: Tables) -> DataFrame:
     """Every debit note of the paid policies, shared ones too, with its balances at zero."""
-    paid_vouchers = having_key(tables["vouchers"], paid_policies, "policy_id")
+    paid_vouchers = lookup(tables["vouchers"], paid_policies, "policy_id", "left_semi")
     paid_notes = paid_vouchers.select(F.col("trn_id").alias("id"))
     nothing_due = F.struct(*constants(due_amount_fc=0, due_amount_lc=0))
     return having_key(debit_notes(tables["gl_transactions"]), paid_notes, "id").withColumns({

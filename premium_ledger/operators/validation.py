@@ -53,7 +53,7 @@ def _first_rejection() -> Column:
     )
 
 
-def judge_numbers(numbers: DataFrame, assessed: DataFrame, accepted: DataFrame) -> DataFrame:
+def first_rejections(numbers: DataFrame, assessed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add to distinct ``numbers`` their assessed policy and an ``error_code``, null if valid."""
     known = distinct_keys(accepted, "policy_number").withColumn("is_accepted", F.lit(True))
     return (
@@ -74,7 +74,7 @@ def validate_policies(
         .transform(resolve_ledger, tables, config)
         .transform(commission_eligibility, counts)
     )
-    judged = judge_numbers(distinct_keys(numbers, "policy_number"), assessed, tables["accepted"])
-    return judged.select(
+    verdicts = first_rejections(distinct_keys(numbers, "policy_number"), assessed, tables["accepted"])
+    return verdicts.select(
         "policy_number", F.col("error_code").isNull().alias("is_valid"), "error_code"
     )

@@ -11,6 +11,7 @@ from premium_ledger.operators import numbering, removal, settlement
 from premium_ledger.operators.numbering import DraftStatus
 from premium_ledger.operators.staging import reset_staging
 from premium_ledger.reports.accounts import ledger_period
+from premium_ledger.reports.audits import journal_counter_drift
 from premium_ledger.schemas import COLLECTION_CHILDREN
 from premium_ledger.session import pin
 from premium_ledger.sources.batch import Batch, Store, Write, append, delete, replace, upsert
@@ -90,10 +91,22 @@ def number_drafts(
     return store.run(job, run_id)
 
 
-def extract_ledger_period(store: Store, first: date, last: date) -> DataFrame:
-    """Replace ``ledger_extract`` by the lines dated ``first`` through ``last``, and return it."""
+def align_journal_counters(store: Store, run_id: str | None = None) -> Tables:
+    """Move each counter that is behind the ledger up to it, which unblocks a run whose codes collided.
+
+    A counter that is ahead stays, since the numbers in between may have been handed out elsewhere.
+    """
 
     def job(tables: Tables) -> Batch:
-        return Batch([replace("ledger_extract", ledger_period(tables, first, last))])
+        behind = journal_counter_drift(tables).where(F.col("counter_no") < F.col("ledger_no"))
+        used = behind.withColumnRenamed("ledger_no", "journal_no")
+        return Batch([upsert("ledger_setup", numbering.advance_journal_counters(used))])
 
-    return store.run(job)["ledger_extract"]
+    return store.run(job, run_id)
+
+
+def extract_ledger_period(store: Store, first: date, last: date) -> DataFrame:
+    """Replace ``ledger_extract`` by the lines dated ``first`` through ``last``, and return it."""
+    lines = ledger_period(store.tables(), first, last)
+    written = store.run(lambda _: Batch([replace("ledger_extract", lines)]))
+    return written["ledger_extract"].select(*(F.col(name).cast(kind) for name, kind in lines.dtypes))

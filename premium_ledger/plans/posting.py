@@ -12,33 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.codes import Rejection, Status
+from premium_ledger.codes import Status
 from premium_ledger.config import DEFAULTS, PostingConfig
-from premium_ledger.functions.dates import time_literal
 from premium_ledger.operators import documents, ledger, numbering, quick, settlement
-from premium_ledger.operators.commission import posting_amounts
-from premium_ledger.operators.context import CONTEXT_COLUMNS, policies_by_number, policy_context
-from premium_ledger.operators.keyed import having_key, highest, lookup, union_all
-from premium_ledger.operators.ordered import assign_ids
-from premium_ledger.operators.receivables import resolve_ledger
-from premium_ledger.operators.scope import narrow_to_numbers
+from premium_ledger.operators.assessment import assess_requests, pending_requests, request_outcomes
+from premium_ledger.operators.keyed import lookup, union_all
 from premium_ledger.operators.staging import pending_rows
-from premium_ledger.operators.validation import (
-    commission_eligibility,
-    judge_numbers,
-    validate_policies,
-)
+from premium_ledger.operators.validation import validate_policies
 from premium_ledger.session import pin, run_together
 from premium_ledger.sources.batch import Batch, Store, Write, append, delete, replace, upsert
 from premium_ledger.sources.desk import as_requests
 from premium_ledger.sources.tables import Tables
 
-REQUEST_COLUMNS = ("request_id", "policy_number", "created_at")
-POSTED_COLUMNS = (
-    "policy_id", "customer_id", "agent_id", "payee", "branch_id", "payment_method", "currency",
-    "exrate", "premium", "debit_trn_id", "invoice_serial", "cpc_id", "calc_flag",
-)
-
 
 class JournalCodeCollision(RuntimeError):
     """A run would reuse a journal code, because a stored counter is behind the ledger."""
@@ -107,11 +92,6 @@ def screen_policies(
     return verdicts
 
 
-def pending_requests(staging: DataFrame, tables: Tables) -> DataFrame:
-    """The pending rows among ``staging`` as requests to post them."""
-    return pending_rows(staging, tables["accepted"]).withColumnRenamed("staging_id", "request_id")
-
-
 def plan_posting(
     requests: DataFrame,
     tables: Tables,
@@ -125,60 +105,24 @@ def plan_posting(
     started again. Raises ``JournalCodeCollision`` rather than reuse a code.
     """
     spark = requests.sparkSession
-    requests = pin(requests.select(*REQUEST_COLUMNS))
-    reached, marks = run_together(spark, [
-        partial(narrow_to_numbers, tables, requests),
+    assessment, marks = run_together(spark, [
+        partial(assess_requests, requests, tables, as_of, config),
         partial(numbering.read_high_water_marks, tables, as_of.year, config),
     ])
-    verdicts, commissions = _assess(requests, reached, as_of, config)
-    valid = verdicts.where("error_code IS NULL").drop("error_code", "is_accepted")
-    journals = pin(numbering.number_journals(valid, commissions, marks, as_of, config))
+    journals = pin(numbering.number_journals(assessment.valid, assessment.commissions, marks, as_of, config))
     receipts = journals.where(numbering.is_receipt())
 
+    decided = [assessment.requests, assessment.verdicts, journals]
     _, fingerprint, outcomes, new_rows, changed_rows = run_together(spark, [
         partial(_require_unused_codes, journals, tables["gl_transactions"], as_of, config),
-        partial(_fingerprint, [requests, verdicts, journals], as_of, config, accepted_status),
-        partial(_outcomes, requests, verdicts, receipts, as_of, accepted_status),
+        partial(_fingerprint, decided, as_of, config, accepted_status),
+        partial(request_outcomes, assessment, receipts, as_of, accepted_status),
         partial(_new_rows, journals, config),
-        partial(_changed_rows, receipts, reached),
+        partial(_changed_rows, receipts, assessment.reached),
     ])
     return Batch([*changed_rows, append("posting_outcomes", outcomes), *new_rows], fingerprint)
 
 
-def preview_posting(
-    requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig = DEFAULTS
-) -> DataFrame:
-    """The outcomes that posting ``requests`` would have, without building a single journal."""
-    requests = pin(requests.select(*REQUEST_COLUMNS))
-    verdicts, _ = _assess(requests, narrow_to_numbers(tables, requests), as_of, config)
-    last_id, last_serial = highest(tables["collections"], "id", "serial")
-    valid = verdicts.where("error_code IS NULL").select("policy_number", "queued.*")
-    collections = assign_ids(valid, ["created_at", "request_id"], "rank").withColumns({
-        "collection_id": F.col("rank") + last_id, "collection_serial": F.col("rank") + last_serial,
-    })
-    return _outcomes(requests, verdicts, collections, as_of, Status.ERROR)
-
-
-def _assess(
-    requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig
-) -> tuple[DataFrame, DataFrame]:
-    """One verdict per requested number, and the commissions that those policies would earn."""
-    numbers = requests.groupBy("policy_number").agg(
-        F.min(F.struct("created_at", "request_id")).alias("queued")
-    )
-    policies = policies_by_number(tables["policies"], *CONTEXT_COLUMNS)
-    commissions, resolved = run_together(requests.sparkSession, [
-        lambda: pin(posting_amounts(policies, tables, as_of, config)),
-        lambda: pin(resolve_ledger(policy_context(policies, tables, as_of, config), tables, config)),
-    ])
-    counts = commissions.groupBy("policy_id").agg(F.count("*").alias("commission_rows"))
-    assessed = commission_eligibility(resolved, counts)
-    verdicts = judge_numbers(numbers, assessed, tables["accepted"]).select(
-        "policy_number", "queued", "is_accepted", "error_code", *POSTED_COLUMNS
-    )
-    return pin(verdicts), commissions
-
-
 def _require_unused_codes(
     journals: DataFrame, gl_transactions: DataFrame, as_of: datetime, config: PostingConfig
 ) -> None:
@@ -193,41 +137,11 @@ def _require_unused_codes(
         raise JournalCodeCollision(f"{count} new journal codes exist already, such as {example}")
 
 
-def _outcomes(
-    requests: DataFrame,
-    verdicts: DataFrame,
-    collections: DataFrame,
-    as_of: datetime,
-    accepted_status: str,
-) -> DataFrame:
-    """Only the first request of a valid number succeeds; its repeats find it already processed."""
-    by_number = verdicts.select("policy_number", "is_accepted", "error_code", "queued").join(
-        collections.select("policy_number", "collection_id", "collection_serial"),
-        "policy_number", "left",
-    )
-    succeeds = F.col("error_code").isNull() & (F.col("request_id") == F.col("queued.request_id"))
-    status = (
-        F.when(succeeds, Status.SUCCESS)
-        .when(F.col("is_accepted"), accepted_status)
-        .otherwise(Status.ERROR)
-    )
-    error_code = (
-        F.when(F.col("policy_number").isNull(), Rejection.POLICY_NOT_FOUND)
-        .when(~succeeds, F.coalesce("error_code", F.lit(Rejection.ALREADY_PROCESSED)))
-    )
-    return lookup(requests, by_number, "policy_number").select(
-        "request_id", "policy_number", status.alias("status"), error_code.alias("error_code"),
-        F.when(succeeds, F.col("collection_id")).alias("collection_id"),
-        F.when(succeeds, F.col("collection_serial")).alias("collection_serial"),
-        time_literal(as_of).alias("processed_at"),
-    )
-
-
 def _changed_rows(receipts: DataFrame, tables: Tables) -> list[Write]:
     return [
         upsert("gl_transactions", settlement.settle_dues(receipts, tables)),
         upsert("invoices", settlement.settle_invoices(receipts, tables["invoices"])),
-        delete("staging", having_key(tables["staging"], receipts, "policy_number")),
+        delete("staging", lookup(tables["staging"], receipts, "policy_number", "left_semi")),
     ]
 
 
@@ -235,12 +149,8 @@ def _new_rows(journals: DataFrame, config: PostingConfig) -> list[Write]:
     receipts = journals.where(numbering.is_receipt())
     credit_notes = journals.where(~numbering.is_receipt())
     headers = ledger.journal_headers(journals, config)
-    lines = ledger.credit_note_lines(credit_notes, config).unionByName(
-        ledger.receipt_lines(receipts, config), allowMissingColumns=True
-    )
-    invoices = ledger.credit_note_invoices(credit_notes).unionByName(
-        ledger.receipt_invoices(receipts)
-    )
+    lines = [ledger.credit_note_lines(credit_notes, config), ledger.receipt_lines(receipts, config)]
+    invoices = [ledger.credit_note_invoices(credit_notes), ledger.receipt_invoices(receipts)]
     return [
         append("collections", documents.collection_headers(receipts, config)),
         append("collection_lines", documents.collection_lines(receipts)),
@@ -249,8 +159,8 @@ def _new_rows(journals: DataFrame, config: PostingConfig) -> list[Write]:
         append("accruals", documents.commission_accruals(credit_notes)),
         append("accrual_details", documents.accrual_details(credit_notes)),
         append("gl_transactions", headers),
-        append("gl_lines", lines),
-        append("invoices", invoices),
+        append("gl_lines", union_all(lines)),
+        append("invoices", union_all(invoices)),
         append("invoice_links", ledger.invoice_links(credit_notes)),
         append("transaction_log", ledger.transaction_log(journals)),
         append("nettings", settlement.nettings(receipts)),

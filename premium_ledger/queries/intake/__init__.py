@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.codes import RequestKind
 from premium_ledger.operators import staging, suggestions
+from premium_ledger.operators.assessment import preview_posting
 from premium_ledger.operators.keyed import distinct_keys, union_all
-from premium_ledger.plans import intake, posting
+from premium_ledger.plans import intake
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.reports import uploads as upload_reports
 from premium_ledger.session import new_work_folder
@@ -87,7 +88,7 @@ def refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RU
     tables = warehouse.tables()
     retries = requests_of(tables["desk_requests"], RequestKind.REPROCESS)
     intake.record_report(warehouse, _upload_report(spark, data_dir))
-    intake.refresh_report(warehouse, retries, posting.preview_posting(retries, tables, as_of))
+    intake.refresh_report(warehouse, retries, preview_posting(retries, tables, as_of))
     return upload_reports.with_job_counts(warehouse.tables()["upload_report"]).select(
         "job_id", "row_no", "policy_number", "retried", "status", "error_code", "collection_id",
         "success_count", "error_count",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from premium_ledger.codes import RequestKind
 from premium_ledger.operators import numbering, removal, settlement
 from premium_ledger.operators.keyed import flag_key
+from premium_ledger.operators.setup import SERIES, journal_counters
 from premium_ledger.plans import maintenance
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.queries.intake import STAGING_COLUMNS
@@ -62,6 +63,13 @@ def assign_journal_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.number_drafts(Warehouse(spark, data_dir))["draft_numbers"]
 
 
+def align_journal_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up the journal counters that are behind the ledger, and show all, marking those moved."""
+    warehouse = Warehouse(spark, data_dir)
+    moved = maintenance.align_journal_counters(warehouse)["ledger_setup"]
+    return flag_key(journal_counters(warehouse.tables()["ledger_setup"]), moved, SERIES, "was_behind")
+
+
 def receipt_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent that each receipt inherits from the ledger, beside the one of its own collection."""
     return numbering.receipt_agent(open_books(spark, data_dir))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from premium_ledger.codes import JournalType, RequestKind
 from premium_ledger.functions.money import as_totals
 from premium_ledger.operators import documents
+from premium_ledger.operators.assessment import pending_requests, preview_posting
 from premium_ledger.operators.keyed import flag_key, union_all
 from premium_ledger.operators.receivables import debit_notes, journal_ids
 from premium_ledger.plans import daily, posting
 from premium_ledger.queries import NEXT_RUN
 from premium_ledger.reports import runs
 from premium_ledger.reports.receivables import debit_note_dues
+from premium_ledger.schemas import MONEY
 from premium_ledger.sources.desk import requests_of
 from premium_ledger.sources.tables import Tables
 from premium_ledger.sources.uploads import desk_files
@@ -40,7 +42,7 @@ def process_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
 def preview_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """A dry run: what posting the queue would answer for each row, with nothing written."""
     tables = open_books(spark, data_dir)
-    outcomes = posting.preview_posting(posting.pending_requests(tables["staging"], tables), tables, as_of)
+    outcomes = preview_posting(pending_requests(tables["staging"], tables), tables, as_of)
     return outcomes.drop("processed_at").withColumnRenamed("request_id", "staging_id")
 
 
@@ -121,7 +123,7 @@ def receipt_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
     posted, _ = _post(spark, data_dir, as_of)
     return runs.lines_of(posted, JournalType.RECEIPT).select(
         "trn_id", "serial", "dr_cr", "account_code", "customer_id", "agent_id", "payment_method",
-        "payee", "currency", "exrate", "amount", "amount_lc",
+        "payee", "currency", "exrate", F.col("amount").cast(MONEY), F.col("amount_lc").cast(MONEY),
     )
 
 

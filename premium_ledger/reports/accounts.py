@@ -14,7 +14,7 @@ from premium_ledger.operators.context import party_names
 from premium_ledger.operators.keyed import lookup
 from premium_ledger.operators.ordered import look_back
 from premium_ledger.operators.receivables import journal_ids
-from premium_ledger.schemas import TOTAL, conform
+from premium_ledger.schemas import TOTAL
 from premium_ledger.session import pin
 from premium_ledger.sources.tables import Tables
 
@@ -45,8 +45,10 @@ def ledger_period(tables: Tables, first: date, last: date) -> DataFrame:
     """Every line dated ``first`` through ``last``, with the code and source of its header, if any."""
     in_period = F.col("journal_date").between(day_literal(first), day_literal(last))
     headers = journal_ids(tables["gl_transactions"], "id", "segment_code", "source")
-    lines = lookup(tables["gl_lines"].where(in_period), headers, "trn_id")
-    return conform(lines.withColumn("has_header", F.col("id").isNotNull()), "ledger_extract")
+    return lookup(tables["gl_lines"].where(in_period), headers, "trn_id").select(
+        "trn_id", "serial", "journal_date", F.col("id").isNotNull().alias("has_header"), "segment_code",
+        "source", "account_code", "dr_cr", "currency", "amount", "amount_lc", "is_deleted",
+    )
 
 
 def trial_balance(gl_lines: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ FLAG = "boolean"
 DAY = "date"
 TIME = "timestamp_ntz"
 MONEY = "decimal(18,5)"
+# Converting a premium can outgrow MONEY, and one such policy must not stop a whole run.
+BOOKED = "decimal(23,5)"
 TOTAL = "decimal(28,5)"
 RATE = "decimal(14,8)"
 PERCENT = "decimal(7,4)"
@@ -83,7 +85,7 @@ BUSINESS_TABLES = {
     ),
     "gl_transactions": Table(
         dict(id=ID, trt_code=CODE, journal_no=ID, segment_code=TEXT, journal_date=TIME,
-             created_at=TIME, source=TEXT, total_amount=MONEY, branch_id=ID, collection_id=ID,
+             created_at=TIME, source=TEXT, total_amount=BOOKED, branch_id=ID, collection_id=ID,
              notes=TEXT, due_amount_fc=MONEY, due_amount_lc=MONEY,
              due_details=_list_of(due_amount_fc=MONEY, due_amount_lc=MONEY)),
         key=("id",),
@@ -92,27 +94,27 @@ BUSINESS_TABLES = {
     ),
     "gl_lines": Table(
         dict(trn_id=ID, serial=CODE, dr_cr=CODE, trt_code=CODE, account_code=CODE, cpc_id=ID,
-             agent_id=ID, customer_id=ID, currency=TEXT, exrate=RATE, amount=MONEY, amount_lc=MONEY,
+             agent_id=ID, customer_id=ID, currency=TEXT, exrate=RATE, amount=BOOKED, amount_lc=BOOKED,
              journal_date=DAY, is_deleted=CODE),
         optional=dict(branch_id=ID, policy_number=TEXT, payment_method=CODE, payee=TEXT,
                       tax_perc=FRACTION),
     ),
     "invoices": Table(
-        dict(serial=ID, trn_id=ID, line_serial=CODE, customer_id=ID, trt_code=CODE, amount=MONEY,
-             amount_lc=MONEY, exrate=RATE, due_amount=MONEY, due_amount_fc=MONEY, status=CODE,
+        dict(serial=ID, trn_id=ID, line_serial=CODE, customer_id=ID, trt_code=CODE, amount=BOOKED,
+             amount_lc=BOOKED, exrate=RATE, due_amount=BOOKED, due_amount_fc=MONEY, status=CODE,
              due_date=DAY, status_date=DAY),
         key=("serial",),
     ),
     "collections": Table(
         dict(id=ID, serial=ID, policy_number=TEXT, customer_id=ID, branch_id=ID, status=CODE,
-             status_date=TIME, created_at=TIME, total_debit=MONEY, collection_type=CODE, trn_id=ID,
+             status_date=TIME, created_at=TIME, total_debit=BOOKED, collection_type=CODE, trn_id=ID,
              debit_trn_id=ID, invoice_serial=ID, payment_method=CODE, currency=TEXT, exrate=RATE,
              history=_list_of(status=CODE, created_at=TIME),
-             quick_lines=_list_of(line_num=CODE, debit_amount=MONEY, credit_amount=MONEY),
+             quick_lines=_list_of(line_num=CODE, debit_amount=BOOKED, credit_amount=MONEY),
              accruals=_list_of(comm_type=CODE, comm_perc=FRACTION, amount=MONEY, tax_amount=MONEY)),
         key=("id",),
-        optional=dict(total_credit=MONEY, source=TEXT, cashier_id=CODE, calc_flag=CODE, notes=TEXT,
-                      created_by=TEXT),
+        optional=dict(total_credit=MONEY, trans_type=CODE, source=TEXT, cashier_id=CODE, calc_flag=CODE,
+                      notes=TEXT, created_by=TEXT),
     ),
     "commission_rules": Table(
         dict(cpc_id=ID, account_code=CODE, agent_id=ID, comm_type=CODE, from_day=CODE, to_day=CODE,
@@ -211,8 +213,8 @@ DESK_TABLES = {
     ),
     "ledger_extract": Table(
         dict(trn_id=ID, serial=CODE, journal_date=DAY, has_header=FLAG, segment_code=TEXT,
-             source=TEXT, account_code=CODE, dr_cr=CODE, currency=TEXT, amount=MONEY,
-             amount_lc=MONEY, is_deleted=CODE),
+             source=TEXT, account_code=CODE, dr_cr=CODE, currency=TEXT, amount=BOOKED,
+             amount_lc=BOOKED, is_deleted=CODE),
     ),
 }
 
@@ -258,15 +260,24 @@ def from_source(rows: DataFrame, name: str) -> DataFrame:
     for column, sources in table.lenient.items():
         values = (F.col(source).try_cast(table.required[column]) for source in sources if source in present)
         rows = rows.withColumn(column, F.coalesce(*values))
-    return conform(rows, name)
+    # Amounts that come in the narrower type stay in it, since Spark computes with it much faster.
+    narrow = {
+        column: kind for column, kind in rows.dtypes
+        if kind == table.columns.get(column, "").replace(BOOKED, MONEY)
+    }
+    return _as_columns(rows, table.columns | narrow)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give ``rows`` exactly the declared columns of the table ``name``; absent ones are null."""
+    return _as_columns(rows, TABLES[name].columns)
+
+
+def _as_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     present = {column.lower() for column in rows.columns}
     return rows.selectExpr(*(
         f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
-        for column, kind in TABLES[name].columns.items()
+        for column, kind in columns.items()
     ))
 
 

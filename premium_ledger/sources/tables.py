@@ -1,5 +1,6 @@
 """Business tables in a folder, as ``<name>.parquet`` files or directories."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,11 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     return LazyTables(lambda name: read_table(spark, folder, name))
 
 
+def query_tables(spark: SparkSession, tables: Tables, sql: str, **arguments) -> DataFrame:
+    """Run Spark SQL in which ``{name}`` stands for a table and ``:name`` for one of the arguments."""
+    return spark.sql(sql, arguments, **{name: tables[name] for name in re.findall(r"\{([a-z_]+)\}", sql)})
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -26,6 +26,8 @@ def test_dropped_files_are_imported_once_and_show_in_later_reports(books, spark,
     ]
     assert run("again", "import", "--folder", str(drop)).isEmpty()
     assert tuples(run("queue", "query", "pending_queue"), "policy_number") == [("P1",), ("P2",)]
+    by_number = "SELECT processed_flag FROM {staging} WHERE policy_number = :number"
+    assert tuples(run("found", "sql", by_number, "number=P2"), "processed_flag") == [(1,)]
     main([*where, "quote", "P1", "--paid", "2026-03-15"])
     assert "42.35000" in capsys.readouterr().out
 

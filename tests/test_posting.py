@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from premium_ledger.config import DEFAULTS
-from premium_ledger.plans import posting
+from premium_ledger.operators.assessment import pending_requests
+from premium_ledger.plans import maintenance, posting
 from premium_ledger.reports import audits
 from premium_ledger.reports.commissions import commission_audit
 from premium_ledger.schemas import POSTING_TABLES
@@ -141,7 +142,7 @@ def test_documents_carry_the_bookkeeping_conventions(posted):
         return set(tuples(posted[table], *columns))
 
     assert values("collections", "collection_type", "source", "cashier_id") == {(1, "COL", 1923)}
-    assert values("collections", "total_credit") == {(0,)}
+    assert values("collections", "total_credit", "trans_type") == {(0, 3)}
     assert values("collections", "id", "trn_id") == values("netting_log", "collection_id", "receipt_trn_id")
     assert values("collection_lines", "debit_line", "due_amount") == {(1, 0)}
     assert values("collection_payments", "serial", "account_code") == {(1, 4374)}
@@ -191,7 +192,7 @@ def test_a_stopped_run_shows_nothing_and_resumes_where_it_was(fresh, after, monk
 
 def test_two_batches_post_the_same_rows_as_one(fresh, after):
     posting.reprocess_policies(fresh, ["P1", "P2", None], RUN_TIME)
-    queue = posting.pending_requests(fresh.tables()["staging"], fresh.tables())
+    queue = pending_requests(fresh.tables()["staging"], fresh.tables())
     stale = queue.union(queue.where("policy_number = 'P3'").withColumn("policy_number", F.lit("P1")))
     outcomes = posting.process_queue(fresh, stale, RUN_TIME)["posting_outcomes"]
     assert tuples(outcomes.where("status = 'DUPLICATE'"), "policy_number") == [("P1",)]
@@ -202,12 +203,25 @@ def test_two_batches_post_the_same_rows_as_one(fresh, after):
 def test_a_counter_behind_the_ledger_stops_the_run_before_any_write(books):
     books.policy(1)
     books.stage("P1")
-    books.add("gl_transactions", id=99, segment_code="RV-RCT-01-26-03-000001")
+    books.add("gl_transactions", id=99, trt_code=2, journal_no=1, journal_date=RUN_TIME,
+              segment_code="RV-RCT-01-26-03-000001")
     warehouse = books.warehouse()
     with pytest.raises(posting.JournalCodeCollision, match="RV-RCT-01-26-03-000001"):
         posting.process_pending(warehouse, RUN_TIME)
     assert not Path(warehouse.state_dir.removeprefix("file:")).exists()
 
+    maintenance.align_journal_counters(warehouse)
+    log = posting.process_pending(warehouse, RUN_TIME)["transaction_log"]
+    assert tuples(log, "segment_code") == [("RV-RCT-01-26-03-000002",)]
+
+
+def test_the_largest_premium_is_posted_although_its_commission_is_larger_still(books):
+    books.policy(1, currency="USD", net_premium=10**13 - 1)
+    books.rule(1, percentage="50", is_taxable=0)
+    books.rate("USD", 50)
+    log = posting.reprocess_policies(books.warehouse(), ["P1"], RUN_TIME)["transaction_log"]
+    assert tuples(log, "amount") == [(10**13 - 1,), (25 * (10**13 - 1),)]
+
 
 def test_the_short_path_writes_header_line_and_acceptance_but_no_journal(books):
     books.policy(1, currency="USD", acc_customer_id=CUSTOMER)
