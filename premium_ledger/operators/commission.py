@@ -146,17 +146,6 @@ def commission_amounts(commissions: DataFrame) -> DataFrame:
     )
 
 
-def price_basis(
-    basis: DataFrame, payment_date: Column, tables: Tables, config: PostingConfig = DEFAULTS
-) -> DataFrame:
-    """One row with commission and tax per basis row and rule that pays on ``payment_date``."""
-    return (
-        attach_tax_rate(with_age(basis, payment_date), tables["parties"])
-        .transform(select_commissions, tables["commission_rules"], config)
-        .transform(commission_amounts)
-    )
-
-
 def posting_amounts(
     policies: DataFrame, tables: Tables, day: date, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
@@ -173,7 +162,9 @@ def posting_amounts(
         (F.col("tax_per") == 0) & F.col("amt").isNotNull(), 0
     ).otherwise(F.col("amount_with_tax") - F.col("amt"))
     return (
-        price_basis(basis, day_literal(day), tables, config)
+        attach_tax_rate(with_age(basis, day_literal(day)), tables["parties"])
+        .transform(select_commissions, tables["commission_rules"], config)
+        .transform(commission_amounts)
         .withColumn("amt", F.round("amount", 5))
         .withColumns({"amt_lc": convert("amt", "exrate"), "tax": round_money(tax)})
         .select(

@@ -3,6 +3,8 @@
 Requests have a ``policy_number`` and a ``payment_date``. An unknown policy earns nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +19,31 @@ from premium_ledger.sources.tables import Tables
 QUOTE = ["policy_number", "payment_date"]
 
 
-def _asked_about(requests: DataFrame, tables: Tables) -> tuple[DataFrame, Tables]:
-    """The policy of each distinct quote, and the part of the books that these policies reach."""
+def _quoted_basis(
+    find_basis: Callable[..., DataFrame], requests: DataFrame, tables: Tables, config: PostingConfig
+) -> DataFrame:
+    """The basis rows of each distinct quote, with their age and the agent's tax.
+
+    The dates are joined last, so rows that are repeated for many dates are not shuffled again.
+    """
     reached = narrow_to_numbers(tables, requests, ["gl_transactions", "gl_lines"])
-    policies = policies_by_number(reached["policies"], *PRICING_COLUMNS)
-    return distinct_keys(requests, QUOTE).join(policies, "policy_number"), reached
+    basis = find_basis(policies_by_number(reached["policies"], *PRICING_COLUMNS), reached, config)
+    taxed = commission.attach_tax_rate(basis, tables["parties"])
+    dated = lookup(taxed, distinct_keys(requests, QUOTE), "policy_number", "inner")
+    return commission.with_age(dated, F.col("payment_date"))
+
+
+def _priced(basis: DataFrame, tables: Tables, config: PostingConfig) -> DataFrame:
+    paying = commission.select_commissions(basis, tables["commission_rules"], config)
+    return commission.commission_amounts(paying)
 
 
 def calculate_commissions(
     requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """Each distinct quote's commission and tax, per basis row and rule."""
-    policies, tables = _asked_about(requests, tables)
-    basis = commission.commission_basis(policies, tables, config)
-    return commission.price_basis(basis, F.col("payment_date"), tables, config).select(
+    basis = _quoted_basis(commission.commission_basis, requests, tables, config)
+    return _priced(basis, tables, config).select(
         *QUOTE, "voucher_id", "comm_type", "days", "from_day", "to_day", "percentage", "tax_per",
         "amount", "amount_with_tax",
     )
@@ -38,8 +51,7 @@ def calculate_commissions(
 
 def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """Every rule that matches a quote, with its ``basis_rows`` and whether it ``pays`` or gives way."""
-    policies, tables = _asked_about(requests, tables)
-    basis = commission.with_age(commission.counted_basis(policies, tables, config), F.col("payment_date"))
+    basis = _quoted_basis(commission.counted_basis, requests, tables, config)
     # Only one agent's and the default rules of one scope and type compete, so these groups are tiny.
     rivals = Window.partitionBy(*QUOTE, *RULE_SCOPE, "comm_type")
     pays = F.col("rule_agent_id").isNotNull() | (F.count("rule_agent_id").over(rivals) == 0)
@@ -51,9 +63,8 @@ def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig =
 
 def quote_totals(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """Answer every request with its totals: 0 if nothing is earned, null if the premium is unknown."""
-    policies, tables = _asked_about(requests, tables)
-    basis = commission.counted_basis(policies, tables, config)
-    totals = commission.price_basis(basis, F.col("payment_date"), tables, config).groupBy(*QUOTE).agg(
+    basis = _quoted_basis(commission.counted_basis, requests, tables, config)
+    totals = _priced(basis, tables, config).groupBy(*QUOTE).agg(
         F.sum("basis_rows").alias("commission_rows"),
         commission.counted_total("amount").alias("amount"),
         commission.counted_total("amount_with_tax").alias("amount_with_tax"),

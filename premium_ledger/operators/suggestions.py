@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from premium_ledger.functions.text import ascii_upper
-from premium_ledger.operators.keyed import distinct_keys, first_per_key, having_key, lookup
+from premium_ledger.operators.keyed import distinct_keys, first_per_key, lookup
 from premium_ledger.session import pin
 
 WHOLE = 0
@@ -23,9 +23,12 @@ def _folded(numbers: DataFrame) -> DataFrame:
 
 
 def _near_in_length(numbers: DataFrame, others: DataFrame) -> DataFrame:
-    """Spares cutting up a very long text that nothing on the other side can match."""
+    """Spares cutting up a very long text that nothing on the other side can match.
+
+    The lengths can be broadcast: it takes five gigabytes of numbers to have 100,000 different ones.
+    """
     near = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
-    return having_key(numbers, distinct_keys(others, "length").select(near), "length")
+    return numbers.join(F.broadcast(distinct_keys(others, "length").select(near)), "length", "left_semi")
 
 
 def _cuts(numbers: DataFrame) -> DataFrame:
