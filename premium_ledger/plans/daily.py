@@ -3,13 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.dates import time_literal
+from premium_ledger.operators.assessment import pending_requests
 from premium_ledger.plans.intake import import_uploads
-from premium_ledger.plans.posting import process_pending
+from premium_ledger.plans.posting import plan_posting
 from premium_ledger.reports.runs import run_summary
-from premium_ledger.sources.batch import Batch, Store, append
+from premium_ledger.sources.batch import Batch, Store, append, rows_of
+from premium_ledger.sources.tables import Tables
 
 
 def upload_to_ledger(
@@ -17,12 +20,17 @@ def upload_to_ledger(
 ) -> DataFrame:
     """Run the day that is named by ``as_of`` and return its summary.
 
-    Each of the three steps commits under its own name, so calling this again after a stop picks up
-    at the first step that had not finished.
+    Import and posting each commit under their own name, so calling this again after a stop picks up at
+    the step that had not finished.
     """
+
+    def post_and_summarise(tables: Tables) -> Batch:
+        posting = plan_posting(pending_requests(tables["staging"], tables), tables, as_of, config)
+        summary = run_summary(rows_of(store.spark, posting.writes))
+        dated = summary.withColumn("processed_at", time_literal(as_of))
+        return Batch([append("run_summaries", dated), *posting.writes], posting.fingerprint)
+
     day = f"day-{as_of.isoformat()}"
     import_uploads(store, files, as_of, config, run_id=f"{day}-import")
-    posted = process_pending(store, as_of, config, run_id=f"{day}-post")
-    summary = run_summary(posted).withColumn("processed_at", time_literal(as_of))
-    written = store.run(lambda _: Batch([append("run_summaries", summary)]), f"{day}-summary")
-    return written["run_summaries"]
+    store.run(post_and_summarise, run_id=f"{day}-post")
+    return store.tables()["run_summaries"].where(F.col("processed_at") == time_literal(as_of))

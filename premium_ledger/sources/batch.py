@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premium_ledger.schemas import TABLES, conform
-from premium_ledger.sources.tables import Tables
+from premium_ledger.schemas import TABLES, conform, empty_table
+from premium_ledger.sources.tables import LazyTables, Tables
 
 Mode = Literal["append", "upsert", "delete", "replace"]
 
@@ -42,6 +43,16 @@ def replace(table: str, rows: DataFrame) -> Write:
     return Write(table, "replace", rows)
 
 
+def rows_of(spark: SparkSession, writes: Sequence[Write]) -> Tables:
+    """The rows that ``writes`` add to or change in each table."""
+
+    def gather(name: str) -> DataFrame:
+        parts = (write.stored_rows() for write in writes if write.table == name and write.mode != "delete")
+        return reduce(DataFrame.union, parts, empty_table(spark, name))
+
+    return LazyTables(gather)
+
+
 @dataclass(frozen=True)
 class Batch:
     """Writes that take effect together or not at all.

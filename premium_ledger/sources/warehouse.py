@@ -48,6 +48,9 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self._state = Folder(spark, state_dir or new_work_folder(spark, "books"))
+        self._opening_path = Folder(spark, data_dir).path
+        if self._opening_path == self._state.path:
+            raise ValueError("the changes need a folder of their own, apart from the opening tables")
         self._runs: dict[str, list[Part]] = {}
         self._turn = RLock()
 
@@ -116,13 +119,15 @@ class Warehouse:
         with self._turn:
             while (text := self._state.read(_commit_file(self._next_version()))) is not None:
                 commit = json.loads(text)
+                if commit["data_dir"] != self._opening_path:
+                    raise ValueError(f"{self.state_dir} holds the changes to {commit['data_dir']}")
                 self._runs[commit["run_id"]] = [Part(**part) for part in commit["parts"]]
             return [part for parts in self._runs.values() for part in parts]
 
     def _commit(self, run_id: str, version: int, parts: list[Part]) -> None:
         commit = {
             "run_id": run_id,
-            "data_dir": Folder(self.spark, self.data_dir).path,
+            "data_dir": self._opening_path,
             "parts": [dataclasses.asdict(part) for part in parts],
         }
         try:

@@ -53,7 +53,7 @@ def test_a_day_that_stopped_after_the_import_is_finished_without_repeats(books,
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(daily, "process_pending", fail)
+        patch.setattr(daily, "plan_posting", fail)
         daily.upload_to_ledger(warehouse, files, RUN_TIME)
     for _ in ("finish", "repeat"):
         summary = daily.upload_to_ledger(warehouse, files, RUN_TIME)

@@ -95,6 +95,13 @@ def test_compacting_merges_the_changes_without_copying_the_opening_table(books):
     assert tuples(earlier["staging"], "policy_number") == [("B",), ("D",)]
 
 
+def test_changes_are_never_laid_over_other_opening_tables(books, tmp_path):
+    warehouse = books.warehouse()
+    warehouse.run(lambda _: Batch([append("staging", _rows(warehouse, A=1))]))
+    with pytest.raises(ValueError, match="holds the changes to"):
+        Warehouse(warehouse.spark, str(tmp_path / "other"), warehouse.state_dir).tables()
+
+
 def test_a_register_export_may_name_and_fill_its_columns_differently(books, tmp_path):
     books.policy(7)
     export = books.tables()["policies"].withColumnRenamed("id", "POLICY_ID").withColumns({
