@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from premium_ledger import queries
 from premium_ledger.operators.quotes import calculate_commissions
 from premium_ledger.plans import daily, intake, maintenance, posting
+from premium_ledger.queries import streams
 from premium_ledger.reports.runs import run_summary
 from premium_ledger.schemas import TABLES
 from premium_ledger.session import build_session
@@ -151,7 +152,9 @@ def _stream(store: Store, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     query = all_queries()[options.name]
     timed = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    return query(spark, Warehouse(spark, options.data, options.state).current_dir, **timed)
+    follows_files = query.__module__ == streams.__name__
+    books = options.data if follows_files else Warehouse(spark, options.data, options.state).current_dir
+    return query(spark, books, **timed)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -58,10 +58,11 @@ def deletion_outcomes(requests: DataFrame, found: DataFrame, freed: DataFrame) -
     )
     deleted = found.join(affected, "collection_id", "left")
     status = F.when(F.col("collection_id").isNull(), Status.NOT_FOUND).otherwise(Status.DELETED)
-    return requests.select("request_id").join(deleted, "request_id", "left").select(
+    return requests.select("request_id", "created_at").join(deleted, "request_id", "left").select(
         "request_id", status.alias("status"), "collection_id",
         F.zeroifnull("child_rows").alias("child_rows"),
         or_empty("affected_policies").alias("affected_policies"),
+        "created_at",
     )
 
 

@@ -31,15 +31,17 @@ def delete_collections(
 ) -> Tables:
     """Delete the named collections and their acceptance, so that the policies can be posted again.
 
-    Journals, invoices and nettings stay. Each request's answer is in ``deletions``.
+    Journals, invoices and nettings stay. Each request is answered once, in ``deletions``, so repeating
+    an old one cannot hit a collection that has since been given that id.
     """
     requests = as_requests(store.spark, requests, "collection_ref", datetime.now())
 
     def job(tables: Tables) -> Batch:
-        found = pin(removal.find_collections(requests, tables))
+        unanswered = requests.join(tables["deletions"], ["request_id", "created_at"], "left_anti")
+        found = pin(removal.find_collections(unanswered, tables))
         freed = pin(removal.accepted_under(found, tables["accepted"]))
         return Batch([
-            append("deletions", removal.deletion_outcomes(requests, found, freed)),
+            append("deletions", removal.deletion_outcomes(unanswered, found, freed)),
             upsert("staging", reset_staging(tables["staging"], freed)),
             delete("accepted", freed),
             *_without(found),

@@ -1,8 +1,9 @@
 """Every job and report as a function of a session and a folder of business tables.
 
-The folder is only read. A job that changes the books commits to a new warehouse in the cluster's
-shared folder and returns its result as read back from there. To keep the changes from one call to the
-next, use the functions in ``plans`` and ``streaming`` with a ``Warehouse`` of your own.
+``data_dir`` is only read. Except for streams, it may also be the state folder of earlier jobs. A job
+commits its changes to ``state_dir`` and returns its result as read back from there; calling it again with
+the same folder continues from where it stood. Without a ``state_dir`` it starts afresh in a new folder
+inside the cluster's shared folder.
 """
 
 from datetime import datetime

@@ -32,22 +32,22 @@ def _upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.classify_upload(rows, open_books(spark, data_dir)["accepted"])
 
 
-def _imported(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
-    warehouse = Warehouse(spark, data_dir)
+def _imported(spark: SparkSession, data_dir: str, as_of: datetime, state_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, data_dir, state_dir)
     intake.import_uploads(warehouse, _uploaded_files(spark, data_dir), as_of)
     return warehouse
 
 
-def read_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_upload_csv(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The untouched cells of every uploaded CSV file, row by row; refused files are recorded."""
     sheets = uploads.read_upload_csv(_uploaded_files(spark, data_dir))
-    return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
+    return intake.screen_uploads(Warehouse(spark, data_dir, state_dir), sheets).drop("created_at")
 
 
-def read_upload_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_upload_xlsx(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The untouched cells of every uploaded workbook's first tab; refused files are recorded."""
     sheets = uploads.read_upload_xlsx(_uploaded_files(spark, data_dir))
-    return intake.screen_uploads(Warehouse(spark, data_dir), sheets).drop("created_at")
+    return intake.screen_uploads(Warehouse(spark, data_dir, state_dir), sheets).drop("created_at")
 
 
 def classify_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,21 +60,26 @@ def upload_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_reports.upload_row_errors(_upload_report(spark, data_dir))
 
 
-def import_uploads(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def import_uploads(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Import all uploads, and show each file's job with its status and row counts."""
-    return _imported(spark, data_dir, as_of).tables()["upload_jobs"].drop("created_at", "finished_at")
+    jobs = _imported(spark, data_dir, as_of, state_dir).tables()["upload_jobs"]
+    return jobs.drop("created_at", "finished_at")
 
 
-def stage_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def stage_policies(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Import all uploads, and show staging with open numbers requeued and accepted ones flagged."""
-    return _imported(spark, data_dir, as_of).tables()["staging"].select(*STAGING_COLUMNS)
+    return _imported(spark, data_dir, as_of, state_dir).tables()["staging"].select(*STAGING_COLUMNS)
 
 
 def export_upload_report(
-    spark: SparkSession, data_dir: str, date_prefix: str | None = None
+    spark: SparkSession, data_dir: str, date_prefix: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Export the row-by-row upload report as daily CSV files, and read them back."""
-    folder = new_work_folder(spark, "upload-report")
+    """Export the row-by-row upload report to a new ``folder`` as daily CSV files, and read them back."""
+    folder = folder or new_work_folder(spark, "upload-report")
     export_report_csv(_upload_report(spark, data_dir), folder, date_prefix)
     return read_report_csv(spark, folder).select(
         "job_id", "row_no", "report_date", "created_at", "policy_number", "element_id", "status",
@@ -82,9 +87,11 @@ def export_upload_report(
     )
 
 
-def refresh_report(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def refresh_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The upload report with the outcomes of the requested retries laid over it, and new counts."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     tables = warehouse.tables()
     retries = requests_of(tables["desk_requests"], RequestKind.REPROCESS)
     intake.record_report(warehouse, _upload_report(spark, data_dir))
@@ -118,10 +125,10 @@ def latest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_staging(
-    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Clean staging down to the newest row of each number, and show what is left."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     intake.dedupe_staging(warehouse, numbers)
     return warehouse.tables()["staging"]
 

@@ -22,22 +22,22 @@ def _delete_requested(warehouse: Warehouse) -> Tables:
     return maintenance.delete_collections(warehouse, requests)
 
 
-def delete_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_collections(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Delete the collections that users named, and show what each request removed and freed."""
-    return _delete_requested(Warehouse(spark, data_dir))["deletions"]
+    return _delete_requested(Warehouse(spark, data_dir, state_dir))["deletions"].drop("created_at")
 
 
-def reset_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_staging(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Delete the collections that users named, and show staging with their policies' rows reset."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     reset = _delete_requested(warehouse)["staging"]
     staging = flag_key(warehouse.tables()["staging"], reset, "id", "was_reset")
     return staging.select("id", "was_reset", *STAGING_COLUMNS[1:])
 
 
-def discard_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+def discard_failed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Remove half-written collections, and show those that remain with their child row counts."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     maintenance.discard_failed(warehouse)
     return removal.count_children(warehouse.tables())
 
@@ -49,23 +49,25 @@ def resolve_netting_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(F.col("id").alias("collection_id"), "outcome", "netting_serial")
 
 
-def close_collections(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def close_collections(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Close the collections that only lack their netted status, and show the state of all."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     closed = maintenance.close_collections(warehouse, as_of)["collections"]
     return flag_key(warehouse.tables()["collections"], closed, "id", "closed_now").select(
         F.col("id").alias("collection_id"), "closed_now", "status", "trn_id", "status_date"
     )
 
 
-def assign_journal_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_journal_numbers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Number the draft journals, and show each one's code and whether it collides with the ledger."""
-    return maintenance.number_drafts(Warehouse(spark, data_dir))["draft_numbers"]
+    return maintenance.number_drafts(Warehouse(spark, data_dir, state_dir))["draft_numbers"]
 
 
-def align_journal_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_journal_counters(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Catch up the journal counters that are behind the ledger, and show all, marking those moved."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     moved = maintenance.align_journal_counters(warehouse)["ledger_setup"]
     return flag_key(journal_counters(warehouse.tables()["ledger_setup"]), moved, SERIES, "was_behind")
 
@@ -80,6 +82,7 @@ def extract_ledger_period(
     data_dir: str,
     first: date = date(2023, 1, 1),
     last: date = date(2023, 12, 31),
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Write a period's ledger lines with their headers' codes as an extract, and read it back."""
-    return maintenance.extract_ledger_period(Warehouse(spark, data_dir), first, last)
+    return maintenance.extract_ledger_period(Warehouse(spark, data_dir, state_dir), first, last)

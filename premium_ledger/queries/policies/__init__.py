@@ -50,8 +50,10 @@ def resolve_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.resolve_cost_center(policies, tables).select("policy_id", "cpc_id")
 
 
-def validate_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def validate_policies(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Whether each registered or staged number could be posted, or the first reason why not."""
     tables = open_books(spark, data_dir)
     numbers = union_all(tables[name].select("policy_number") for name in ("policies", "staging"))
-    return screen_policies(Warehouse(spark, data_dir), numbers, as_of)
+    return screen_policies(Warehouse(spark, data_dir, state_dir), numbers, as_of)

@@ -1,4 +1,7 @@
-"""Posting runs. Each query commits a whole run and then shows one side of what it wrote."""
+"""Posting runs, and the different sides of what they write.
+
+A run is always committed whole. Queries with the same ``state_dir`` and ``as_of`` share a single run.
+"""
 
 from datetime import datetime
 
@@ -22,19 +25,24 @@ from premium_ledger.sources.uploads import desk_files
 from premium_ledger.sources.warehouse import Warehouse, open_books
 
 
-def _post(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Tables, Tables]:
+def _post(
+    spark: SparkSession, data_dir: str, as_of: datetime, state_dir: str | None
+) -> tuple[Tables, Tables]:
     """Post the pending queue. Returns the rows that the run wrote and the tables after it."""
-    warehouse = Warehouse(spark, data_dir)
-    return posting.process_pending(warehouse, as_of), warehouse.tables()
+    warehouse = Warehouse(spark, data_dir, state_dir)
+    posted = posting.process_pending(warehouse, as_of, run_id=f"pending-{as_of.isoformat()}")
+    return posted, warehouse.tables()
 
 
 def _new_headers(posted: Tables) -> DataFrame:
     return posted["gl_transactions"].where(F.col("trt_code") != JournalType.DEBIT_NOTE)
 
 
-def process_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def process_pending(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Post the pending queue, and show each queue row's collection or the reason it has none."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     outcomes = posted["posting_outcomes"].drop("processed_at")
     return outcomes.withColumnRenamed("request_id", "staging_id")
 
@@ -46,62 +54,76 @@ def preview_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
     return outcomes.drop("processed_at").withColumnRenamed("request_id", "staging_id")
 
 
-def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def run_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Post the pending queue, and show the run's totals by outcome."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.run_summary(posted)
 
 
-def reprocess_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def reprocess_policies(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Post the policies that users asked to retry, and show each request's outcome."""
     retries = requests_of(open_books(spark, data_dir)["desk_requests"], RequestKind.REPROCESS)
-    posted = posting.reprocess_policies(Warehouse(spark, data_dir), retries, as_of)
+    posted = posting.reprocess_policies(Warehouse(spark, data_dir, state_dir), retries, as_of)
     return posted["posting_outcomes"].drop("processed_at")
 
 
-def upload_to_ledger(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def upload_to_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Import all uploads and post the resulting queue, and show the day's totals by outcome."""
     files = desk_files(open_books(spark, data_dir)["desk_requests"])
-    return daily.upload_to_ledger(Warehouse(spark, data_dir), files, as_of).drop("processed_at")
+    return daily.upload_to_ledger(Warehouse(spark, data_dir, state_dir), files, as_of).drop("processed_at")
 
 
-def quick_collections(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def quick_collections(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Collect the queue without commissions or journals, and show each row's outcome."""
-    return posting.quick_collections(Warehouse(spark, data_dir), as_of)["quick_outcomes"]
+    return posting.quick_collections(Warehouse(spark, data_dir, state_dir), as_of)["quick_outcomes"]
 
 
 def collection_documents(
-    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
 ) -> DataFrame:
     """The run's collections, each put together from its header, line, payment and summary."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.collection_documents(posted)
 
 
-def status_history(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def status_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The status trail of all collections after the run, with the run's own entries marked."""
-    posted, after = _post(spark, data_dir, as_of)
+    posted, after = _post(spark, data_dir, as_of, state_dir)
     new = posted["collections"].select(F.col("id").alias("collection_id"))
     return flag_key(documents.status_history(after["collections"]), new, "collection_id", "is_new")
 
 
 def commission_accruals(
-    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
 ) -> DataFrame:
     """The commissions that the run accrued, each with its tax and its credit note."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.accruals_with_tax(posted)
 
 
-def transaction_log(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def transaction_log(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The id, number, code and amount of every journal of the run."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return posted["transaction_log"].drop("created_at")
 
 
-def journal_headers(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def journal_headers(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The headers that the run added to the ledger, with fiscal period and narration."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return _new_headers(posted).select(
         F.col("id").alias("trn_id"), "trt_code", "sub_type", "journal_no", "segment_code",
         "journal_date", "fiscal_year", "fiscal_month", "source", "branch_id", "cashier_id",
@@ -109,27 +131,33 @@ def journal_headers(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
     )
 
 
-def credit_note_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def credit_note_lines(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The expense, payable and withheld-tax lines of the run's credit notes."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.lines_of(posted, JournalType.CREDIT_NOTE).select(
         "trn_id", "serial", "dr_cr", "account_code", "policy_number", "agent_id", "cpc_id",
         "currency", *as_totals("amount", "amount_lc"),
     )
 
 
-def receipt_lines(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def receipt_lines(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The cash and receivable lines of the run's receipts."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.lines_of(posted, JournalType.RECEIPT).select(
         "trn_id", "serial", "dr_cr", "account_code", "customer_id", "agent_id", "payment_method",
         "payee", "currency", "exrate", F.col("amount").cast(MONEY), F.col("amount_lc").cast(MONEY),
     )
 
 
-def posted_invoices(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def posted_invoices(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The open items of the run's journals, those of credit notes linked to their debit notes."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     return runs.new_invoices(posted).select(
         "serial", "trn_id", "line_serial", "customer_id", "trt_code",
         *as_totals("amount", "amount_lc", "due_amount"),
@@ -137,9 +165,11 @@ def posted_invoices(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_R
     )
 
 
-def nettings(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def nettings(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Which debit note each of the run's receipts pays."""
-    posted, _ = _post(spark, data_dir, as_of)
+    posted, _ = _post(spark, data_dir, as_of, state_dir)
     log = posted["netting_log"].select("netting_id", "collection_id")
     return posted["nettings"].join(log, "netting_id").select(
         "collection_id", "netting_id", "debit_trn_id", "debit_line", "invoice_serial",
@@ -148,16 +178,18 @@ def nettings(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) ->
 
 
 def advance_journal_counters(
-    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
 ) -> DataFrame:
     """The yearly journal counters after the run, and how far it moved each."""
-    posted, after = _post(spark, data_dir, as_of)
+    posted, after = _post(spark, data_dir, as_of, state_dir)
     return runs.counter_movements(after["ledger_setup"], _new_headers(posted))
 
 
-def settle_dues(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def settle_dues(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """What every debit note still has due after the run, and whether the run settled it."""
-    posted, after = _post(spark, data_dir, as_of)
+    posted, after = _post(spark, data_dir, as_of, state_dir)
     settled = journal_ids(debit_notes(posted["gl_transactions"]))
     return flag_key(debit_note_dues(after), settled, "trn_id", "settled").select(
         "trn_id", "settled", "due_amount_fc", "due_amount_lc", "details_due_fc", "details_due_lc",
@@ -165,9 +197,11 @@ def settle_dues(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN)
     )
 
 
-def accept_policies(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def accept_policies(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """The accepted and staging lists after the run has moved its successes from one to the other."""
-    _, after = _post(spark, data_dir, as_of)
+    _, after = _post(spark, data_dir, as_of, state_dir)
     lists = (after[name].withColumn("list_name", F.lit(name)) for name in ("accepted", "staging"))
     return union_all(lists).select(
         "list_name", "id", "policy_number", "created_at", "collection_id", "collection_serial"

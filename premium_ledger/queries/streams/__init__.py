@@ -12,57 +12,61 @@ from premium_ledger.sources.warehouse import Warehouse
 from premium_ledger.streaming import desk, live_tables, matching
 
 
-def stream_uploads(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def stream_uploads(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Import uploads as they arrive, and show staging afterwards."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     requests = stream_table(spark, data_dir, "desk_requests")
     desk.stream_uploads(requests, warehouse, clock=lambda: as_of).awaitTermination()
     return warehouse.tables()["staging"].select(*STAGING_COLUMNS)
 
 
-def stream_posting(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+def stream_posting(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
     """Post policies as they are staged, and show each number's outcome and journals."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     staging = stream_table(spark, data_dir, "staging")
     desk.stream_posting(staging, warehouse, clock=lambda: as_of).awaitTermination()
     return policy_outcomes(warehouse.tables())
 
 
-def stream_commission_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_commission_quotes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Answer quote requests as they arrive, and show the answers."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     requests = stream_table(spark, data_dir, "desk_requests")
     desk.stream_commission_quotes(requests, warehouse).awaitTermination()
     return warehouse.tables()["commission_quotes"]
 
 
-def stream_latest_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_pending(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Follow staging, and show each waiting policy's newest row and how long it has waited."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     staging = stream_table(spark, data_dir, "staging")
     live_tables.stream_latest_pending(staging, warehouse).awaitTermination()
     return warehouse.tables()["latest_pending"]
 
 
-def stream_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_dashboard(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Follow collections, and show the dashboard per day and branch."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     collections = stream_table(spark, data_dir, "collections")
     live_tables.stream_daily_dashboard(collections, warehouse).awaitTermination()
     return warehouse.tables()["branch_dashboard"]
 
 
-def stream_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_balances(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Follow the ledger's lines, and show what each customer owes per currency."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     lines = stream_table(spark, data_dir, "gl_lines")
     live_tables.stream_customer_balances(lines, warehouse).awaitTermination()
     return warehouse.tables()["customer_balances"]
 
 
-def stream_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_receipt_matching(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Follow collections and receipts, and show which collections got theirs within an hour."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, state_dir)
     collections = stream_table(spark, data_dir, "collections")
     journals = stream_table(spark, data_dir, "gl_transactions")
     matching.stream_receipt_matching(collections, journals, warehouse).awaitTermination()

@@ -206,7 +206,7 @@ DESK_TABLES = {
     ),
     "deletions": Table(
         dict(request_id=ID, status=TEXT, collection_id=ID, child_rows=COUNT,
-             affected_policies="array<string>"),
+             affected_policies="array<string>", created_at=TIME),
     ),
     "draft_numbers": Table(
         dict(trn_id=ID, status=TEXT, fiscal_year=CODE, journal_no=ID, segment_code=TEXT)

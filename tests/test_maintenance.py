@@ -7,6 +7,7 @@ import pytest
 from premium_ledger.functions.text import parse_id
 from premium_ledger.plans import maintenance, posting
 from premium_ledger.schemas import COLLECTION_CHILDREN
+from premium_ledger.sources.desk import requests_of
 from tests.support.books import COVER_START, RUN_TIME
 from tests.support.compare import tuples
 
@@ -36,6 +37,18 @@ def test_a_deleted_collection_leaves_its_journals_and_frees_its_policy(books):
     assert tuples(posting.screen_policies(warehouse, tables["policies"], RUN_TIME), "is_valid") == [(True,)]
 
 
+def test_an_answered_request_spares_a_later_collection_with_that_id(books):
+    books.policy(1)
+    books.stage("P1")
+    books.add("desk_requests", id=1, kind="delete", collection_ref="1", created_at=COVER_START)
+    warehouse = books.warehouse()
+    requests = requests_of(warehouse.tables()["desk_requests"], "delete")
+    maintenance.delete_collections(warehouse, requests)
+    posting.quick_collections(warehouse, RUN_TIME)
+    maintenance.delete_collections(warehouse, requests)
+    assert tuples(warehouse.tables()["collections"], "id") == [(1,)]
+
+
 def test_stopped_collections_are_closed_after_their_receipt_and_discarded_before_it(books):
     books.policy(1)
     stopped = dict(collection_type=1, status=3, invoice_serial=11, created_at=COVER_START)
