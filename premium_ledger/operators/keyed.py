@@ -32,15 +32,22 @@ def last_per_key(rows: DataFrame, keys: Keys, order_by: Keys) -> DataFrame:
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
+def reshuffled(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The same rows, which the next join or grouping on ``keys`` will shuffle anew.
+
+    Restating a key as an expression hides that the rows already lie partitioned by it.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in _names(keys)})
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A table that was just grouped by the key would be joined where it lies, and the hot key
-    would land in one task. Restating the key as an expression gives it a shuffle of its own.
+    would land in one task.
     """
-    keys = _names(keys)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(reshuffled(table, keys), _names(keys), how)
 
 
 def distinct_keys(rows: DataFrame, keys: Keys) -> DataFrame:

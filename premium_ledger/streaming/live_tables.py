@@ -15,25 +15,17 @@ from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.dates import day_of
 from premium_ledger.functions.money import total
-from premium_ledger.operators.keyed import lacking_key
+from premium_ledger.operators.keyed import having_key, lacking_key, union_all
 from premium_ledger.reports.accounts import is_credit, is_debit, live_lines, on_accounts
 from premium_ledger.reports.activity import booking_branch
 from premium_ledger.reports.desk import SUCCESS_STATUSES, dashboard_counts
+from premium_ledger.reports.receivables import ACCOUNT
 from premium_ledger.sources.batch import Batch, upsert
 from premium_ledger.sources.tables import Tables
 from premium_ledger.sources.warehouse import Warehouse
 from premium_ledger.streaming.runner import start_stream
 
 
-def _keep_current(
-    totals: DataFrame, warehouse: Warehouse, table: str, interval: str | None
-) -> StreamingQuery:
-    def plan(changed: DataFrame, _: Tables) -> Batch:
-        return Batch([upsert(table, changed)])
-
-    return start_stream(totals, warehouse, table, plan, interval, output_mode="update")
-
-
 def stream_latest_pending(
     staging: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -72,7 +64,11 @@ def stream_daily_dashboard(
         F.count_if(F.col("status") == CollectionStatus.NETTED).alias("netted"),
         F.max("created_at").alias("last_created_at"),
     )
-    return _keep_current(counts, warehouse, "branch_dashboard", interval)
+
+    def plan(changed: DataFrame, _: Tables) -> Batch:
+        return Batch([upsert("branch_dashboard", changed)])
+
+    return start_stream(counts, warehouse, "branch_dashboard", plan, interval, output_mode="update")
 
 
 def stream_customer_balances(
@@ -85,17 +81,39 @@ def stream_customer_balances(
 
     A line that the feed repeats counts once, however much later it comes again.
     """
-    billed, received = total("amount", is_debit()), total("amount", is_credit())
-    currency = F.coalesce("currency", F.lit(config.local_currency)).alias("currency")
-    balances = (
+    receivable = (
         live_lines(gl_lines)
         .where(on_accounts(config.receivable_account) & (is_debit() | is_credit()))
         .dropna(subset=["customer_id"])
-        .dropDuplicates()
-        .groupBy("customer_id", currency)
-        .agg(*renamed(
-            line_count=F.count("*"), billed=billed, received=received, balance=billed - received,
-            last_journal_date=F.max("journal_date"),
-        ))
     )
-    return _keep_current(balances, warehouse, "customer_balances", interval)
+    # Unlike dropDuplicates, an aggregate folds the copies of a line before the shuffle. The current time
+    # is that of the micro-batch, also in a replay, so a line is new if it has been seen at one time only.
+    sightings = (
+        receivable.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*gl_lines.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    )
+
+    def plan(seen: DataFrame, tables: Tables) -> Batch:
+        balances = _moved_balances(seen.where("is_new"), tables["customer_balances"], config)
+        return Batch([upsert("customer_balances", balances)])
+
+    return start_stream(sightings, warehouse, "customer_balances", plan, interval, output_mode="update")
+
+
+def _moved_balances(lines: DataFrame, balances: DataFrame, config: PostingConfig) -> DataFrame:
+    """The balances that ``lines`` touch, with those lines added."""
+    movements = lines.select("customer_id", *renamed(
+        currency=F.coalesce("currency", F.lit(config.local_currency)),
+        line_count=F.lit(1),
+        billed=F.when(is_debit(), F.col("amount")),
+        received=F.when(is_credit(), F.col("amount")),
+        last_journal_date="journal_date",
+    ))
+    return union_all([movements, having_key(balances, movements, ACCOUNT)]).groupBy(*ACCOUNT).agg(*renamed(
+        line_count=F.sum("line_count"),
+        billed=total("billed"),
+        received=total("received"),
+        balance=total("billed") - total("received"),
+        last_journal_date=F.max("last_journal_date"),
+    ))

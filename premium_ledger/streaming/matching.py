@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.dates import seconds_between
-from premium_ledger.operators.keyed import first_per_key, having_key, lacking_key, lookup, union_all
+from premium_ledger.operators.keyed import (
+    first_per_key,
+    having_key,
+    lacking_key,
+    lookup,
+    reshuffled,
+    union_all,
+)
 from premium_ledger.operators.numbering import is_receipt
 from premium_ledger.operators.settlement import is_full_collection
 from premium_ledger.session import pin
@@ -65,7 +72,8 @@ def match_receipts(collections: DataFrame, receipts: DataFrame, allowed_wait: ti
     timely = lookup(receipts, collections, "collection_id", "inner").where(
         received.between(collected, collected + F.lit(allowed_wait))
     )
-    first = first_per_key(timely.select(*RECEIPT), "collection_id", RECEIPT[1:])
+    # The join may split a collection with very many receipts only if the grouping does not rely on it.
+    first = first_per_key(reshuffled(timely.select(*RECEIPT), "collection_id"), "collection_id", RECEIPT[1:])
     return collections.join(first, "collection_id", "left").withColumns({
         "status": F.when(received.isNull(), "OVERDUE").otherwise("MATCHED"),
         "wait_seconds": seconds_between(collected, received),

@@ -1,4 +1,4 @@
-"""Streams fed in shuffled pieces, with a crash and a restart, must end where a single batch does."""
+"""Streams fed in shuffled pieces, with resent rows and a crash, must end where a single batch does."""
 
 import random
 from pathlib import Path
@@ -12,6 +12,7 @@ from premium_ledger.sources.tables import stream_table
 from premium_ledger.sources.warehouse import Warehouse
 from premium_ledger.streaming import desk, live_tables, matching, runner
 from tests.support.compare import assert_same_rows, expected, open_in_duckdb, tuples
+from tests.support.rough import MAY_REPEAT
 
 PIECES = 3
 
@@ -31,7 +32,9 @@ def feed(spark, small_dir, tmp_path, monkeypatch):
         table = pq.read_table(f"{small_dir}/{name}.parquet")
         shuffled = random.Random(name).sample(range(len(table)), len(table))
         (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(table.take(shuffled[piece::PIECES]), tmp_path / f"{name}.parquet/{piece}.parquet")
+        resent = shuffled[:len(table) // 4] if name in MAY_REPEAT else []
+        rows = table.take(shuffled[piece::PIECES] + resent)
+        pq.write_table(rows, tmp_path / f"{name}.parquet/{piece}.parquet")
 
     def run(start, *names: str, **options):
         def run_to_the_end() -> Warehouse:
