@@ -1,7 +1,9 @@
 """Ids, gap-free journal numbers and codes, and the agent that a receipt inherits."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def commission_notes(tables: Tables, config: PostingConfig = DEFAULTS) -> DataFr
     return journal_ids(headers, "collection_id").join(_invoiced_parties(tables["invoices"]), "trn_id")
 
 
-def _end_of_ledger(tables: Tables, config: PostingConfig) -> list[int | None]:
+def _end_of_ledger(tables: Tables, config: PostingConfig) -> dict[str, int | None]:
     """The last journal's id, and the party of the last invoiced commission note."""
     note_id = F.when(_is_commission_note(config), F.col("id"))
     last_id, last_note_id = highest(tables["gl_transactions"], "id", note_id)
@@ -69,26 +71,29 @@ def _end_of_ledger(tables: Tables, config: PostingConfig) -> list[int | None]:
     note = _invoiced_parties(tables["invoices"]).where(F.col("trn_id") == last_note_id).first()
     if not (last_note_id and note):
         note = commission_notes(tables, config).orderBy(F.desc("trn_id")).first()
-    return [last_id, note["party_id"] if note else None]
+    return {"trn_id": last_id, "credited_agent": note["party_id"] if note else None}
 
 
 def read_high_water_marks(
     tables: Tables, fiscal_year: int, config: PostingConfig = DEFAULTS
 ) -> HighWaterMarks:
-    counters = journal_counters(tables["ledger_setup"]).where(F.col("fiscal_year") == fiscal_year)
-    journal_numbers = [
-        F.when(F.col("trt_code") == trt_code, F.col("journal_no"))
-        for trt_code in (JournalType.CREDIT_NOTE, JournalType.RECEIPT)
-    ]
-    found = run_together(counters.sparkSession, [
-        lambda: highest(tables["collections"], "id", "serial"),
-        lambda: highest(tables["invoices"], "serial"),
-        lambda: highest(tables["accepted"], "id"),
-        lambda: highest(tables["nettings"], "netting_id"),
-        lambda: highest(counters, *journal_numbers),
-        lambda: _end_of_ledger(tables, config),
+    def last(table: str, **series: Column | str) -> dict[str, int]:
+        return dict(zip(series, highest(tables[table], *series.values())))
+
+    def counter(trt_code: int) -> Column:
+        in_series = (F.col("trt_code") == trt_code) & (F.col("fiscal_year") == fiscal_year)
+        return F.when((F.col("kind") == COUNTER_ROW) & in_series, F.col("journal_no"))
+
+    credit_note_no, receipt_no = counter(JournalType.CREDIT_NOTE), counter(JournalType.RECEIPT)
+    found = run_together(tables["ledger_setup"].sparkSession, [
+        partial(_end_of_ledger, tables, config),
+        partial(last, "collections", collection_id="id", collection_serial="serial"),
+        partial(last, "invoices", invoice_serial="serial"),
+        partial(last, "accepted", accepted_id="id"),
+        partial(last, "nettings", netting_id="netting_id"),
+        partial(last, "ledger_setup", credit_note_no=credit_note_no, receipt_no=receipt_no),
     ])
-    return HighWaterMarks(*(value for values in found for value in values))
+    return HighWaterMarks(**ChainMap(*found))
 
 
 def number_journals(

@@ -7,6 +7,7 @@ keys than that, or a ledger too small to be worth it, the joins that follow do t
 
 from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +29,28 @@ UNUSED_COLUMNS = {
 }
 
 
-def _matching(tables: Tables, name: str, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows of a table whose ``key`` is among a few ``wanted`` integers, gathered and pinned."""
-    rows = tables[name].drop(*UNUSED_COLUMNS.get(name, []))
-    found = rows.join(F.broadcast(wanted.toDF("wanted")), key == F.col("wanted"), "left_semi")
-    own_id = F.col(rows.columns[0])
-    return pin(found.hint("rebalance", own_id))
+@dataclass(frozen=True)
+class _Keys:
+    """Integers that are few enough to broadcast, with their range."""
+
+    values: DataFrame
+    lowest: int | None
+    highest: int | None
+
 
+def _if_few(pinned: DataFrame, column: str) -> _Keys | None:
+    values = pinned.select(F.col(column).alias("wanted"))
+    count, lowest, highest = values.agg(F.count("*"), F.min("wanted"), F.max("wanted")).first()
+    return _Keys(values, lowest, highest) if count <= MAX_BROADCAST_KEYS else None
 
-def _are_few(keys: DataFrame) -> bool:
-    return keys.count() <= MAX_BROADCAST_KEYS
+
+def _matching(tables: Tables, name: str, key: Column, wanted: _Keys) -> DataFrame:
+    """The rows of a table whose ``key`` is wanted, gathered into few partitions and pinned."""
+    # Policies that are being paid tend to be recent, so the range lets the scan skip old row groups.
+    rows = tables[name].drop(*UNUSED_COLUMNS.get(name, [])).where(key.between(wanted.lowest, wanted.highest))
+    found = rows.join(F.broadcast(wanted.values), key == F.col("wanted"), "left_semi")
+    own_id = F.col(rows.columns[0])
+    return pin(found.hint("rebalance", own_id))
 
 
 def narrow_to_numbers(
@@ -50,18 +63,14 @@ def narrow_to_numbers(
 
     # A hash has a fixed size, however long the number is; a policy that matches by chance does no harm.
     number_hash = F.xxhash64("policy_number")
-    numbers = pin(requests.select(number_hash).distinct())
-    if not _are_few(numbers):
+    if not (numbers := _if_few(pin(requests.select(number_hash.alias("hash")).distinct()), "hash")):
         return narrowed
-    policies = narrowed["policies"] = _matching(tables, "policies", number_hash, numbers)
-    if not _are_few(policies):
+    narrowed["policies"] = _matching(tables, "policies", number_hash, numbers)
+    if not (policy_ids := _if_few(narrowed["policies"], "id")):
         return narrowed
-    vouchers = narrowed["vouchers"] = _matching(tables, "vouchers", F.col("policy_id"), policies.select("id"))
-    if not _are_few(vouchers):
+    narrowed["vouchers"] = _matching(tables, "vouchers", F.col("policy_id"), policy_ids)
+    if not (trn_ids := _if_few(narrowed["vouchers"], "trn_id")):
         return narrowed
-    scans = (
-        partial(_matching, tables, name, F.col(JOURNAL_KEYS[name]), vouchers.select("trn_id"))
-        for name in ledger_tables
-    )
+    scans = (partial(_matching, tables, name, F.col(JOURNAL_KEYS[name]), trn_ids) for name in ledger_tables)
     narrowed.update(zip(ledger_tables, run_together(requests.sparkSession, scans)))
     return narrowed

@@ -77,6 +77,15 @@ def test_narrowing_changes_no_price_at_whichever_step_it_gives_up(books, monkeyp
     )
 
 
+def test_narrowing_to_unknown_numbers_reaches_nothing(books, monkeypatch):
+    monkeypatch.setattr(scope, "SMALL_LEDGER_BYTES", 0)
+    books.policy(1)
+    books.stage("unknown")
+    tables = books.tables()
+    reached = scope.narrow_to_numbers(tables, tables["staging"])
+    assert all(reached[name].isEmpty() for name in ("policies", "vouchers", *scope.JOURNAL_KEYS))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
