@@ -16,27 +16,34 @@ WEEK = 7
 WEEKS_LEARNT = 26
 BASELINE_DAYS = 28
 MIN_TREND_WEEKS = 8
+# A week with this many times the collections of a middling one says nothing about the next.
+BULK_LOAD_FACTOR = 3
 # A branch's own weekday pattern counts as much as the company's once it has this many collections.
 WEEKDAY_PRIOR = 500
 
 
-def _company_history(daily: DataFrame) -> np.ndarray:
-    """The company's counts in the last weeks since it began, one row per week, oldest first."""
+def _ordinary_weeks(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The recent weeks to learn from: their numbers, counted back from -1, and the company's daily counts.
+
+    Weeks before the first collection are left out, and so are those swollen by a bulk load.
+    """
     history = np.zeros(WEEKS_LEARNT * WEEK)
     recent = daily.where(F.col("offset").between(-len(history), -1))
     for offset, count in recent.groupBy("offset").sum("count").collect():
         history[offset] = count
     weeks = history.reshape(WEEKS_LEARNT, WEEK)
-    return weeks[np.argmax(weeks.any(axis=1)):]
+    weeks = weeks[np.argmax(weeks.any(axis=1)):]
+    totals = weeks.sum(axis=1)
+    ordinary = totals <= BULK_LOAD_FACTOR * max(np.median(totals), WEEK)
+    return np.arange(-len(weeks), 0)[ordinary], weeks[ordinary]
 
 
-def _weekly_volume(weeks: np.ndarray, offset: Column) -> Column:
+def _weekly_volume(numbers: np.ndarray, weeks: np.ndarray, offset: Column) -> Column:
     """The company's collections per week around a day to come, along a straight trend."""
     totals = weeks.sum(axis=1)
     if len(totals) < MIN_TREND_WEEKS:
         return F.lit(float(totals.mean()))
-    midweek_offsets = np.arange(-len(totals), 0) * WEEK + WEEK // 2
-    slope, level = np.polyfit(midweek_offsets, totals, 1)
+    slope, level = np.polyfit(numbers * WEEK + WEEK // 2, totals, 1)
     return F.greatest(float(level) + float(slope) * offset, F.lit(0.0))
 
 
@@ -52,14 +59,14 @@ def forecast_daily_collections(
     offset, count = F.col("offset"), F.col("count")
     days_ahead = F.datediff(day_of("created_at"), day_literal(first_day))
     daily = pin(collections.groupBy(booking_branch(config), days_ahead.alias("offset")).count())
-    weeks = _company_history(daily)
+    numbers, weeks = _ordinary_weeks(daily)
     company_total = max(float(weeks.sum()), 1.0)
     company_weekdays = F.lit((weeks.sum(axis=0) / company_total).tolist())
 
     def counted(days: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(days, count)))
 
-    learnt = offset >= -weeks.size
+    learnt = F.floor(offset / WEEK).isin(numbers.tolist())
     branches = daily.where(offset < 0).groupBy("branch_id").agg(*renamed(
         baseline=counted(offset >= -BASELINE_DAYS) / BASELINE_DAYS,
         volume=counted(learnt),
@@ -69,7 +76,7 @@ def forecast_daily_collections(
     weekday_share = (F.get("weekdays", weekday) + WEEKDAY_PRIOR * F.get(company_weekdays, weekday)) / (
         F.col("volume") + WEEKDAY_PRIOR
     )
-    forecast = _weekly_volume(weeks, offset) * F.col("volume") / company_total * weekday_share
+    forecast = _weekly_volume(numbers, weeks, offset) * F.col("volume") / company_total * weekday_share
     return (
         branches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(daily, ["branch_id", "offset"], "left")

@@ -67,9 +67,11 @@ def test_without_history_every_policy_is_as_likely_late_as_not(books):
     assert predict_late_collection(books.tables(), date(2020, 1, 1)).collect() == [(1, None, 0.5)]
 
 
-def test_the_forecast_learns_weekdays_and_growth_from_the_past_only(spark):
+@pytest.mark.parametrize("bulk_load", [0, 2000])
+def test_the_forecast_learns_weekdays_and_growth_from_the_past_only(spark, bulk_load):
     chance, first_day = np.random.default_rng(2), datetime(2024, 1, 1)
     rows = [(9, first_day - timedelta(days=900)), (8, first_day)]
+    rows += [(2, first_day - timedelta(days=45))] * bulk_load
     for branch, size in ((1, 12), (2, 5), (None, 2)):
         for offset in range(-200, 31):
             day = first_day + timedelta(days=offset)
