@@ -17,6 +17,7 @@ from premium_ledger.operators.scope import narrow_to_numbers
 from premium_ledger.sources.tables import Tables
 
 QUOTE = ["policy_number", "payment_date"]
+SALTS = 32
 
 
 def _quoted_basis(
@@ -24,12 +25,16 @@ def _quoted_basis(
 ) -> DataFrame:
     """The basis rows of each distinct quote, with their age and the agent's tax.
 
-    The dates are joined last, so rows that are repeated for many dates are not shuffled again.
+    The dates are joined last, so rows that are repeated for many dates are not shuffled again. That
+    join is salted: a policy's rows can be too few for Spark to split them and still multiply into many.
     """
     reached = narrow_to_numbers(tables, requests, ["gl_transactions", "gl_lines"])
     basis = find_basis(policies_by_number(reached["policies"], *PRICING_COLUMNS), reached, config)
     taxed = commission.attach_tax_rate(basis, tables["parties"])
-    dated = lookup(taxed, distinct_keys(requests, QUOTE), "policy_number", "inner")
+    salted = taxed.withColumn("salt", F.pmod(F.hash(*basis.columns), SALTS))
+    dates = distinct_keys(requests, QUOTE).withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    # A broadcast would leave the policy's rows where they lie, and would not allow for the salts' size.
+    dated = lookup(salted, dates.hint("merge"), ["policy_number", "salt"], "inner").drop("salt")
     return commission.with_age(dated, F.col("payment_date"))
 
 
