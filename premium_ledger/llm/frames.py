@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from premium_ledger.session import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A text column, with null read as empty and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -20,14 +21,26 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def keyed_rows(rows: DataFrame, **derived: Column) -> DataFrame:
-    """Each row as the struct ``row``, with the ``derived`` columns and a ``key`` of its own.
+def settle(rows: DataFrame) -> DataFrame:
+    """Pin ``rows`` in a reliable checkpoint, and let Spark free the shuffle files behind it at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, "true")
+    try:
+        # The setting is read when a DataFrame is made.
+        return pin(rows.select("*"))
+    finally:
+        settings.set(FREE_SHUFFLES, before)
+
+
+def keyed_rows(rows: DataFrame, keep: Sequence[str] = ("*",), **derived: Column) -> DataFrame:
+    """The columns to ``keep`` as the struct ``row``, beside the ``derived`` ones and a unique ``key``.
 
     Keys tell repeated rows apart. They are pinned, so they stay the same when a task is run again.
     """
     return pin(rows.select(
         F.monotonically_increasing_id().alias("key"),
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         *(column.alias(name) for name, column in derived.items()),
     ))
 

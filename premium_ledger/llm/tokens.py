@@ -99,7 +99,7 @@ class Encoder:
     def _learn(self, words: pa.Array) -> None:
         ids, ends = [], []
         for word in words.to_numpy(zero_copy_only=False):
-            ids += self._word_ids(word.decode(errors="replace"))
+            ids += self._word_ids(word.decode())
             ends.append(len(ids))
         self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.array(ends, np.int64)])
