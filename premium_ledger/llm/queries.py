@@ -1,31 +1,64 @@
 """Each operator applied to a whole table in a data folder, with its production settings."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from premium_ledger.llm.classifier import classify, fit_classifier
+from premium_ledger.llm.html_text import extract_main_text
+from premium_ledger.llm.mixing import cycling_weights, plan_mix
+from premium_ledger.llm.multi_index import nearest_neighbours
+from premium_ledger.llm.near_duplicates import duplicate_classes
 from premium_ledger.llm.packing import cut_pieces, pack
+from premium_ledger.llm.quality import assess_quality
+from premium_ledger.llm.secret_scan import BASE_RULES, find_secrets, spans_as_text
 from premium_ledger.llm.token_files import read_token_files, write_token_files
 from premium_ledger.llm.tokens import tokenizer_file
+from premium_ledger.llm.url_filter import ALLOW, BLOCK, host_has_word, judge_urls
 from premium_ledger.session import new_work_folder
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 FILE_TOKENIZER, FILE_END_ID = "byte_bpe_50k.json", 2
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = {
+    "org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK,
+}
+# Words that mark the names of gambling, drug, adult and advertising sites.
+UNWANTED_HOST_WORDS = "ads adult bets betting casino pills poker porn spam viagra xxx".split()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def statement(name: str) -> str:
+    """The DuckDB SQL in ``<name>.sql``, which states a query's exact columns a second time for the tests."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces that go into sequences, with their ids and a checksum of them."""
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
-    return pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return pack(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learnt with a third of the labels held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    model = fit_classifier(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return (
+        classify(docs, model)
+        .select("doc_id", held_out.alias("held_out"), F.col("probabilities")[1].alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
 
 
 def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -33,4 +66,54 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
     folder = folder or new_work_folder(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_file(FILE_TOKENIZER), FILE_END_ID)
-    return _with_checksum(read_token_files(spark, folder))
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of secrets of each base kind, a digest of their places, and all spans."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str):
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_as_text(of_kinds(*kinds)), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes from each document."""
+    return plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS)).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts, its distances from ordinary prose, and whether it is kept."""
+    return assess_quality(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the lowest id among its exact and near copies."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. The templates learn from the rules and from unwanted host names."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, is_bad=host_has_word(F.col("url"), UNWANTED_HOST_WORDS))

@@ -1,11 +1,17 @@
 """Small corpora for the tests. Every text is made up."""
 
 import random
+import re
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+from premium_ledger.llm.queries import statement
+from tests.support.compare import assert_same_rows
+
+DOCUMENT_COLUMNS = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 SYLLABLES = "ba ker lo min ta ver su pol ni dra go fen ri wat che mo".split()
 COMMON_WORDS = "the of and to a in is that it for was on with as".split()
 
@@ -28,13 +34,18 @@ def prose(n_words: int, seed: int = 0) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
+def table(spark: SparkSession, rows: list[tuple], **types) -> DataFrame:
+    found = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    return spark.createDataFrame(found).coalesce(3)
+
+
+def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table from ``(doc_id, text)`` rows, each optionally followed by its source and language."""
 
     def complete(doc_id, text, source="web", lang="en"):
         return doc_id, text, lang, source, None if text is None else len(text)
 
-    return spark.createDataFrame([complete(*row) for row in rows], DOCUMENT_COLUMNS).coalesce(partitions)
+    return table(spark, [complete(*row) for row in rows], **DOCUMENT_COLUMNS)
 
 
 ODD_ROWS = [
@@ -62,3 +73,16 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def in_order(rows) -> list[tuple]:
     """Rows as tuples, in an order that also suits nulls."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def assert_equals_sql(result: DataFrame, data_dir: str, name: str) -> None:
+    """Compare the columns that the statement ``name`` gives."""
+    database = duckdb.connect()
+    for view in ("documents", "pages"):
+        database.execute(f"CREATE VIEW {view} AS FROM '{data_dir}/{view}.parquet'")
+    wanted = database.sql(statement(name)).to_arrow_table()
+    assert_same_rows(result.select(*wanted.schema.names), wanted)
+
+
+def runs_python(result: DataFrame) -> bool:
+    return bool(re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString()))

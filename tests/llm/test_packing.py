@@ -12,7 +12,7 @@ from premium_ledger.llm import queries
 from premium_ledger.llm.genetic import Island
 from premium_ledger.llm.packing import Evolution, assemble_sequences, cut_pieces, pack
 from premium_ledger.llm.tokens import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, in_order, table, with_clashing_columns
 
 
 def triplets(n_bins: int) -> list[int]:
@@ -63,7 +63,7 @@ def test_crossover_injects_the_donors_full_bins_whole():
 
 
 def test_islands_beat_best_fit_decreasing(scattered):
-    pieces = scattered.createDataFrame([(size,) for size in triplets(60)], "length long")
+    pieces = table(scattered, [(size,) for size in triplets(60)], length="int64")
     greedy = count_valid_sequences(pack(pieces, 1000, Evolution(epochs=1, generations=0)).collect(), 1000)
     evolved = count_valid_sequences(pack(pieces, 1000).collect(), 1000)
     assert greedy >= 68
@@ -71,7 +71,7 @@ def test_islands_beat_best_fit_decreasing(scattered):
 
 
 def test_repeated_rows_are_spread_over_bounded_pools(scattered):
-    pieces = scattered.createDataFrame([(7, 25)] * 2000, "doc_id long, length long")
+    pieces = table(scattered, [(7, 25)] * 2000, doc_id="int64", length="int64")
     packed = pack(with_clashing_columns(pieces), 100, Evolution(pool_size=200)).collect()
     assert len(packed) == 2000
     assert {row.pool for row in packed} == {"extra"}
@@ -90,7 +90,7 @@ def test_odd_documents_come_back_whole_from_the_sequences(scattered):
 
 
 def test_unusable_lengths_stand_alone(spark):
-    packed = pack(spark.createDataFrame([(None,), (0,), (10,), (99,)], "length long"), 10).collect()
+    packed = pack(table(spark, [(None,), (0,), (10,), (99,)], length="int64"), 10).collect()
     assert len({row.sequence_id for row in packed}) == 4
     assert {row.offset for row in packed} == {0}
 
