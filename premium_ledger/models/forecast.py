@@ -1,9 +1,13 @@
-"""How many collections each branch can expect per day."""
+"""How many collections each branch can expect per day.
+
+All history counts, each day the less the older it is. The company's level and trend forget quickly, so
+that they follow a lasting change. Branch and weekday shares forget slowly, as they are noisy and stable.
+"""
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from premium_ledger.config import DEFAULTS, PostingConfig
@@ -13,70 +17,78 @@ from premium_ledger.reports.activity import booking_branch
 from premium_ledger.session import pin
 
 WEEK = 7
-WEEKS_LEARNT = 26
 BASELINE_DAYS = 28
-MIN_TREND_WEEKS = 8
-# A week with this many times the collections of a middling one says nothing about the next.
-BULK_LOAD_FACTOR = 3
+LEVEL_HALF_LIFE_WEEKS = 4
+SHARE_HALF_LIFE_WEEKS = 20
+# A ridge penalty on the trend. It halves the slope of a long history and all but flattens a short one.
+TREND_PENALTY = 200
 # A branch's own weekday pattern counts as much as the company's once it has this many collections.
 WEEKDAY_PRIOR = 500
+# A day is a lone spike as far as it exceeds this many times the busiest other day within a week of it.
+SPIKE_FACTOR = 2
 
 
-def _ordinary_weeks(daily: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The recent weeks to learn from: their numbers, counted back from -1, and the company's daily counts.
+def _with_weights(history: DataFrame) -> DataFrame:
+    """Add each branch-day's count as it weighs ``for_level`` and ``for_shares``.
 
-    Weeks before the first collection are left out, and so are those swollen by a bulk load.
+    The excess of a lone spike, such as a bulk load, counts only by its logarithm.
     """
-    history = np.zeros(WEEKS_LEARNT * WEEK)
-    recent = daily.where(F.col("offset").between(-len(history), -1))
-    for offset, count in recent.groupBy("offset").sum("count").collect():
-        history[offset] = count
-    weeks = history.reshape(WEEKS_LEARNT, WEEK)
-    weeks = weeks[np.argmax(weeks.any(axis=1)):]
-    totals = weeks.sum(axis=1)
-    ordinary = totals <= BULK_LOAD_FACTOR * max(np.median(totals), WEEK)
-    return np.arange(-len(weeks), 0)[ordinary], weeks[ordinary]
-
-
-def _weekly_volume(numbers: np.ndarray, weeks: np.ndarray, offset: Column) -> Column:
-    """The company's collections per week around a day to come, along a straight trend."""
-    totals = weeks.sum(axis=1)
-    if len(totals) < MIN_TREND_WEEKS:
-        return F.lit(float(totals.mean()))
-    slope, level = np.polyfit(numbers * WEEK + WEEK // 2, totals, 1)
-    return F.greatest(float(level) + float(slope) * offset, F.lit(0.0))
+    days = Window.partitionBy("branch_id").orderBy("offset")
+    around = (F.max("count").over(days.rangeBetween(*reach)) for reach in ((-WEEK, -1), (1, WEEK)))
+    ordinary = F.least("count", SPIKE_FACTOR * F.greatest(*around, F.lit(1)))
+    damped, week = ordinary + F.log1p(F.col("count") - ordinary), F.floor(F.col("offset") / WEEK)
+    return history.withColumns({
+        "week": week,
+        "for_level": damped * F.pow(2, week / LEVEL_HALF_LIFE_WEEKS),
+        "for_shares": damped / (1 + (week / SHARE_HALF_LIFE_WEEKS) ** 2),
+    })
+
+
+def _weekly_volume(company: Row, offset: Column) -> Column:
+    """The company's collections per week around a day to come, on the weighted ridge line of its days."""
+    weeks = np.arange(company.first_offset or -1, 0) // WEEK
+    weights = 2 ** (weeks / LEVEL_HALF_LIFE_WEEKS) / WEEK
+    centre = np.average(weeks, weights=weights)
+    slope = (company.moment - centre * company.level) / (weights @ (weeks - centre) ** 2 + TREND_PENALTY)
+    ahead = (offset - WEEK // 2) / WEEK - float(centre)
+    return F.greatest(float(company.level / weights.sum()) + float(slope) * ahead, F.lit(0.0))
 
 
 def forecast_daily_collections(
     collections: DataFrame, first_day: date, horizon: int = 31, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
-    """Forecast ``horizon`` days from ``first_day``, learning only from the days before it.
+    """Forecast ``horizon`` days from ``first_day``, learning from all days before it.
 
     A day's forecast is the company's weekly volume, times the branch's share of it, times the
     weekday's share of the branch's week. ``baseline`` is the branch's recent daily mean, and
     ``actual`` what has been recorded for the day so far.
     """
-    offset, count = F.col("offset"), F.col("count")
+    offset, count, weight = F.col("offset"), F.col("count"), F.col("for_shares")
     days_ahead = F.datediff(day_of("created_at"), day_literal(first_day))
     daily = pin(collections.groupBy(booking_branch(config), days_ahead.alias("offset")).count())
-    numbers, weeks = _ordinary_weeks(daily)
-    company_total = max(float(weeks.sum()), 1.0)
-    company_weekdays = F.lit((weeks.sum(axis=0) / company_total).tolist())
-
-    def counted(days: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(days, count)))
-
-    learnt = F.floor(offset / WEEK).isin(numbers.tolist())
-    branches = daily.where(offset < 0).groupBy("branch_id").agg(*renamed(
-        baseline=counted(offset >= -BASELINE_DAYS) / BASELINE_DAYS,
-        volume=counted(learnt),
-        weekdays=F.array(*(counted(learnt & (F.pmod(offset, WEEK) == day)) for day in range(WEEK))),
-    ))
-    weekday = offset % WEEK
-    weekday_share = (F.get("weekdays", weekday) + WEEKDAY_PRIOR * F.get(company_weekdays, weekday)) / (
+    history = _with_weights(daily.where(offset < 0))
+
+    def total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value))
+
+    shares = renamed(
+        volume=total(weight),
+        weekdays=F.array(*(total(F.when(F.pmod(offset, WEEK) == day, weight)) for day in range(WEEK))),
+    )
+    company = history.agg(*shares, *renamed(
+        first_offset=F.min(offset),
+        level=total(F.col("for_level")),
+        moment=total(F.col("for_level") * F.col("week")),
+    )).first()
+    baseline = total(F.when(offset >= -BASELINE_DAYS, count)) / BASELINE_DAYS
+    branches = history.groupBy("branch_id").agg(*shares, baseline.alias("baseline"))
+
+    weekday, company_volume = offset % WEEK, company.volume or 1.0
+    usual_share = F.get(F.lit(company.weekdays), weekday) / company_volume
+    weekday_share = (F.get("weekdays", weekday) + WEEKDAY_PRIOR * usual_share) / (
         F.col("volume") + WEEKDAY_PRIOR
     )
-    forecast = _weekly_volume(numbers, weeks, offset) * F.col("volume") / company_total * weekday_share
+    forecast = _weekly_volume(company, offset) * F.col("volume") / company_volume * weekday_share
     return (
         branches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(daily, ["branch_id", "offset"], "left")

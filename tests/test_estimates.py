@@ -90,6 +90,18 @@ def test_the_forecast_learns_weekdays_and_growth_from_the_past_only(spark, bulk_
     assert seen.baseline.sum() / 31 == pytest.approx(last_four_weeks / 28)
     assert ((seen.forecast - seen.actual) ** 2).sum() < 0.5 * ((seen.baseline - seen.actual) ** 2).sum()
     assert (seen.forecast >= 0).all() and np.allclose(seen.forecast, blind.forecast)
+    assert seen.forecast[seen.branch_id == 9].sum() > 0
+
+
+@pytest.mark.parametrize("copies", [
+    "1", "if(created_at >= '2023-11-06', 4, 1)", "if(to_date(created_at) = '2023-12-19', 100, 1)",
+], ids=["as recorded", "lasting rise", "bulk load"])
+def test_the_forecast_beats_the_recent_mean(spark, data_root, copies):
+    recorded = read_tables(spark, str(data_root / "sf0.1"))["collections"]
+    collections = recorded.selectExpr("branch_id", "created_at", f"explode(sequence(1, {copies}))")
+    found = forecast_daily_collections(collections, date(2024, 1, 1)).toPandas()
+    assert found.actual.sum() >= 1000
+    assert ((found.forecast - found.actual) ** 2).sum() <= 0.8 * ((found.baseline - found.actual) ** 2).sum()
 
 
 def test_journals_are_judged_by_the_habits_of_their_own_agent(books):
