@@ -72,7 +72,7 @@ def _usual_amounts(journals: DataFrame) -> DataFrame:
 
 
 def _usual_habits(journals: DataFrame) -> DataFrame:
-    """For each peer group, a map from each habit that it has shown to its share of the journals."""
+    """For each peer group and each habit that it has shown, that habit's ``share`` of its journals."""
     shown = pin(
         journals.select("kind", "peers", F.explode(F.array(*HABITS)).alias("habit"))
         .groupBy("kind", "peers", "habit")
@@ -85,22 +85,24 @@ def _usual_habits(journals: DataFrame) -> DataFrame:
     share = _blend(F.col("count"), F.col("peer_count"), F.col("kind_count") / F.col("kind_size"))
     return (
         lookup(shown, in_kind.join(kinds, "kind"), ["kind", "habit"])
-        .join(groups, "peers")
-        .groupBy("peers")
-        .agg(F.map_from_entries(F.collect_list(F.struct("habit", share))).alias("shares"))
+        .transform(lookup, groups, "peers")
+        .select("peers", "habit", share.alias("share"))
     )
 
 
 def score_unusual_journals(tables: Tables) -> DataFrame:
     """Every journal with its ``score``, its ``rank`` from the most unusual on, and the main ``reason``."""
     journals = pin(_describe(tables))
-    profiles = pin(_usual_amounts(journals).join(_usual_habits(journals), "peers"))
-    surprises = {name: -F.log(F.col("shares")[F.col(name)]) for name in HABITS}
+    habits = pin(_usual_habits(journals))
+    compared = lookup(journals, _usual_amounts(journals), "peers")
+    for name in HABITS:
+        compared = lookup(compared, habits.toDF("peers", name, f"{name}_share"), ["peers", name])
+    surprises = {name: -F.log(f"{name}_share") for name in HABITS}
     surprises["amount"] = F.zeroifnull((F.col("size") - F.col("mean")) ** 2 / F.col("variance") / 2)
     strongest = F.greatest(*(
         F.struct(*constants(surprise=surprise, reason=name)) for name, surprise in surprises.items()
     ))
-    scored = lookup(journals, profiles, "peers").select(
+    scored = compared.select(
         "trn_id", "agent_id", "trt_code", "total_amount",
         F.round(sum(surprises.values()), PLACES).alias("score"),
         strongest["reason"].alias("reason"),
