@@ -3,61 +3,91 @@
 Two texts are at most one edit apart exactly if they agree after one character is cut from either or
 from both at the same place. The register is counted per cut and the mistyped numbers look their own
 cuts up, so a number with a million neighbours still meets only one row per cut.
+
+A cut is known by a 128-bit key: the exclusive or of the hashes of its characters with their places. Each
+key follows from the one before it, so a number costs time and space in proportion to its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.text import ascii_upper
 from premium_ledger.operators.keyed import distinct_keys, first_per_key, lookup
+from premium_ledger.operators.ordered import assign_ids
 from premium_ledger.session import pin
 
 WHOLE = 0
 CUT = ["place", "rest"]
+HASH_SEEDS = (1, 2)
 MAX_BROADCAST_CUTS = 2_000_000
 
 
-def _folded(numbers: DataFrame) -> DataFrame:
-    text = F.translate(ascii_upper("policy_number"), "-", "/")
-    return numbers.withColumns({"text": text, "length": F.length("policy_number")})
-
-
-def _near_in_length(numbers: DataFrame, others: DataFrame) -> DataFrame:
-    """Spares cutting up a very long text that nothing on the other side can match.
-
-    The lengths can be broadcast: it takes five gigabytes of numbers to have 100,000 different ones.
-    """
-    near = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
-    return numbers.join(F.broadcast(distinct_keys(others, "length").select(near)), "length", "left_semi")
+def _folded(number: str) -> Column:
+    return F.translate(ascii_upper(number), "-", "/")
 
 
 def _cuts(numbers: DataFrame) -> DataFrame:
-    """Each text whole, and without the character at each ``place``.
+    """Per ``number_id`` and ``place``: the keys of the ``whole`` text and of the ``rest`` without that place.
 
-    Cutting any of a run of equal characters leaves the same ``rest``; ``starts_run`` marks one of them.
+    Cutting any of a run of equal characters leaves the same rest; ``starts_run`` marks one of them.
     """
-    text, place = F.col("text"), F.col("place")
-    return numbers.withColumn("place", F.explode(F.sequence(F.lit(WHOLE), "length"))).withColumns({
-        "rest": F.concat(F.left(text, place - 1), F.substr(text, place + 1)),
-        "starts_run": (place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1)),
-    })
+    place, character = F.col("place"), F.col("character")
+    along = Window.partitionBy("number_id").orderBy(place)
+
+    def hashed(seed: int, shift: int) -> Column:
+        return F.when(place == WHOLE, 0).otherwise(F.xxhash64(F.lit(seed), character, place - shift))
+
+    def gathered(seed: int, shift: int, through: int) -> Column:
+        return F.bit_xor(hashed(seed, shift)).over(along.rowsBetween(Window.unboundedPreceding, through))
+
+    def whole(seed: int) -> Column:
+        return gathered(seed, 0, Window.unboundedFollowing)
+
+    def rest(seed: int) -> Column:
+        before = gathered(seed, 0, Window.currentRow).bitwiseXOR(hashed(seed, 0))
+        after = gathered(seed, 1, Window.unboundedFollowing).bitwiseXOR(gathered(seed, 1, Window.currentRow))
+        return F.when(place == WHOLE, whole(seed)).otherwise(before.bitwiseXOR(after))
+
+    characters = F.array_prepend(F.regexp_extract_all(_folded("policy_number"), F.lit("(?s)."), 0), "")
+    return (
+        numbers.repartition("number_id")
+        .select("number_id", F.posexplode(characters).alias("place", "character"))
+        .select(
+            "number_id", place,
+            F.array(*map(whole, HASH_SEEDS)).alias("whole"), F.array(*map(rest, HASH_SEEDS)).alias("rest"),
+            (character != F.lag(character).over(along)).alias("starts_run"),
+        )
+    )
 
 
 def _probes(mistyped: DataFrame) -> DataFrame:
-    """The cuts of the register to look up for each mistyped number, and the edit that each undoes."""
+    """The cuts of the register that would equal each mistyped number without its ``typed_place``."""
 
-    def probe(edit: str, applies: Column, place: Column, rest: str) -> Column:
-        fields = F.lit(edit).alias("edit"), place.alias("place"), F.col(rest).alias("rest")
-        return F.struct(applies.alias("applies"), *fields)
+    def probe(edit: str, applies: Column, typed_place: Column, place: Column) -> Column:
+        rest = F.when(typed_place == WHOLE, F.col("whole")).otherwise(F.col("rest"))
+        return F.struct(*renamed(
+            applies=applies, edit=F.lit(edit), typed_place=typed_place, place=place, rest=rest
+        ))
 
-    place = F.col("place")
+    place, nowhere = F.col("place"), F.lit(WHOLE)
     probes = F.array(
-        probe("none", place == WHOLE, place, "text"),
-        probe("replaced", place != WHOLE, place, "rest"),
-        probe("added", (place != WHOLE) & F.col("starts_run"), F.lit(WHOLE), "rest"),
-        probe("omitted", F.lit(True), place + 1, "text"),
+        probe("none", place == WHOLE, nowhere, nowhere),
+        probe("replaced", place != WHOLE, place, place),
+        probe("added", (place != WHOLE) & F.col("starts_run"), place, nowhere),
+        probe("omitted", F.lit(True), nowhere, place + 1),
     )
-    return _cuts(mistyped).select("policy_number", F.inline(probes)).where("applies")
+    return _cuts(mistyped).select("number_id", F.inline(probes)).where("applies")
+
+
+def _verified_suggestion() -> Column:
+    """The suggestion, once the texts behind its ``hit`` have been compared. Colliding keys stop the job."""
+
+    def cut(number: str, place: str) -> Column:
+        return F.concat(F.left(_folded(number), F.col(place) - 1), F.substr(_folded(number), F.col(place) + 1))
+
+    differs = cut("policy_number", "hit.typed_place") != cut("suggestion", "hit.place")
+    return F.when(differs, F.raise_error("two different cuts share a key")).otherwise(F.col("suggestion"))
 
 
 def suggest_policy_numbers(
@@ -67,27 +97,31 @@ def suggest_policy_numbers(
 
     Gives their ``distance`` (0 or 1), how many ``candidates`` are that near and the lowest of them.
     """
-    known = _folded(distinct_keys(policies, "policy_number"))
+    known = assign_ids(distinct_keys(policies, "policy_number"), ["policy_number"], "number_id")
     unknown = distinct_keys(typed, "policy_number").join(known, "policy_number", "left_anti")
-    mistyped = pin(_folded(unknown))
-    probes = pin(_probes(_near_in_length(mistyped, known)))
+    mistyped = pin(unknown.withColumn("number_id", F.monotonically_increasing_id()))
+    probes = pin(_probes(mistyped))
 
-    cuts = _cuts(_near_in_length(known, mistyped))
+    cuts = _cuts(known)
     if probes.count() <= max_broadcast_cuts:
         wanted = F.broadcast(probes.select(F.xxhash64(*CUT).alias("wanted")))
         cuts = cuts.join(wanted, F.xxhash64(*CUT) == F.col("wanted"), "left_semi")
     index = cuts.groupBy(*CUT).agg(
         F.count("*").alias("numbers"),
         F.count_if("starts_run").alias("numbers_once"),
-        F.min("policy_number").alias("lowest"),
+        F.min("number_id").alias("lowest"),
     )
 
     found = F.when(F.col("edit") == "omitted", F.col("numbers_once")).otherwise(F.col("numbers"))
     by_distance = (
         lookup(probes, index, CUT, "inner")
-        .groupBy("policy_number", (F.col("edit") != "none").cast("int").alias("distance"))
-        .agg(F.sum(found).alias("candidates"), F.min("lowest").alias("suggestion"))
+        .groupBy("number_id", (F.col("edit") != "none").cast("int").alias("distance"))
+        .agg(F.sum(found).alias("candidates"), F.min(F.struct("lowest", "place", "typed_place")).alias("hit"))
+        .withColumn("lowest", F.col("hit.lowest"))
+    )
+    texts = known.select(F.col("number_id").alias("lowest"), F.col("policy_number").alias("suggestion"))
+    nearest = first_per_key(by_distance, "number_id", "distance").join(texts, "lowest")
+    return mistyped.join(nearest, "number_id", "left").select(
+        "policy_number", "distance", F.zeroifnull("candidates").alias("candidates"),
+        _verified_suggestion().alias("suggestion"),
     )
-    nearest = first_per_key(by_distance, "policy_number", "distance")
-    suggested = mistyped.select("policy_number").join(nearest, "policy_number", "left")
-    return suggested.fillna(0, ["candidates"])

@@ -35,6 +35,11 @@ def test_no_candidate_is_missed_or_counted_twice(spark, max_broadcast_cuts):
         nearest = [other for other, distance in distances.items() if distance == best]
         wanted[number] = (best, len(nearest), min(nearest)) if best <= 1 else (None, 0, None)
 
+    long = "".join(chance.choices("0123456789", k=20_000))
+    known += [long, f"X{long[1:]}"]
+    near_long = {long[1:]: (1, 2, long), f"{long}X": (1, 1, long), f"{long[:-2]}XX": (None, 0, None)}
+    typed, wanted = [*typed, *near_long], wanted | near_long
+
     found = suggest_policy_numbers(
         spark.createDataFrame(zip(typed), "policy_number string"),
         spark.createDataFrame(zip([*known, None]), "policy_number string"),
