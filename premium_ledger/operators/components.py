@@ -8,8 +8,6 @@ grows with the logarithm of the graph, not with its longest chain (Bögeholz, Br
 "In-database connected component analysis", 2020).
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,21 +61,21 @@ def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERG
     A component is named after an arbitrary one of its nodes. Nodes that are linked only to themselves
     are left out.
     """
-    links = links.toDF("a", "b").where(F.col("a") != F.col("b")).distinct()
+    links = pin(links.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
     passes = []
-    for seed in count():
+    while (n_links := links.count()) or not passes:
         both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+        # The more links a task sees, the more it merges, so tasks get fewer as the graph shrinks.
         seen = pin(
             both_ways.hint("rebalance", F.col("a"))
+            .coalesce(2 * n_links // links_per_merge + 1)
             .sortWithinPartitions("a", "b")
-            .mapInArrow(_merge_links(seed, links_per_merge), "node bigint, leader bigint")
+            .mapInArrow(_merge_links(len(passes), links_per_merge), "node bigint, leader bigint")
         )
         chosen = seen.groupBy("node").agg(F.min("leader").alias("component"))
         passes.append(chosen)
         ties = seen.join(chosen, "node").where(F.col("leader") != F.col("component"))
         links = pin(ties.select("leader", "component").distinct().toDF("a", "b"))
-        if links.isEmpty():
-            break
 
     components = passes.pop()
     for earlier in reversed(passes):
