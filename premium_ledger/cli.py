@@ -13,6 +13,7 @@ from premium_ledger import queries
 from premium_ledger.operators.quotes import calculate_commissions
 from premium_ledger.plans import daily, intake, maintenance, posting
 from premium_ledger.queries import streams
+from premium_ledger.reports.desk import collection_details, collection_report, daily_dashboard, find_policies
 from premium_ledger.reports.runs import run_summary
 from premium_ledger.schemas import TABLES
 from premium_ledger.session import build_session
@@ -29,6 +30,7 @@ Options = argparse.Namespace
 STREAMS = {
     "uploads": (desk.stream_uploads, ["desk_requests"]),
     "posting": (desk.stream_posting, ["staging"]),
+    "ledger": (desk.stream_upload_to_ledger, ["desk_requests"]),
     "quotes": (desk.stream_commission_quotes, ["desk_requests"]),
     "latest-pending": (live_tables.stream_latest_pending, ["staging"]),
     "dashboard": (live_tables.stream_daily_dashboard, ["collections"]),
@@ -99,6 +101,34 @@ def _quote(store: Store, options: Options) -> DataFrame:
     return calculate_commissions(requests, store.tables())
 
 
+def _find(store: Store, options: Options) -> DataFrame:
+    """Look up the named policies."""
+    return find_policies(store.tables(), options.numbers)
+
+
+def _dashboard(store: Store, options: Options) -> DataFrame:
+    """Count one day's collections."""
+    day = options.day or options.as_of.date()
+    return daily_dashboard(store.tables()["collections"], day, day)
+
+
+def _report(store: Store, options: Options) -> DataFrame:
+    """List one day's collections."""
+    day = options.day or options.as_of.date()
+    return collection_report(store.tables()["collections"], day, day).orderBy("position")
+
+
+def _details(store: Store, options: Options) -> DataFrame:
+    """Show the collections with the given ids."""
+    tables = store.tables()
+    return collection_details(tables["collections"], tables["parties"], options.ids)
+
+
+def _carry(store: Store, options: Options) -> None:
+    """Write the books as they stand to a new folder, to be used as --data from then on."""
+    maintenance.carry_forward(store, options.folder)
+
+
 def _delete(store: Store, options: Options) -> DataFrame:
     """Delete the collections with the given ids."""
     return maintenance.delete_collections(store, options.ids)["deletions"]
@@ -174,7 +204,12 @@ def _parser() -> argparse.ArgumentParser:
         command(job).add_argument("--folder", help="take the files from here, not from the desk's requests")
     for job in (_post, _quick, _close, _discard, _number, _align):
         command(job)
-    command(_reprocess).add_argument("numbers", nargs="+")
+    for job in (_dashboard, _report):
+        command(job).add_argument("--day", type=date.fromisoformat, help="the day, if not the run's")
+    for job in (_reprocess, _find):
+        command(job).add_argument("numbers", nargs="+")
+    command(_details).add_argument("ids", nargs="+", type=int)
+    command(_carry).add_argument("folder")
     command(_dedupe).add_argument("numbers", nargs="*")
     command(_delete).add_argument("ids", nargs="+")
     command(_show).add_argument("table", choices=TABLES)

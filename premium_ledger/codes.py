@@ -61,6 +61,7 @@ class RequestKind:
     FIND = "find"
     REPROCESS = "reprocess"
     DELETE = "delete"
+    QUEUE = "queue"
 
 
 class Status:

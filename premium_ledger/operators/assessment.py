@@ -9,21 +9,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.codes import Rejection, Status
+from premium_ledger.codes import Rejection, StagingFlag, Status
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.dates import time_literal
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import CONTEXT_COLUMNS, policies_by_number, policy_context
-from premium_ledger.operators.keyed import highest, lookup
-from premium_ledger.operators.ordered import assign_ids
+from premium_ledger.operators.keyed import lookup
 from premium_ledger.operators.receivables import resolve_ledger
-from premium_ledger.operators.scope import narrow_to_numbers
+from premium_ledger.operators.scope import narrow_to_numbers, number_sieve
 from premium_ledger.operators.staging import pending_rows
 from premium_ledger.operators.validation import commission_eligibility, first_rejections
 from premium_ledger.session import pin, run_together
 from premium_ledger.sources.tables import Tables
 
 REQUEST_ORDER = ["created_at", "request_id"]
+ANSWER_COLUMNS = ("request_id", "policy_number", "status", "error_code", "collection_id", "collection_serial")
 POSTED_COLUMNS = (
     "policy_id", "customer_id", "agent_id", "payee", "branch_id", "payment_method", "currency",
     "exrate", "premium", "debit_trn_id", "invoice_serial", "cpc_id", "calc_flag",
@@ -50,7 +50,19 @@ class Assessment:
 
 def pending_requests(staging: DataFrame, tables: Tables) -> DataFrame:
     """The pending rows among ``staging`` as requests to post them."""
-    return pending_rows(staging, tables["accepted"]).withColumnRenamed("staging_id", "request_id")
+    waiting = number_sieve(staging.where(F.col("processed_flag") == StagingFlag.PENDING))
+    accepted = tables.sifted("accepted", "policy_number", waiting)
+    return pending_rows(staging, accepted).withColumnRenamed("staging_id", "request_id")
+
+
+def outcomes_of(tables: Tables, kind: str) -> DataFrame:
+    """The stored answers to one kind of request. Ids of different kinds have nothing to do with each other."""
+    return tables["posting_outcomes"].where(F.col("request_kind") == kind)
+
+
+def unanswered(requests: DataFrame, tables: Tables, kind: str) -> DataFrame:
+    answered = outcomes_of(tables, kind).withColumnRenamed("requested_at", "created_at")
+    return requests.join(answered, REQUEST_ORDER, "left_anti")
 
 
 def assess_requests(
@@ -65,7 +77,7 @@ def assess_requests(
     ])
     counts = commissions.groupBy("policy_id").agg(F.count("*").alias("commission_rows"))
     numbers = requests.groupBy("policy_number").agg(F.min(F.struct(*REQUEST_ORDER)).alias("queued"))
-    verdicts = first_rejections(numbers, commission_eligibility(resolved, counts), tables["accepted"])
+    verdicts = first_rejections(numbers, commission_eligibility(resolved, counts), reached["accepted"])
     verdicts = pin(verdicts.select("policy_number", "queued", "is_accepted", "error_code", *POSTED_COLUMNS))
     return Assessment(requests, verdicts, commissions, reached)
 
@@ -94,18 +106,5 @@ def request_outcomes(
         "request_id", "policy_number", status.alias("status"), error_code.alias("error_code"),
         F.when(succeeds, F.col("collection_id")).alias("collection_id"),
         F.when(succeeds, F.col("collection_serial")).alias("collection_serial"),
-        time_literal(as_of).alias("processed_at"),
+        F.col("created_at").alias("requested_at"), time_literal(as_of).alias("processed_at"),
     )
-
-
-def preview_posting(
-    requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig = DEFAULTS
-) -> DataFrame:
-    """The outcomes that posting ``requests`` would have, without building a single journal."""
-    assessment = assess_requests(requests, tables, as_of, config)
-    last_id, last_serial = highest(tables["collections"], "id", "serial")
-    ranked = assign_ids(assessment.valid.select("policy_number", "queued.*"), REQUEST_ORDER, "rank")
-    collections = ranked.withColumns({
-        "collection_id": F.col("rank") + last_id, "collection_serial": F.col("rank") + last_serial,
-    })
-    return request_outcomes(assessment, collections, as_of)

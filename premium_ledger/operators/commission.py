@@ -10,7 +10,7 @@ from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.functions.dates import day_difference, day_literal
 from premium_ledger.functions.money import as_fraction, convert, round_money
 from premium_ledger.operators.context import policy_currency
-from premium_ledger.operators.keyed import broadcast_if_small, lookup
+from premium_ledger.operators.keyed import broadcast_if_small, lookup, salted_join, salts_needed
 from premium_ledger.operators.receivables import journal_ids
 from premium_ledger.operators.setup import attach_fx_rate
 from premium_ledger.schemas import PERCENT, TOTAL
@@ -47,10 +47,12 @@ def commission_basis(
 
     Every such row earns on the whole premium, so a policy with two installments pays twice.
     """
-    journals = journal_ids(tables["gl_transactions"])
-    lines = lookup(_revenue_lines(tables), journals, "trn_id", "left_semi")
-    vouchers = lookup(_earning_vouchers(tables, config), policies, "policy_id", "inner")
-    return lookup(vouchers, lines, "trn_id", "inner")
+    vouchers, lines = _earning_vouchers(tables, config), _revenue_lines(tables)
+    return salted_join(
+        lookup(vouchers, policies, "policy_id", "inner"),
+        lookup(lines, journal_ids(tables["gl_transactions"]), "trn_id", "left_semi"),
+        "trn_id", salts_needed(vouchers.groupBy("trn_id").count(), lines, "trn_id"),
+    )
 
 
 def counted_basis(

@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premium_ledger.session import pin
+
 BROADCAST_BYTES = 16 << 20
+PAIRS_PER_SALT = 500_000
 
 Keys = str | Sequence[str]
 
@@ -50,6 +53,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return rows.join(reshuffled(table, keys), _names(keys), how)
 
 
+def salts_needed(left_counts: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The keys whose rows multiply into more than one task should make, each with its number of ``salts``.
+
+    ``left_counts`` has a key and its number of left rows. Adaptive execution cannot find these keys, as
+    it sees only the bytes that go into a join.
+    """
+    repeated = right.groupBy(key).count().where(F.col("count") > 1)
+    both = repeated.join(left_counts.toDF(key, "rows").where(F.col("rows") > 1), key)
+    salts = F.least("rows", F.ceil(F.col("rows") / PAIRS_PER_SALT * F.col("count")))
+    return both.select(key, salts.alias("salts")).where(F.col("salts") > 1)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:
+    """An inner join that deals a key's left rows over its ``salts``. Only such a key's right rows are copied."""
+    salts = pin(salts)
+    if salts.isEmpty():
+        return lookup(left, right, key, "inner")
+    n_salts = F.coalesce("salts", F.lit(1))
+    dealt = lookup(left, salts, key).withColumn("salts", F.pmod(F.xxhash64(*left.columns), n_salts))
+    copied = lookup(right, salts, key).withColumn("salts", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # A broadcast would leave the left rows where they lie.
+    return dealt.join(copied.hint("merge"), [key, "salts"]).drop("salts")
+
+
 def distinct_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The distinct keys without nulls."""
     return rows.select(*_names(keys)).dropna().distinct()

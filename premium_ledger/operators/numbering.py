@@ -1,6 +1,6 @@
 """Ids, gap-free journal numbers and codes, and the agent that a receipt inherits."""
 
-from collections import ChainMap
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,12 +15,14 @@ from premium_ledger.functions.journals import commission_accounts, segment_code
 from premium_ledger.operators.keyed import broadcast_if_small, flag_key, highest, lookup
 from premium_ledger.operators.ordered import look_back
 from premium_ledger.operators.receivables import journal_ids
+from premium_ledger.operators.series import SERIES_COLUMNS, last_values, marks_reached, stored_marks
 from premium_ledger.operators.setup import COUNTER_ROW, SERIES, journal_counters
 from premium_ledger.schemas import ID
 from premium_ledger.session import run_together
 from premium_ledger.sources.tables import Tables
 
 CREDIT_NOTE_ORDER = ["comm_type", "voucher_id", "from_day", "to_day", "percentage", "tax_per"]
+NOTE_SERIES = "commission_note_id"
 
 
 class DraftStatus:
@@ -63,37 +65,42 @@ def commission_notes(tables: Tables, config: PostingConfig = DEFAULTS) -> DataFr
     return journal_ids(headers, "collection_id").join(_invoiced_parties(tables["invoices"]), "trn_id")
 
 
-def _end_of_ledger(tables: Tables, config: PostingConfig) -> dict[str, int | None]:
-    """The last journal's id, and the party of the last invoiced commission note."""
-    note_id = F.when(_is_commission_note(config), F.col("id"))
-    last_id, last_note_id = highest(tables["gl_transactions"], "id", note_id)
+def _last_credited_agent(tables: Tables, marks: Mapping[str, int], config: PostingConfig) -> int | None:
+    """The party of the last invoiced commission note."""
+    notes = tables["gl_transactions"].where(_is_commission_note(config))
+    if NOTE_SERIES in marks:
+        notes = notes.where(F.col("id") >= marks[NOTE_SERIES])
+    [last_note_id] = notes.agg(F.max("id")).first()
+    if last_note_id is None:
+        return None
     # The last note almost always has an invoice, and then the two tables need not be joined.
     note = _invoiced_parties(tables["invoices"]).where(F.col("trn_id") == last_note_id).first()
-    if not (last_note_id and note):
-        note = commission_notes(tables, config).orderBy(F.desc("trn_id")).first()
-    return {"trn_id": last_id, "credited_agent": note["party_id"] if note else None}
+    note = note or commission_notes(tables, config).orderBy(F.desc("trn_id")).first()
+    return note["party_id"] if note else None
 
 
 def read_high_water_marks(
     tables: Tables, fiscal_year: int, config: PostingConfig = DEFAULTS
 ) -> HighWaterMarks:
-    def last(table: str, **series: Column | str) -> dict[str, int]:
-        return dict(zip(series, highest(tables[table], *series.values())))
-
     def counter(trt_code: int) -> Column:
         in_series = (F.col("trt_code") == trt_code) & (F.col("fiscal_year") == fiscal_year)
         return F.when((F.col("kind") == COUNTER_ROW) & in_series, F.col("journal_no"))
 
-    credit_note_no, receipt_no = counter(JournalType.CREDIT_NOTE), counter(JournalType.RECEIPT)
-    found = run_together(tables["ledger_setup"].sparkSession, [
-        partial(_end_of_ledger, tables, config),
-        partial(last, "collections", collection_id="id", collection_serial="serial"),
-        partial(last, "invoices", invoice_serial="serial"),
-        partial(last, "accepted", accepted_id="id"),
-        partial(last, "nettings", netting_id="netting_id"),
-        partial(last, "ledger_setup", credit_note_no=credit_note_no, receipt_no=receipt_no),
+    marks, setup = stored_marks(tables), tables["ledger_setup"]
+    ids, agent, (credit_note_no, receipt_no) = run_together(setup.sparkSession, [
+        partial(last_values, tables, marks),
+        partial(_last_credited_agent, tables, marks, config),
+        partial(highest, setup, counter(JournalType.CREDIT_NOTE), counter(JournalType.RECEIPT)),
     ])
-    return HighWaterMarks(**ChainMap(*found))
+    return HighWaterMarks(**ids, credit_note_no=credit_note_no, receipt_no=receipt_no, credited_agent=agent)
+
+
+def advance_series_marks(journals: DataFrame) -> DataFrame:
+    """The marks that let the next run skip everything up to these journals."""
+    values = {name: name for name in SERIES_COLUMNS} | {
+        "invoice_serial": "new_invoice_serial", NOTE_SERIES: F.when(~is_receipt(), F.col("trn_id")),
+    }
+    return marks_reached(journals, **values)
 
 
 def number_journals(

@@ -11,8 +11,8 @@ from premium_ledger.functions.columns import constants, renamed
 from premium_ledger.functions.dates import time_literal
 from premium_ledger.functions.money import convert
 from premium_ledger.operators.context import lookup_policies
-from premium_ledger.operators.keyed import highest
 from premium_ledger.operators.ordered import look_back
+from premium_ledger.operators.series import COLLECTION_SERIES, last_values, stored_marks
 from premium_ledger.operators.setup import attach_fx_rate
 from premium_ledger.operators.staging import QUEUE_ORDER
 from premium_ledger.schemas import ID, RATE
@@ -38,13 +38,10 @@ def price_quick_collections(
 
     succeeds = F.col("error_code").isNull()
     rank = F.col("successes_before") + 1
-    last_id, last_serial = highest(tables["collections"], "id", "serial")
-    [last_accepted_id] = highest(tables["accepted"], "id")
+    last_ids = last_values(tables, stored_marks(tables), COLLECTION_SERIES)
     payer = F.coalesce("customer_name", F.lit(config.unknown_payee))
     collection = {
-        "collection_id": rank + last_id,
-        "collection_serial": rank + last_serial,
-        "accepted_id": rank + last_accepted_id,
+        **{name: rank + last for name, last in last_ids.items()},
         "customer_id": F.col("acc_customer_id"),
         "total_debit": convert("net_premium", "exrate"),
         "notes": F.format_string(config.quick_narration, payer),

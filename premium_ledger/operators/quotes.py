@@ -12,30 +12,38 @@ from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.operators import commission
 from premium_ledger.operators.commission import PRICING_COLUMNS, RULE_SCOPE
 from premium_ledger.operators.context import policies_by_number
-from premium_ledger.operators.keyed import distinct_keys, lookup
+from premium_ledger.operators.keyed import distinct_keys, lookup, salted_join, salts_needed
 from premium_ledger.operators.scope import narrow_to_numbers
+from premium_ledger.session import pin
 from premium_ledger.sources.tables import Tables
 
 QUOTE = ["policy_number", "payment_date"]
-SALTS = 32
 
 
-def _quoted_basis(
-    find_basis: Callable[..., DataFrame], requests: DataFrame, tables: Tables, config: PostingConfig
+def _taxed_basis(
+    find_basis: Callable[..., DataFrame], dates: DataFrame, tables: Tables, config: PostingConfig
 ) -> DataFrame:
+    reached = narrow_to_numbers(tables, dates, ["gl_transactions", "gl_lines"])
+    basis = find_basis(policies_by_number(reached["policies"], *PRICING_COLUMNS), reached, config)
+    return commission.attach_tax_rate(basis, reached["parties"])
+
+
+def _itemised_basis(requests: DataFrame, tables: Tables, config: PostingConfig) -> DataFrame:
     """The basis rows of each distinct quote, with their age and the agent's tax.
 
-    The dates are joined last, so rows that are repeated for many dates are not shuffled again. That
-    join is salted: a policy's rows can be too few for Spark to split them and still multiply into many.
+    The dates are joined last, so rows that are repeated for many dates are not shuffled again.
     """
-    reached = narrow_to_numbers(tables, requests, ["gl_transactions", "gl_lines"])
-    basis = find_basis(policies_by_number(reached["policies"], *PRICING_COLUMNS), reached, config)
-    taxed = commission.attach_tax_rate(basis, tables["parties"])
-    salted = taxed.withColumn("salt", F.pmod(F.hash(*basis.columns), SALTS))
-    dates = distinct_keys(requests, QUOTE).withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-    # A broadcast would leave the policy's rows where they lie, and would not allow for the salts' size.
-    dated = lookup(salted, dates.hint("merge"), ["policy_number", "salt"], "inner").drop("salt")
-    return commission.with_age(dated, F.col("payment_date"))
+    dates = pin(distinct_keys(requests, QUOTE))
+    basis = pin(_taxed_basis(commission.commission_basis, dates, tables, config))
+    salts = salts_needed(basis.groupBy("policy_number").count(), dates, "policy_number")
+    return commission.with_age(salted_join(basis, dates, "policy_number", salts), F.col("payment_date"))
+
+
+def _counted_basis(requests: DataFrame, tables: Tables, config: PostingConfig) -> DataFrame:
+    """The same with equally priced rows folded, which leaves too few per policy to need salt."""
+    dates = pin(distinct_keys(requests, QUOTE))
+    basis = _taxed_basis(commission.counted_basis, dates, tables, config)
+    return commission.with_age(lookup(dates, basis, "policy_number", "inner"), F.col("payment_date"))
 
 
 def _priced(basis: DataFrame, tables: Tables, config: PostingConfig) -> DataFrame:
@@ -47,7 +55,7 @@ def calculate_commissions(
     requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """Each distinct quote's commission and tax, per basis row and rule."""
-    basis = _quoted_basis(commission.commission_basis, requests, tables, config)
+    basis = _itemised_basis(requests, tables, config)
     return _priced(basis, tables, config).select(
         *QUOTE, "voucher_id", "comm_type", "days", "from_day", "to_day", "percentage", "tax_per",
         "amount", "amount_with_tax",
@@ -56,7 +64,7 @@ def calculate_commissions(
 
 def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """Every rule that matches a quote, with its ``basis_rows`` and whether it ``pays`` or gives way."""
-    basis = _quoted_basis(commission.counted_basis, requests, tables, config)
+    basis = _counted_basis(requests, tables, config)
     # Only one agent's and the default rules of one scope and type compete, so these groups are tiny.
     rivals = Window.partitionBy(*QUOTE, *RULE_SCOPE, "comm_type")
     pays = F.col("rule_agent_id").isNotNull() | (F.count("rule_agent_id").over(rivals) == 0)
@@ -68,7 +76,7 @@ def explain_quotes(requests: DataFrame, tables: Tables, config: PostingConfig =
 
 def quote_totals(requests: DataFrame, tables: Tables, config: PostingConfig = DEFAULTS) -> DataFrame:
     """Answer every request with its totals: 0 if nothing is earned, null if the premium is unknown."""
-    basis = _quoted_basis(commission.counted_basis, requests, tables, config)
+    basis = _counted_basis(requests, tables, config)
     totals = _priced(basis, tables, config).groupBy(*QUOTE).agg(
         F.sum("basis_rows").alias("commission_rows"),
         commission.counted_total("amount").alias("amount"),

@@ -1,24 +1,22 @@
-"""Cut the register and the ledger down to what a list of policy numbers can reach.
+"""Cut large tables down to what a list of keys can reach.
 
 A day's queue is tiny next to years of ledger. While its keys are few enough to broadcast, each large
 table is scanned once and filtered on the spot, and only the matching rows are ever shuffled. With more
-keys than that, or a ledger too small to be worth it, the joins that follow do the selecting.
+keys than that, the joins that follow do the selecting.
 """
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.operators.keyed import estimated_bytes, having_key
+from premium_ledger.operators.keyed import having_key
 from premium_ledger.session import pin, run_together
-from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.tables import LazyTables, Sieve, Tables
 
 MAX_BROADCAST_KEYS = 2_000_000
-SMALL_LEDGER_BYTES = 32 << 20
 
 # The column by which each table hangs on a journal.
 JOURNAL_KEYS = {"gl_transactions": "id", "gl_lines": "trn_id", "invoices": "trn_id"}
@@ -29,48 +27,64 @@ UNUSED_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class _Keys:
-    """Integers that are few enough to broadcast, with their range."""
+def _matching(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(wanted.toDF("wanted")), key == F.col("wanted"), "left_semi")
 
-    values: DataFrame
-    lowest: int | None
-    highest: int | None
 
+def id_sieve(ids: DataFrame) -> Sieve | None:
+    """A sieve for the integers in the one column of ``ids``, or None if they are too many to broadcast."""
+    count, lowest, highest = ids.agg(F.count("*"), F.min(ids[0]), F.max(ids[0])).first()
+    if count > MAX_BROADCAST_KEYS:
+        return None
+    # Wanted rows tend to be recent, so the range lets the scan skip old row groups.
+    return lambda rows, key: _matching(rows.where(F.col(key).between(lowest, highest)), F.col(key), ids)
 
-def _if_few(pinned: DataFrame, column: str) -> _Keys | None:
-    values = pinned.select(F.col(column).alias("wanted"))
-    count, lowest, highest = values.agg(F.count("*"), F.min("wanted"), F.max("wanted")).first()
-    return _Keys(values, lowest, highest) if count <= MAX_BROADCAST_KEYS else None
 
+def number_sieve(requests: DataFrame) -> Sieve | None:
+    """A sieve for the policy numbers of ``requests``, or None if they are too many to broadcast.
 
-def _matching(tables: Tables, name: str, key: Column, wanted: _Keys) -> DataFrame:
-    """The rows of a table whose ``key`` is wanted, gathered into few partitions and pinned."""
-    # Policies that are being paid tend to be recent, so the range lets the scan skip old row groups.
-    rows = tables[name].drop(*UNUSED_COLUMNS.get(name, [])).where(key.between(wanted.lowest, wanted.highest))
-    found = rows.join(F.broadcast(wanted.values), key == F.col("wanted"), "left_semi")
-    own_id = F.col(rows.columns[0])
-    return pin(found.hint("rebalance", own_id))
+    It holds hashes, which have a fixed size however long a number is. A single number reaches the scan.
+    """
+    number = F.col("policy_number")
+    count, lowest, highest = requests.agg(F.count_distinct(number), F.min(number), F.max(number)).first()
+    if lowest == highest:
+        return lambda rows, key: rows.where(F.col(key) == F.lit(lowest))
+    if count > MAX_BROADCAST_KEYS:
+        return None
+    hashes = requests.select(F.xxhash64(number)).distinct()
+    return lambda rows, key: _matching(rows, F.xxhash64(key), hashes)
+
+
+def _gathered(tables: LazyTables, name: str, key: str, sieve: Sieve) -> DataFrame:
+    """The rows of a table that pass the sieve, gathered into few partitions and pinned."""
+    found = tables.sifted(name, key, sieve).drop(*UNUSED_COLUMNS.get(name, []))
+    return pin(found.hint("rebalance", F.col(found.columns[0])))
+
+
+def _journals_of(policies: DataFrame, tables: LazyTables, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The vouchers of ``policies`` and their rows in the named tables, as far as the keys stay few."""
+    if not (policy_ids := id_sieve(policies.select("id"))):
+        return {}
+    reached = {"vouchers": _gathered(tables, "vouchers", "policy_id", policy_ids)}
+    if trn_ids := id_sieve(reached["vouchers"].select("trn_id")):
+        scans = (partial(_gathered, tables, name, JOURNAL_KEYS[name], trn_ids) for name in names)
+        reached.update(zip(names, run_together(policies.sparkSession, scans)))
+    return reached
 
 
 def narrow_to_numbers(
-    tables: Tables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
+    tables: LazyTables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
 ) -> Tables:
-    """``tables`` with little more than the policies that ``requests`` name, and their journals."""
-    narrowed = ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
-    if estimated_bytes(tables["gl_lines"]) <= SMALL_LEDGER_BYTES:
-        return narrowed
-
-    # A hash has a fixed size, however long the number is; a policy that matches by chance does no harm.
-    number_hash = F.xxhash64("policy_number")
-    if not (numbers := _if_few(pin(requests.select(number_hash.alias("hash")).distinct()), "hash")):
-        return narrowed
-    narrowed["policies"] = _matching(tables, "policies", number_hash, numbers)
-    if not (policy_ids := _if_few(narrowed["policies"], "id")):
-        return narrowed
-    narrowed["vouchers"] = _matching(tables, "vouchers", F.col("policy_id"), policy_ids)
-    if not (trn_ids := _if_few(narrowed["vouchers"], "trn_id")):
-        return narrowed
-    scans = (partial(_matching, tables, name, F.col(JOURNAL_KEYS[name]), trn_ids) for name in ledger_tables)
-    narrowed.update(zip(ledger_tables, run_together(requests.sparkSession, scans)))
-    return narrowed
+    """``tables`` with little more than the named policies and their parties, acceptances and journals."""
+    if not (numbers := number_sieve(requests)):
+        return ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
+    policies = _gathered(tables, "policies", "policy_number", numbers)
+    party_ids = policies.select(F.explode(F.array("customer_id", "acc_customer_id", "agent_id")))
+    journals, parties = run_together(requests.sparkSession, [
+        partial(_journals_of, policies, tables, ledger_tables), partial(id_sieve, party_ids),
+    ])
+    return ChainMap({
+        "policies": policies,
+        "accepted": tables.sifted("accepted", "policy_number", numbers),
+        "parties": tables.sifted("parties", "id", parties),
+    }, journals, tables)

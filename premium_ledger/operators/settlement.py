@@ -16,6 +16,8 @@ from premium_ledger.operators.numbering import is_receipt
 from premium_ledger.operators.receivables import debit_notes
 from premium_ledger.sources.tables import Tables
 
+DUE_COLUMNS = ("due_amount_fc", "due_amount_lc", "due_details")
+
 
 class NettingChoice:
     KEPT = "KEPT"

@@ -12,6 +12,7 @@ from premium_ledger.functions.dates import time_literal
 from premium_ledger.functions.outcomes import status_of
 from premium_ledger.functions.text import clean_policy_number, strip
 from premium_ledger.operators.keyed import (
+    distinct_keys,
     flag_key,
     having_key,
     highest,
@@ -73,6 +74,12 @@ def winning_uploads(report: DataFrame, latest_uploads: DataFrame) -> DataFrame:
     return last.join(seen, "policy_number", "left").where(is_later).drop("seen")
 
 
+def _flag_number(numbers: DataFrame, others: DataFrame, flag: str) -> DataFrame:
+    """``flag_key`` for distinct numbers. None of them can be hot, so nothing is shuffled twice."""
+    marked = distinct_keys(others, "policy_number").withColumn(flag, F.lit(True))
+    return numbers.join(marked, "policy_number", "left").fillna(False, [flag])
+
+
 @dataclass(frozen=True)
 class StagingChanges:
     added: DataFrame
@@ -97,9 +104,7 @@ def stage_policies(
     }
     uploaded = winners.select("policy_number", "element_id", "error_code")
     touched = lookup(staging.drop("element_id"), uploaded, "policy_number", "inner")
-    unstaged = flag_key(winners, staging, "policy_number", "is_staged").where(
-        ~(is_duplicate & F.col("is_staged"))
-    )
+    unstaged = _flag_number(winners, staging, "is_staged").where(~(is_duplicate & F.col("is_staged")))
     [last_id] = highest(staging, "id")
     added = assign_ids(unstaged, UPLOAD_ORDER, "id", after=last_id)
     return StagingChanges(
@@ -110,10 +115,9 @@ def stage_policies(
 
 
 def flag_duplicates(numbers: DataFrame, staging: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Add ``is_accepted``, and ``is_duplicate`` for numbers that are accepted or already waiting."""
+    """Add to distinct numbers ``is_accepted``, and ``is_duplicate`` if accepted or already waiting."""
     waiting = staging.where(F.col("processed_flag") == StagingFlag.PENDING)
-    flagged = flag_key(numbers, accepted, "policy_number", "is_accepted")
-    flagged = flag_key(flagged, waiting, "policy_number", "is_waiting")
+    flagged = _flag_number(_flag_number(numbers, accepted, "is_accepted"), waiting, "is_waiting")
     return flagged.select(
         *numbers.columns,
         "is_accepted",

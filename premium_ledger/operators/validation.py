@@ -12,7 +12,6 @@ from premium_ledger.operators.context import (
     CONTEXT_COLUMNS,
     attach_parties,
     policies_by_number,
-    policy_book,
     policy_defaults,
 )
 from premium_ledger.operators.keyed import distinct_keys
@@ -67,9 +66,11 @@ def validate_policies(
     numbers: DataFrame, tables: Tables, day: date, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """For each distinct number, whether it could be posted on ``day``, or the first reason why not."""
-    counts = count_commissions(policy_book(tables["policies"]), tables, day, config)
+    accepted = distinct_keys(tables["accepted"], "policy_number")
+    unpaid = policies_by_number(tables["policies"], *CONTEXT_COLUMNS).join(accepted, "policy_number", "left_anti")
+    counts = count_commissions(unpaid, tables, day, config)
     assessed = (
-        policy_defaults(policies_by_number(tables["policies"], *CONTEXT_COLUMNS), config)
+        policy_defaults(unpaid, config)
         .transform(attach_parties, tables["parties"], config)
         .transform(resolve_ledger, tables, config)
         .transform(commission_eligibility, counts)

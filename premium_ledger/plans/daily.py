@@ -21,14 +21,14 @@ def upload_to_ledger(
     """Run the day that is named by ``as_of`` and return its summary.
 
     Import and posting each commit under their own name, so calling this again after a stop picks up at
-    the step that had not finished.
+    the step that had not finished. Files that come later wait for another ``as_of``, with a warning.
     """
 
     def post_and_summarise(tables: Tables) -> Batch:
         posting = plan_posting(pending_requests(tables["staging"], tables), tables, as_of, config)
         summary = run_summary(rows_of(store.spark, posting.writes))
         dated = summary.withColumn("processed_at", time_literal(as_of))
-        return Batch([append("run_summaries", dated), *posting.writes], posting.fingerprint)
+        return posting.plus(append("run_summaries", dated))
 
     day = f"day-{as_of.isoformat()}"
     import_uploads(store, files, as_of, config, run_id=f"{day}-import")

@@ -2,28 +2,36 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premium_ledger.config import DEFAULTS, PostingConfig
-from premium_ledger.operators import numbering, removal, settlement
+from premium_ledger.operators import numbering, removal, series, settlement
+from premium_ledger.operators.keyed import having_key
 from premium_ledger.operators.numbering import DraftStatus
 from premium_ledger.operators.staging import reset_staging
 from premium_ledger.reports.accounts import ledger_period
 from premium_ledger.reports.audits import journal_counter_drift
-from premium_ledger.schemas import COLLECTION_CHILDREN
-from premium_ledger.session import pin
+from premium_ledger.schemas import COLLECTION_CHILDREN, LIVE_TABLES, TABLES
+from premium_ledger.session import pin, run_together
 from premium_ledger.sources.batch import Batch, Store, Write, append, delete, replace, upsert
 from premium_ledger.sources.desk import as_requests
 from premium_ledger.sources.tables import Tables
 
 
-def _without(collections: DataFrame) -> list[Write]:
-    """Delete the headers with the given ``collection_id`` and all their child rows."""
+def _without(collections: DataFrame, tables: Tables) -> list[Write]:
+    """Delete the headers with the given ``collection_id`` and all their child rows. Their ids stay used."""
+    last_ids = series.last_values(tables, series.stored_marks(tables), series.COLLECTION_SERIES)
+    marks = series.marks_reached(collections, **{name: F.lit(last) for name, last in last_ids.items()})
+    reported = having_key(tables["upload_report"], collections, "collection_id")
     headers = collections.select(F.col("collection_id").alias("id"))
     children = (delete(table, collections) for table in COLLECTION_CHILDREN)
-    return [delete("collections", headers), *children]
+    return [
+        delete("collections", headers), *children, append("series_marks", marks),
+        upsert("upload_report", reported.drop("collection_id"), ["collection_id"]),
+    ]
 
 
 def delete_collections(
@@ -44,7 +52,7 @@ def delete_collections(
             append("deletions", removal.deletion_outcomes(unanswered, found, freed)),
             upsert("staging", reset_staging(tables["staging"], freed)),
             delete("accepted", freed),
-            *_without(found),
+            *_without(found, tables),
         ])
 
     return store.run(job, run_id)
@@ -52,7 +60,7 @@ def delete_collections(
 
 def discard_failed(store: Store, run_id: str | None = None) -> None:
     """Remove the collections whose posting stopped before the receipt. Their journals stay."""
-    store.run(lambda tables: Batch(_without(pin(removal.failed_collections(tables)))), run_id)
+    store.run(lambda tables: Batch(_without(pin(removal.failed_collections(tables)), tables)), run_id)
 
 
 def close_collections(
@@ -86,7 +94,7 @@ def number_drafts(
         )
         return Batch([
             report,
-            upsert("gl_transactions", headers),
+            upsert("gl_transactions", headers, labels),
             upsert("ledger_setup", numbering.advance_journal_counters(numbered)),
         ])
 
@@ -112,3 +120,15 @@ def extract_ledger_period(store: Store, first: date, last: date) -> DataFrame:
     lines = ledger_period(store.tables(), first, last)
     written = store.run(lambda _: Batch([replace("ledger_extract", lines)]))
     return written["ledger_extract"].select(*(F.col(name).cast(kind) for name, kind in lines.dtypes))
+
+
+def carry_forward(store: Store, folder: str) -> None:
+    """Write the books as they stand to a new ``folder`` of plain tables, for later runs to open with.
+
+    Reading a warehouse gets slower with every run that it holds, so do this now and then. The live tables
+    are left out, since their streams rebuild them from the new folder.
+    """
+    tables = store.tables()
+    run_together(store.spark, (
+        partial(tables[name].write.parquet, f"{folder}/{name}.parquet") for name in TABLES.keys() - LIVE_TABLES
+    ))

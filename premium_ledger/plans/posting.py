@@ -5,6 +5,7 @@ writes nothing, uses no number and never stops another policy.
 """
 
 import hashlib
+import warnings
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -12,15 +13,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.codes import Status
+from premium_ledger.codes import RequestKind, Status
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.operators import documents, ledger, numbering, quick, settlement
-from premium_ledger.operators.assessment import assess_requests, pending_requests, request_outcomes
+from premium_ledger.operators.assessment import assess_requests, pending_requests, request_outcomes, unanswered
 from premium_ledger.operators.keyed import lookup, union_all
 from premium_ledger.operators.staging import pending_rows
 from premium_ledger.operators.validation import validate_policies
+from premium_ledger.reports.uploads import retried_rows
 from premium_ledger.session import pin, run_together
-from premium_ledger.sources.batch import Batch, Store, Write, append, delete, replace, upsert
+from premium_ledger.sources.batch import (
+    Batch,
+    SkippedWorkWarning,
+    Store,
+    Write,
+    append,
+    delete,
+    replace,
+    rows_of,
+    upsert,
+)
 from premium_ledger.sources.desk import as_requests
 from premium_ledger.sources.tables import Tables
 
@@ -32,7 +44,14 @@ class JournalCodeCollision(RuntimeError):
 def process_pending(
     store: Store, as_of: datetime, config: PostingConfig = DEFAULTS, run_id: str | None = None
 ) -> Tables:
-    """Post the pending queue at ``as_of``. Returns the rows written, ``posting_outcomes`` included."""
+    """Post the pending queue at ``as_of``. Returns the rows written, ``posting_outcomes`` included.
+
+    A ``run_id`` that was committed before posts nothing, and warns if rows have been queued since.
+    """
+    if run_id and store.has_run(run_id):
+        books = store.tables()
+        if not unanswered(pending_requests(books["staging"], books), books, RequestKind.QUEUE).isEmpty():
+            warnings.warn(f"rows queued since run {run_id} wait for a new run", SkippedWorkWarning, stacklevel=2)
 
     def job(tables: Tables) -> Batch:
         return plan_posting(pending_requests(tables["staging"], tables), tables, as_of, config)
@@ -60,9 +79,29 @@ def reprocess_policies(
     config: PostingConfig = DEFAULTS,
     run_id: str | None = None,
 ) -> Tables:
-    """Post the named policies, staged or not, from retry requests or a plain list of numbers."""
-    requests = as_requests(store.spark, requests, "policy_number", as_of)
-    return store.run(lambda tables: plan_posting(requests, tables, as_of, config), run_id)
+    """Post the named policies, staged or not, and show the outcomes on the stored upload report.
+
+    Each request in a DataFrame is answered once, so repeating an old one cannot collect a premium again
+    after its collection was deleted. A plain list of numbers is a new request every time.
+    """
+
+    def job(tables: Tables) -> Batch:
+        if isinstance(requests, DataFrame):
+            retries = unanswered(requests, tables, RequestKind.REPROCESS)
+        else:
+            retries = as_requests(store.spark, requests, "policy_number", as_of)
+        posting = plan_posting(retries, tables, as_of, config, kind=RequestKind.REPROCESS)
+        refreshed = retried_rows(tables["upload_report"], rows_of(store.spark, posting.writes)["posting_outcomes"])
+        return posting.plus(upsert("upload_report", refreshed))
+
+    return store.run(job, run_id)
+
+
+def preview_posting(
+    requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig = DEFAULTS
+) -> DataFrame:
+    """The outcomes that posting ``requests`` would have. It fails wherever the real run would."""
+    return rows_of(requests.sparkSession, plan_posting(requests, tables, as_of, config).writes)["posting_outcomes"]
 
 
 def quick_collections(
@@ -98,6 +137,7 @@ def plan_posting(
     as_of: datetime,
     config: PostingConfig = DEFAULTS,
     accepted_status: str = Status.ERROR,
+    kind: str = RequestKind.QUEUE,
 ) -> Batch:
     """All writes of posting ``requests``, which are taken by ``created_at`` and ``request_id``.
 
@@ -115,12 +155,13 @@ def plan_posting(
     decided = [assessment.requests, assessment.verdicts, journals]
     _, fingerprint, outcomes, new_rows, changed_rows = run_together(spark, [
         partial(_require_unused_codes, journals, tables["gl_transactions"], as_of, config),
-        partial(_fingerprint, decided, as_of, config, accepted_status),
+        partial(_fingerprint, decided, as_of, config, accepted_status, kind),
         partial(request_outcomes, assessment, receipts, as_of, accepted_status),
         partial(_new_rows, journals, config),
         partial(_changed_rows, receipts, assessment.reached),
     ])
-    return Batch([*changed_rows, append("posting_outcomes", outcomes), *new_rows], fingerprint)
+    answers = append("posting_outcomes", outcomes.withColumn("request_kind", F.lit(kind)))
+    return Batch([write.with_fingerprint(fingerprint) for write in (*changed_rows, answers, *new_rows)])
 
 
 def _require_unused_codes(
@@ -139,8 +180,8 @@ def _require_unused_codes(
 
 def _changed_rows(receipts: DataFrame, tables: Tables) -> list[Write]:
     return [
-        upsert("gl_transactions", settlement.settle_dues(receipts, tables)),
-        upsert("invoices", settlement.settle_invoices(receipts, tables["invoices"])),
+        upsert("gl_transactions", settlement.settle_dues(receipts, tables), settlement.DUE_COLUMNS),
+        upsert("invoices", settlement.settle_invoices(receipts, tables["invoices"]), ["due_amount"]),
         delete("staging", lookup(tables["staging"], receipts, "policy_number", "left_semi")),
     ]
 
@@ -165,7 +206,8 @@ def _new_rows(journals: DataFrame, config: PostingConfig) -> list[Write]:
         append("transaction_log", ledger.transaction_log(journals)),
         append("nettings", settlement.nettings(receipts)),
         append("netting_log", settlement.netting_log(receipts)),
-        upsert("ledger_setup", numbering.advance_journal_counters(headers)),
+        upsert("ledger_setup", numbering.advance_journal_counters(headers), ["journal_no"]),
+        append("series_marks", numbering.advance_series_marks(journals)),
         append("accepted", documents.accept_policies(receipts)),
     ]
 

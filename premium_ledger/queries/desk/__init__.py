@@ -1,5 +1,6 @@
 """The desk's dashboard, lists and searches."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -21,20 +22,20 @@ SAVED_SEARCHES = (
 )
 
 
-def daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collections, successes and errors for every day since the first collection."""
-    return desk.daily_dashboard(open_books(spark, data_dir)["collections"])
+def daily_dashboard(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Collections, successes and errors of one ``day``, or of every day since the first collection."""
+    return desk.daily_dashboard(open_books(spark, data_dir)["collections"], day, day)
 
 
-def collection_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's list of collections, newest first, with the day's counts."""
-    return desk.collection_report(open_books(spark, data_dir)["collections"])
+def collection_report(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The list of collections of one ``day`` or of every day, newest first, with the day's counts."""
+    return desk.collection_report(open_books(spark, data_dir)["collections"], day, day)
 
 
-def collection_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection as one record with its customer's name and its lines."""
+def collection_details(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The collections with the given ``ids``, or all, each with its customer's name and its lines."""
     tables = open_books(spark, data_dir)
-    return desk.collection_details(tables["collections"], tables["parties"])
+    return desk.collection_details(tables["collections"], tables["parties"], ids)
 
 
 def recent_successes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from premium_ledger.codes import RequestKind
 from premium_ledger.operators import staging, suggestions
-from premium_ledger.operators.assessment import preview_posting
 from premium_ledger.operators.keyed import distinct_keys, union_all
 from premium_ledger.plans import intake
 from premium_ledger.queries import NEXT_RUN
@@ -65,7 +64,7 @@ def import_uploads(
 ) -> DataFrame:
     """Import all uploads, and show each file's job with its status and row counts."""
     jobs = _imported(spark, data_dir, as_of, state_dir).tables()["upload_jobs"]
-    return jobs.drop("created_at", "finished_at")
+    return jobs.drop("error_message", "created_at", "finished_at")
 
 
 def stage_policies(
@@ -90,12 +89,10 @@ def export_upload_report(
 def refresh_report(
     spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
 ) -> DataFrame:
-    """The upload report with the outcomes of the requested retries laid over it, and new counts."""
+    """Post the open retries, and show the upload report with all retries' outcomes and new counts."""
     warehouse = Warehouse(spark, data_dir, state_dir)
-    tables = warehouse.tables()
-    retries = requests_of(tables["desk_requests"], RequestKind.REPROCESS)
-    intake.record_report(warehouse, _upload_report(spark, data_dir))
-    intake.refresh_report(warehouse, retries, preview_posting(retries, tables, as_of))
+    retries = requests_of(warehouse.tables()["desk_requests"], RequestKind.REPROCESS)
+    intake.refresh_report(warehouse, _uploaded_files(spark, data_dir), retries, as_of)
     return upload_reports.with_job_counts(warehouse.tables()["upload_report"]).select(
         "job_id", "row_no", "policy_number", "retried", "status", "error_code", "collection_id",
         "success_count", "error_count",

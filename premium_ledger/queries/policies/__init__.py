@@ -1,27 +1,22 @@
 """What the register and the ledger say about each policy before it is posted."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premium_ledger.codes import RequestKind
 from premium_ledger.functions.columns import renamed
 from premium_ledger.operators import context, receivables
 from premium_ledger.operators.keyed import union_all
 from premium_ledger.plans.posting import screen_policies
 from premium_ledger.queries import NEXT_RUN
-from premium_ledger.sources.desk import requests_of
+from premium_ledger.reports.desk import find_policies
 from premium_ledger.sources.warehouse import Warehouse, open_books
 
 
-def lookup_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each find request with the policy, its first insured subject and who is billed."""
-    tables = open_books(spark, data_dir)
-    requests = requests_of(tables["desk_requests"], RequestKind.FIND)
-    return context.lookup_policies(requests, tables).select(
-        "request_id", "found", "policy_id", "currency", "net_premium", "customer_name",
-        "subject_serial", "subject_description",
-    )
+def lookup_policies(spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None) -> DataFrame:
+    """The policy, its first insured subject and who is billed, for given numbers or each find request."""
+    return find_policies(open_books(spark, data_dir), numbers)
 
 
 def policy_context(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from premium_ledger.codes import JournalType, RequestKind
 from premium_ledger.functions.money import as_totals
 from premium_ledger.operators import documents
-from premium_ledger.operators.assessment import pending_requests, preview_posting
+from premium_ledger.operators.assessment import ANSWER_COLUMNS, outcomes_of, pending_requests
 from premium_ledger.operators.keyed import flag_key, union_all
 from premium_ledger.operators.receivables import debit_notes, journal_ids
 from premium_ledger.plans import daily, posting
@@ -43,15 +43,14 @@ def process_pending(
 ) -> DataFrame:
     """Post the pending queue, and show each queue row's collection or the reason it has none."""
     posted, _ = _post(spark, data_dir, as_of, state_dir)
-    outcomes = posted["posting_outcomes"].drop("processed_at")
-    return outcomes.withColumnRenamed("request_id", "staging_id")
+    return posted["posting_outcomes"].select(*ANSWER_COLUMNS).withColumnRenamed("request_id", "staging_id")
 
 
 def preview_pending(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """A dry run: what posting the queue would answer for each row, with nothing written."""
     tables = open_books(spark, data_dir)
-    outcomes = preview_posting(pending_requests(tables["staging"], tables), tables, as_of)
-    return outcomes.drop("processed_at").withColumnRenamed("request_id", "staging_id")
+    outcomes = posting.preview_posting(pending_requests(tables["staging"], tables), tables, as_of)
+    return outcomes.select(*ANSWER_COLUMNS).withColumnRenamed("request_id", "staging_id")
 
 
 def run_summary(
@@ -65,10 +64,11 @@ def run_summary(
 def reprocess_policies(
     spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
 ) -> DataFrame:
-    """Post the policies that users asked to retry, and show each request's outcome."""
-    retries = requests_of(open_books(spark, data_dir)["desk_requests"], RequestKind.REPROCESS)
-    posted = posting.reprocess_policies(Warehouse(spark, data_dir, state_dir), retries, as_of)
-    return posted["posting_outcomes"].drop("processed_at")
+    """Post the policies that users asked to retry, each request once, and show every request's outcome."""
+    warehouse = Warehouse(spark, data_dir, state_dir)
+    retries = requests_of(warehouse.tables()["desk_requests"], RequestKind.REPROCESS)
+    posting.reprocess_policies(warehouse, retries, as_of)
+    return outcomes_of(warehouse.tables(), RequestKind.REPROCESS).select(*ANSWER_COLUMNS)
 
 
 def upload_to_ledger(

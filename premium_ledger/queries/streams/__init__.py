@@ -32,6 +32,16 @@ def stream_posting(
     return policy_outcomes(warehouse.tables())
 
 
+def stream_upload_to_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN, state_dir: str | None = None
+) -> DataFrame:
+    """Import and post uploads as they arrive, and show each number's outcome and journals."""
+    warehouse = Warehouse(spark, data_dir, state_dir)
+    requests = stream_table(spark, data_dir, "desk_requests")
+    desk.stream_upload_to_ledger(requests, warehouse, clock=lambda: as_of).awaitTermination()
+    return policy_outcomes(warehouse.tables())
+
+
 def stream_commission_quotes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Answer quote requests as they arrive, and show the answers."""
     warehouse = Warehouse(spark, data_dir, state_dir)

@@ -1,7 +1,7 @@
 """What the collection desk looks at: dashboard, day lists, details and searches."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.dates import day_literal, day_of, time_text, within_days
 from premium_ledger.functions.lists import or_empty, sort_nulls_last
 from premium_ledger.functions.text import has_all_terms
-from premium_ledger.operators.context import party_names
+from premium_ledger.operators.context import lookup_policies, party_names
 from premium_ledger.operators.keyed import lookup
 from premium_ledger.operators.ordered import assign_ids, look_back
+from premium_ledger.operators.scope import id_sieve
 from premium_ledger.session import pin
-from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.desk import as_requests, requests_of
+from premium_ledger.sources.tables import Tables, sifted
 
 # The desk has always counted only posted collections as successes, although a finished one moves on
 # to netted. Pass both statuses to count those too.
@@ -69,8 +71,13 @@ def collection_report(
     )
 
 
-def collection_details(collections: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each collection as one record, with its customer's name and its lines in order."""
+def collection_details(
+    collections: DataFrame, parties: DataFrame, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Each collection, or each of ``ids``, as one record with its customer's name and its lines in order."""
+    if ids is not None:
+        collections = collections.where(F.col("id").isin(list(ids)))
+        parties = sifted(parties, "id", id_sieve(collections.select("customer_id")))
     lines = sort_nulls_last(
         F.array_compact("quick_lines"), "line_num", "debit_amount", "credit_amount"
     )
@@ -82,6 +89,21 @@ def collection_details(collections: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
+def find_policies(tables: Tables, numbers: Sequence[str] | None = None) -> DataFrame:
+    """Look up the given ``numbers``, as requests 1, 2, ..., or else those of the desk's find requests."""
+    policies, parties = tables["policies"], tables["parties"]
+    if numbers is None:
+        requests = requests_of(tables["desk_requests"], RequestKind.FIND)
+    else:
+        requests = as_requests(policies.sparkSession, numbers, "policy_number", datetime.now())
+        policies = policies.where(F.col("policy_number").isin(list(numbers)))
+        parties = sifted(parties, "id", id_sieve(policies.select("acc_customer_id")))
+    return lookup_policies(requests, {"policies": policies, "parties": parties}).select(
+        "request_id", "found", "policy_id", "currency", "net_premium", "customer_name",
+        "subject_serial", "subject_description",
+    )
+
+
 def recent_successes(
     accepted: DataFrame, collections: DataFrame, size: int = RECENT_LIST_SIZE
 ) -> DataFrame:

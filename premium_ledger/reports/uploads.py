@@ -18,10 +18,9 @@ def upload_row_errors(report: DataFrame) -> DataFrame:
     )
 
 
-def retried_rows(report: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+def retried_rows(report: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The report rows of every retried number, showing the outcome of its last retry."""
-    retries = outcomes.join(requests.select("request_id", "created_at"), "request_id")
-    last = last_per_key(retries, "policy_number", ["created_at", "request_id"])
+    last = last_per_key(outcomes, "policy_number", ["requested_at", "request_id", "processed_at"])
     overlay = last.select("policy_number", *RETRY_COLUMNS, F.lit(True).alias("retried"))
     return lookup(report.drop(*RETRY_COLUMNS, "retried"), overlay, "policy_number", "inner")
 

@@ -177,14 +177,15 @@ POSTING_TABLES = COLLECTION_CHILDREN | {
     ),
     "posting_outcomes": Table(
         dict(request_id=ID, policy_number=TEXT, status=TEXT, error_code=TEXT, collection_id=ID,
-             collection_serial=ID, processed_at=TIME),
+             collection_serial=ID, request_kind=TEXT, requested_at=TIME, processed_at=TIME),
     ),
 }
 
 DESK_TABLES = {
+    "series_marks": Table(dict(series=TEXT, mark=ID)),
     "upload_jobs": Table(
-        dict(job_id=ID, source_filename=TEXT, status=TEXT, error_code=TEXT, total_rows=COUNT,
-             success_rows=COUNT, error_rows=COUNT, created_at=TIME, finished_at=TIME),
+        dict(job_id=ID, source_filename=TEXT, status=TEXT, error_code=TEXT, error_message=TEXT,
+             total_rows=COUNT, success_rows=COUNT, error_rows=COUNT, created_at=TIME, finished_at=TIME),
     ),
     "upload_report": Table(
         dict(job_id=ID, row_no=COUNT, created_at=TIME, policy_number=TEXT, element_id=TEXT,
@@ -192,9 +193,10 @@ DESK_TABLES = {
         key=("job_id", "row_no"),
     ),
     "latest_uploads": Table(
-        dict(policy_number=TEXT, created_at=TIME, job_id=ID, row_no=COUNT), key=("policy_number",)
+        dict(number_digest=TEXT, policy_number=TEXT, created_at=TIME, job_id=ID, row_no=COUNT),
+        key=("number_digest",),
     ),
-    "refused_uploads": Table(dict(job_id=ID, source_filename=TEXT, error_code=TEXT)),
+    "refused_uploads": Table(dict(job_id=ID, source_filename=TEXT, error_code=TEXT, error_message=TEXT)),
     "rejected_policies": Table(dict(policy_number=TEXT, error_code=TEXT)),
     "run_summaries": Table(
         dict(outcome=TEXT, queue_rows=COUNT, policy_numbers=COUNT, journals=COUNT, premium_lc=TOTAL,

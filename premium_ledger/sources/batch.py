@@ -15,11 +15,21 @@ Mode = Literal["append", "upsert", "delete", "replace"]
 
 @dataclass(frozen=True)
 class Write:
-    """One change to one table. Upserts and deletes address the rows stored before the batch."""
+    """One change to one table. Upserts and deletes address the rows stored before the batch.
+
+    An upsert holds whole rows. It may name the only columns in which they differ from the stored ones
+    as ``changed``. Attempts with the same ``fingerprint`` promise to write the same rows, so that a
+    restart may keep what an interrupted attempt had finished.
+    """
 
     table: str
     mode: Mode
     rows: DataFrame
+    changed: tuple[str, ...] = ()
+    fingerprint: str | None = None
+
+    def with_fingerprint(self, fingerprint: str) -> "Write":
+        return Write(self.table, self.mode, self.rows, self.changed, fingerprint)
 
     def stored_rows(self) -> DataFrame:
         """The rows in the table's declared columns; for a delete, only their keys."""
@@ -31,8 +41,8 @@ def append(table: str, rows: DataFrame) -> Write:
     return Write(table, "append", rows)
 
 
-def upsert(table: str, rows: DataFrame) -> Write:
-    return Write(table, "upsert", rows)
+def upsert(table: str, rows: DataFrame, changed: Sequence[str] = ()) -> Write:
+    return Write(table, "upsert", rows, tuple(changed))
 
 
 def delete(table: str, keys: DataFrame) -> Write:
@@ -55,14 +65,12 @@ def rows_of(spark: SparkSession, writes: Sequence[Write]) -> Tables:
 
 @dataclass(frozen=True)
 class Batch:
-    """Writes that take effect together or not at all.
-
-    Attempts with the same ``fingerprint`` promise to write the same rows, so that a restart may
-    keep the tables that an interrupted attempt had finished.
-    """
+    """Writes that take effect together or not at all."""
 
     writes: Sequence[Write]
-    fingerprint: str | None = None
+
+    def plus(self, *more: Write) -> "Batch":
+        return Batch([*self.writes, *more])
 
 
 Job = Callable[[Tables], Batch]
@@ -72,12 +80,19 @@ class ConcurrentRunError(RuntimeError):
     """Another run changed the books while this one was working; nothing of this one took effect."""
 
 
+class SkippedWorkWarning(UserWarning):
+    """A run was asked for under the name of a finished one, although new input has come since."""
+
+
 class Store(Protocol):
     spark: SparkSession
 
     def tables(self) -> Tables:
         """The tables as the last finished run left them."""
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run of that name has been committed."""
+
     def run(self, job: Job, run_id: str | None = None) -> Tables:
         """Commit the batch that ``job`` plans from the current tables; return the rows it wrote.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from premium_ledger.codes import RequestKind
 
 ARGUMENTS = {
-    RequestKind.UPLOAD: ("source_filename", "content"),
     RequestKind.QUOTE: ("policy_number", "payment_date"),
     RequestKind.FIND: ("policy_number",),
     RequestKind.REPROCESS: ("policy_number",),

@@ -9,15 +9,29 @@ from premium_ledger.schemas import BUSINESS_TABLES, TABLES, empty_table, from_so
 from premium_ledger.sources.files import Folder
 
 Tables = Mapping[str, DataFrame]
+# Keeps the rows whose named column holds a wanted key, and perhaps a few more, without a shuffle.
+Sieve = Callable[[DataFrame, str], DataFrame]
+
+BYTES_PER_BATCH = 8 << 30
+
+
+def sifted(rows: DataFrame, key: str, sieve: Sieve | None) -> DataFrame:
+    return rows if sieve is None else sieve(rows, key)
 
 
 class LazyTables(Mapping):
     """Every declared table by name, each opened once, when it is first asked for."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(self, open_table: Callable[[str], DataFrame], open_sifted: Callable | None = None):
+        self._open_table, self._open_sifted = open_table, open_sifted
         self._opened: dict[str, DataFrame] = {}
 
+    def sifted(self, name: str, key: str, sieve: Sieve | None) -> DataFrame:
+        """A table's rows that pass a sieve. A store that joins parts to read a table sifts them first."""
+        if self._open_sifted is None or sieve is None:
+            return sifted(self[name], key, sieve)
+        return self._open_sifted(name, key, sieve)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -33,14 +47,14 @@ class LazyTables(Mapping):
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared columns and types. Fails if a required column is missing.
 
-    Tables that only our own jobs fill start out empty.
+    A table that only our own jobs fill is empty if the folder lacks it.
     """
-    if name not in BUSINESS_TABLES:
+    if name not in BUSINESS_TABLES and not Folder(spark, folder).has(f"{name}.parquet"):
         return empty_table(spark, name)
     return from_source(spark.read.parquet(f"{folder}/{name}.parquet"), name)
 
 
-def read_tables(spark: SparkSession, folder: str) -> Tables:
+def read_tables(spark: SparkSession, folder: str) -> LazyTables:
     return LazyTables(lambda name: read_table(spark, folder, name))
 
 
@@ -52,11 +66,16 @@ def query_tables(spark: SparkSession, tables: Tables, sql: str, **arguments) ->
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A business table as a stream of the files that it has and that are added to it."""
+    """A business table as a stream of the files that it has and that are added to it.
+
+    A micro-batch takes ``files_per_batch`` files, or else about ``BYTES_PER_BATCH``. The rest waits its turn.
+    """
     if not Folder(spark, folder).has(f"{name}.parquet"):
         raise FileNotFoundError(f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(TABLES[name].ddl)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a directory; a pattern may match a single file as well.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

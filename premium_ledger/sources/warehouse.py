@@ -15,11 +15,11 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premium_ledger.schemas import BUSINESS_TABLES, TABLES, empty_table
+from premium_ledger.schemas import TABLES, empty_table
 from premium_ledger.session import new_work_folder, run_together
-from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write, append, delete, replace
+from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write
 from premium_ledger.sources.files import Folder
-from premium_ledger.sources.tables import LazyTables, Tables, read_tables
+from premium_ledger.sources.tables import LazyTables, Tables, read_tables, sifted
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +29,11 @@ SUPERSEDING = ("upsert", "delete")
 
 @dataclasses.dataclass(frozen=True)
 class Part:
-    """The directory that holds one finished write. A ``merged`` one restates the writes before it."""
+    """The directory that holds one finished write."""
 
     table: str
     mode: Mode
     path: str
-    merged: bool = False
 
 
 class Warehouse:
@@ -63,14 +62,18 @@ class Warehouse:
         """The folder from which ``open_books`` reads the books as they stand."""
         return self.state_dir if self._parts() else self.data_dir
 
-    def tables(self) -> Tables:
+    def tables(self) -> LazyTables:
         """The tables as the last finished run left them."""
-        opening = open_books(self.spark, self.data_dir)
-        return LazyTables(partial(self._current, opening, self._parts()))
+        current = partial(self._current, open_books(self.spark, self.data_dir), self._parts())
+        return LazyTables(current, open_sifted=current)
 
     def written(self) -> Tables:
         """The rows that all finished runs wrote, whatever became of them later."""
-        return LazyTables(partial(self._written, [part for part in self._parts() if not part.merged]))
+        return LazyTables(partial(self._written, self._parts()))
+
+    def has_run(self, run_id: str) -> bool:
+        self._parts()
+        return run_id in self._runs
 
     def run(self, job: Job, run_id: str | None = None) -> Tables:
         """Commit the batch that ``job`` plans from the current tables; return the rows it wrote.
@@ -86,31 +89,7 @@ class Warehouse:
 
     def stage(self, batch: Batch) -> list[Part]:
         """Write a batch's tables side by side without committing them."""
-        writes = (partial(self._write, write, batch.fingerprint) for write in batch.writes)
-        return run_together(self.spark, writes)
-
-    def compact(self, max_parts: int = 2) -> None:
-        """Merge the changes of each table that has more than ``max_parts``, to keep reading it cheap.
-
-        The opening tables are not copied, so the cost follows the changes rather than the books.
-        """
-        with self._turn:
-            committed = self._parts()
-            live = {name: _live_parts(committed, name) for name in TABLES}
-            scattered = [name for name in TABLES if len(live[name]) > max_parts]
-            if scattered:
-                batch = Batch([write for name in scattered for write in self._merged(live[name], name)])
-                parts = [dataclasses.replace(part, merged=True) for part in self.stage(batch)]
-                self._commit(f"compact-{uuid.uuid4().hex}", self._next_version(), parts)
-
-    def _merged(self, parts: list[Part], name: str) -> list[Write]:
-        surviving = self._current({name: empty_table(self.spark, name)}, parts, name)
-        if name not in BUSINESS_TABLES or parts[0].mode == "replace":
-            return [replace(name, surviving)]
-        if not any(part.mode in SUPERSEDING for part in parts):
-            return [append(name, surviving)]
-        superseded = self._scan(parts, name, SUPERSEDING).select(*TABLES[name].key).distinct()
-        return [append(name, surviving), delete(name, superseded)]
+        return run_together(self.spark, (partial(self._write, write) for write in batch.writes))
 
     def _next_version(self) -> int:
         return len(self._runs) + 1
@@ -137,8 +116,8 @@ class Warehouse:
         self._runs[run_id] = parts
         log.info("Committed run %s with %d writes to %s", run_id, len(parts), self.state_dir)
 
-    def _write(self, write: Write, fingerprint: str | None) -> Part:
-        version = self._next_version()
+    def _write(self, write: Write) -> Part:
+        version, fingerprint = self._next_version(), write.fingerprint
         stem = f"{write.table}/{version:010d}-{write.mode}"
         receipt = f"{stem}-{fingerprint}.finished"
         if fingerprint and (finished := self._state.read(receipt)):
@@ -160,22 +139,22 @@ class Warehouse:
     def _written(self, parts: list[Part], name: str) -> DataFrame:
         return self._scan(parts, name, ADDING).drop("_version")
 
-    def _current(self, opening: Tables, parts: list[Part], name: str) -> DataFrame:
+    def _current(self, opening: LazyTables, parts: list[Part], name: str, key="", sieve=None) -> DataFrame:
         parts = _live_parts(parts, name)
         if not parts:
-            return opening[name]
-        rows = self._scan(parts, name, ADDING)
+            return opening.sifted(name, key, sieve)
+        rows = sifted(self._scan(parts, name, ADDING), key, sieve)
         if parts[0].mode != "replace":
-            rows = opening[name].withColumn("_version", F.lit(0)).unionByName(rows)
+            rows = opening.sifted(name, key, sieve).withColumn("_version", F.lit(0)).unionByName(rows)
         if any(part.mode in SUPERSEDING for part in parts):
-            changes = self._scan(parts, name, SUPERSEDING)
+            # A change must hide a row by its own key, whatever it says in other columns.
+            changes = sifted(self._scan(parts, name, SUPERSEDING), key, sieve if key in TABLES[name].key else None)
             same_key = [rows[column] == changes[column] for column in TABLES[name].key]
-            superseded = [*same_key, rows["_version"] < changes["_version"]]
-            rows = rows.join(changes, superseded, "left_anti")
+            rows = rows.join(changes, [*same_key, rows["_version"] < changes["_version"]], "left_anti")
         return rows.drop("_version")
 
 
-def open_books(spark: SparkSession, folder: str) -> Tables:
+def open_books(spark: SparkSession, folder: str) -> LazyTables:
     """The tables of a plain folder, or the current ones if it is the state folder of a warehouse."""
     first_commit = Folder(spark, folder).read(_commit_file(1))
     if first_commit is None:
@@ -188,10 +167,6 @@ def _commit_file(version: int) -> str:
 
 
 def _live_parts(parts: list[Part], name: str) -> list[Part]:
-    """A table's writes from its last replacement or compaction on."""
+    """A table's writes from its last replacement on."""
     own = [part for part in parts if part.table == name]
-    fresh_starts = (
-        index for index, part in enumerate(own)
-        if part.mode == "replace" or (part.merged and part.mode == "append")
-    )
-    return own[max(fresh_starts, default=0):]
+    return own[max((index for index, part in enumerate(own) if part.mode == "replace"), default=0):]

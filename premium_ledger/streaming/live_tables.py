@@ -1,7 +1,7 @@
 """Running totals that are kept current in stored tables.
 
 None of these streams has a watermark, since a row that is weeks late must still count. Their state
-therefore belongs in RocksDB, which the recommended session settings select.
+is therefore kept in RocksDB, unless the session has chosen a store itself.
 """
 
 from collections.abc import Sequence

@@ -6,40 +6,53 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from premium_ledger.session import pin
-from premium_ledger.sources.batch import Batch
+from premium_ledger.session import default_settings, pin
+from premium_ledger.sources.batch import Batch, Job
 from premium_ledger.sources.tables import Tables
 from premium_ledger.sources.warehouse import Warehouse
 
-COMPACT_ABOVE_PARTS = 64
+# Streams never drop late rows, so their state belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+Plan = Callable[[DataFrame, Tables], Batch]
 
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    plan: Callable[[DataFrame, Tables], Batch],
+    plan: Plan,
     interval: str | None = None,
     output_mode: str = "append",
+    then: Job | None = None,
 ) -> StreamingQuery:
     """Commit ``plan(rows, tables)`` per micro-batch, each ``interval`` or until no input is left.
 
-    After a stop Spark replays the last micro-batch under the same run id, which the warehouse will
-    not commit twice. The stream's progress is kept beside the tables, so the two stay together.
+    ``then`` is committed after it, on the books that it leaves. After a stop Spark replays the last
+    micro-batch under the same run ids, which the warehouse will not commit twice. The stream's progress
+    is kept beside the tables, so the two stay together.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        # Updates come out of a state store, which must be run once. Appended files can be read again.
+        rows = rows if output_mode == "append" else pin(rows)
         # A micro-batch belongs to the stream's own session, which may not execute adaptively. Behind
         # an empty frame of ours it is planned by our session, where hot keys are split.
         ours = warehouse.spark.createDataFrame([], rows.schema).limit(0)
-        warehouse.run(partial(plan, ours.union(pin(rows))), f"{name}-{batch_id}")
-        warehouse.compact(COMPACT_ABOVE_PARTS)
+        warehouse.run(partial(plan, ours.union(rows)), f"{name}-{batch_id}")
+        if then is not None:
+            warehouse.run(then, f"{name}-{batch_id}-then")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.state_dir}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return (
+            stream.writeStream.foreachBatch(on_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.state_dir}/streams/{name}")
+            .trigger(**trigger)
+            .start()
+        )

@@ -3,6 +3,7 @@
 import pytest
 
 from premium_ledger.cli import main
+from tests.support.books import COVER_START, CUSTOMER
 from tests.support.compare import tuples
 from tests.support.spreadsheets import text_cell, workbook
 
@@ -10,6 +11,7 @@ from tests.support.spreadsheets import text_cell, workbook
 def test_dropped_files_are_imported_once_and_show_in_later_reports(books, spark, tmp_path, capsys):
     books.policy(1)
     books.rule(1)
+    books.add("collections", id=7, status=3, customer_id=CUSTOMER, created_at=COVER_START)
     drop = tmp_path / "drop"
     drop.mkdir()
     (drop / "a list.csv").write_text("POLICY_NUMBER\nP1\n")
@@ -30,6 +32,10 @@ def test_dropped_files_are_imported_once_and_show_in_later_reports(books, spark,
     assert tuples(run("found", "sql", by_number, "number=P2"), "processed_flag") == [(1,)]
     main([*where, "quote", "P1", "--paid", "2026-03-15"])
     assert "42.35000" in capsys.readouterr().out
+    assert tuples(run("policy", "find", "P1", "P2"), "request_id", "policy_id") == [(1, 1), (2, None)]
+    assert tuples(run("day", "dashboard", "--day", "2026-01-01"), "total") == [(1,)]
+    assert tuples(run("list", "report", "--day", "2026-01-01"), "collection_id") == [("7",)]
+    assert tuples(run("one", "details", "7"), "customer_name") == [("Customer",)]
 
 
 def test_a_job_needs_a_place_for_its_changes(spark, tmp_path):

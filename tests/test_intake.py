@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from premium_ledger.plans import daily, intake
 from premium_ledger.reports.desk import search_records
 from premium_ledger.schemas import conform
+from premium_ledger.sources.batch import SkippedWorkWarning
 from premium_ledger.sources.report_files import export_report_csv, read_report_csv
 from premium_ledger.sources.uploads import desk_files
 from tests.support.books import COVER_START, RUN_TIME
@@ -35,6 +36,15 @@ def test_import_cleans_counts_and_stages_each_file_once(books):
     assert tuples(search_records(tables, "jobs", ["T"], flag="ERROR"), "label") == [("notes.txt",)]
 
 
+def test_a_failed_job_keeps_its_cause(books):
+    books.upload(1, "list.xlsx", b"made up, and no workbook")
+    warehouse = books.warehouse()
+    jobs = intake.import_uploads(warehouse, desk_files(warehouse.tables()["desk_requests"]), RUN_TIME)
+    assert tuples(jobs["upload_jobs"], "error_code", "error_message") == [
+        ("UNREADABLE", "BadZipFile: File is not a zip file"),
+    ]
+
+
 def test_cleaning_can_be_limited_to_some_numbers(books):
     books.stage("A", "B", "B")
     books.stage("A", flag=0)
@@ -61,6 +71,8 @@ def test_a_day_that_stopped_after_the_import_is_finished_without_repeats(books,
             ("ERROR", 1, 0), ("POLICY_NOT_FOUND", 1, 0), ("SUCCESS", 1, 1000), ("TOTAL", 2, 1000),
         ]
     assert [warehouse.tables()[name].count() for name in ("upload_jobs", "staging", "accepted")] == [1, 1, 1]
+    with pytest.warns(SkippedWorkWarning, match="files sent since"):
+        daily.upload_to_ledger(warehouse, files.withColumn("job_id", files.job_id + 1), RUN_TIME)
 
 
 def _report(spark, rows):

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from premium_ledger.config import DEFAULTS
 from premium_ledger.operators.assessment import pending_requests
 from premium_ledger.plans import maintenance, posting
+from premium_ledger.queries.posting import preview_pending
 from premium_ledger.reports import audits
 from premium_ledger.reports.commissions import commission_audit
+from premium_ledger.reports.runs import control_totals
 from premium_ledger.schemas import POSTING_TABLES
 from premium_ledger.sources.warehouse import Warehouse
 from tests.support.books import AGENT, COVER_START, CUSTOMER, RUN_TIME, Books
@@ -171,10 +173,10 @@ def test_a_second_run_posts_nothing(warehouse, after):
 def test_a_stopped_run_shows_nothing_and_resumes_where_it_was(fresh, after, monkeypatch):
     write = Warehouse._write
 
-    def write_all_but_lines(self, change, fingerprint):
+    def write_all_but_lines(self, change):
         if change.table == "gl_lines":
             raise OSError("made-up failure")
-        return write(self, change, fingerprint)
+        return write(self, change)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Warehouse, "_write", write_all_but_lines)
@@ -206,6 +208,8 @@ def test_a_counter_behind_the_ledger_stops_the_run_before_any_write(books):
     books.add("gl_transactions", id=99, trt_code=2, journal_no=1, journal_date=RUN_TIME,
               segment_code="RV-RCT-01-26-03-000001")
     warehouse = books.warehouse()
+    with pytest.raises(posting.JournalCodeCollision):
+        preview_pending(books.spark, warehouse.data_dir, RUN_TIME)
     with pytest.raises(posting.JournalCodeCollision, match="RV-RCT-01-26-03-000001"):
         posting.process_pending(warehouse, RUN_TIME)
     assert not Path(warehouse.state_dir.removeprefix("file:")).exists()
@@ -223,6 +227,17 @@ def test_the_largest_premium_is_posted_although_its_commission_is_larger_still(b
     assert tuples(log, "amount") == [(10**13 - 1,), (25 * (10**13 - 1),)]
 
 
+def test_control_totals_count_and_add_up_each_output(books):
+    books.policy(1)
+    books.rule(1)
+    totals = control_totals(posting.reprocess_policies(books.warehouse(), ["P1"], RUN_TIME))
+    assert tuples(totals, *totals.columns) == [
+        ("collection_documents", 1, 1000), ("commission_accruals", 1, 35), ("credit_note_lines", 3, 70),
+        ("nettings", 1, 1000), ("posted_invoices", 2, Decimal("1027.65")), ("receipt_lines", 2, 2000),
+        ("status_history", 4, None), ("transaction_log", 2, 1035),
+    ]
+
+
 def test_the_short_path_writes_header_line_and_acceptance_but_no_journal(books):
     books.policy(1, currency="USD", acc_customer_id=CUSTOMER)
     books.policy(2, subjects=[])

@@ -1,26 +1,59 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.operators import scope
+from premium_ledger.operators import keyed, scope
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import policy_book
 from premium_ledger.operators.keyed import broadcast_if_small, having_key, lookup
-from premium_ledger.queries import NEXT_RUN, audits, commissions, finance, policies
+from premium_ledger.plans import maintenance, posting
+from premium_ledger.queries import NEXT_RUN, audits, commissions, desk, finance, policies
 from premium_ledger.session import shared_folder
 from premium_ledger.sources.tables import read_tables
-from tests.support.compare import assert_same_rows
+from premium_ledger.sources.uploads import data_rows, desk_files, read_uploads
+from tests.support.books import RUN_TIME
+from tests.support.compare import assert_same_rows, tuples
 
 
 def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_whole(plan: str, table: str) -> bool:
+    """Whether, going up from a scan of the table, a shuffle comes before any key filter."""
+    lines = plan.splitlines()
+    for place in (place for place, line in enumerate(lines) if f"/{table}.parquet" in line):
+        depth = len(lines[place])
+        for line in lines[place::-1]:
+            if (indent := re.match(r"[ :+-]*", line).end()) < depth:
+                depth = indent
+                if re.search("BroadcastHashJoin.*LeftSemi", line):
+                    break
+                if "Exchange" in line:
+                    return True
+    return False
+
+
+@pytest.fixture
+def pinned_plans(spark, monkeypatch) -> list[str]:
+    """The plans of everything that gets pinned during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return plans
+
+
 def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -57,28 +90,27 @@ def test_eligibility_reads_only_the_lines_that_it_needs(spark, small_dir):
     assert all(re.search(r"PushedFilters.*EqualTo", scan) and "amount" not in scan for scan in scans)
 
 
-@pytest.mark.parametrize("max_keys", [0, 1, 2, 100])
+@pytest.mark.parametrize("max_keys", [0, 2, 3, 100])
 def test_narrowing_changes_no_price_at_whichever_step_it_gives_up(books, monkeypatch, max_keys):
-    monkeypatch.setattr(scope, "SMALL_LEDGER_BYTES", 0)
     monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", max_keys)
     books.policy(1, installments=2, effective_date=NEXT_RUN)
     books.policy(2, policy_number="P1", effective_date=NEXT_RUN)
     books.policy(3, effective_date=NEXT_RUN)
+    books.policy(4, policy_number="P1", effective_date=NEXT_RUN)
     for key in (1, 2, 3):
         books.rule(key, band=(-1, 0))
-    books.stage("P1")
+    books.stage("P1", "unknown")
     tables = books.tables()
     reached = scope.narrow_to_numbers(tables, tables["staging"])
     named = having_key(tables["policies"], tables["staging"], "policy_number")
-    assert reached["gl_lines"].count() == (6 if max_keys == 100 else 8)
+    assert reached["gl_lines"].count() == (8 if max_keys == 100 else 10)
     assert_same_rows(
         posting_amounts(policy_book(reached["policies"]), reached, NEXT_RUN),
         posting_amounts(policy_book(named), tables, NEXT_RUN),
     )
 
 
-def test_narrowing_to_unknown_numbers_reaches_nothing(books, monkeypatch):
-    monkeypatch.setattr(scope, "SMALL_LEDGER_BYTES", 0)
+def test_narrowing_to_unknown_numbers_reaches_nothing(books):
     books.policy(1)
     books.stage("unknown")
     tables = books.tables()
@@ -86,6 +118,63 @@ def test_narrowing_to_unknown_numbers_reaches_nothing(books, monkeypatch):
     assert all(reached[name].isEmpty() for name in ("policies", "vouchers", *scope.JOURNAL_KEYS))
 
 
+def test_a_run_on_used_books_shuffles_no_large_table_whole(books, scattered, pinned_plans):
+    for key in range(1, 6):
+        books.policy(key)
+    books.stage("P4", "P5")
+    books.spark = scattered
+    warehouse = books.warehouse()
+    for number in ("P1", "P2"):
+        posting.reprocess_policies(warehouse, [number], RUN_TIME)
+    maintenance.delete_collections(warehouse, ["1"])
+    assert _shuffled_whole(_plan(warehouse.tables()["invoices"]), "invoices")
+
+    pinned_plans.clear()
+    assert posting.process_pending(warehouse, RUN_TIME)["accepted"].count() == 2
+    for table in ("gl_transactions", "gl_lines", "invoices", "accepted", "parties", "policies", "vouchers"):
+        assert any(f"/{table}.parquet" in plan for plan in pinned_plans)
+        assert not any(_shuffled_whole(plan, table) for plan in pinned_plans), table
+
+
+def test_only_keys_that_multiply_are_salted(scattered, monkeypatch):
+    monkeypatch.setattr(keyed, "PAIRS_PER_SALT", 1000)
+    left = scattered.range(600).selectExpr("if(id < 400, 0, id % 50 + 1) AS key", "id AS a")
+    right = scattered.range(120).selectExpr("if(id < 20, 0, id % 50 + 1) AS key", "id AS b")
+    salts = keyed.salts_needed(left.groupBy("key").count(), right, "key")
+    assert tuples(salts, "key", "salts") == [(0, 8)]
+    joined = keyed.salted_join(left, right, "key", salts)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 1
+
+
+def test_ordinary_quotes_are_not_copied_and_salted_ones_are_the_same(scattered, small_dir, monkeypatch):
+    plain = commissions.calculate_commissions(scattered, small_dir)
+    monkeypatch.setattr(keyed, "PAIRS_PER_SALT", 1)
+    salted = commissions.calculate_commissions(scattered, small_dir)
+    assert "salts" not in _plan(plain) and "salts" in _plan(salted)
+    assert_same_rows(salted, plain)
+
+
+def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scattered, tmp_path):
+    scattered.range(0, 12, numPartitions=4).selectExpr(
+        "id % 6 AS id", "'upload' AS kind", "timestamp_ntz'2026-01-01' AS created_at", "'a.csv' AS source_filename",
+        "binary(concat('POLICY_NUMBER\\nP', id % 6)) AS content",
+    ).write.parquet(str(tmp_path / "requests"))
+    files = desk_files(scattered.read.parquet(str(tmp_path / "requests")))
+    rows = data_rows(read_uploads(files))
+    assert "Exchange" not in _plan(rows).partition("MapInArrow")[2]
+    assert files.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(rows, "job_id", "policy_number") == [(key, f"P{key}") for key in range(6)]
+
+
+def test_the_desks_arguments_reach_the_scan(scattered, small_dir, pinned_plans):
+    assert "EqualTo(id,7)" in _plan(desk.collection_details(scattered, small_dir, ids=[7]))
+    assert "EqualTo(policy_number,P7)" in _plan(policies.lookup_policies(scattered, small_dir, numbers=["P7"]))
+    for query in (desk.daily_dashboard, desk.collection_report):
+        query(scattered, small_dir, day=date(2023, 5, 7))
+        assert "GreaterThanOrEqual(created_at,2023-05-07" in pinned_plans[-1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,15 +6,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from premium_ledger.plans.intake import import_uploads
+from premium_ledger.plans.maintenance import carry_forward
 from premium_ledger.plans.posting import process_pending
 from premium_ledger.schemas import BUSINESS_TABLES, SchemaError
 from premium_ledger.sources.batch import Batch, ConcurrentRunError, append, delete, replace, upsert
 from premium_ledger.sources.database import Database
 from premium_ledger.sources.tables import read_table
+from premium_ledger.sources.uploads import desk_files
 from premium_ledger.sources.warehouse import Warehouse
 from tests.support.books import RUN_TIME
 from tests.support.compare import assert_same_rows, tuples
 
+SETTLED_TABLES = ("gl_transactions", "invoices")
+
 
 def _database(warehouse: Warehouse, names) -> Database:
     """An embedded database inside the test's own JVM, with copies of the named tables."""
@@ -77,22 +82,17 @@ def test_a_run_that_was_overtaken_is_refused(store):
     assert _staged(store) == dict(A=1, B=2, C=3, D=4)
 
 
-def test_compacting_merges_the_changes_without_copying_the_opening_table(books):
-    books.stage("A", "B", "C", "D")
+def test_books_that_are_carried_forward_open_as_they_stood(books, tmp_path):
+    books.stage("A", "B", "C")
     warehouse = books.warehouse()
-    warehouse.run(lambda _: Batch([delete("staging", _rows(warehouse, A=1, C=3))]))
-    earlier = warehouse.tables()
-    warehouse.run(lambda _: Batch([upsert("staging", _rows(warehouse, E=1, F=2))]))
+    mark = warehouse.spark.sql("SELECT 'collection_id' AS series, 7 AS mark")
+    warehouse.run(lambda _: Batch([delete("staging", _rows(warehouse, A=1)), append("series_marks", mark)]))
     warehouse.run(lambda _: Batch([upsert("staging", _rows(warehouse, G=2))]))
-    warehouse.compact()
+    carry_forward(warehouse, str(tmp_path / "next"))
 
-    reopened = Warehouse(warehouse.spark, warehouse.data_dir, warehouse.state_dir)
-    assert _staged(reopened) == dict(D=4, E=1, G=2)
-    changes = [file for file in reopened.tables()["staging"].inputFiles() if "/staging/" in file]
-    assert all("/0000000004-" in file for file in changes)
-    assert warehouse.spark.read.parquet(*(file for file in changes if "append" in file)).count() == 2
-    assert reopened.written()["staging"].count() == 3
-    assert tuples(earlier["staging"], "policy_number") == [("B",), ("D",)]
+    reopened = Warehouse(warehouse.spark, str(tmp_path / "next"))
+    assert _staged(reopened) == dict(C=3, G=2)
+    assert tuples(reopened.tables()["series_marks"], "mark") == [(7,)]
 
 
 def test_changes_are_never_laid_over_other_opening_tables(books, tmp_path):
@@ -118,7 +118,7 @@ def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "parties")
 
 
-def test_posting_to_a_database_gives_the_same_books_as_to_a_warehouse(books):
+def test_posting_to_a_database_gives_the_same_books_and_spares_unknown_columns(books):
     books.policy(1, installments=2)
     books.policy(2, policy_number="وث/2", currency="USD")
     books.rule(1)
@@ -128,8 +128,32 @@ def test_posting_to_a_database_gives_the_same_books_as_to_a_warehouse(books):
     books.add("collections", id=1, serial=1, history=[(1, datetime(2025, 4, 25, 0, 30, 0, 123456)), None])
     warehouse = books.warehouse()
     database = _database(warehouse, set(BUSINESS_TABLES) - {"desk_requests"})
+    with database._transaction() as sql:
+        for table in SETTLED_TABLES:
+            sql.executeUpdate(f"ALTER TABLE {table} ADD COLUMN their_own INTEGER")
+            sql.executeUpdate(f"UPDATE {table} SET their_own = 7")
     for store in (warehouse, database):
         process_pending(store, RUN_TIME)
     changed = "staging collections gl_transactions gl_lines invoices ledger_setup nettings".split()
     for name in changed:
         assert_same_rows(database.tables()[name], warehouse.tables()[name])
+    assert [database._count(f"{table} WHERE their_own = 7") for table in SETTLED_TABLES] == [3, 3]
+
+
+def test_a_database_is_asked_only_for_the_wanted_rows_and_columns(books):
+    books.policy(1)
+    lines = _database(books.warehouse(), ["gl_lines"]).tables()["gl_lines"].where("trn_id = 11").select("serial")
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "*EqualTo(trn_id,11)" in plan and "ReadSchema: struct<serial:int>" in plan
+    assert tuples(lines, "serial") == [(1,), (2,)]
+
+
+def test_a_very_long_number_is_imported_into_a_database_whole(books):
+    number = "9" * 50_000
+    for key in (1, 2):
+        books.upload(key, "list.csv", f"POLICY_NUMBER\n{number}".encode())
+    database = _database(books.warehouse(), ["desk_requests", "staging", "accepted"])
+    for key in (1, 2):
+        import_uploads(database, desk_files(database.tables()["desk_requests"]).where(f"job_id = {key}"), RUN_TIME)
+    assert tuples(database.tables()["latest_uploads"], "job_id", "policy_number") == [(2, number)]
+    assert list(_staged(database)) == [number]

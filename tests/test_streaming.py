@@ -3,14 +3,15 @@
 import random
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from premium_ledger.queries import NEXT_RUN
+from premium_ledger.queries import NEXT_RUN, streams
 from premium_ledger.reports.runs import policy_outcomes
 from premium_ledger.sources.tables import stream_table
 from premium_ledger.sources.warehouse import Warehouse
-from premium_ledger.streaming import desk, live_tables, matching, runner
+from premium_ledger.streaming import desk, live_tables, matching
 from tests.support.compare import assert_same_rows, expected, open_in_duckdb, tuples
 from tests.support.rough import MAY_REPEAT
 
@@ -24,7 +25,6 @@ def database(small_dir):
 
 @pytest.fixture
 def feed(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_ABOVE_PARTS", 4)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
 
@@ -46,7 +46,7 @@ def feed(spark, small_dir, tmp_path, monkeypatch):
         for name in names:
             deliver(name, 0)
         with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-            patch.setattr(Warehouse, "compact", _crash_after_the_commit)
+            patch.setattr(Warehouse, "run", _crash_after_the_commit)
             run_to_the_end()
         for name in names:
             for piece in range(1, PIECES):
@@ -58,7 +58,8 @@ def feed(spark, small_dir, tmp_path, monkeypatch):
     return run
 
 
-def _crash_after_the_commit(*_):
+def _crash_after_the_commit(*arguments, run=Warehouse.run):
+    run(*arguments)
     raise OSError("made-up crash")
 
 
@@ -80,6 +81,22 @@ def test_posting_continues_every_series_without_gaps(feed, database):
     assert tuples(tables["collection_payments"], "collection_id") == list(zip(collections))
 
 
+def test_one_stream_posts_what_the_daily_job_would_and_each_policy_once(feed, small_dir):
+    tables = feed(desk.stream_upload_to_ledger, "desk_requests", clock=lambda: NEXT_RUN)
+    imported = open_in_duckdb(small_dir)
+    imported.register("staging", expected(imported, "stage_policies"))
+    receipts = expected(imported, "transaction_log").filter(pc.field("tran_type") == "RV")
+    posted = tables["transaction_log"].where("tran_type = 'RV'")
+    for column in ("policy_number", "segment_code"):
+        assert_same_rows(posted.select(column), receipts.select([column]))
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(scattered, small_dir, tmp_path):
+    streams.stream_daily_dashboard(scattered, small_dir, str(tmp_path))
+    assert list(tmp_path.glob("streams/*/state/0/0/*.changelog"))
+    assert scattered.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.mark.parametrize("start, sources, table, statement", [
     (desk.stream_commission_quotes, ["desk_requests"], "commission_quotes", "commission_quotes"),
     (live_tables.stream_latest_pending, ["staging"], "latest_pending", "waiting_policies"),
