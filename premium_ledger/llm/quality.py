@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premium_ledger.functions.columns import renamed
 from premium_ledger.llm.frames import WORD, let, whole_text
 from premium_ledger.llm.languages import FUNCTION_WORDS
 
@@ -22,8 +23,9 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # Capitals, digits and the punctuation of plain sentences.
 MINOR_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?¿'"()\p{Pd}\p{Pi}\p{Pf}""")
 # Shares of small letters, white space, the minor classes and all other characters in running text.
-PROSE_CHARACTERS = (0.785, 0.16, 0.02, 0.005, 0.028, 0.002)
+PROSE_CHARACTERS = (0.765, 0.16, 0.025, 0.02, 0.029, 0.001)
 COMMON_WORDS = 20
+PLACE_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -68,22 +70,38 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words inside three-word windows that occur more than once."""
-    n_windows = F.size(words) - 2
-    windows = F.transform(F.sequence(F.lit(0), n_windows - 1), lambda at: F.struct(
-        F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at")
-    ))
+def _window_keys(words: Column) -> Column:
+    """One number per three-word window, ascending: a 32-bit hash of it, followed by its place."""
+
+    def key(first: Column, place: Column) -> Column:
+        hashed = F.xxhash64(first, words[place + 1], words[place + 2])
+        return F.shiftleft(hashed, PLACE_BITS).bitwiseOR(place)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), key))
+
+
+def _repeated_words(words: Column, keys: Column) -> Column:
+    """The number of words inside three-word windows that occur more than once.
+
+    Only the windows that share their hash with a neighbouring key are compared as text.
+    """
 
-    def covered(in_order: Column) -> Column:
+    def twins(key: Column, following: Column) -> Column:
+        return F.when(F.shiftright(key.bitwiseXOR(following), PLACE_BITS) == 0, F.array(key, following))
+
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(2**PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+
+    def covered(windows: Column) -> Column:
         def is_repeated(each: Column, place: Column) -> Column:
-            before, after = F.get(in_order, place - 1), F.get(in_order, place + 1)
-            return (each["window"] == before["window"]) | (each["window"] == after["window"])
+            return (each.text == F.get(windows, place - 1).text) | (each.text == F.get(windows, place + 1).text)
 
-        places = F.transform(F.filter(in_order, is_repeated), lambda each: F.sequence(each["at"], each["at"] + 2))
+        places = F.transform(F.filter(windows, is_repeated), lambda each: F.array(each.at, each.at + 1, each.at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(n_windows > 1, let(F.sort_array(windows), covered)).otherwise(0).cast("long")
+    suspects = F.flatten(F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), twins)))
+    return let(F.sort_array(F.transform(F.array_distinct(suspects), window)), covered).cast("long")
 
 
 def _character_histogram(text: Column, word_chars: Column, marks: Column) -> Column:
@@ -95,9 +113,15 @@ def _character_histogram(text: Column, word_chars: Column, marks: Column) -> Col
     ))
 
 
-def _word_histogram(tokens: Column, vocabulary: Sequence[str]) -> Column:
-    """How often each word of a sorted vocabulary occurs: its run, once sorted in among the tokens, less one."""
-    in_order = F.sort_array(F.concat(F.filter(tokens, lambda token: token.isin(*vocabulary)), F.lit(vocabulary)))
+def _word_histogram(words: Column, vocabulary: Sequence[str]) -> Column:
+    """How often each word of a sorted vocabulary occurs, also in capitals or before a comma or stop.
+
+    That is the length of its run, less one, once the vocabulary is sorted in among the occurrences.
+    """
+    cases = (case(word) for word in vocabulary for case in (str.lower, str.capitalize, str.upper))
+    forms = [word + mark for word in cases for mark in ("", ",", ".")]
+    found = F.lower(F.concat_ws(" ", F.filter(words, lambda word: word.isin(forms)), F.lit(vocabulary)))
+    in_order = F.sort_array(F.split(F.replace(F.replace(found, F.lit(",")), F.lit(".")), " "))
 
     def run_starts(found: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(found))
@@ -142,29 +166,34 @@ def _nearest_language(counts: Column, references: Mapping[str, LanguageReference
 
     def compared(reference: Column) -> Column:
         common = F.transform(reference["places"], lambda place: counts["common_words"][place].cast("double"))
-        histogram = let(common, lambda found: F.array_append(found, counts["n_tokens"] - _total(found)))
+        histogram = let(common, lambda found: F.array_append(found, counts["n_words"] - _total(found)))
         distance = jensen_shannon_distance(histogram, reference["words"])
         return F.struct(F.coalesce(distance, F.lit(1.0)).alias("distance"), reference.alias("reference"))
 
     return F.array_min(F.transform(table, compared))
 
 
-def _counts(text: Column, vocabulary: list[str]) -> Column:
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0).alias("tokens"),
-        F.regexp_replace(text, f"[a-z{WHITE_SPACE}{SMALL_LETTERS}]+", "").alias("marks"),
+def _with_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each ``row`` with its ``counts``. Spark keeps these steps apart, as each uses the last several times."""
+    text, words, word_chars, marks = map(F.col, ("text", "words", "word_chars", "marks"))
+    counts = F.struct(*renamed(
+        n_words=F.size(words).cast("long"),
+        word_chars=word_chars,
+        n_symbols=_count(marks, SYMBOLS),
+        n_dup_lines=_duplicate_lines(text),
+        n_repeat_words=_repeated_words(words, F.col("keys")),
+        characters=_character_histogram(text, word_chars, marks),
+        common_words=_word_histogram(words, vocabulary),
+    ))
+    return (
+        docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+        .withColumns({
+            "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+            "marks": F.regexp_replace(text, f"[a-z{WHITE_SPACE}{SMALL_LETTERS}]+", ""),
+        })
+        .withColumns({"keys": _window_keys(words), "word_chars": F.length(F.concat_ws("", words)).cast("long")})
+        .select("row", counts.alias("counts"))
     )
-    return let(parts, lambda of: let(F.length(F.concat_ws("", of["words"])).cast("long"), lambda chars: F.struct(
-        F.size(of["words"]).cast("long").alias("n_words"),
-        chars.alias("word_chars"),
-        _count(of["marks"], SYMBOLS).alias("n_symbols"),
-        _duplicate_lines(text).alias("n_dup_lines"),
-        _repeated_words(of["words"]).alias("n_repeat_words"),
-        _character_histogram(text, chars, of["marks"]).alias("characters"),
-        _word_histogram(of["tokens"], vocabulary).alias("common_words"),
-        F.size(of["tokens"]).alias("n_tokens"),
-    )))
 
 
 def _verdict(counts: Column, nearest: Column, declared: Column, rules: QualityRules) -> Column:
@@ -197,12 +226,13 @@ def _verdict(counts: Column, nearest: Column, declared: Column, rules: QualityRu
 def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each ``row`` with its ``quality``. A generator keeps later filters from computing it again."""
     vocabulary = sorted({word for reference in rules.references.values() for word in reference.word_shares})
-    declared = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
-    quality = let(_counts(whole_text(), vocabulary), lambda counts: let(
-        _nearest_language(counts, rules.references, vocabulary),
-        lambda nearest: _verdict(counts, nearest, declared, rules),
-    ))
-    return docs.select(F.struct("*").alias("row"), F.explode(F.array(quality)).alias("quality"))
+    declared = (F.col("row.lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+    counts = F.col("counts")
+    return (
+        _with_counts(docs, vocabulary)
+        .withColumn("nearest", _nearest_language(counts, rules.references, vocabulary))
+        .select("row", F.explode(F.array(_verdict(counts, F.col("nearest"), declared, rules))).alias("quality"))
+    )
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -72,7 +72,8 @@ def test_distances_equal_a_plain_computation(spark):
     classes = [len(re.findall(each, text)) for each in ("[a-z]", r"\s", "[A-Z]", r"\d", "[.,]", "[#!]")]
     assert row.character_distance == pytest.approx(plain_distance(classes, PROSE_CHARACTERS))
 
-    tokens, shares = re.findall("[a-z]+", text.lower()), QualityRules().references["en"].word_shares
+    tokens = [word.rstrip(",.") for word in text.lower().split()]
+    shares = QualityRules().references["en"].word_shares
     counts = [tokens.count(word) for word in shares]
     wanted = plain_distance([*counts, len(tokens) - sum(counts)], [*shares.values(), 1 - sum(shares.values())])
     assert row.word_distance == pytest.approx(wanted)
