@@ -3,7 +3,7 @@
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from premium_ledger.llm.arrays import blocks, offsets_of, ranges, utf8
+from premium_ledger.llm.arrays import blocks, utf8
 from premium_ledger.llm.frames import per_worker
 
 ID_TYPE = np.dtype("<u4")
@@ -25,19 +25,19 @@ LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 VISIBLE_LAST_BYTES = sorted(
     set(range(0x21, 0xC0)) - {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 )
-STOPS = b".,\n"
-PROBE_TEXT = "It's one of the  12,345 Tests:\n\n in the end, naïve or not.\nSee example.com\nnow . \n"
+STOPS = b'\n!"#$%&()*,-.:;?'
+PROBE_TEXT = "It's one of the  12,345 Tests:\n\n in the end, naïve or not.\nSee example.com\nnow . (a-b)\n"
 
 
 def _borders(tokenizer: Tokenizer) -> np.ndarray:
-    """Whether a word ends between two bytes, indexed by the pair as a little-endian number."""
+    """Whether a word ends between two bytes, indexed by the later and then the earlier one."""
     is_border = np.zeros((256, 256), bool)
     is_border[0x20, VISIBLE_LAST_BYTES] = True
     is_border[np.ix_(list(STOPS), list(ascii_letters.encode()))] = True
     for token in tokenizer.get_added_tokens_decoder().values():
         for before, after in pairwise(token.content.encode()):
             is_border[after, before] = False
-    return is_border.ravel()
+    return is_border
 
 
 def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
@@ -92,49 +92,44 @@ class Encoder:
         return self._text_ids(word)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, self.id_type)
+        self._memory = self._encoded(pa.array([], pa.large_binary()))
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, ends = [], []
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        ids, ends = [], [0]
         for word in words.to_numpy(zero_copy_only=False):
             ids += self._word_ids(word.decode())
             ends.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.array(ends, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, self.id_type)])
+        lists = pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, self.id_type))
+        return pa.table({"word": words, "ids": lists})
 
-    def _recall(self, words: pa.Array) -> np.ndarray:
-        """The place in the memory of each of some distinct words."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        if self._memory.nbytes > REMEMBERED_BYTES:
             self._forget()
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(words), -1)
-        places[asked[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
-        return places
+        asked = pc.index_in(self._memory["word"], value_set=words)
+        known = asked.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learnt = self._encoded(words.take(new))
+        found = pa.concat_arrays([*self._memory["ids"].filter(asked.is_valid()).chunks, *learnt["ids"].chunks])
+        if len(learnt):
+            self._memory = pa.concat_tables([self._memory, learnt])
+        return found.take(np.argsort(np.concatenate([known, new])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the texts' offsets in them."""
         data, text_offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.takes_short_cuts and len(data) > 1:
-            byte_pairs = np.ndarray(len(data) - 1, "<u2", data, strides=1)
-            is_cut[1:-1] = self._is_border[byte_pairs]
+        if self.takes_short_cuts:
+            before = np.flatnonzero(data[1:] <= max(STOPS))
+            is_cut[1:][before] = self._is_border[data[1:][before], data[before]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        places, uses = self._recall(words.dictionary), words.indices.to_numpy()
-        starts = self._offsets[places]
-        lengths = (self._offsets[places + 1] - starts)[uses]
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-        ids = np.insert(self._ids[ranges(starts[uses], lengths)], offsets[1:], self._end_id)
+        found = self._recall(words.dictionary).take(words.indices)
+        offsets = found.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        ids = np.insert(found.values.to_numpy(), offsets[1:], self._end_id)
         return ids, offsets + np.arange(len(offsets))
 
     def encode_batches(
