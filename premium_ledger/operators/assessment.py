@@ -56,7 +56,7 @@ def pending_requests(staging: DataFrame, tables: Tables) -> DataFrame:
 
 
 def outcomes_of(tables: Tables, kind: str) -> DataFrame:
-    """The stored answers to one kind of request. Ids of different kinds have nothing to do with each other."""
+    """The stored answers to one kind of request. Ids of different kinds are unrelated."""
     return tables["posting_outcomes"].where(F.col("request_kind") == kind)
 
 

@@ -66,7 +66,7 @@ def salts_needed(left_counts: DataFrame, right: DataFrame, key: str) -> DataFram
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:
-    """An inner join that deals a key's left rows over its ``salts``. Only such a key's right rows are copied."""
+    """An inner join that deals a key's left rows over its ``salts``, and copies only its right rows."""
     salts = pin(salts)
     if salts.isEmpty():
         return lookup(left, right, key, "inner")

@@ -84,7 +84,8 @@ def _verified_suggestion() -> Column:
     """The suggestion, once the texts behind its ``hit`` have been compared. Colliding keys stop the job."""
 
     def cut(number: str, place: str) -> Column:
-        return F.concat(F.left(_folded(number), F.col(place) - 1), F.substr(_folded(number), F.col(place) + 1))
+        text = _folded(number)
+        return F.concat(F.left(text, F.col(place) - 1), F.substr(text, F.col(place) + 1))
 
     differs = cut("policy_number", "hit.typed_place") != cut("suggestion", "hit.place")
     return F.when(differs, F.raise_error("two different cuts share a key")).otherwise(F.col("suggestion"))

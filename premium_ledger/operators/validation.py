@@ -66,8 +66,8 @@ def validate_policies(
     numbers: DataFrame, tables: Tables, day: date, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """For each distinct number, whether it could be posted on ``day``, or the first reason why not."""
-    accepted = distinct_keys(tables["accepted"], "policy_number")
-    unpaid = policies_by_number(tables["policies"], *CONTEXT_COLUMNS).join(accepted, "policy_number", "left_anti")
+    policies = policies_by_number(tables["policies"], *CONTEXT_COLUMNS)
+    unpaid = policies.join(distinct_keys(tables["accepted"], "policy_number"), "policy_number", "left_anti")
     counts = count_commissions(unpaid, tables, day, config)
     assessed = (
         policy_defaults(unpaid, config)

@@ -40,7 +40,7 @@ def delete_collections(
     """Delete the named collections and their acceptance, so that the policies can be posted again.
 
     Journals, invoices and nettings stay. Each request is answered once, in ``deletions``, so repeating
-    an old one cannot hit a collection that has since been given that id.
+    one that found nothing cannot hit a collection that has since been given that id.
     """
     requests = as_requests(store.spark, requests, "collection_ref", datetime.now())
 
@@ -128,7 +128,6 @@ def carry_forward(store: Store, folder: str) -> None:
     Reading a warehouse gets slower with every run that it holds, so do this now and then. The live tables
     are left out, since their streams rebuild them from the new folder.
     """
-    tables = store.tables()
-    run_together(store.spark, (
-        partial(tables[name].write.parquet, f"{folder}/{name}.parquet") for name in TABLES.keys() - LIVE_TABLES
-    ))
+    tables, names = store.tables(), TABLES.keys() - LIVE_TABLES
+    writes = (partial(tables[name].write.parquet, f"{folder}/{name}.parquet") for name in names)
+    run_together(store.spark, writes)

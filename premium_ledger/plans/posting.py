@@ -5,7 +5,6 @@ writes nothing, uses no number and never stops another policy.
 """
 
 import hashlib
-import warnings
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -16,7 +15,12 @@ from pyspark.sql import functions as F
 from premium_ledger.codes import RequestKind, Status
 from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.operators import documents, ledger, numbering, quick, settlement
-from premium_ledger.operators.assessment import assess_requests, pending_requests, request_outcomes, unanswered
+from premium_ledger.operators.assessment import (
+    assess_requests,
+    pending_requests,
+    request_outcomes,
+    unanswered,
+)
 from premium_ledger.operators.keyed import lookup, union_all
 from premium_ledger.operators.staging import pending_rows
 from premium_ledger.operators.validation import validate_policies
@@ -24,7 +28,6 @@ from premium_ledger.reports.uploads import retried_rows
 from premium_ledger.session import pin, run_together
 from premium_ledger.sources.batch import (
     Batch,
-    SkippedWorkWarning,
     Store,
     Write,
     append,
@@ -32,6 +35,7 @@ from premium_ledger.sources.batch import (
     replace,
     rows_of,
     upsert,
+    warn_skipped,
 )
 from premium_ledger.sources.desk import as_requests
 from premium_ledger.sources.tables import Tables
@@ -51,7 +55,7 @@ def process_pending(
     if run_id and store.has_run(run_id):
         books = store.tables()
         if not unanswered(pending_requests(books["staging"], books), books, RequestKind.QUEUE).isEmpty():
-            warnings.warn(f"rows queued since run {run_id} wait for a new run", SkippedWorkWarning, stacklevel=2)
+            warn_skipped("rows queued", run_id)
 
     def job(tables: Tables) -> Batch:
         return plan_posting(pending_requests(tables["staging"], tables), tables, as_of, config)
@@ -91,8 +95,8 @@ def reprocess_policies(
         else:
             retries = as_requests(store.spark, requests, "policy_number", as_of)
         posting = plan_posting(retries, tables, as_of, config, kind=RequestKind.REPROCESS)
-        refreshed = retried_rows(tables["upload_report"], rows_of(store.spark, posting.writes)["posting_outcomes"])
-        return posting.plus(upsert("upload_report", refreshed))
+        outcomes = rows_of(store.spark, posting.writes)["posting_outcomes"]
+        return posting.plus(upsert("upload_report", retried_rows(tables["upload_report"], outcomes)))
 
     return store.run(job, run_id)
 
@@ -101,7 +105,8 @@ def preview_posting(
     requests: DataFrame, tables: Tables, as_of: datetime, config: PostingConfig = DEFAULTS
 ) -> DataFrame:
     """The outcomes that posting ``requests`` would have. It fails wherever the real run would."""
-    return rows_of(requests.sparkSession, plan_posting(requests, tables, as_of, config).writes)["posting_outcomes"]
+    posting = plan_posting(requests, tables, as_of, config)
+    return rows_of(requests.sparkSession, posting.writes)["posting_outcomes"]
 
 
 def quick_collections(

@@ -1,5 +1,6 @@
 """What a job wants written, and the stores that can write it as a whole."""
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -73,7 +74,7 @@ class Batch:
         return Batch([*self.writes, *more])
 
 
-Job = Callable[[Tables], Batch]
+Job = Callable[[LazyTables], Batch]
 
 
 class ConcurrentRunError(RuntimeError):
@@ -84,10 +85,14 @@ class SkippedWorkWarning(UserWarning):
     """A run was asked for under the name of a finished one, although new input has come since."""
 
 
+def warn_skipped(what: str, run_id: str) -> None:
+    warnings.warn(f"{what} since run {run_id} wait for a new run", SkippedWorkWarning, stacklevel=3)
+
+
 class Store(Protocol):
     spark: SparkSession
 
-    def tables(self) -> Tables:
+    def tables(self) -> LazyTables:
         """The tables as the last finished run left them."""
 
     def has_run(self, run_id: str) -> bool:

@@ -148,7 +148,8 @@ class Warehouse:
             rows = opening.sifted(name, key, sieve).withColumn("_version", F.lit(0)).unionByName(rows)
         if any(part.mode in SUPERSEDING for part in parts):
             # A change must hide a row by its own key, whatever it says in other columns.
-            changes = sifted(self._scan(parts, name, SUPERSEDING), key, sieve if key in TABLES[name].key else None)
+            changes = self._scan(parts, name, SUPERSEDING)
+            changes = sifted(changes, key, sieve) if key in TABLES[name].key else changes
             same_key = [rows[column] == changes[column] for column in TABLES[name].key]
             rows = rows.join(changes, [*same_key, rows["_version"] < changes["_version"]], "left_anti")
         return rows.drop("_version")

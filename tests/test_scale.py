@@ -144,7 +144,8 @@ def test_only_keys_that_multiply_are_salted(scattered, monkeypatch):
     assert tuples(salts, "key", "salts") == [(0, 8)]
     joined = keyed.salted_join(left, right, "key", salts)
     assert_same_rows(joined, left.join(right, "key"))
-    assert joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct().count() > 1
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+    assert tasks.distinct().count() > 1
 
 
 def test_ordinary_quotes_are_not_copied_and_salted_ones_are_the_same(scattered, small_dir, monkeypatch):
@@ -157,8 +158,8 @@ def test_ordinary_quotes_are_not_copied_and_salted_ones_are_the_same(scattered,
 
 def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scattered, tmp_path):
     scattered.range(0, 12, numPartitions=4).selectExpr(
-        "id % 6 AS id", "'upload' AS kind", "timestamp_ntz'2026-01-01' AS created_at", "'a.csv' AS source_filename",
-        "binary(concat('POLICY_NUMBER\\nP', id % 6)) AS content",
+        "id % 6 AS id", "'upload' AS kind", "timestamp_ntz'2026-01-01' AS created_at",
+        "'a.csv' AS source_filename", "binary(concat('POLICY_NUMBER\\nP', id % 6)) AS content",
     ).write.parquet(str(tmp_path / "requests"))
     files = desk_files(scattered.read.parquet(str(tmp_path / "requests")))
     rows = data_rows(read_uploads(files))
@@ -169,7 +170,7 @@ def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scat
 
 def test_the_desks_arguments_reach_the_scan(scattered, small_dir, pinned_plans):
     assert "EqualTo(id,7)" in _plan(desk.collection_details(scattered, small_dir, ids=[7]))
-    assert "EqualTo(policy_number,P7)" in _plan(policies.lookup_policies(scattered, small_dir, numbers=["P7"]))
+    assert "EqualTo(policy_number,P7)" in _plan(policies.lookup_policies(scattered, small_dir, ["P7"]))
     for query in (desk.daily_dashboard, desk.collection_report):
         query(scattered, small_dir, day=date(2023, 5, 7))
         assert "GreaterThanOrEqual(created_at,2023-05-07" in pinned_plans[-1]

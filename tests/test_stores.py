@@ -142,7 +142,8 @@ def test_posting_to_a_database_gives_the_same_books_and_spares_unknown_columns(b
 
 def test_a_database_is_asked_only_for_the_wanted_rows_and_columns(books):
     books.policy(1)
-    lines = _database(books.warehouse(), ["gl_lines"]).tables()["gl_lines"].where("trn_id = 11").select("serial")
+    database = _database(books.warehouse(), ["gl_lines"])
+    lines = database.tables()["gl_lines"].where("trn_id = 11").select("serial")
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "*EqualTo(trn_id,11)" in plan and "ReadSchema: struct<serial:int>" in plan
     assert tuples(lines, "serial") == [(1,), (2,)]
@@ -153,7 +154,8 @@ def test_a_very_long_number_is_imported_into_a_database_whole(books):
     for key in (1, 2):
         books.upload(key, "list.csv", f"POLICY_NUMBER\n{number}".encode())
     database = _database(books.warehouse(), ["desk_requests", "staging", "accepted"])
+    files = desk_files(database.tables()["desk_requests"])
     for key in (1, 2):
-        import_uploads(database, desk_files(database.tables()["desk_requests"]).where(f"job_id = {key}"), RUN_TIME)
+        import_uploads(database, files.where(f"job_id = {key}"), RUN_TIME)
     assert tuples(database.tables()["latest_uploads"], "job_id", "policy_number") == [(2, number)]
     assert list(_staged(database)) == [number]

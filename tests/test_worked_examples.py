@@ -74,8 +74,8 @@ def test_resolve_cost_center(books):
     fill(books, "policies", "id", (1,), (2,))
     fill(books, "vouchers", "id policy_id trn_id", (1, 1, 9), (2, 1, 10), (3, 1, 11), (4, 2, 9))
     fill(books, "gl_transactions", "id", (10,), (11,))
-    fill(books, "gl_lines", "trn_id serial cpc_id", (9, 1, 1), (10, 1, None), (10, 2, 8), (10, 3, 5), (11, 1, 2),
-         is_deleted=1)
+    fill(books, "gl_lines", "trn_id serial cpc_id",
+         (9, 1, 1), (10, 1, None), (10, 2, 8), (10, 3, 5), (11, 1, 2), is_deleted=1)
     assert answer(books, policies.resolve_cost_center) == [(1, 8), (2, 0)]
 
 
@@ -101,9 +101,12 @@ def test_reset_staging(books):
 def test_receipt_agent(books):
     fill(books, "collections", "id customer_id", (1, 101), (2, 102))
     fill(books, "gl_transactions", "id collection_id", (1, 1), (4, 1), (5, 2), trt_code=2)
-    fill(books, "gl_transactions", "id collection_id", (2, 1), (3, 2), source="COL", segment_code="CN-COL-01-23")
+    fill(books, "gl_transactions", "id collection_id", (2, 1), (3, 2),
+         source="COL", segment_code="CN-COL-01-23")
     fill(books, "invoices", "serial trn_id customer_id", (1, 2, 202), (2, 2, 201))
-    assert answer(books, maintenance.receipt_agent) == [(1, None, 101, 101), (4, 2, 202, 202), (5, 2, 202, 102)]
+    assert answer(books, maintenance.receipt_agent) == [
+        (1, None, 101, 101), (4, 2, 202, 202), (5, 2, 202, 102),
+    ]
 
 
 def test_recent_successes(books):
@@ -148,7 +151,8 @@ def test_matched_rules_and_their_usage(books):
     assert answer(books, commissions.match_commission_rules, "percentage", "days", "basis_rows", "pays") == [
         (3, 73, 2, False), (4, 73, 2, True), (5, 73, 2, True),
     ]
-    usage = answer(books, commissions.commission_rule_usage, "percentage", "matched", "applied", as_of=RUN_TIME)
+    columns = "percentage", "matched", "applied"
+    usage = answer(books, commissions.commission_rule_usage, *columns, as_of=RUN_TIME)
     assert usage == [(3, 2, 0), (4, 2, 2), (5, 2, 2), (6, 0, 0)]
 
 
@@ -174,9 +178,12 @@ def test_commission_audit(books):
 
 
 def test_journal_number_gaps(books):
-    fill(books, "gl_transactions", "id journal_no", (1, 3), (2, 4), (3, 4), (4, 8), trt_code=2, journal_date=NOON)
+    fill(books, "gl_transactions", "id journal_no", (1, 3), (2, 4), (3, 4), (4, 8),
+         trt_code=2, journal_date=NOON)
     books.add("gl_transactions", id=5, journal_no=6, trt_code=2, journal_date=later(days=30))
-    assert answer(books, audits.journal_number_gaps) == [(2, 2023, 4, 4, "REPEAT", 2), (2, 2023, 5, 7, "GAP", 0)]
+    assert answer(books, audits.journal_number_gaps) == [
+        (2, 2023, 4, 4, "REPEAT", 2), (2, 2023, 5, 7, "GAP", 0),
+    ]
 
 
 def test_orphan_journals(books):
@@ -188,15 +195,17 @@ def test_orphan_journals(books):
 
 
 def test_double_collections(books):
-    fill(books, "collections", "id policy_number status created_at", (9, "A", 3, NOON), (2, "A", 5, later(hours=13)),
-         (3, "A", 5, later(days=4)), (4, None, 5, NOON), (5, None, 5, NOON), (6, "a", 5, NOON))
+    fill(books, "collections", "id policy_number status created_at",
+         (9, "A", 3, NOON), (2, "A", 5, later(hours=13)), (3, "A", 5, later(days=4)),
+         (4, None, 5, NOON), (5, None, 5, NOON), (6, "a", 5, NOON))
     assert answer(books, audits.double_collections) == [(2, "A", 2, 9, 1, False), (3, "A", 3, 9, 3, True)]
 
 
 def test_acceptance_reconciliation(books):
     fill(books, "collections", "id serial policy_number status",
          (1, 2, "A", 5), (2, 7, "A", 5), (3, 3, "B", 5), (4, 4, "C", 3))
-    fill(books, "accepted", "id policy_number collection_id", (1, "A", 2), (2, "A", 7), (3, "A", 3), (4, "Z", 1))
+    fill(books, "accepted", "id policy_number collection_id",
+         (1, "A", 2), (2, "A", 7), (3, "A", 3), (4, "Z", 1))
     assert answer(books, audits.acceptance_reconciliation) == [
         (None, 3, "B", "NOT_ACCEPTED"), (1, 2, "A", "ID"), (2, 2, "A", "SERIAL"), (3, 1, "A", "NUMBER"),
         (4, None, "Z", "NONE"),
@@ -217,7 +226,8 @@ def test_broken_references(books):
         ("accepted.collection_id", 0, 0, 0, 0), ("collections.invoice_serial", 0, 0, 0, 0),
         ("gl_lines.agent_id", 2, 1, 0, 0), ("gl_lines.trn_id", 2, 0, 0, 0), ("invoices.trn_id", 1, 0, 0, 0),
         ("policies.acc_customer_id", 1, 0, 1, 1), ("policies.agent_id", 1, 0, 0, 0),
-        ("staging.policy_number", 4, 0, 3, 2), ("vouchers.policy_id", 1, 0, 0, 0), ("vouchers.trn_id", 1, 0, 0, 0),
+        ("staging.policy_number", 4, 0, 3, 2), ("vouchers.policy_id", 1, 0, 0, 0),
+        ("vouchers.trn_id", 1, 0, 0, 0),
     ]
 
 
@@ -234,8 +244,8 @@ def test_booked_rate_check(books):
 def test_agent_statement(books):
     earlier = date(2022, 1, 1)
     fill(books, "gl_lines", "trn_id serial journal_date dr_cr amount_lc",
-         (9, 1, earlier, CREDIT, 100), (9, 1, earlier, CREDIT, 100), (2, 1, DAY, DEBIT, 70), (2, 2, DAY, CREDIT, 5),
-         account_code=4508, agent_id=AGENT, is_deleted=0)
+         (9, 1, earlier, CREDIT, 100), (9, 1, earlier, CREDIT, 100),
+         (2, 1, DAY, DEBIT, 70), (2, 2, DAY, CREDIT, 5), account_code=4508, agent_id=AGENT, is_deleted=0)
     assert answer(books, finance.agent_statement) == [
         (AGENT, earlier, 9, 1, 100, 0, 100), (AGENT, DAY, 2, 2, 5, 70, 35),
     ]
@@ -255,8 +265,8 @@ def test_withheld_tax_report(books):
 
 def test_commission_expense_rollup(books):
     fill(books, "gl_lines", "serial cpc_id account_code dr_cr amount_lc",
-         (1, 7, 5001, CREDIT, 500), (2, 7, 5002, DEBIT, 100), (3, 7, 4616, DEBIT, 100), (4, None, 4618, DEBIT, 100),
-         trn_id=1, is_deleted=0, journal_date=DAY)
+         (1, 7, 5001, CREDIT, 500), (2, 7, 5002, DEBIT, 100), (3, 7, 4616, DEBIT, 100),
+         (4, None, 4618, DEBIT, 100), trn_id=1, is_deleted=0, journal_date=DAY)
     assert answer(books, finance.commission_expense_rollup) == [
         (year, *rest) for year in (None, 2023)
         for rest in ((None, 200, 400, 0.5), (0, 100, 0, None), (7, 100, 400, 0.25))
@@ -264,9 +274,11 @@ def test_commission_expense_rollup(books):
 
 
 def test_collection_cohorts(books):
-    fill(books, "policies", "id policy_number", (1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "A"), effective_date=NOON)
+    fill(books, "policies", "id policy_number", (1, "A"), (2, "B"), (3, "C"), (4, "D"), (5, "A"),
+         effective_date=NOON)
     fill(books, "collections", "id policy_number status created_at",
-         (1, "A", 5, later(days=-60)), (2, "A", 5, later(days=30)), (3, "B", 5, later(days=30)), (4, "C", 3, NOON))
+         (1, "A", 5, later(days=-60)), (2, "A", 5, later(days=30)),
+         (3, "B", 5, later(days=30)), (4, "C", 3, NOON))
     assert answer(books, insights.collection_cohorts) == [
         (date(2023, 12, 1), 0, 4, 1, 0.25), (date(2023, 12, 1), 1, 4, 2, 0.5),
     ]
