@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premium_ledger.llm.arrays import blocks, owners, scramble, word_hashes
-from premium_ledger.llm.frames import ids_and_texts, per_worker, spread, whole_text
+from premium_ledger.llm.frames import ids_and_texts, per_worker, whole_text
 from premium_ledger.session import pin
 
 BUCKET_BITS = 18
@@ -25,6 +25,7 @@ CHARACTER_GRAMS = (3, 4)
 GRAM_FACTOR = 0x9E3779B97F4A7C15
 # Rows of the table for "a text ends here", which even an empty text has, and "a word follows itself".
 END_OF_TEXT, WORD_REPEATED = 0, 1
+MODEL_PARTS, PART_COLUMNS = 64, "part long, values binary"
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,7 @@ class Classifier:
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """A ``text`` for each of at most ``max_examples`` labels, which bounds the broadcast."""
     chosen = (
-        labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").try_cast("int").alias("label"))
+        labels.selectExpr("CAST(doc_id AS long) AS doc_id", "TRY_CAST(label AS int) AS label")
         .where(F.col("doc_id").isNotNull() & F.col("label").between(0, training.n_classes - 1))
         .distinct()
         .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label")
@@ -132,9 +133,11 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def _pass(shards: DataFrame, start: Classifier, training: Training, number: int) -> Classifier:
-    """Train a copy of ``start`` on every shard, and average the copies."""
-    shared = shards.sparkSession.sparkContext.broadcast(start.parameters)
+def _pass(
+    examples: DataFrame, n_shards: int, start: Classifier, training: Training, number: int
+) -> Classifier:
+    """Train a copy of ``start`` on each shard. Tasks average the copies, so only one comes back."""
+    shared = examples.sparkSession.sparkContext.broadcast(start.parameters)
 
     def descend(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("label", "ascending")])
@@ -146,11 +149,22 @@ def _pass(shards: DataFrame, start: Classifier, training: Training, number: int)
         model = Classifier(shared.value)
         for row, rate in zip(order.tolist(), (training.learning_rate * (1 - progress)).tolist()):
             model.step(*bags[row], labels[row], rate)
-        return pa.table({"parameters": [model.parameters.tobytes()]})
-
-    trained = spread(shards, "shard").groupBy("shard").applyInArrow(descend, "parameters binary").collect()
+        parts = [part.tobytes() for part in np.array_split(model.parameters, MODEL_PARTS)]
+        return pa.table({"part": np.arange(MODEL_PARTS), "values": parts})
+
+    def average(copies: pa.Table) -> pa.Table:
+        values = [np.frombuffer(copy, np.float32) for copy in sorted(copies["values"].to_pylist())]
+        return pa.table({"part": copies["part"][:1], "values": [np.mean(values, axis=0).tobytes()]})
+
+    parts = (
+        examples.withColumn("shard", F.pmod(F.hash("doc_id", F.lit(number)), F.lit(n_shards)))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard").applyInArrow(descend, PART_COLUMNS)
+        .groupBy("part").applyInArrow(average, PART_COLUMNS)
+        .collect()
+    )
     shared.destroy()
-    return Classifier(np.mean([np.frombuffer(row.parameters, np.float32) for row in trained], axis=0))
+    return Classifier(np.frombuffer(b"".join(values for _, values in sorted(parts)), np.float32))
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
@@ -164,8 +178,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     n_shards = math.ceil(examples.count() / training.examples_per_shard)
     model = Classifier.untrained(training.n_classes, training.seed)
     for number in range(training.passes if n_shards else 0):
-        shard = F.pmod(F.hash("doc_id", F.lit(number)), F.lit(n_shards))
-        model = _pass(examples.withColumn("shard", shard), model, training, number)
+        model = _pass(examples, n_shards, model, training, number)
     return model
 
 
