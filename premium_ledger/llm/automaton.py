@@ -147,7 +147,7 @@ def _minimised(table: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class Automaton:
-    """``table[state, byte]`` is the next state. Bit ``i`` of ``accepts[state]`` is a match of pattern ``i``."""
+    """``table[state, byte]`` is the next state, and ``accepts[state]`` has a bit per matched pattern."""
 
     table: np.ndarray
     accepts: np.ndarray
@@ -155,7 +155,7 @@ class Automaton:
 
     @classmethod
     def compile(cls, patterns: Sequence[str], *, anywhere: bool = False, backwards: bool = False):
-        """With ``anywhere``, a match may begin at any byte. With ``backwards``, input is read from its end."""
+        """``anywhere`` lets a match begin at any byte. ``backwards`` is for input read from its end."""
         if not 0 < len(patterns) <= MAX_PATTERNS:
             raise ValueError(f"an automaton takes 1 to {MAX_PATTERNS} patterns")
         positions = _Positions(backwards)

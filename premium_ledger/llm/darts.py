@@ -1,4 +1,4 @@
-"""DartMinHash signatures of weighted sets (Christiani, "DartMinHash: fast sketching for weighted sets", 2020).
+"""Signatures of weighted sets (Christiani, "DartMinHash: fast sketching for weighted sets", 2020).
 
 Every element owns a region with a weight axis and a time axis, cut into unit cells. Hashes of a cell
 decide how many darts fall into it, where, and which signature coordinate each belongs to, so all sets
@@ -22,7 +22,7 @@ POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range
 
 @dataclass(frozen=True)
 class WeightedSets:
-    """``n_sets`` sparse vectors. Entry ``i`` gives set ``owner[i]`` a positive weight for a 64-bit element."""
+    """Sparse vectors. Entry ``i`` gives the set ``owner[i]`` a positive weight for a 64-bit element."""
 
     n_sets: int
     owner: np.ndarray

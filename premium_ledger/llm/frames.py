@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from premium_ledger.session import pin
+from premium_ledger.session import default_settings, pin
 
 WORD = r"[^\x20\x09-\x0D]+"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,14 +23,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Pin ``rows`` in a reliable checkpoint, and let Spark free the shuffle files behind it at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
-    try:
-        # The setting is read when a DataFrame is made.
-        return pin(rows.select("*"))
-    finally:
-        settings.set(FREE_SHUFFLES, before)
+    # The setting is read when a DataFrame is made.
+    with default_settings(rows.sparkSession, {FREE_SHUFFLES: "true"}):
+        freeing = rows.select("*")
+    return pin(freeing)
 
 
 def keyed_rows(rows: DataFrame, keep: Sequence[str] = ("*",), **derived: Column) -> DataFrame:
@@ -50,6 +46,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number in [0, 1) that looks random but, unlike ``rand``, is the same when a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -136,7 +136,8 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
-            self._close_from(next(at for at in reversed(range(len(self._stack))) if self._stack[at].tag == tag))
+            innermost_first = reversed(range(len(self._stack)))
+            self._close_from(next(depth for depth in innermost_first if self._stack[depth].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if self._stack[-1].zone is not Zone.HIDDEN:

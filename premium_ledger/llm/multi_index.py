@@ -20,19 +20,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from premium_ledger.llm.arrays import offsets_of, ranges, runs
-from premium_ledger.llm.frames import per_worker, spread
+from premium_ledger.llm.frames import per_worker, spread, uniform_hash
 from premium_ledger.session import pin
 
 LLOYD_STEPS = 15
 QUERIES_PER_BATCH = 64
+PROBE_COLUMNS = "vec_id long, vector array<double>, block long, cells array<long>"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Codebooks are fitted on about ``training_rows`` vectors, but every row is indexed."""
+    """Codebooks are fitted on about ``training_rows`` vectors, but every row is indexed.
+
+    Ranking ``min_candidates`` entries costs less than routing a query, so no search looks at fewer.
+    """
 
     training_rows: int = 20_000
     calibration_queries: int = 200
+    min_candidates: int = 512
     rows_per_cell: int = 8
     max_centroids: int = 1024
     block_rows: int = 4096
@@ -100,7 +105,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")
     )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+    has_direction = F.exists("vector", lambda value: value != 0)
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
 def _rerank(entries: pa.RecordBatch, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -147,14 +153,15 @@ class MultiIndex:
                     rows.append(row)
                     visited_blocks.append(blocks[run.start])
                     visited_cells.append(cells[run])
-            return batch.take(rows).append_column("block", visited_blocks).append_column("cells", visited_cells)
+            routed = batch.take(rows).append_column("block", visited_blocks)
+            return routed.append_column("cells", visited_cells)
 
         def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), QUERIES_PER_BATCH):
                     yield route(batch.slice(start, QUERIES_PER_BATCH))
 
-        return queries.mapInArrow(route_all, "vec_id long, vector array<double>, block long, cells array<long>")
+        return queries.mapInArrow(route_all, PROBE_COLUMNS)
 
     def _search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
         def rerank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +217,7 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> M
     dimensions, n_rows = commonest
     vectors = vectors.where(F.size("vector") == dimensions)
 
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "vec_id", "vector"), 11) / 2.0**53
+    lot = uniform_hash(F.lit(settings.seed), "vec_id", "vector")
     drawn = vectors.where(lot <= settings.training_rows / n_rows).orderBy(lot).limit(settings.training_rows)
     sample = drawn.toArrow()
     if not len(sample):
@@ -245,7 +252,7 @@ def nearest_neighbours(
     rows: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.97,
     settings: IndexSettings = IndexSettings(),
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and the Euclidean distance ``score`` of the nearest rows found.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean distance ``score`` of the nearest rows found.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id
     is null, or its vector is null, zero, not finite throughout or of an unusual length. A query never
@@ -255,4 +262,4 @@ def nearest_neighbours(
     index = build_index(rows, settings)
     if index is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    return index.search(queries, k, index.candidates_for(recall, k))
+    return index.search(queries, k, max(index.candidates_for(recall, k), settings.min_candidates))

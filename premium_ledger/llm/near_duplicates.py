@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premium_ledger.functions.columns import renamed
 from premium_ledger.llm.arrays import ROW_BYTES, blocks, offsets_of
 from premium_ledger.llm.darts import band_keys, shingle_counts, signatures
 from premium_ledger.llm.frames import ids_and_texts, settle, spread, whole_text
@@ -46,6 +47,11 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
+def _varies(value: Column | str) -> Column:
+    """Aggregate: whether a group of rows holds more than one value."""
+    return F.min(value) < F.max(value)
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: ``doc_id``, the text's ``digest``, its ``cost`` in a block and its ``buckets``."""
     size = similarity.bands * similarity.band_width
@@ -58,17 +64,18 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for block in blocks(encoded.dictionary)
         )
         keys = np.concatenate([band_keys(signatures(sets, size), similarity.bands) for sets in shingled])
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.bands, keys[encoded.indices].ravel())
+        offsets = np.arange(len(texts) + 1) * similarity.bands
+        return pa.ListArray.from_arrays(offsets, keys[encoded.indices].ravel())
 
     cost = F.octet_length("text").cast("long") + ROW_BYTES
-    return ids_and_texts(docs).select("doc_id", _digest(), cost.alias("cost"), buckets("text").alias("buckets"))
+    return ids_and_texts(docs).select("doc_id", _digest(), *renamed(cost=cost, buckets=buckets("text")))
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` per distinct text, with the lowest ``doc_id`` that has it."""
     return settle(
         sketches.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("cost").alias("cost"), F.first("buckets").alias("buckets"))
+        .agg(*renamed(doc_id=F.min("doc_id"), cost=F.first("cost"), buckets=F.first("buckets")))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -83,16 +90,16 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _anchors(members: DataFrame, groups: DataFrame) -> DataFrame:
     """For each ``node`` in a bucket with several groups: the ``strength`` and ``group`` of the strongest."""
     placed = members.select("bucket", "node").join(groups, "node")
-    anchors = placed.groupBy("bucket").agg(
-        F.max(F.struct("strength", "group")).alias("anchor"), (F.min("group") < F.max("group")).alias("is_open")
-    )
+    strongest = F.max(F.struct("strength", "group"))
+    anchors = placed.groupBy("bucket").agg(*renamed(anchor=strongest, is_open=_varies("group")))
     return lookup(members, anchors.where("is_open"), "bucket", "inner").select("node", "anchor")
 
 
 def _stars(members: DataFrame) -> DataFrame:
     """``region`` and ``node``: each node with the most central one in its buckets, which names the region."""
-    centrality = members.groupBy("node").agg(F.sum("crowd").alias("strength")).withColumn("group", F.col("node"))
-    chosen = _anchors(members, centrality).groupBy("node").agg(F.max("anchor")["group"].alias("region"))
+    centrality = members.groupBy("node").agg(F.sum("crowd").alias("strength"))
+    anchors = _anchors(members, centrality.withColumn("group", F.col("node")))
+    chosen = anchors.groupBy("node").agg(F.max("anchor")["group"].alias("region"))
     rays = chosen.where(F.col("node") != F.col("region"))
     return rays.select("region", F.explode(F.array("node", "region")).alias("node")).distinct()
 
@@ -105,13 +112,13 @@ def _open_regions(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _with_block_counts(regions: DataFrame) -> DataFrame:
-    """Add how many blocks the region's own group and its other groups need, and if the latter are ``mixed``."""
+    """Add how many blocks a region's own group and the others need, and whether those are ``mixed``."""
     is_own = F.col("group") == F.col("region")
     other_group = F.when(~is_own, F.col("group"))
     counts = regions.groupBy("region").agg(
         F.ceil(F.sum(F.when(is_own, F.col("fill")).otherwise(0))).alias("own_blocks"),
         F.ceil(F.sum(F.when(is_own, 0).otherwise(F.col("fill")))).alias("other_blocks"),
-        (F.min(other_group) < F.max(other_group)).alias("mixed"),
+        _varies(other_group).alias("mixed"),
     )
     slim = regions.select("region", "node", "group", "fill")
     return lookup(slim, counts.where(F.col("other_blocks") > 0), "region", "inner")
@@ -132,8 +139,8 @@ def _without_loners(regions: DataFrame, texts: DataFrame, similarity: Similarity
             for each in strips
         ])
 
-    held = regions.join(texts, "node").select("region", "node", "group", F.explode(shingles("text")).alias("shingle"))
-    shared = held.groupBy("region", "shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    held = regions.join(texts, "node").withColumn("shingle", F.explode(shingles("text")))
+    shared = held.groupBy("region", "shingle").agg(_varies("group").alias("is_shared"))
     return (
         lookup(held, shared.where("is_shared"), ["region", "shingle"])
         .groupBy("region", "node").agg((F.count("is_shared") / F.count("*")).alias("best_possible"))
@@ -157,20 +164,38 @@ def _links(regions: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return pa.table(list(spanning_links(is_link, group[is_left], group[is_right])), ["node", "leader"])
 
     is_own, own, others = F.col("group") == F.col("region"), F.col("own_blocks"), F.col("other_blocks")
-    block = F.when(is_own, -1 - F.pmod(F.xxhash64("node"), own)).otherwise(F.pmod(F.xxhash64("node"), others))
+    lot = F.xxhash64("node")
+    first_partner = F.when(is_own, 0).otherwise(-own)
+    last_partner = F.when(is_own | F.col("mixed"), others - 1).otherwise(-1)
+    tile = ["region", "left", "right"]
     tiles = (
         texts.join(regions.hint("shuffle_hash"), "node")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.when(is_own, 0).otherwise(-own), F.when(
-            is_own | F.col("mixed"), others - 1
-        ).otherwise(-1))))
-        .select(
-            "region", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right"),
-            "block", "group", "text",
-        )
+        .withColumn("block", F.when(is_own, -1 - F.pmod(lot, own)).otherwise(F.pmod(lot, others)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
+        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+        .select(*tile, "block", "group", "text")
     )
-    tile = ["region", "left", "right"]
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(compare, "node long, leader long")
+    return settle(spread(tiles, *tile).groupBy(*tile).applyInArrow(compare, "node long, leader long"))
+
+
+def _links_to_centres(
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """``node`` and ``leader`` for each node that is similar to the most central one in its buckets."""
+    stars = settle(_stars(members).join(candidates, "node").withColumn("group", F.col("node")))
+    return _links(_with_block_counts(stars).withColumn("mixed", F.lit(False)), texts, similarity)
+
+
+def _links_between_groups(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links for all similar texts of different groups that share a bucket."""
+    regions = settle(_with_block_counts(settle(_open_regions(members, groups).join(groups, "node"))))
+    is_crowded = F.col("other_blocks") >= CROWDED_BLOCKS
+    if not regions.where(is_crowded).isEmpty():
+        thinned = settle(_without_loners(regions.where(is_crowded), texts, similarity))
+        regions = regions.where(~is_crowded).unionByName(_with_block_counts(thinned))
+    return _links(regions, texts, similarity)
 
 
 def _classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,18 +208,10 @@ def _classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
         .join(candidates.hint("shuffle_hash"), "digest")
         .groupBy("node").agg(F.first("text").alias("text"))
     )
-
-    stars = settle(_stars(members).join(candidates, "node").withColumn("group", F.col("node")))
-    rays = settle(_links(_with_block_counts(stars).withColumn("mixed", F.lit(False)), texts, similarity))
-    groups = candidates.join(rays, "node", "left").select("node", "fill", F.coalesce("leader", "node").alias("group"))
-
-    regions = settle(_with_block_counts(settle(_open_regions(members, groups).join(groups, "node"))))
-    is_crowded = F.col("other_blocks") >= CROWDED_BLOCKS
-    if not regions.where(is_crowded).isEmpty():
-        thinned = settle(_without_loners(regions.where(is_crowded), texts, similarity))
-        regions = regions.where(~is_crowded).unionByName(_with_block_counts(thinned))
-    components = connected_components(rays.unionByName(settle(_links(regions, texts, similarity))))
-    return with_component(nodes.select("node", "digest", "doc_id"), "node", components)
+    rays = _links_to_centres(members, candidates, texts, similarity)
+    groups = candidates.join(rays, "node", "left").withColumn("group", F.coalesce("leader", "node"))
+    links = rays.unionByName(_links_between_groups(members, groups, texts, similarity))
+    return with_component(nodes.select("node", "digest", "doc_id"), "node", connected_components(links))
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -213,9 +230,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of ``duplicate_classes``, with all its columns: one with the lowest ``doc_id``."""
+    """Of each class of ``duplicate_classes``, one whole row with its lowest ``doc_id``."""
     lowest_id = F.struct(F.isnull("doc_id"), F.col("doc_id").cast("long")).alias("order")
     classes = _classes(docs, _nodes(_sketches(docs, similarity)), similarity)
-    kept = settle(first_per_key(classes.select("component", "digest", lowest_id), "component", ["order", "digest"]))
+    ranked = classes.select("component", "digest", lowest_id)
+    kept = settle(first_per_key(ranked, "component", ["order", "digest"]))
     distinct = first_per_key(docs.select(_digest(), lowest_id, F.struct("*").alias("row")), "digest", "order")
     return distinct.join(kept.hint("merge"), "digest", "left_semi").select("row.*")

@@ -1,5 +1,7 @@
 """Exact weighted Jaccard similarities between two bounded blocks of sets."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from premium_ledger.llm.arrays import offsets_of, ranges, runs
@@ -10,7 +12,12 @@ DENSE_ADVANTAGE = 300
 DENSE_COLUMNS = 1024
 MATCHES_PER_STEP = 1 << 21
 
-Entries = tuple[np.ndarray, np.ndarray]
+
+class Entries(NamedTuple):
+    """Which set of a block holds which element, in the order of the elements. Both count from 0."""
+
+    owner: np.ndarray
+    element: np.ndarray
 
 
 def _add_dense(overlap: np.ndarray, left: Entries, right: Entries, n_elements: int) -> None:
@@ -29,11 +36,12 @@ def _add_dense(overlap: np.ndarray, left: Entries, right: Entries, n_elements: i
 
 def _add_sparse(overlap: np.ndarray, left: Entries, right: Entries, n_elements: int) -> None:
     """Count rare elements by walking the list of sets that hold each."""
-    holders = np.bincount(right[1], minlength=n_elements)
-    starts, matches = offsets_of(holders)[left[1]], holders[left[1]]
+    holders = np.bincount(right.element, minlength=n_elements)
+    starts, matches = offsets_of(holders)[left.element], holders[left.element]
     for step in runs(offsets_of(matches)[:-1] // MATCHES_PER_STEP):
-        rows = np.repeat(left[0][step], matches[step])
-        np.add.at(overlap.ravel(), rows * overlap.shape[1] + right[0][ranges(starts[step], matches[step])], 1.0)
+        rows = np.repeat(left.owner[step], matches[step])
+        columns = right.owner[ranges(starts[step], matches[step])]
+        np.add.at(overlap.ravel(), rows * overlap.shape[1] + columns, 1.0)
 
 
 def similarities(sets: WeightedSets, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
@@ -46,7 +54,7 @@ def similarities(sets: WeightedSets, is_left: np.ndarray, is_right: np.ndarray)
 
     def entries(is_member: np.ndarray, is_wanted: np.ndarray) -> Entries:
         chosen = is_member[owner] & is_wanted[element]
-        return (np.cumsum(is_member) - 1)[owner[chosen]], (np.cumsum(is_wanted) - 1)[element[chosen]]
+        return Entries(np.cumsum(is_member)[owner[chosen]] - 1, np.cumsum(is_wanted)[element[chosen]] - 1)
 
     overlap = np.zeros((is_left.sum(), is_right.sum()))
     is_common = matches * DENSE_ADVANTAGE > max(overlap.size, DENSE_ADVANTAGE)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from premium_ledger.functions.columns import renamed
 from premium_ledger.llm.frames import WORD, let, whole_text
 from premium_ledger.llm.languages import FUNCTION_WORDS
+from premium_ledger.session import pin
 
 SYMBOLS = r"#*$%&|<>"
 SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -91,13 +92,13 @@ def _repeated_words(words: Column, keys: Column) -> Column:
 
     def window(key: Column) -> Column:
         at = key.bitwiseAND(2**PLACE_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+        return F.struct(*renamed(text=F.concat_ws(" ", words[at], words[at + 1], words[at + 2]), at=at))
 
     def covered(windows: Column) -> Column:
         def is_repeated(each: Column, place: Column) -> Column:
-            return (each.text == F.get(windows, place - 1).text) | (each.text == F.get(windows, place + 1).text)
+            return each.text.isin(F.get(windows, place - 1).text, F.get(windows, place + 1).text)
 
-        places = F.transform(F.filter(windows, is_repeated), lambda each: F.array(each.at, each.at + 1, each.at + 2))
+        places = F.transform(F.filter(windows, is_repeated).at, lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
     suspects = F.flatten(F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), twins)))
@@ -174,7 +175,7 @@ def _nearest_language(counts: Column, references: Mapping[str, LanguageReference
 
 
 def _with_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each ``row`` with its ``counts``. Spark keeps these steps apart, as each uses the last several times."""
+    """Each ``row`` with its ``counts``. Spark does not merge steps whose columns are used twice."""
     text, words, word_chars, marks = map(F.col, ("text", "words", "word_chars", "marks"))
     counts = F.struct(*renamed(
         n_words=F.size(words).cast("long"),
@@ -191,7 +192,8 @@ def _with_counts(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "marks": F.regexp_replace(text, f"[a-z{WHITE_SPACE}{SMALL_LETTERS}]+", ""),
         })
-        .withColumns({"keys": _window_keys(words), "word_chars": F.length(F.concat_ws("", words)).cast("long")})
+        .withColumn("keys", _window_keys(words))
+        .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("long"))
         .select("row", counts.alias("counts"))
     )
 
@@ -209,7 +211,8 @@ def _verdict(counts: Column, nearest: Column, declared: Column, rules: QualityRu
     def judged(character_distance: Column) -> Column:
         # The characters of one word are alike, so a word counts as one draw.
         limit = _limit(rules.max_character_distance, len(PROSE_CHARACTERS), n_words)
-        odd_characters = (counts["word_chars"] >= rules.min_characters_to_judge) & (character_distance > limit)
+        can_judge = counts["word_chars"] >= rules.min_characters_to_judge
+        odd_characters = can_judge & (character_distance > limit)
         base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(
             *(counts[name].alias(name) for name in base),
@@ -228,10 +231,11 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
     vocabulary = sorted({word for reference in rules.references.values() for word in reference.word_shares})
     declared = (F.col("row.lang") if "lang" in docs.columns else F.lit(None)).cast("string")
     counts = F.col("counts")
+    quality = _verdict(counts, F.col("nearest"), declared, rules)
     return (
         _with_counts(docs, vocabulary)
         .withColumn("nearest", _nearest_language(counts, rules.references, vocabulary))
-        .select("row", F.explode(F.array(_verdict(counts, F.col("nearest"), declared, rules))).alias("quality"))
+        .select("row", F.explode(F.array(quality)).alias("quality"))
     )
 
 
@@ -253,3 +257,19 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns unchanged."""
     return _assessed(docs, rules).where("quality.kept").select("row.*")
+
+
+def learn_reference(trusted: DataFrame, common_words: int = COMMON_WORDS) -> LanguageReference:
+    """The reference for a further language, counted over all ``text`` of trusted documents in it."""
+    characters = _with_counts(trusted, vocabulary=[]).select(F.posexplode("counts.characters"))
+    class_counts = [count for _, count in sorted(characters.groupBy("pos").sum("col").collect())]
+    words = trusted.select(F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)))
+    counted = pin(words.groupBy(F.regexp_extract("col", r"^(\p{L}+)[,.]?$", 1).alias("word")).count())
+    [n_words] = counted.agg(F.sum("count")).first()
+    commonest = counted.where("word != ''").orderBy(F.desc("count"), "word").take(common_words)
+    if not commonest:
+        raise ValueError("a reference needs documents with words")
+    return LanguageReference(
+        {word: count / n_words for word, count in commonest},
+        [count / sum(class_counts) for count in class_counts],
+    )

@@ -86,9 +86,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
-    return plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS)).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
-    )
+    plan = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS))
+    taken = F.col("copies") * F.col("size")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ class Scanner:
         context, secret, at = self._contexts[rule], self._secrets[rule], 0
         while at < len(starts):
             begins = context.match_ends(data, starts[at])[::-1] if context else [starts[at]]
-            start, end = next((begin, ends[-1]) for begin in begins if (ends := secret.match_ends(data, begin)))
+            found = ((begin, ends[-1]) for begin in begins if (ends := secret.match_ends(data, begin)))
+            start, end = next(found)
             yield start, rule, end
             at = starts.searchsorted(end)
 
@@ -152,4 +153,5 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = ALL_RULES, mas
 
 def spans_as_text(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(texts, ",")

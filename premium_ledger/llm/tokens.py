@@ -110,7 +110,8 @@ class Encoder:
         known = asked.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         learnt = self._encoded(words.take(new))
-        found = pa.concat_arrays([*self._memory["ids"].filter(asked.is_valid()).chunks, *learnt["ids"].chunks])
+        remembered = self._memory["ids"].filter(asked.is_valid())
+        found = pa.concat_arrays(remembered.chunks + learnt["ids"].chunks)
         if len(learnt):
             self._memory = pa.concat_tables([self._memory, learnt])
         return found.take(np.argsort(np.concatenate([known, new])))

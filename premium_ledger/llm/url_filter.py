@@ -64,7 +64,9 @@ def host_has_word(url: Column, words: Sequence[str]) -> Column:
 
 
 def _evidence(rows: DataFrame, keys: Sequence[str], of: str, source: str = "own") -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(f"{source}_{kind}").alias(f"{of}_{kind}") for kind in ("labels", "bad")))
+    """Add up ``<source>_labels`` and ``<source>_bad`` by the keys, as ``<of>_labels`` and ``<of>_bad``."""
+    sums = (F.sum(f"{source}_{kind}").alias(f"{of}_{kind}") for kind in ("labels", "bad"))
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def _stands_alone(settings: TreeSettings) -> Column:
@@ -73,7 +75,8 @@ def _stands_alone(settings: TreeSettings) -> Column:
     other_labels, other_bad = F.col("parent_labels") - labels, F.col("parent_bad") - bad
     pooled = F.col("parent_bad") / F.col("parent_labels")
     variance = pooled * (1 - pooled) * (1 / labels + F.try_divide(F.lit(1), other_labels))
-    differs = F.abs(bad / labels - F.try_divide(other_bad, other_labels)) > settings.min_z_score * F.sqrt(variance)
+    gap = F.abs(bad / labels - F.try_divide(other_bad, other_labels))
+    differs = gap > settings.min_z_score * F.sqrt(variance)
     return (labels >= settings.min_labels) & ((other_labels < settings.min_labels) | differs)
 
 
@@ -96,7 +99,7 @@ def _descend(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """``template``, ``template_labels`` and ``purity`` for each ``host`` and ``shape`` with a label ``is_bad``.
+    """``template``, ``template_labels`` and ``purity`` per ``host`` and ``shape``, learnt from ``is_bad``.
 
     A template's share of bad labels is smoothed towards that of the rest of its host, and that one towards
     the share among all labels, which counts as one half at most.
@@ -106,7 +109,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         .agg(F.count("is_bad").alias("own_labels"), F.count_if("is_bad").alias("own_bad"))
         .withColumns({"segments": F.split("shape", "/", settings.levels), "template": F.lit("")})
     )
-    levels, all_labels, all_bad = shapes.agg(F.max(F.size("segments")), F.sum("own_labels"), F.sum("own_bad")).first()
+    deepest = F.max(F.size("segments"))
+    levels, all_labels, all_bad = shapes.agg(deepest, F.sum("own_labels"), F.sum("own_bad")).first()
     for depth in range(levels or 0):
         shapes = pin(_descend(shapes, depth, settings))
 
@@ -146,7 +150,8 @@ def judge_urls(
         .withColumns({"rule": rule, "shape": F.array_join(segments, "/")})
         .withColumn("is_bad", F.when(F.isnull("rule"), F.col("is_bad")).otherwise(ruling))
     )
-    is_rejected = (F.col("template_labels") >= settings.min_labels) & (F.col("purity") >= settings.reject_from)
+    is_well_known = F.col("template_labels") >= settings.min_labels
+    is_rejected = is_well_known & (F.col("purity") >= settings.reject_from)
     is_blocked = F.when(F.isnull("rule"), is_rejected).otherwise(ruling)
     return lookup(urls, learn_templates(urls, settings), ["host", "shape"]).select(
         "page_id", "host", "path", "rule", F.when(is_blocked, BLOCK).otherwise(ALLOW).alias("verdict"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from premium_ledger.llm.queries import statement
 from tests.support.compare import assert_same_rows
 
-DOCUMENT_COLUMNS = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+DOCUMENT_COLUMNS = dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
 SYLLABLES = "ba ker lo min ta ver su pol ni dra go fen ri wat che mo".split()
 COMMON_WORDS = "the of and to a in is that it for was on with as".split()
 

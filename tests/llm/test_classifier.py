@@ -33,7 +33,8 @@ def test_scores_are_the_softmax_of_the_mean_embedding():
 def test_three_classes_are_learnt_across_shards_and_survive_saving(spark, tmp_path):
     docs = documents(spark, [(number, styled(number)) for number in range(90)])
     labels = labels_of(spark, [(number, number % 3) for number in range(60)])
-    fit_classifier(docs, labels, Training(steps=600, examples_per_shard=25, n_classes=3)).save(spark, f"{tmp_path}/m")
+    model = fit_classifier(docs, labels, Training(steps=600, examples_per_shard=25, n_classes=3))
+    model.save(spark, f"{tmp_path}/m")
     held_out = classify(docs.where("doc_id >= 60"), Classifier.load(spark, f"{tmp_path}/m")).collect()
     assert [np.argmax(row.probabilities) for row in held_out] == [row.doc_id % 3 for row in held_out]
 

@@ -33,7 +33,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert set(mixed) <= set(masked) and sum(row.doc_id == 23 for row in mixed) == 3
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
+    failing = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
     assert in_order(corpus_pipeline.run(spark, str(tmp_path), str(work))) == in_order(packed)
 
 

@@ -32,10 +32,11 @@ def test_on_an_unmarked_page_short_blocks_follow_their_neighbours():
 
 
 @pytest.mark.parametrize("furniture", [
-    "<nav>{}</nav>", "<footer><p>{}</footer>", "<aside><article>{}</article></aside>", "<form><p>{}</p></form>",
+    "<nav>{}</nav>", "<footer><p>{}</footer>", "<aside><article>{}</article></aside>",
     "<div class='cookieNotice'>{}</div>", "<div id='ad-slot'>{}</div>", "<div role=complementary>{}</div>",
     "<section class=comments><article><p>{}</p></article></section>", "<script>var a = '</p>{}';</script>",
     "<style>{}</style>", "<!-- {} -->", "<p hidden>{}</p>", "<div style='display: none'><p>{}</div>",
+    "<form><p>{}</p></form>",
 ])
 def test_furniture_goes_wherever_it_stands(furniture):
     extra = furniture.format(OTHER)
@@ -58,14 +59,16 @@ def test_misleading_markup_does_not_hide_the_article():
 
 
 def test_references_are_decoded_once_and_white_space_is_reduced():
-    page = "<article><p> a&amp;b &amp;lt; &#233;&#x1F600;\n\t<i>c</i>d<br>e<br> <br>f <p>1 < 2<li>x<li>y</article>"
+    page = "<article><p> a&amp;b &amp;lt; &#233;&#x1F600;\n\t<i>c</i>d<br>e<br> <br>f "
+    page += "<p>1 < 2<li>x<li>y</article>"
     assert main_text(page) == "a&b &lt; é😀 cd e\nf\n1 < 2\nx\ny"
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from([
-    *"<>&\"= x\x00", "<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<article>", "</article>", "<br/>",
+    *"<>&\"= x\x00", "<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<article>", "</article>",
     "<li>", "<td>", "<tr>", "<svg>", "<script>", "<!--", "-->", "<![x", "<?", "&#99999999999;", "<p hidden>",
+    "<br/>",
 ])).map("".join))
 def test_broken_markup_gives_clean_lines(page):
     assert all(line == " ".join(line.split()) != "" for line in main_text(page).splitlines())

@@ -40,7 +40,7 @@ def test_the_heap_yields_every_cell_by_ascending_summed_distance():
 def test_clustered_data_needs_few_candidates_and_a_hot_cell_is_split(scattered):
     random = np.random.default_rng(0)
     centres = random.normal(size=(60, 16))
-    vectors = (centres[random.integers(60, size=3000)] + 0.2 * random.normal(size=(3000, 16))).astype(np.float32)
+    vectors = np.float32(centres[random.integers(60, size=3000)] + 0.2 * random.normal(size=(3000, 16)))
     vectors[2920:] = vectors[2920]
     rows = embeddings(scattered, list(enumerate(vectors.tolist())))
     index = build_index(rows, IndexSettings(training_rows=1000, block_rows=25))

@@ -4,7 +4,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from premium_ledger.llm import queries
@@ -31,7 +30,8 @@ def brute_force_classes(rows: list[tuple]) -> list[tuple]:
         for shingle in counts:
             holders[shingle].append(place)
     classes = [{place} for place in range(len(rows))]
-    for one, other in {pair for places in set(map(tuple, holders.values())) for pair in combinations(places, 2)}:
+    crowds = set(map(tuple, holders.values()))
+    for one, other in {pair for places in crowds for pair in combinations(places, 2)}:
         if other not in classes[one] and jaccard(sets[one], sets[other]) >= 0.8:
             for member in (united := classes[one] | classes[other]):
                 classes[member] = united
@@ -70,7 +70,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(scale):
     weights = scale * np.random.default_rng(0).exponential(size=(2, 40))
     sets = WeightedSets(3, np.repeat([0, 1], 40), np.tile(np.arange(40, dtype=np.uint64), 2), weights.ravel())
     one, other, empty = signatures(sets, 4000)
-    assert np.mean(one == other) == pytest.approx(weights.min(axis=0).sum() / weights.max(axis=0).sum(), abs=0.03)
+    similarity = weights.min(axis=0).sum() / weights.max(axis=0).sum()
+    assert np.mean(one == other) == pytest.approx(similarity, abs=0.03)
     assert np.isfinite([one, other]).all() and np.isinf(empty).all()
 
 
@@ -116,5 +117,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_equals_brute_force(spark, medium_dir):
-    rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()]
+    rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     assert in_order(queries.near_duplicate_classes(spark, medium_dir)) == brute_force_classes(rows)

@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 
 from premium_ledger.llm import queries
-from premium_ledger.llm.quality import PROSE_CHARACTERS, QualityRules, assess_quality, drop_low_quality
+from premium_ledger.llm.quality import (
+    PROSE_CHARACTERS,
+    QualityRules,
+    assess_quality,
+    drop_low_quality,
+    learn_reference,
+)
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_equals_sql,
@@ -75,12 +81,13 @@ def test_distances_equal_a_plain_computation(spark):
     tokens = [word.rstrip(",.") for word in text.lower().split()]
     shares = QualityRules().references["en"].word_shares
     counts = [tokens.count(word) for word in shares]
-    wanted = plain_distance([*counts, len(tokens) - sum(counts)], [*shares.values(), 1 - sum(shares.values())])
+    reference = [*shares.values(), 1 - sum(shares.values())]
+    wanted = plain_distance([*counts, len(tokens) - sum(counts)], reference)
     assert row.word_distance == pytest.approx(wanted)
 
 
 def test_natural_prose_is_kept_whatever_language_it_is_filed_under(spark):
-    rows = [(number, " ".join(text.split()), "web", "fr") for number, text in enumerate(NATURAL_TEXTS.values())]
+    rows = [(key, " ".join(text.split()), "web", "fr") for key, text in enumerate(NATURAL_TEXTS.values())]
     assert [(row.kept, row.nearest_language) for row in verdicts(spark, rows)] == [(True, "en"), (True, "de")]
 
 
@@ -91,7 +98,8 @@ def test_junk_that_passes_the_base_rules_is_rejected(spark):
         "### ".join(words), " ".join(words).upper(), "| ".join(words),
         " ".join(word for word in words if len(word) > 4), " ".join(map(str, range(1000, 1300))),
     ]
-    assert [(row.base_failed, row.kept) for row in verdicts(spark, list(enumerate(junk)))] == [(False, False)] * 5
+    found = verdicts(spark, list(enumerate(junk)))
+    assert [(row.base_failed, row.kept) for row in found] == [(False, False)] * 5
 
 
 def test_short_texts_and_unknown_languages_are_not_judged_by_their_words(spark):
@@ -100,6 +108,18 @@ def test_short_texts_and_unknown_languages_are_not_judged_by_their_words(spark):
     assert [row.kept for row in verdicts(spark, rows, QualityRules(min_words=1))] == [True, False, True]
 
 
+def test_a_reference_can_be_learnt_for_another_language(spark):
+    def foreign(text: str) -> str:
+        return text.translate(str.maketrans("aeiot", "αειοτ"))
+
+    reference = learn_reference(documents(spark, [(1, foreign(prose(5000))), (2, None)]), common_words=10)
+    assert next(iter(reference.word_shares)) == foreign("the")
+    keywords = " ".join(word for word in prose(300, 1).split() if len(word) > 4)
+    rows = [(key, foreign(text), "web", "xx") for key, text in enumerate([prose(300, 1), keywords])]
+    found = verdicts(spark, rows, QualityRules(references={"xx": reference}))
+    assert [row.kept for row in found] == [True, False]
+
+
 def test_filtering_keeps_whole_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     assert in_order(drop_low_quality(docs)) == in_order(docs.where("size(split(text, ' ')) >= 50"))

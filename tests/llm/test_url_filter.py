@@ -55,7 +55,7 @@ def test_templates_pool_similar_branches_and_keep_different_ones_apart(scattered
 
 
 def test_the_last_level_takes_the_rest_of_a_very_long_path(spark):
-    urls = [("http://a.test" + "/x" * 5000 + f"/{end}", end == "bad") for end in ("bad", "good") for _ in range(12)]
+    urls = [("http://a.test" + "/x" * 5000 + f"/{end}", end == "bad") for end in ["bad"] * 12 + ["good"] * 12]
     found = judged(spark, urls, settings=TreeSettings(levels=2))
     assert [row.verdict for row in found] == ["block"] * 12 + ["allow"] * 12
 
