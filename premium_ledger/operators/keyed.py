@@ -67,10 +67,9 @@ def salts_needed(left_counts: DataFrame, right: DataFrame, key: str) -> DataFram
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:
     """An inner join that deals a key's left rows over its ``salts``, and copies only its right rows."""
-    salts = pin(salts)
     if salts.isEmpty():
         return lookup(left, right, key, "inner")
-    n_salts = F.coalesce("salts", F.lit(1))
+    salts, n_salts = pin(salts), F.coalesce("salts", F.lit(1))
     dealt = lookup(left, salts, key).withColumn("salts", F.pmod(F.xxhash64(*left.columns), n_salts))
     copied = lookup(right, salts, key).withColumn("salts", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # A broadcast would leave the left rows where they lie.

@@ -46,12 +46,12 @@ def number_sieve(requests: DataFrame) -> Sieve | None:
     It holds hashes, which have a fixed size however long a number is. A single number reaches the scan.
     """
     number = F.col("policy_number")
-    count, lowest, highest = requests.agg(F.count_distinct(number), F.min(number), F.max(number)).first()
+    count, lowest, highest = requests.agg(F.count(number), F.min(number), F.max(number)).first()
     if lowest == highest:
         return lambda rows, key: rows.where(F.col(key) == F.lit(lowest))
     if count > MAX_BROADCAST_KEYS:
         return None
-    hashes = requests.select(F.xxhash64(number)).distinct()
+    hashes = requests.where(number.isNotNull()).select(F.xxhash64(number))
     return lambda rows, key: _matching(rows, F.xxhash64(key), hashes)
 
 
