@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from enum import Enum, auto
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -17,6 +17,7 @@ HIDDEN_TAGS = frozenset("""
     audio button canvas datalist iframe label noscript object option script select style svg template
     textarea title video
 """.split())
+RAW_TEXT_TAGS = frozenset("script style textarea title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out, with the start tags that end them.
 ENDED_BY = {
@@ -37,6 +38,17 @@ STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Markup that is never closed runs to the end of the page, as in a browser. That keeps reading linear in the
+# length of any page, which the standard library's parser is not.
+MARKUP = re.compile(r"""
+    <!-- (?: -?> | .*? (?: --!?> | \Z) )
+  | < (?P<slash>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<rest> (?: =\s*+ (?:"[^"]*+"|'[^']*+') | [^>] )*+ ) >?
+  | < [!?/] [^>]*+ >?
+""", re.DOTALL | re.VERBOSE)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A decimal reference, with as many digits as tell whether it lies beyond Unicode.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Zone(Enum):
     UNMARKED = auto()
@@ -67,12 +79,12 @@ class _Element(NamedTuple):
     number: int
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
+def _zone(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
     if outer is Zone.HIDDEN or tag in ("html", "body"):
         return outer
     words = set()
     if attributes:
-        if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style") or ""):
+        if "hidden" in attributes or INVISIBLE_STYLE.search(attributes.get("style", "")):
             return Zone.HIDDEN
         # The id of a heading merely repeats its text.
         naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
@@ -90,9 +102,8 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
     return Zone.MAIN if outer is Zone.UNMARKED and words & CONTENT_WORDS else outer
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._stack = [_Element("", Zone.UNMARKED, 0, 0)]
         self._open, self._seen = Counter(), 0
@@ -115,7 +126,7 @@ class _BlockReader(HTMLParser):
         del self._stack[depth:]
         self._in_link &= self._open["a"] > 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if self._stack[-1].zone is not Zone.HIDDEN:
             if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
                 self.end_block()
@@ -127,37 +138,46 @@ class _BlockReader(HTMLParser):
                 break
             self._close_from(block.block)
         if tag not in VOID_TAGS:
-            outer, attributes = self._stack[-1], dict(attrs)
+            outer = self._stack[-1]
             self._seen += 1
             self._open[tag] += 1
             self._in_link = "href" in attributes if tag == "a" else self._in_link
             depth = len(self._stack) if tag in BLOCK_TAGS and outer.zone is not Zone.HIDDEN else outer.block
             self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), depth, self._seen))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if self._open[tag]:
             innermost_first = reversed(range(len(self._stack)))
             self._close_from(next(depth for depth in innermost_first if self._stack[depth].tag == tag))
 
-    def handle_data(self, data: str) -> None:
-        if self._stack[-1].zone is not Zone.HIDDEN:
+    def add_text(self, data: str) -> None:
+        if data and self._stack[-1].zone is not Zone.HIDDEN:
+            data = unescape(DECIMAL_REFERENCE.sub(r"&#\1", data))
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._in_link:
                 self._linked.append(data)
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...`` as a comment, as browsers do, instead of failing on an unknown keyword."""
-        return self.parse_bogus_comment(start, report)
-
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces.
 
     Block elements and double line breaks end a block. Missing and stray end tags are tolerated.
     """
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, at = _BlockReader(), 0
+    while found := MARKUP.search(html, at):
+        reader.add_text(html[at:found.start()])
+        at, tag, rest = found.end(), (found["tag"] or "").lower(), found["rest"]
+        if found["slash"]:
+            reader.end_element(tag)
+        elif tag:
+            attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(rest)}
+            reader.start_element(tag, attributes)
+            if rest[-2:].strip() in ("/", '"/', "'/"):
+                reader.end_element(tag)
+            elif tag in RAW_TEXT_TAGS:
+                closing = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, at)
+                at = closing.start() if closing else len(html)
+    reader.add_text(html[at:])
     reader.end_block()
     return reader.blocks

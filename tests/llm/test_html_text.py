@@ -74,6 +74,12 @@ def test_broken_markup_gives_clean_lines(page):
     assert all(line == " ".join(line.split()) != "" for line in main_text(page).splitlines())
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", "<!--x", "</", "<script>"])
+def test_hostile_markup_neither_stalls_nor_fails(unclosed):
+    page = f"<article>a&#{'9' * 5000};&#{'0' * 5000}98;<svg/><i title='>'>c" + unclosed * 200_000
+    assert main_text(page) == "a\N{REPLACEMENT CHARACTER}bc"
+
+
 def test_odd_rows_are_each_returned(spark):
     deep = "<article>" + "<div><b>" * 5000 + f"<p>{FIRST}" * 2000
     rows = [(1, None), (2, ""), (3, "<nav>x</nav>"), (None, FIRST), (None, FIRST), (4, deep)]
