@@ -20,7 +20,7 @@ from premium_ledger.operators.scope import narrow_to_numbers, number_sieve
 from premium_ledger.operators.staging import pending_rows
 from premium_ledger.operators.validation import commission_eligibility, first_rejections
 from premium_ledger.session import pin, run_together
-from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.tables import Tables, read_sifted
 
 REQUEST_ORDER = ["created_at", "request_id"]
 ANSWER_COLUMNS = ("request_id", "policy_number", "status", "error_code", "collection_id", "collection_serial")
@@ -51,7 +51,7 @@ class Assessment:
 def pending_requests(staging: DataFrame, tables: Tables) -> DataFrame:
     """The pending rows among ``staging`` as requests to post them."""
     waiting = number_sieve(staging.where(F.col("processed_flag") == StagingFlag.PENDING))
-    accepted = tables.sifted("accepted", "policy_number", waiting)
+    accepted = read_sifted(tables, "accepted", "policy_number", waiting)
     return pending_rows(staging, accepted).withColumnRenamed("staging_id", "request_id")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from premium_ledger.operators.keyed import having_key
 from premium_ledger.session import pin, run_together
-from premium_ledger.sources.tables import LazyTables, Sieve, Tables
+from premium_ledger.sources.tables import Sieve, Tables, read_sifted
 
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -55,13 +55,13 @@ def number_sieve(requests: DataFrame) -> Sieve | None:
     return lambda rows, key: _matching(rows, F.xxhash64(key), hashes)
 
 
-def _gathered(tables: LazyTables, name: str, key: str, sieve: Sieve) -> DataFrame:
+def _gathered(tables: Tables, name: str, key: str, sieve: Sieve) -> DataFrame:
     """The rows of a table that pass the sieve, gathered into few partitions and pinned."""
-    found = tables.sifted(name, key, sieve).drop(*UNUSED_COLUMNS.get(name, []))
+    found = read_sifted(tables, name, key, sieve).drop(*UNUSED_COLUMNS.get(name, []))
     return pin(found.hint("rebalance", F.col(found.columns[0])))
 
 
-def _journals_of(policies: DataFrame, tables: LazyTables, names: Sequence[str]) -> dict[str, DataFrame]:
+def _journals_of(policies: DataFrame, tables: Tables, names: Sequence[str]) -> dict[str, DataFrame]:
     """The vouchers of ``policies`` and their rows in the named tables, as far as the keys stay few."""
     if not (policy_ids := id_sieve(policies.select("id"))):
         return {}
@@ -73,7 +73,7 @@ def _journals_of(policies: DataFrame, tables: LazyTables, names: Sequence[str])
 
 
 def narrow_to_numbers(
-    tables: LazyTables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
+    tables: Tables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
 ) -> Tables:
     """``tables`` with little more than the named policies and their parties, acceptances and journals."""
     if not (numbers := number_sieve(requests)):
@@ -85,6 +85,6 @@ def narrow_to_numbers(
     ])
     return ChainMap({
         "policies": policies,
-        "accepted": tables.sifted("accepted", "policy_number", numbers),
-        "parties": tables.sifted("parties", "id", parties),
+        "accepted": read_sifted(tables, "accepted", "policy_number", numbers),
+        "parties": read_sifted(tables, "parties", "id", parties),
     }, journals, tables)

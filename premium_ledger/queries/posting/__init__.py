@@ -68,7 +68,9 @@ def reprocess_policies(
     warehouse = Warehouse(spark, data_dir, state_dir)
     retries = requests_of(warehouse.tables()["desk_requests"], RequestKind.REPROCESS)
     posting.reprocess_policies(warehouse, retries, as_of)
-    return outcomes_of(warehouse.tables(), RequestKind.REPROCESS).select(*ANSWER_COLUMNS)
+    asked = retries.select("request_id", F.col("created_at").alias("requested_at"))
+    answers = outcomes_of(warehouse.tables(), RequestKind.REPROCESS)
+    return answers.join(asked, asked.columns, "left_semi").select(*ANSWER_COLUMNS)
 
 
 def upload_to_ledger(

@@ -23,15 +23,9 @@ class LazyTables(Mapping):
     """Every declared table by name, each opened once, when it is first asked for."""
 
     def __init__(self, open_table: Callable[[str], DataFrame], open_sifted: Callable | None = None):
-        self._open_table, self._open_sifted = open_table, open_sifted
+        self._open_table, self.open_sifted = open_table, open_sifted
         self._opened: dict[str, DataFrame] = {}
 
-    def sifted(self, name: str, key: str, sieve: Sieve | None) -> DataFrame:
-        """A table's rows that pass a sieve. A store that joins parts to read a table sifts them first."""
-        if self._open_sifted is None or sieve is None:
-            return sifted(self[name], key, sieve)
-        return self._open_sifted(name, key, sieve)
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -44,6 +38,13 @@ class LazyTables(Mapping):
         return len(TABLES)
 
 
+def read_sifted(tables: Tables, name: str, key: str, sieve: Sieve | None) -> DataFrame:
+    """A table's rows that pass a sieve. A store that joins parts to read a table sifts them first."""
+    if sieve and isinstance(tables, LazyTables) and tables.open_sifted:
+        return tables.open_sifted(name, key, sieve)
+    return sifted(tables[name], key, sieve)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared columns and types. Fails if a required column is missing.
 
@@ -54,7 +55,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return from_source(spark.read.parquet(f"{folder}/{name}.parquet"), name)
 
 
-def read_tables(spark: SparkSession, folder: str) -> LazyTables:
+def read_tables(spark: SparkSession, folder: str) -> Tables:
     return LazyTables(lambda name: read_table(spark, folder, name))
 
 

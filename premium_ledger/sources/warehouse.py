@@ -19,7 +19,7 @@ from premium_ledger.schemas import TABLES, empty_table
 from premium_ledger.session import new_work_folder, run_together
 from premium_ledger.sources.batch import Batch, ConcurrentRunError, Job, Mode, Write
 from premium_ledger.sources.files import Folder
-from premium_ledger.sources.tables import LazyTables, Tables, read_tables, sifted
+from premium_ledger.sources.tables import LazyTables, Tables, read_sifted, read_tables, sifted
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class Warehouse:
         """The folder from which ``open_books`` reads the books as they stand."""
         return self.state_dir if self._parts() else self.data_dir
 
-    def tables(self) -> LazyTables:
+    def tables(self) -> Tables:
         """The tables as the last finished run left them."""
         current = partial(self._current, open_books(self.spark, self.data_dir), self._parts())
         return LazyTables(current, open_sifted=current)
@@ -139,13 +139,13 @@ class Warehouse:
     def _written(self, parts: list[Part], name: str) -> DataFrame:
         return self._scan(parts, name, ADDING).drop("_version")
 
-    def _current(self, opening: LazyTables, parts: list[Part], name: str, key="", sieve=None) -> DataFrame:
+    def _current(self, opening: Tables, parts: list[Part], name: str, key="", sieve=None) -> DataFrame:
         parts = _live_parts(parts, name)
         if not parts:
-            return opening.sifted(name, key, sieve)
+            return read_sifted(opening, name, key, sieve)
         rows = sifted(self._scan(parts, name, ADDING), key, sieve)
         if parts[0].mode != "replace":
-            rows = opening.sifted(name, key, sieve).withColumn("_version", F.lit(0)).unionByName(rows)
+            rows = read_sifted(opening, name, key, sieve).withColumn("_version", F.lit(0)).unionByName(rows)
         if any(part.mode in SUPERSEDING for part in parts):
             # A change must hide a row by its own key, whatever it says in other columns.
             changes = self._scan(parts, name, SUPERSEDING)
@@ -155,7 +155,7 @@ class Warehouse:
         return rows.drop("_version")
 
 
-def open_books(spark: SparkSession, folder: str) -> LazyTables:
+def open_books(spark: SparkSession, folder: str) -> Tables:
     """The tables of a plain folder, or the current ones if it is the state folder of a warehouse."""
     first_commit = Folder(spark, folder).read(_commit_file(1))
     if first_commit is None:
