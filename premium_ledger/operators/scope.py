@@ -76,7 +76,12 @@ def narrow_to_numbers(
     tables: Tables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
 ) -> Tables:
     """``tables`` with little more than the named policies and their parties, acceptances and journals."""
-    if not (numbers := number_sieve(requests)):
+    # Opening a table waits for its files to be listed, so all are opened while the numbers are counted.
+    needed = ("policies", "vouchers", "accepted", "parties", "commission_rules", *ledger_tables)
+    numbers, *_ = run_together(requests.sparkSession, [
+        partial(number_sieve, requests), *(partial(tables.get, name) for name in needed),
+    ])
+    if not numbers:
         return ChainMap({"policies": having_key(tables["policies"], requests, "policy_number")}, tables)
     policies = _gathered(tables, "policies", "policy_number", numbers)
     party_ids = policies.select(F.explode(F.array("customer_id", "acc_customer_id", "agent_id")))

@@ -15,6 +15,7 @@ from premium_ledger.operators.keyed import broadcast_if_small, having_key, looku
 from premium_ledger.plans import maintenance, posting
 from premium_ledger.queries import NEXT_RUN, audits, commissions, desk, finance, policies
 from premium_ledger.session import shared_folder
+from premium_ledger.sources import uploads
 from premium_ledger.sources.tables import read_tables
 from premium_ledger.sources.uploads import data_rows, desk_files, read_uploads
 from tests.support.books import RUN_TIME
@@ -156,16 +157,21 @@ def test_ordinary_quotes_are_not_copied_and_salted_ones_are_the_same(scattered,
     assert_same_rows(salted, plain)
 
 
-def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scattered, tmp_path):
+def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scattered, tmp_path, monkeypatch):
     scattered.range(0, 12, numPartitions=4).selectExpr(
         "id % 6 AS id", "'upload' AS kind", "timestamp_ntz'2026-01-01' AS created_at",
         "'a.csv' AS source_filename", "binary(concat('POLICY_NUMBER\\nP', id % 6)) AS content",
     ).write.parquet(str(tmp_path / "requests"))
     files = desk_files(scattered.read.parquet(str(tmp_path / "requests")))
+    dealt = data_rows(read_uploads(files))
+    assert re.search(r"hashpartitioning\(job_id#\w+, \d+\)", _plan(dealt).partition("MapInArrow")[2])
+
+    monkeypatch.setattr(uploads, "UNSPLIT_SCAN_BYTES", 0)
     rows = data_rows(read_uploads(files))
     assert "Exchange" not in _plan(rows).partition("MapInArrow")[2]
     assert files.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(rows, "job_id", "policy_number") == [(key, f"P{key}") for key in range(6)]
+    assert_same_rows(rows, dealt)
 
 
 def test_the_desks_arguments_reach_the_scan(scattered, small_dir, pinned_plans):
