@@ -16,13 +16,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premium_ledger.llm.frames import WORD, keyed_rows, let, whole_text
+from premium_ledger.llm.frames import WORD, keyed_rows, let, uniform_hash, whole_text
 from premium_ledger.operators.keyed import BROADCAST_BYTES, lookup, union_all
 from premium_ledger.operators.ordered import assign_ids, look_back
 from premium_ledger.session import pin
 
 FAN_IN = 512
 SOURCE_ROW_BYTES = 64
+MAX_BROADCAST_MASKS = 1_000_000
 
 Weigher = Callable[[Column, Column], Column]
 
@@ -78,13 +79,14 @@ def _duel(state: Column, challenger: Column) -> Column:
         emptied = F.struct(gainer.withField("mass", both).alias("holder"), state["winners"].alias("winners"))
         return F.when(both >= gainer["size"], filled).otherwise(emptied)
 
-    return let(F.when(holder_gains, F.array(holder, challenger)).otherwise(F.array(challenger, holder)), outcome)
+    gainer_first = F.when(holder_gains, F.array(holder, challenger)).otherwise(F.array(challenger, holder))
+    return let(gainer_first, outcome)
 
 
 def _play_level(players: DataFrame, level: int, fan_in: int, seed: int) -> DataFrame:
     """Per group of neighbouring places: the keys of its ``winners``, and the ``holder`` that is left."""
-    draw = F.xxhash64(F.lit(seed), F.lit(level), "source", "place")
-    player = F.struct("place", "key", "size", "mass", (F.shiftrightunsigned(draw, 11) / 2.0**53).alias("luck"))
+    luck = uniform_hash(F.lit(seed), F.lit(level), "source", "place")
+    player = F.struct("place", "key", "size", "mass", luck.alias("luck"))
     groups = (
         players.select("source", player.alias("player"), F.expr(f"place div {fan_in}").alias("place"))
         .groupBy("source", "place").agg(F.sort_array(F.collect_list("player")).alias("players"))
@@ -112,6 +114,19 @@ def round_pivotally(candidates: DataFrame, most_per_source: int, fan_in: int, se
     return union_all([*winners, players.where(2 * F.col("mass") >= F.col("size")).select("key")])
 
 
+def _with_extra_copy(rows: DataFrame, rounded_up: DataFrame) -> DataFrame:
+    """Add ``extra``, 1 for the keys that were rounded up and else 0.
+
+    Keys are consecutive within a partition, so one mask holds the answers for 64 rows. While the masks are
+    few enough to broadcast, the texts are not shuffled.
+    """
+    stretch = F.shiftright("key", 6).alias("stretch")
+    masks = pin(rounded_up.groupBy(stretch).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("mask")))
+    masks = F.broadcast(masks) if masks.count() <= MAX_BROADCAST_MASKS else masks.hint("shuffle_hash")
+    extra = F.getbit(F.zeroifnull("mask"), F.col("key").bitwiseAND(63).cast("int"))
+    return rows.select("*", stretch).join(masks, "stretch", "left").withColumn("extra", extra)
+
+
 def plan_mix(
     docs: DataFrame, weigh: Weigher, share: float = 1.0, max_copies: int = 3, seed: int = 0,
     keep: Sequence[str] = ("doc_id",), fan_in: int = FAN_IN,
@@ -145,8 +160,8 @@ def plan_mix(
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     candidates = rated.select("source", "key", "lot", "size", (rate % 1).alias("chance"))
     rounded_up = round_pivotally(candidates.where(F.col("chance") > 0), most_per_source or 0, fan_in, seed)
-    return rated.join(rounded_up.withColumn("extra", F.lit(1)).hint("shuffle_hash"), "key", "left").select(
-        "row", "size", "source_size", "target", (F.floor(rate) + F.zeroifnull("extra")).alias("copies")
+    return _with_extra_copy(rated, rounded_up).select(
+        "row", "size", "source_size", "target", (F.floor(rate) + F.col("extra")).alias("copies")
     )
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from premium_ledger.llm import queries
+from premium_ledger.llm import mixing, queries
 from premium_ledger.llm.mixing import (
     cycling_weights,
     mix_sources,
@@ -40,7 +40,8 @@ def test_the_excess_over_a_cap_is_shared_out_until_no_source_is_above(spark):
 
 
 def test_sources_without_weight_or_words_get_nothing(spark):
-    found = targets(spark, {"a": 100, "b": 100, "c": 0, None: 200}, named_weights({"a": 1, "b": 3, "c": 9}), 0.5)
+    weigh = named_weights({"a": 1, "b": 3, "c": 9})
+    found = targets(spark, {"a": 100, "b": 100, "c": 0, None: 200}, weigh, share=0.5)
     assert found == pytest.approx({"a": 50, "b": 150, "c": 0, None: 0})
 
 
@@ -67,7 +68,8 @@ def test_long_and_short_documents_have_the_same_chance(scattered):
 
 
 def test_a_hot_source_meets_its_target_whatever_the_partitioning(spark, scattered):
-    rows = [(number, "word " * (1 + number % 37), ["hot", "hot", "b", "hot", None][number % 5]) for number in range(900)]
+    sources = ["hot", "hot", "b", "hot", None]
+    rows = [(number, "word " * (1 + number % 37), sources[number % 5]) for number in range(900)]
     one, other = (
         plan_mix(documents(session, ordered), WEIGHTS, keep=["doc_id", "source"], fan_in=16).collect()
         for session, ordered in ((spark, rows), (scattered, rows[::-1]))
@@ -76,13 +78,15 @@ def test_a_hot_source_meets_its_target_whatever_the_partitioning(spark, scattere
     assert in_order(one) == in_order(other)
 
 
-def test_the_mix_repeats_odd_rows_as_planned(scattered):
+def test_the_mix_repeats_odd_rows_as_planned_also_without_broadcasts(scattered, monkeypatch):
     docs = with_clashing_columns(documents(scattered, ODD_ROWS + [(77, "same row again", "copies")] * 50))
     plan = plan_mix(docs, cycling_weights([1, 400, 1]), keep=["*"]).collect()
     assert len(plan) == docs.count()
     assert all(row.copies == 0 for row in plan if row.size == 0)
     assert_near_targets(plan, lambda row: row.row.source)
 
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_MASKS", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
     mixed = mix_sources(docs, cycling_weights([1, 400, 1]))
     assert mixed.dtypes == docs.dtypes
     assert Counter(mixed.collect()) == Counter(row.row for row in plan for _ in range(row.copies))
