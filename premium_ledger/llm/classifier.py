@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premium_ledger.llm.arrays import blocks, owners, scramble, word_hashes
-from premium_ledger.llm.frames import ids_and_texts, per_worker, whole_text
+from premium_ledger.llm.frames import ids_and_texts, per_worker, settle, whole_text
 from premium_ledger.session import pin
 
 BUCKET_BITS = 18
@@ -156,13 +156,12 @@ def _pass(
         values = [np.frombuffer(copy, np.float32) for copy in sorted(copies["values"].to_pylist())]
         return pa.table({"part": copies["part"][:1], "values": [np.mean(values, axis=0).tobytes()]})
 
-    parts = (
+    parts = settle(
         examples.withColumn("shard", F.pmod(F.hash("doc_id", F.lit(number)), F.lit(n_shards)))
         .repartitionById(n_shards, "shard")
         .groupBy("shard").applyInArrow(descend, PART_COLUMNS)
         .groupBy("part").applyInArrow(average, PART_COLUMNS)
-        .collect()
-    )
+    ).collect()
     shared.destroy()
     return Classifier(np.frombuffer(b"".join(values for _, values in sorted(parts)), np.float32))
 
