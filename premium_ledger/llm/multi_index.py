@@ -5,8 +5,9 @@ visits cells in the order of their summed distances until they hold enough entri
 ranked by their true distance. How many are enough is measured on the data, against exhaustive search.
 
 The cells lie end to end and are cut into blocks of equal size, so a crowded cell spans several blocks.
-Queries travel to the blocks that they visit and stream past them. Only the two codebooks and the sizes
-of the cells, both bounded by ``max_centroids``, are broadcast.
+Queries travel to the blocks that they visit and stream past them. A crowd of queries with one vector
+travels as one, so copies are never compared in pairs. Only the two codebooks and the sizes of the cells,
+both bounded by ``max_centroids``, are broadcast.
 """
 
 import heapq
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from premium_ledger.llm.arrays import offsets_of, ranges, runs
 from premium_ledger.llm.frames import per_worker, spread, uniform_hash
+from premium_ledger.operators.keyed import lookup
 from premium_ledger.session import pin
 
 LLOYD_STEPS = 15
@@ -109,17 +111,26 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
-def _rerank(entries: pa.RecordBatch, probes: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _nearest(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` least distances, ties to the smaller id. Only those in reach are sorted."""
+    reach = np.partition(distances, k - 1)[k - 1] if len(distances) > k else math.inf
+    near = np.flatnonzero(distances <= reach)
+    return near[np.lexsort([ids[near], distances[near]])[:k]]
+
+
+def _rerank(entries: pa.RecordBatch, probes: pa.RecordBatch, k: int, skip_own: bool) -> pa.RecordBatch:
     """For each probe, the ``k`` nearest entries in its cells. The entries are in the order of their cells."""
     ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"])
     query_ids, places, scores = probes["vec_id"].to_numpy(), [], []
     for query_id, query, visited in zip(query_ids, _matrix(probes["vector"]), probes["cells"]):
         first, end = (cells.searchsorted(visited.values.to_numpy(), side) for side in ("left", "right"))
         rows = ranges(first, end - first)
-        rows = rows[ids[rows] != query_id]
-        differences = vectors[rows] - query
+        if skip_own:
+            rows = rows[ids[rows] != query_id]
+        differences = vectors.take(rows, axis=0)
+        differences -= query
         distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        nearest = np.lexsort([ids[rows], distances])[:k]
+        nearest = _nearest(distances, ids[rows], k)
         places.append(rows[nearest])
         scores.append(distances[nearest])
     found = np.concatenate(places)
@@ -163,7 +174,13 @@ class MultiIndex:
 
         return queries.mapInArrow(route_all, PROBE_COLUMNS)
 
-    def _search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
+    def _askable(self, queries: DataFrame) -> DataFrame:
+        """One ``vector`` of the index's length per ``vec_id``."""
+        dimensions = sum(book.shape[1] for book in self.grid.codebooks)
+        fitting = queries.where(F.size("vector") == dimensions)
+        return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+    def _search(self, queries: DataFrame, k: int, candidates: int, skip_own: bool = True) -> DataFrame:
         def rerank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held_block, held = None, []
             for batch in batches:
@@ -174,12 +191,10 @@ class MultiIndex:
                     if not is_probe[run.start]:
                         held.append(batch[run])
                     elif held:
-                        yield _rerank(pa.concat_batches(held), batch[run], k)
+                        yield _rerank(pa.concat_batches(held), batch[run], k, skip_own)
 
-        dimensions = sum(book.shape[1] for book in self.grid.codebooks)
-        fitting = queries.where(F.size("vector") == dimensions)
-        distinct = spread(fitting.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vector")
-        rows = self.entries.unionByName(self._probes(distinct, candidates), allowMissingColumns=True)
+        probes = self._probes(spread(queries.select("vec_id", "vector"), "vector", "vec_id"), candidates)
+        rows = self.entries.unionByName(probes, allowMissingColumns=True)
         nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return (
             spread(rows, "block").sortWithinPartitions("block", F.asc_nulls_last("cell"))
@@ -188,24 +203,42 @@ class MultiIndex:
             .where(F.col("rank") <= k)
         )
 
+    def _shared_answers(self, crowds: DataFrame, k: int, candidates: int) -> DataFrame:
+        """Each crowd's ``vector`` with the list of what is ``found`` for it when no id is skipped."""
+        answers = self._search(crowds, k, candidates, skip_own=False).groupBy("query_id").agg(
+            F.collect_list(F.struct("rank", "vec_id", "score")).alias("found")
+        )
+        return answers.join(crowds, F.col("query_id") == F.col("vec_id")).select("vector", "found")
+
     def candidates_for(self, recall: float, k: int) -> int:
         """How many entries a query must visit to find that share of its ``k`` true neighbours.
 
         Some of the sampled vectors search all rows, which shows how late each true neighbour's cell comes.
+        A cell is visited whole once it is reached, so its own size, however large, asks for no more depth.
         """
         trials = self.sample.slice(0, self.settings.calibration_queries)
         total = int(self.grid.sizes.sum())
-        truth = self._search(self.entries.sparkSession.createDataFrame(trials), k, total).toArrow()
+        asked = self._askable(self.entries.sparkSession.createDataFrame(trials))
+        truth = self._search(asked, k, total).toArrow()
         askers, true_cells, needed = truth["query_id"].to_numpy(), truth["cell"].to_numpy(), [0]
         for query_id, query in zip(trials["vec_id"].to_numpy(), _matrix(trials["vector"].combine_chunks())):
             cells, seen = self.grid.visit(query, total), np.zeros_like(self.grid.sizes)
-            seen[cells] = np.cumsum(self.grid.sizes[cells])
+            seen[cells] = offsets_of(self.grid.sizes[cells])[:-1] + 1
             needed += seen[true_cells[askers == query_id]].tolist()
         return max(k + 1, int(np.quantile(needed, recall, method="higher")))
 
     def search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
         """The ``k`` nearest of about ``candidates`` entries for each query; see ``nearest_neighbours``."""
-        return self._search(usable_vectors(queries), k, candidates).drop("cell")
+        asked = pin(self._askable(usable_vectors(queries)))
+        askers = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("askers"))
+        crowds = askers.where(F.col("askers") > k)
+        if crowds.isEmpty():
+            return self._search(asked, k, candidates).drop("cell")
+        asked = pin(lookup(asked, self._shared_answers(pin(crowds), k, candidates), "vector"))
+        # A crowd's answer holds for all its members but the few who are in it themselves.
+        is_answered = F.array_contains("found.vec_id", F.col("vec_id")).eqNullSafe(False)
+        answered = asked.where(is_answered).select(F.col("vec_id").alias("query_id"), F.inline("found"))
+        return self._search(asked.where(~is_answered), k, candidates).drop("cell").unionByName(answered)
 
 
 def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> MultiIndex | None:

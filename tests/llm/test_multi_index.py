@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from premium_ledger.llm import queries
-from premium_ledger.llm.multi_index import Grid, IndexSettings, build_index, nearest_neighbours
+from premium_ledger.llm.multi_index import Grid, IndexSettings, MultiIndex, build_index, nearest_neighbours
 from tests.llm.corpus import table, with_clashing_columns
 
 
@@ -53,6 +53,30 @@ def test_clustered_data_needs_few_candidates_and_a_hot_cell_is_split(scattered):
     assert recall(found, brute_force(vectors, range(0, 3000, 20))) >= 0.9
 
 
+def test_a_third_of_the_rows_on_one_vector_neither_deepens_nor_repeats_the_search(scattered, monkeypatch):
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(60, 16))
+    vectors = np.float32(centres[random.integers(60, size=3000)] + 0.2 * random.normal(size=(3000, 16)))
+    vectors[::3] = random.normal(size=16)
+    rows = embeddings(scattered, list(enumerate(vectors.tolist())))
+    index = build_index(rows, IndexSettings(block_rows=200))
+    candidates = index.candidates_for(0.97, k=10)
+    assert index.entries.count() == 3000 and candidates < 300
+
+    routed, probes = [], MultiIndex._probes
+
+    def counted(self, asked, depth):
+        routed.append(asked.count())
+        return probes(self, asked, depth)
+
+    monkeypatch.setattr(MultiIndex, "_probes", counted)
+    found = index.search(rows.where("vec_id % 3 = 0 or vec_id % 30 = 1"), 10, candidates).collect()
+    assert routed == [1, 10 + 100]
+    copies, others = ([row for row in found if row.query_id % 3 == rest] for rest in (0, 1))
+    assert recall(copies, brute_force(vectors, range(0, 3000, 3))) == 1
+    assert recall(others, brute_force(vectors, range(1, 3000, 30))) >= 0.9
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = with_clashing_columns(embeddings(spark, [
         (0, [1, 0, 0]), (0, [1, 0, 0]), (5, [1, 2, 0]), (3, [1, -2, 0]), (9, [1, 0, 0]), (4, [4, 4, 0]),
