@@ -26,7 +26,10 @@ ENDED_BY = {
 }
 
 # Words in the class, id or role of an element.
-COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
+COMMENT_WORDS = frozenset("""
+    comentario comentarios comment commentaire commentaires commentlist comments discussion kommentar
+    kommentare replies reply responses
+""".split())
 FURNITURE_WORDS = COMMENT_WORDS | frozenset("""
     ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
     consent contentinfo cookie cookies copyright dialog disclaimer footer header masthead menu modal nav
@@ -34,9 +37,16 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset("""
     social sponsor sponsored subscribe teaser toolbar topbar widget
 """.split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
-STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\bcomments[-_](?:open|closed|enabled)\b")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings of readers' comments in the supported languages.
+THREAD_HEADING = re.compile(r"""
+    (?: \d+\s | readers?['’]?\s | user\s )? (?: comments | (?:leser)?kommentare | commentaires | comentarios )
+    \s? (?: \(\d+\) | : )?
+  | (?: \d+ | one ) \s (?: comments? | responses? | repl(?:y|ies) | thoughts? ) (?: \s (?:on|to) \s ["“] .* )?
+  | (?: leave | post | add ) \s a \s (?: comment | reply )
+""", re.IGNORECASE | re.VERBOSE)
 
 # Markup that is never closed runs to the end of the page, as in a browser. That keeps reading linear in the
 # length of any page, which the standard library's parser is not.
@@ -109,6 +119,13 @@ class _BlockReader:
         self._open, self._seen = Counter(), 0
         self._parts, self._linked = [], []
         self._in_link = self._after_break = False
+        self._thread: _Element | None = None
+
+    def _follow_thread(self, heading: _Element, text: str) -> None:
+        """A subheading like "3 comments" opens a thread. Its parent's end or a heading as high closes it."""
+        if self._thread is None or heading.tag <= self._thread.tag:
+            opens = heading.tag != "h1" and THREAD_HEADING.fullmatch(text)
+            self._thread = heading if opens else None
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
@@ -116,12 +133,17 @@ class _BlockReader:
             element, parent = self._stack[depth], self._stack[self._stack[max(depth - 1, 0)].block]
             text = " ".join(words)
             link_density = len("".join("".join(self._linked).split())) / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, link_density, element.tag, element.zone, parent.number))
+            if element.tag in HEADINGS:
+                self._follow_thread(element, text)
+            zone = Zone.FURNITURE if self._thread else element.zone
+            self.blocks.append(Block(text, link_density, element.tag, zone, parent.number))
         self._parts, self._linked = [], []
 
     def _close_from(self, depth: int) -> None:
         if self._stack[-1].block >= depth:
             self.end_block()
+        if self._thread and depth < self._thread.block:
+            self._thread = None
         self._open.subtract([element.tag for element in self._stack[depth:]])
         del self._stack[depth:]
         self._in_link &= self._open["a"] > 0

@@ -3,7 +3,8 @@ duplicate content from web corpora", 2011).
 
 The first pass judges each block alone, by its link density, length and share of stop words. The second
 gives the blocks that stayed undecided the label of their nearest decided neighbours. Where the markup
-sets the article apart, only its blocks are judged, and its borders count as good neighbours.
+sets the article apart, only its blocks are judged, and its borders count as good neighbours. Readers'
+comments are prose like the article, so they are told by their markup or else by their heading.
 """
 
 import re

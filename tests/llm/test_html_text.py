@@ -52,6 +52,22 @@ def test_a_marked_article_keeps_its_odd_paragraphs_but_not_its_link_lists():
     assert main_text(page) == f"T\n{KEYWORDS}\nHm."
 
 
+@pytest.mark.parametrize("heading", [
+    "Comments", "12 comments", "Reader comments (2)", "3 Responses to “Title”", "Leave a Reply", "Kommentare",
+])
+def test_unmarked_comments_are_told_by_their_heading(heading):
+    thread = f"<h2>{heading}</h2><div><h4>A reader</h4><p>{OTHER}</p></div><p>{OTHER}</p>"
+    start, wanted = f"<h1>Title</h1><p>{FIRST}</p>", f"Title\n{FIRST}"
+    assert main_text(start + thread) == main_text(f"<article>{start}{thread}</article>") == wanted
+    assert main_text(f"{start}<div>{thread}</div><p>{SECOND}</p>") == f"{wanted}\n{SECOND}"
+    assert main_text(f"{start}{thread}<h2>Update</h2><p>{SECOND}</p>") == f"{wanted}\nUpdate\n{SECOND}"
+
+
+def test_an_article_about_comments_stays():
+    page = f"<article class='post comments-open'><h1>Comments</h1><p>{FIRST}<h2>Comments in SQL</h2>{SECOND}"
+    assert main_text(page).split("\n") == ["Comments", FIRST, "Comments in SQL", SECOND]
+
+
 def test_misleading_markup_does_not_hide_the_article():
     assert main_text(f"<form><div class=sidebar-layout><article>{FIRST}</article></div></form>") == FIRST
     assert main_text(f"<body class=nav-open><div class=has-sidebar><p>{FIRST}") == FIRST
