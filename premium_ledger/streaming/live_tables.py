@@ -16,12 +16,13 @@ from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.dates import day_of
 from premium_ledger.functions.money import total
 from premium_ledger.operators.keyed import having_key, lacking_key, union_all
+from premium_ledger.operators.scope import id_sieve, number_sieve
 from premium_ledger.reports.accounts import is_credit, is_debit, live_lines, on_accounts
 from premium_ledger.reports.activity import booking_branch
 from premium_ledger.reports.desk import SUCCESS_STATUSES, dashboard_counts
 from premium_ledger.reports.receivables import ACCOUNT
 from premium_ledger.sources.batch import Batch, upsert
-from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.tables import Tables, read_sifted
 from premium_ledger.sources.warehouse import Warehouse
 from premium_ledger.streaming.runner import start_stream
 
@@ -44,8 +45,8 @@ def stream_latest_pending(
     )
 
     def plan(changed: DataFrame, tables: Tables) -> Batch:
-        unaccepted = lacking_key(changed, tables["accepted"], "policy_number")
-        return Batch([upsert("latest_pending", unaccepted)])
+        accepted = read_sifted(tables, "accepted", "policy_number", number_sieve(changed))
+        return Batch([upsert("latest_pending", lacking_key(changed, accepted, "policy_number"))])
 
     return start_stream(waiting, warehouse, "latest_pending", plan, interval, output_mode="update")
 
@@ -95,8 +96,10 @@ def stream_customer_balances(
     )
 
     def plan(seen: DataFrame, tables: Tables) -> Batch:
-        balances = _moved_balances(seen.where("is_new"), tables["customer_balances"], config)
-        return Batch([upsert("customer_balances", balances)])
+        lines = seen.where("is_new")
+        customers = id_sieve(lines.select("customer_id").distinct())
+        stored = read_sifted(tables, "customer_balances", "customer_id", customers)
+        return Batch([upsert("customer_balances", _moved_balances(lines, stored, config))])
 
     return start_stream(sightings, warehouse, "customer_balances", plan, interval, output_mode="update")
 

@@ -22,6 +22,7 @@ from premium_ledger.operators.keyed import (
     union_all,
 )
 from premium_ledger.operators.numbering import is_receipt
+from premium_ledger.operators.scope import narrow_to_collections
 from premium_ledger.operators.settlement import is_full_collection
 from premium_ledger.session import pin
 from premium_ledger.sources.batch import Batch, append, delete, upsert
@@ -51,10 +52,11 @@ def stream_receipt_matching(
     ])
 
     def plan(arrived: DataFrame, tables: Tables) -> Batch:
-        stored = having_key(tables["receipt_matches"], arrived, "collection_id")
+        reached = narrow_to_collections(tables, arrived, "receipt_matches", "waiting_receipts")
+        stored = having_key(reached["receipt_matches"], arrived, "collection_id")
         news = pin(union_all([arrived, stored]))
         known = news.select(*COLLECTION).dropna()
-        released = having_key(tables["waiting_receipts"], known, "collection_id")
+        released = having_key(reached["waiting_receipts"], known, "collection_id")
         receipts = union_all([news.select(*RECEIPT).dropna(), released])
         early = lacking_key(arrived.select(*RECEIPT).dropna(), known, "collection_id")
         return Batch([
