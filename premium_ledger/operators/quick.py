@@ -12,6 +12,7 @@ from premium_ledger.functions.dates import time_literal
 from premium_ledger.functions.money import convert
 from premium_ledger.operators.context import lookup_policies
 from premium_ledger.operators.ordered import look_back
+from premium_ledger.operators.scope import narrow_register
 from premium_ledger.operators.series import COLLECTION_SERIES, last_values, stored_marks
 from premium_ledger.operators.setup import attach_fx_rate
 from premium_ledger.operators.staging import QUEUE_ORDER
@@ -30,7 +31,8 @@ def price_quick_collections(
         F.when(~F.col("found"), Rejection.POLICY_NOT_FOUND)
         .when(F.col("net_premium").isNull(), Rejection.PREMIUM_MISSING)
     )
-    checked = attach_fx_rate(lookup_policies(queue, tables), tables["ledger_setup"], as_of).select(
+    policies = lookup_policies(queue, narrow_register(tables, queue))
+    checked = attach_fx_rate(policies, tables["ledger_setup"], as_of).select(
         *QUEUE_ORDER, "policy_number", "acc_customer_id", "customer_name", "branch_id",
         "net_premium", error_code.alias("error_code"),
         F.coalesce(F.nullifzero("exrate"), F.lit(1)).cast(RATE).alias("exrate"),

@@ -72,6 +72,22 @@ def _journals_of(policies: DataFrame, tables: Tables, names: Sequence[str]) -> d
     return reached
 
 
+def narrow_register(tables: Tables, requests: DataFrame) -> Tables:
+    """``tables`` with little more than the named policies, in all their columns, and the billed parties."""
+    if not (numbers := number_sieve(requests)):
+        return tables
+    policies = pin(read_sifted(tables, "policies", "policy_number", numbers))
+    parties = read_sifted(tables, "parties", "id", id_sieve(policies.select("acc_customer_id")))
+    return ChainMap({"policies": policies, "parties": parties}, tables)
+
+
+def narrow_to_collections(tables: Tables, collections: DataFrame, *names: str) -> Tables:
+    """The named tables, with little more than their rows for the given ``collection_id`` values."""
+    ids = id_sieve(collections.select("collection_id"))
+    keys = {name: "id" if name == "collections" else "collection_id" for name in names}
+    return {name: read_sifted(tables, name, key, ids) for name, key in keys.items()}
+
+
 def narrow_to_numbers(
     tables: Tables, requests: DataFrame, ledger_tables: Sequence[str] = tuple(JOURNAL_KEYS)
 ) -> Tables:

@@ -11,6 +11,7 @@ from premium_ledger.config import DEFAULTS, PostingConfig
 from premium_ledger.operators import numbering, removal, series, settlement
 from premium_ledger.operators.keyed import having_key
 from premium_ledger.operators.numbering import DraftStatus
+from premium_ledger.operators.scope import narrow_to_collections
 from premium_ledger.operators.staging import reset_staging
 from premium_ledger.reports.accounts import ledger_period
 from premium_ledger.reports.audits import journal_counter_drift
@@ -25,7 +26,8 @@ def _without(collections: DataFrame, tables: Tables) -> list[Write]:
     """Delete the headers with the given ``collection_id`` and all their child rows. Their ids stay used."""
     last_ids = series.last_values(tables, series.stored_marks(tables), series.COLLECTION_SERIES)
     marks = series.marks_reached(collections, **{name: F.lit(last) for name, last in last_ids.items()})
-    reported = having_key(tables["upload_report"], collections, "collection_id")
+    reached = narrow_to_collections(tables, collections, "upload_report")
+    reported = having_key(reached["upload_report"], collections, "collection_id")
     headers = collections.select(F.col("collection_id").alias("id"))
     children = (delete(table, collections) for table in COLLECTION_CHILDREN)
     return [
@@ -45,9 +47,11 @@ def delete_collections(
     requests = as_requests(store.spark, requests, "collection_ref", datetime.now())
 
     def job(tables: Tables) -> Batch:
-        unanswered = requests.join(tables["deletions"], ["request_id", "created_at"], "left_anti")
-        found = pin(removal.find_collections(unanswered, tables))
-        freed = pin(removal.accepted_under(found, tables["accepted"]))
+        unanswered = pin(requests.join(tables["deletions"], ["request_id", "created_at"], "left_anti"))
+        named = removal.named_collections(unanswered)
+        reached = narrow_to_collections(tables, named, "collections", "accruals", "accepted")
+        found = pin(removal.find_collections(unanswered, reached))
+        freed = pin(removal.accepted_under(found, reached["accepted"]))
         return Batch([
             append("deletions", removal.deletion_outcomes(unanswered, found, freed)),
             upsert("staging", reset_staging(tables["staging"], freed)),

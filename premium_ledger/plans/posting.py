@@ -22,7 +22,7 @@ from premium_ledger.operators.assessment import (
     unanswered,
 )
 from premium_ledger.operators.keyed import lookup, union_all
-from premium_ledger.operators.staging import pending_rows
+from premium_ledger.operators.scope import number_sieve
 from premium_ledger.operators.validation import validate_policies
 from premium_ledger.reports.uploads import retried_rows
 from premium_ledger.session import pin, run_together
@@ -38,7 +38,7 @@ from premium_ledger.sources.batch import (
     warn_skipped,
 )
 from premium_ledger.sources.desk import as_requests
-from premium_ledger.sources.tables import Tables
+from premium_ledger.sources.tables import Tables, read_sifted
 
 
 class JournalCodeCollision(RuntimeError):
@@ -91,12 +91,13 @@ def reprocess_policies(
 
     def job(tables: Tables) -> Batch:
         if isinstance(requests, DataFrame):
-            retries = unanswered(requests, tables, RequestKind.REPROCESS)
+            retries = pin(unanswered(requests, tables, RequestKind.REPROCESS))
         else:
             retries = as_requests(store.spark, requests, "policy_number", as_of)
         posting = plan_posting(retries, tables, as_of, config, kind=RequestKind.REPROCESS)
         outcomes = rows_of(store.spark, posting.writes)["posting_outcomes"]
-        return posting.plus(upsert("upload_report", retried_rows(tables["upload_report"], outcomes)))
+        report = read_sifted(tables, "upload_report", "policy_number", number_sieve(retries))
+        return posting.plus(upsert("upload_report", retried_rows(report, outcomes)))
 
     return store.run(job, run_id)
 
@@ -115,7 +116,7 @@ def quick_collections(
     """Collect the pending queue by the short path. The answers are in ``quick_outcomes``."""
 
     def job(tables: Tables) -> Batch:
-        queue = pending_rows(tables["staging"], tables["accepted"])
+        queue = pin(pending_requests(tables["staging"], tables).withColumnRenamed("request_id", "staging_id"))
         outcomes = pin(quick.price_quick_collections(queue, tables, as_of, config))
         collected = outcomes.where(F.col("error_code").isNull())
         return Batch([

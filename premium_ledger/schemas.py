@@ -29,13 +29,15 @@ class SchemaError(ValueError):
 class Table:
     """A table's columns and types.
 
-    ``key`` names the columns by which an upsert or a delete addresses rows. ``optional`` columns
-    are filled by our own postings and read as null from a source that lacks them. A ``lenient`` column
-    is read from the first of its listed source columns that holds a value of the right type.
+    ``key`` names the columns by which an upsert or a delete addresses rows, and ``fixed`` further ones
+    that no upsert changes. ``optional`` columns are filled by our own postings and read as null from a
+    source that lacks them. A ``lenient`` column is read from the first of its listed source columns that
+    holds a value of the right type.
     """
 
     required: dict[str, str]
     key: tuple[str, ...] = ()
+    fixed: tuple[str, ...] = ()
     optional: dict[str, str] = field(default_factory=dict)
     lenient: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
@@ -64,7 +66,10 @@ BUSINESS_TABLES = {
     ),
     "staging": Table(_QUEUE_ROW, key=("id",)),
     "accepted": Table(
-        _QUEUE_ROW | dict(collection_id=ID), key=("id",), optional=dict(collection_serial=ID)
+        _QUEUE_ROW | dict(collection_id=ID),
+        key=("id",),
+        fixed=("policy_number", "collection_id"),
+        optional=dict(collection_serial=ID),
     ),
     "policies": Table(
         dict(id=ID, policy_number=TEXT, customer_id=ID, acc_customer_id=ID, agent_id=ID,
@@ -104,6 +109,7 @@ BUSINESS_TABLES = {
              amount_lc=BOOKED, exrate=RATE, due_amount=BOOKED, due_amount_fc=MONEY, status=CODE,
              due_date=DAY, status_date=DAY),
         key=("serial",),
+        fixed=("trn_id",),
     ),
     "collections": Table(
         dict(id=ID, serial=ID, policy_number=TEXT, customer_id=ID, branch_id=ID, status=CODE,
@@ -191,10 +197,12 @@ DESK_TABLES = {
         dict(job_id=ID, row_no=COUNT, created_at=TIME, policy_number=TEXT, element_id=TEXT,
              status=TEXT, error_code=TEXT, retried=FLAG, collection_id=ID),
         key=("job_id", "row_no"),
+        fixed=("policy_number",),
     ),
     "latest_uploads": Table(
         dict(number_digest=TEXT, policy_number=TEXT, created_at=TIME, job_id=ID, row_no=COUNT),
         key=("number_digest",),
+        fixed=("policy_number",),
     ),
     "refused_uploads": Table(dict(job_id=ID, source_filename=TEXT, error_code=TEXT, error_message=TEXT)),
     "rejected_policies": Table(dict(policy_number=TEXT, error_code=TEXT)),

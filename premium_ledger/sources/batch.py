@@ -33,9 +33,9 @@ class Write:
         return Write(self.table, self.mode, self.rows, self.changed, fingerprint)
 
     def stored_rows(self) -> DataFrame:
-        """The rows in the table's declared columns; for a delete, only their keys."""
-        rows = conform(self.rows, self.table)
-        return rows.select(*TABLES[self.table].key) if self.mode == "delete" else rows
+        """The rows in the table's declared columns; for a delete, only the key and the fixed ones."""
+        rows, table = conform(self.rows, self.table), TABLES[self.table]
+        return rows.select(*table.key, *table.fixed) if self.mode == "delete" else rows
 
 
 def append(table: str, rows: DataFrame) -> Write:

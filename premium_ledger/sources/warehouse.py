@@ -147,9 +147,10 @@ class Warehouse:
         if parts[0].mode != "replace":
             rows = read_sifted(opening, name, key, sieve).withColumn("_version", F.lit(0)).unionByName(rows)
         if any(part.mode in SUPERSEDING for part in parts):
-            # A change must hide a row by its own key, whatever it says in other columns.
+            # A change is sifted only by what it must share with the row that it hides, if it states that.
             changes = self._scan(parts, name, SUPERSEDING)
-            changes = sifted(changes, key, sieve) if key in TABLES[name].key else changes
+            if sieve and key in TABLES[name].key + TABLES[name].fixed:
+                changes = sieve(changes, key).union(changes.where(F.isnull(key)))
             same_key = [rows[column] == changes[column] for column in TABLES[name].key]
             rows = rows.join(changes, [*same_key, rows["_version"] < changes["_version"]], "left_anti")
         return rows.drop("_version")

@@ -16,9 +16,10 @@ from premium_ledger.plans import maintenance, posting
 from premium_ledger.queries import NEXT_RUN, audits, commissions, desk, finance, policies
 from premium_ledger.session import shared_folder
 from premium_ledger.sources import uploads
-from premium_ledger.sources.tables import read_tables
+from premium_ledger.sources.batch import Batch, append, delete
+from premium_ledger.sources.tables import read_sifted, read_tables
 from premium_ledger.sources.uploads import data_rows, desk_files, read_uploads
-from tests.support.books import RUN_TIME
+from tests.support.books import CUSTOMER, RUN_TIME
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -27,14 +28,17 @@ def _plan(rows: DataFrame) -> str:
 
 
 def _shuffled_whole(plan: str, table: str) -> bool:
-    """Whether, going up from a scan of the table, a shuffle comes before any key filter."""
-    lines = plan.splitlines()
-    for place in (place for place, line in enumerate(lines) if f"/{table}.parquet" in line):
+    """Whether, going up from a scan of the table or its changes, a shuffle comes before any key filter."""
+    # A literal in the plan may hold line breaks of its own.
+    lines = re.split(r"\n(?=[ :]*[+:]- )", plan)
+    scan = re.compile(rf"/{table}(\.parquet|/\d+-)(?!.*PushedFilters: \[[^]]*IsNull)")
+    for place in (place for place, line in enumerate(lines) if scan.search(line)):
         depth = len(lines[place])
         for line in lines[place::-1]:
             if (indent := re.match(r"[ :+-]*", line).end()) < depth:
                 depth = indent
-                if re.search("BroadcastHashJoin.*LeftSemi", line):
+                # A Bloom filter that Spark builds for itself is shuffled instead of the rows.
+                if re.search("BroadcastHashJoin.*LeftSemi|partial_bloom_filter_agg", line):
                     break
                 if "Exchange" in line:
                     return True
@@ -119,9 +123,10 @@ def test_narrowing_to_unknown_numbers_reaches_nothing(books):
     assert all(reached[name].isEmpty() for name in ("policies", "vouchers", *scope.JOURNAL_KEYS))
 
 
-def test_a_run_on_used_books_shuffles_no_large_table_whole(books, scattered, pinned_plans):
+@pytest.fixture
+def used_books(books, scattered, pinned_plans):
     for key in range(1, 6):
-        books.policy(key)
+        books.policy(key, acc_customer_id=CUSTOMER)
     books.stage("P4", "P5")
     books.spark = scattered
     warehouse = books.warehouse()
@@ -129,12 +134,48 @@ def test_a_run_on_used_books_shuffles_no_large_table_whole(books, scattered, pin
         posting.reprocess_policies(warehouse, [number], RUN_TIME)
     maintenance.delete_collections(warehouse, ["1"])
     assert _shuffled_whole(_plan(warehouse.tables()["invoices"]), "invoices")
+    pinned_plans.clear()
+    return warehouse
+
+
+def _assert_read_without_shuffle(plans: list[str], *tables: str) -> None:
+    for table in tables:
+        assert any(f"/{table}.parquet" in plan for plan in plans), table
+        assert not any(_shuffled_whole(plan, table) for plan in plans), table
+
+
+def test_a_run_on_used_books_shuffles_no_large_table_whole(used_books, pinned_plans):
+    assert posting.process_pending(used_books, RUN_TIME)["accepted"].count() == 2
+    _assert_read_without_shuffle(
+        pinned_plans, "gl_transactions", "gl_lines", "invoices", "accepted", "parties", "policies", "vouchers"
+    )
 
+
+def test_quick_collections_and_deletions_shuffle_no_large_table_whole(used_books, pinned_plans):
+    assert posting.quick_collections(used_books, RUN_TIME)["quick_outcomes"].count() == 2
+    _assert_read_without_shuffle(pinned_plans, "accepted", "parties", "policies")
     pinned_plans.clear()
-    assert posting.process_pending(warehouse, RUN_TIME)["accepted"].count() == 2
-    for table in ("gl_transactions", "gl_lines", "invoices", "accepted", "parties", "policies", "vouchers"):
-        assert any(f"/{table}.parquet" in plan for plan in pinned_plans)
-        assert not any(_shuffled_whole(plan, table) for plan in pinned_plans), table
+    assert maintenance.delete_collections(used_books, ["2"])["deletions"].first().affected_policies == ["P2"]
+    _assert_read_without_shuffle(pinned_plans, "accepted", "collections")
+
+
+def test_a_retry_shuffles_only_its_own_rows_of_the_upload_report(used_books, monkeypatch):
+    report = used_books.spark.range(9).selectExpr("1 AS job_id", "id AS row_no", "'P' || id AS policy_number")
+    used_books.run(lambda _: Batch([append("upload_report", report)]))
+    monkeypatch.setattr(used_books, "run", lambda job, run_id: job(used_books.tables()))
+    overlay = posting.reprocess_policies(used_books, ["P3", "P4"], RUN_TIME).writes[-1].rows
+    assert "/upload_report/" in _plan(overlay) and not _shuffled_whole(_plan(overlay), "upload_report")
+    assert tuples(overlay, "row_no", "status") == [(3, "SUCCESS"), (4, "SUCCESS")]
+
+
+def test_a_delete_by_bare_key_also_hides_its_row_from_a_sifted_read(used_books):
+    def sifted_rows() -> int:
+        return read_sifted(used_books.tables(), "accepted", "policy_number", numbers).count()
+
+    numbers = scope.number_sieve(used_books.tables()["policies"])
+    assert sifted_rows() == 1
+    used_books.run(lambda tables: Batch([delete("accepted", tables["accepted"].select("id"))]))
+    assert sifted_rows() == 0
 
 
 def test_only_keys_that_multiply_are_salted(scattered, monkeypatch):
