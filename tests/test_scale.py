@@ -155,7 +155,8 @@ def test_quick_collections_and_deletions_shuffle_no_large_table_whole(used_books
     assert posting.quick_collections(used_books, RUN_TIME)["quick_outcomes"].count() == 2
     _assert_read_without_shuffle(pinned_plans, "accepted", "parties", "policies")
     pinned_plans.clear()
-    assert maintenance.delete_collections(used_books, ["2"])["deletions"].first().affected_policies == ["P2"]
+    deleted = maintenance.delete_collections(used_books, ["2"])["deletions"].first()
+    assert deleted.affected_policies == ["P2"]
     _assert_read_without_shuffle(pinned_plans, "accepted", "collections")
 
 
