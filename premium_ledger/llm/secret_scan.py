@@ -22,16 +22,17 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A ``secret`` that directly follows its ``context``, if it has one. Only the secret is reported.
+    """A ``secret`` that directly follows its ``context``, if it has one.
 
     Matches are leftmost, longest and do not overlap within a rule. A secret of fewer than ``min_length``
-    characters is then dropped.
+    characters is then dropped. A span is the secret alone, or with ``whole_match`` its context as well.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     context: str | None = None
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -62,19 +63,20 @@ class Scanner:
     def __init__(self, rules: Sequence[SecretRule] = ALL_RULES):
         self._kinds = [rule.kind for rule in rules]
         self._min_lengths = np.array([rule.min_length for rule in rules])
+        self._whole_matches = [rule.whole_match for rule in rules]
         self._secrets = [Automaton.compile([rule.secret]) for rule in rules]
         self._contexts = [rule.context and Automaton.compile([rule.context]) for rule in rules]
         whole = [f"({rule.context})({rule.secret})" if rule.context else rule.secret for rule in rules]
         self.combined = Automaton.compile(whole, anywhere=True, backwards=True)
 
-    def _matches(self, rule: int, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Start, rule and end of each secret, given every byte at which a match of the rule begins."""
+    def _matches(self, rule: int, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each span's start, rule, secret's start and end, given every byte at which the rule matches."""
         context, secret, at = self._contexts[rule], self._secrets[rule], 0
         while at < len(starts):
             begins = context.match_ends(data, starts[at])[::-1] if context else [starts[at]]
             found = ((begin, ends[-1]) for begin in begins if (ends := secret.match_ends(data, begin)))
             start, end = next(found)
-            yield start, rule, end
+            yield (starts[at] if self._whole_matches[rule] else start), rule, start, end
             at = starts.searchsorted(end)
 
     def _scan_block(self, texts: pa.Array) -> pa.Array:
@@ -87,12 +89,14 @@ class Scanner:
             match for rule in range(len(self._kinds))
             for match in self._matches(rule, raw, begins[rules_there >> rule & 1 == 1])
         )
-        starts, rules, ends = np.array(found, np.int64).reshape(-1, 3).T
+        starts, rules, secret_starts, ends = np.array(found, np.int64).reshape(-1, 4).T
         text = offsets.searchsorted(starts, "right") - 1
 
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        first, starts, ends = (at - continuations.searchsorted(at) for at in (offsets[text], starts, ends))
-        kept = ends - starts >= self._min_lengths[rules]
+        first, starts, secret_starts, ends = (
+            at - continuations.searchsorted(at) for at in (offsets[text], starts, secret_starts, ends)
+        )
+        kept = ends - secret_starts >= self._min_lengths[rules]
         spans = pa.StructArray.from_arrays(
             [pa.array(self._kinds).take(rules), starts - first, ends - first], ["kind", "start", "end"]
         ).filter(kept)
