@@ -12,7 +12,7 @@ from premium_ledger.operators import keyed, scope
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import policy_book
 from premium_ledger.operators.keyed import broadcast_if_small, having_key, lookup
-from premium_ledger.plans import maintenance, posting
+from premium_ledger.plans import intake, maintenance, posting
 from premium_ledger.queries import NEXT_RUN, audits, commissions, desk, finance, policies
 from premium_ledger.session import shared_folder
 from premium_ledger.sources import uploads
@@ -216,6 +216,15 @@ def test_files_are_parsed_where_they_are_scanned_and_resent_ones_count_once(scat
     assert_same_rows(rows, dealt)
 
 
+def test_an_import_cleans_its_cells_once_and_joins_staging_once(scattered, small_dir, pinned_plans):
+    tables = read_tables(scattered, small_dir)
+    batch = intake.plan_import(desk_files(tables["desk_requests"]), tables, RUN_TIME)
+    plans = [*pinned_plans, *(_plan(write.stored_rows()) for write in batch.writes)]
+    [cleaning] = [plan for plan in plans if "trim(" in plan]
+    assert "MapInArrow" in cleaning
+    assert sum("/staging.parquet" in plan for plan in plans) == 1
+
+
 def test_the_desks_arguments_reach_the_scan(scattered, small_dir, pinned_plans):
     assert "EqualTo(id,7)" in _plan(desk.collection_details(scattered, small_dir, ids=[7]))
     assert "EqualTo(policy_number,P7)" in _plan(policies.lookup_policies(scattered, small_dir, ["P7"]))
