suggest_policy_numbers: sift the cuts before sorting or shuffling

Symptom: For 11.8 times the input, shuffle grew from 0.87 to 23.07 MB, a power of 1.33.
Evidence: A window that sorted every character of the register took 5 of 9 CPU seconds and 283 MB in a task. All probes and all register texts were shuffled for a few hits, and the key filter held about three rows per typed character, so it soon outgrew its broadcast bound.
Fix: Cut short numbers with plain string functions and keep the window for long ones. Filter cuts, probes and texts by their keys before they are shuffled, with one filter row per cut under the same bound, and tell known from unknown numbers in one join.
Effect: at 1 GB of input CPU 640 -> 410 s, shuffle 1.43 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 906 -> 154 MB; at 6 GB of input CPU 3425 -> 1539 s, shuffle 15.95 -> 5.58 GB, spill 10.42 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 194 -> 34 s, peak JVM execution memory of a task 2617 -> 336 MB; with hot keys, at 1 GB of input CPU 668 -> 378 s, shuffle 1.43 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 906 -> 154 MB.

@@ -4,8 +4,9 @@ Two texts are at most one edit apart exactly if they agree after one character i
 from both at the same place. The register is counted per cut and the mistyped numbers look their own
 cuts up, so a number with a million neighbours still meets only one row per cut.
 
-A cut is known by a 128-bit key: the exclusive or of the hashes of its characters with their places. Each
-key follows from the one before it, so a number costs time and space in proportion to its length.
+A cut is known by the text that it leaves, if that is short. A longer one is known by a 128-bit key: the
+exclusive or of the hashes of its characters with their places. Each such key follows from the one before
+it, so a long number costs time and space in proportion to its length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,25 +14,45 @@ from pyspark.sql import functions as F
 
 from premium_ledger.functions.columns import renamed
 from premium_ledger.functions.text import ascii_upper
-from premium_ledger.operators.keyed import distinct_keys, first_per_key, lookup
+from premium_ledger.operators.keyed import distinct_keys, first_per_key, having_key, lookup
 from premium_ledger.operators.ordered import assign_ids
+from premium_ledger.operators.scope import id_sieve
 from premium_ledger.session import pin
+from premium_ledger.sources.tables import sifted
 
 WHOLE = 0
 CUT = ["place", "rest"]
 HASH_SEEDS = (1, 2)
 MAX_BROADCAST_CUTS = 2_000_000
+# A text of up to this many characters is no longer than its 128-bit key in hexadecimal.
+SHORT_LENGTH = 32
 
 
 def _folded(number: str) -> Column:
     return F.translate(ascii_upper(number), "-", "/")
 
 
-def _cuts(numbers: DataFrame) -> DataFrame:
-    """Per ``number_id`` and ``place``: the keys of the ``whole`` text and of the ``rest`` without that place.
+def _without(text: Column, place: Column) -> Column:
+    return F.when(place == WHOLE, text).otherwise(F.overlay(text, F.lit(""), place, 1))
 
-    Cutting any of a run of equal characters leaves the same rest; ``starts_run`` marks one of them.
-    """
+
+def _texts(numbers: DataFrame) -> DataFrame:
+    folded = numbers.select("number_id", _folded("policy_number").alias("text"))
+    return folded.withColumn("length", F.length("text"))
+
+
+def _short_cuts(numbers: DataFrame) -> DataFrame:
+    """The cuts that leave at most ``SHORT_LENGTH`` characters. They need no shuffle and no sort."""
+    text, length, place = F.col("text"), F.col("length"), F.col("place")
+    first_place = F.when(length <= SHORT_LENGTH, WHOLE).when(length == SHORT_LENGTH + 1, 1)
+    starts_run = (place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1))
+    return _texts(numbers).withColumn("place", F.explode(F.sequence(first_place, length))).select(
+        "number_id", length, place, _without(text, place).alias("rest"), starts_run.alias("starts_run")
+    )
+
+
+def _long_cuts(numbers: DataFrame) -> DataFrame:
+    """The cuts that leave more. Their keys hold a hyphen, which no folded text does."""
     place, character = F.col("place"), F.col("character")
     along = Window.partitionBy("number_id").orderBy(place)
 
@@ -49,43 +70,58 @@ def _cuts(numbers: DataFrame) -> DataFrame:
         after = gathered(seed, 1, Window.unboundedFollowing).bitwiseXOR(gathered(seed, 1, Window.currentRow))
         return F.when(place == WHOLE, whole(seed)).otherwise(before.bitwiseXOR(after))
 
-    characters = F.array_prepend(F.regexp_extract_all(_folded("policy_number"), F.lit("(?s)."), 0), "")
+    characters = F.array_prepend(F.regexp_extract_all("text", F.lit("(?s)."), 0), "")
+    key = F.concat_ws("-", *(F.hex(rest(seed)) for seed in HASH_SEEDS))
     return (
-        numbers.repartition("number_id")
-        .select("number_id", F.posexplode(characters).alias("place", "character"))
+        _texts(numbers.where(F.octet_length("policy_number") > SHORT_LENGTH))
+        .repartition("number_id")
+        .select("number_id", "length", F.posexplode(characters).alias("place", "character"))
         .select(
-            "number_id", place,
-            F.array(*map(whole, HASH_SEEDS)).alias("whole"), F.array(*map(rest, HASH_SEEDS)).alias("rest"),
+            "number_id", "length", place, key.alias("rest"),
             (character != F.lag(character).over(along)).alias("starts_run"),
         )
+        .where(F.col("length") - (place != WHOLE).cast("int") > SHORT_LENGTH)
     )
 
 
-def _probes(mistyped: DataFrame) -> DataFrame:
-    """The cuts of the register that would equal each mistyped number without its ``typed_place``."""
+def _cuts(numbers: DataFrame) -> DataFrame:
+    """Per ``number_id`` and ``place``: its ``length`` and the key of the ``rest`` without that place.
+
+    Cutting any of a run of equal characters leaves the same rest; ``starts_run`` marks one of them.
+    """
+    return _short_cuts(numbers).unionByName(_long_cuts(numbers))
 
-    def probe(edit: str, applies: Column, typed_place: Column, place: Column) -> Column:
-        rest = F.when(typed_place == WHOLE, F.col("whole")).otherwise(F.col("rest"))
-        return F.struct(*renamed(
-            applies=applies, edit=F.lit(edit), typed_place=typed_place, place=place, rest=rest
-        ))
 
+def _probes(typed_cuts: DataFrame) -> DataFrame:
+    """The cuts of the register that would equal each mistyped number without its ``typed_place``.
+
+    A whole number may be right or lack a character anywhere. A character that is cut from it may have
+    replaced another or have been added.
+    """
     place, nowhere = F.col("place"), F.lit(WHOLE)
-    probes = F.array(
-        probe("none", place == WHOLE, nowhere, nowhere),
-        probe("replaced", place != WHOLE, place, place),
-        probe("added", (place != WHOLE) & F.col("starts_run"), place, nowhere),
-        probe("omitted", F.lit(True), nowhere, place + 1),
+    places = (
+        F.when(place == WHOLE, F.sequence(nowhere, F.col("length") + 1))
+        .when(F.col("starts_run"), F.array(place, nowhere))
+        .otherwise(F.array(place))
     )
-    return _cuts(mistyped).select("number_id", F.inline(probes)).where("applies")
+    return typed_cuts.select("number_id", "rest", *renamed(typed_place=place, place=F.explode(places)))
+
+
+def _within_reach(cuts: DataFrame, others: DataFrame) -> DataFrame:
+    """The cuts that occur in ``others``, and perhaps a few more. Broadcasts one small row per other rest."""
+    place = F.col("place")
+    wanted = others.groupBy(F.xxhash64("rest").alias("wanted")).agg(
+        F.min(F.when(place != WHOLE, place)).alias("first_place"), F.max(place).alias("last_place")
+    )
+    is_in_place = (place == WHOLE) | place.between(F.col("first_place"), F.col("last_place"))
+    return cuts.join(F.broadcast(wanted), (F.xxhash64("rest") == F.col("wanted")) & is_in_place, "left_semi")
 
 
 def _verified_suggestion() -> Column:
     """The suggestion, once the texts behind its ``hit`` have been compared. Colliding keys stop the job."""
 
     def cut(number: str, place: str) -> Column:
-        text = _folded(number)
-        return F.concat(F.left(text, F.col(place) - 1), F.substr(text, F.col(place) + 1))
+        return _without(_folded(number), F.col(place))
 
     differs = cut("policy_number", "hit.typed_place") != cut("suggestion", "hit.place")
     return F.when(differs, F.raise_error("two different cuts share a key")).otherwise(F.col("suggestion"))
@@ -98,29 +134,36 @@ def suggest_policy_numbers(
 
     Gives their ``distance`` (0 or 1), how many ``candidates`` are that near and the lowest of them.
     """
-    known = assign_ids(distinct_keys(policies, "policy_number"), ["policy_number"], "number_id")
-    unknown = distinct_keys(typed, "policy_number").join(known, "policy_number", "left_anti")
+    registered = distinct_keys(policies, "policy_number").withColumn("is_known", F.lit(True))
+    numbers = pin(registered.join(distinct_keys(typed, "policy_number"), "policy_number", "full"))
+    known = assign_ids(numbers.where("is_known").drop("is_known"), ["policy_number"], "number_id")
+    unknown = numbers.where(F.isnull("is_known")).drop("is_known")
     mistyped = pin(unknown.withColumn("number_id", F.monotonically_increasing_id()))
-    probes = pin(_probes(mistyped))
-
-    cuts = _cuts(known)
-    if probes.count() <= max_broadcast_cuts:
-        wanted = F.broadcast(probes.select(F.xxhash64(*CUT).alias("wanted")))
-        cuts = cuts.join(wanted, F.xxhash64(*CUT) == F.col("wanted"), "left_semi")
+    typed_cuts = pin(_cuts(mistyped))
+
+    probes = _probes(typed_cuts)
+    if typed_cuts.count() <= max_broadcast_cuts:
+        cuts = pin(_within_reach(_cuts(known), probes))
+        # These cuts have only rests that were just broadcast, so the same bound holds for them.
+        probes = _within_reach(probes, cuts)
+    else:
+        cuts = pin(having_key(_cuts(known), probes, CUT))
     index = cuts.groupBy(*CUT).agg(
         F.count("*").alias("numbers"),
         F.count_if("starts_run").alias("numbers_once"),
         F.min("number_id").alias("lowest"),
     )
 
-    found = F.when(F.col("edit") == "omitted", F.col("numbers_once")).otherwise(F.col("numbers"))
+    typed_is_cut, known_is_cut = F.col("typed_place") != WHOLE, F.col("place") != WHOLE
+    found = F.when(known_is_cut & ~typed_is_cut, F.col("numbers_once")).otherwise(F.col("numbers"))
     by_distance = (
         lookup(probes, index, CUT, "inner")
-        .groupBy("number_id", (F.col("edit") != "none").cast("int").alias("distance"))
+        .groupBy("number_id", (typed_is_cut | known_is_cut).cast("int").alias("distance"))
         .agg(F.sum(found).alias("candidates"), F.min(F.struct("lowest", "place", "typed_place")).alias("hit"))
         .withColumn("lowest", F.col("hit.lowest"))
     )
-    texts = known.select(F.col("number_id").alias("lowest"), F.col("policy_number").alias("suggestion"))
+    reached = sifted(known, "number_id", id_sieve(cuts.select("number_id")))
+    texts = reached.select(F.col("number_id").alias("lowest"), F.col("policy_number").alias("suggestion"))
     nearest = first_per_key(by_distance, "number_id", "distance").join(texts, "lowest")
     return mistyped.join(nearest, "number_id", "left").select(
         "policy_number", "distance", F.zeroifnull("candidates").alias("candidates"),

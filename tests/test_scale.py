@@ -12,6 +12,7 @@ from premium_ledger.operators import keyed, scope
 from premium_ledger.operators.commission import posting_amounts
 from premium_ledger.operators.context import policy_book
 from premium_ledger.operators.keyed import broadcast_if_small, having_key, lookup
+from premium_ledger.operators.suggestions import suggest_policy_numbers
 from premium_ledger.plans import intake, maintenance, posting
 from premium_ledger.queries import NEXT_RUN, audits, commissions, desk, finance, policies
 from premium_ledger.session import shared_folder
@@ -225,6 +226,17 @@ def test_an_import_cleans_its_cells_once_and_joins_staging_once(scattered, small
     assert sum("/staging.parquet" in plan for plan in plans) == 1
 
 
+def test_suggestions_sort_only_long_numbers_and_sift_what_they_shuffle(scattered, pinned_plans):
+    known = scattered.range(100, 200).selectExpr("concat('MTR/', id) AS policy_number")
+    typed = scattered.sql("SELECT 'MTX/150' AS policy_number")
+    found = suggest_policy_numbers(typed, known, max_broadcast_cuts=len("MTX/150") + 1)
+    _, of_register = (plan for plan in pinned_plans if "Window" in plan)
+    assert "octet_length" in of_register.partition("Window")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", of_register)
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", _plan(found))) == 2
+    assert [tuple(row) for row in found.collect()] == [("MTX/150", 1, 1, "MTR/150")]
+
+
 def test_the_desks_arguments_reach_the_scan(scattered, small_dir, pinned_plans):
     assert "EqualTo(id,7)" in _plan(desk.collection_details(scattered, small_dir, ids=[7]))
     assert "EqualTo(policy_number,P7)" in _plan(policies.lookup_policies(scattered, small_dir, ["P7"]))

@@ -5,7 +5,7 @@ import string
 
 import pytest
 
-from premium_ledger.operators.suggestions import MAX_BROADCAST_CUTS, suggest_policy_numbers
+from premium_ledger.operators.suggestions import MAX_BROADCAST_CUTS, SHORT_LENGTH, suggest_policy_numbers
 
 FOLD = str.maketrans(string.ascii_lowercase + "-", string.ascii_uppercase + "/")
 
@@ -46,3 +46,28 @@ def test_no_candidate_is_missed_or_counted_twice(spark, max_broadcast_cuts):
         max_broadcast_cuts,
     )
     assert {row[0]: tuple(row[1:]) for row in found.collect()} == wanted
+
+
+def _suggestions(spark, typed: list, known: list, *limit: int) -> dict:
+    tables = (spark.createDataFrame(zip(numbers), "policy_number string") for numbers in (typed, known))
+    rows = suggest_policy_numbers(*tables, *limit).collect()
+    assert len(rows) == len({row[0] for row in rows})
+    return {row[0]: tuple(row[1:]) for row in rows}
+
+
+@pytest.mark.parametrize("max_broadcast_cuts", [MAX_BROADCAST_CUTS, 0])
+def test_edits_are_found_between_short_and_long_numbers_among_nulls_and_repeats(spark, max_broadcast_cuts):
+    known, wanted = [""], {"Z": (1, 1, "")}
+    for length, letters in zip(range(SHORT_LENGTH - 1, SHORT_LENGTH + 4), ["Aé", "Bو", "C😀", "Dü", "Eñ"]):
+        for letter in letters:
+            number = "/" + letter * (length - 1)
+            known.append(number)
+            edited = (number[1:], number[:-1], number + letter, f"9{number}", f"{number[:-1]}9")
+            wanted |= dict.fromkeys(edited, (1, 1, number))
+            wanted |= {f"-{number[1:]}": (0, 1, number), f"{letter}/{number[2:]}": (None, 0, None)}
+    assert _suggestions(spark, [*wanted, None, ""] * 2, [*known, None] * 2, max_broadcast_cuts) == wanted
+
+
+def test_an_empty_queue_or_register_suggests_nothing(spark):
+    assert _suggestions(spark, [], ["P1"]) == {}
+    assert _suggestions(spark, ["P1"], []) == {"P1": (None, 0, None)}
