@@ -120,8 +120,19 @@ class Classifier:
         return cls(np.frombuffer(spark.read.parquet(path).first().parameters, np.float32))
 
 
+def _one_text_each(labelled: DataFrame) -> DataFrame:
+    """The greatest ``text`` per id and label, pinned. Only the texts of repeated ids are shuffled for it."""
+    labelled, keys = pin(labelled), ["doc_id", "label"]
+    repeated = pin(labelled.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
+    if repeated.isEmpty():
+        return labelled
+    single = labelled.join(F.broadcast(repeated), keys, "left_anti")
+    several = labelled.join(F.broadcast(repeated), keys, "left_semi")
+    return pin(single.unionByName(several.groupBy(*keys).agg(F.max("text").alias("text"))))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """A ``text`` for each of at most ``max_examples`` labels, which bounds the broadcast."""
+    """A pinned ``text`` for each of at most ``max_examples`` labels, which bounds the broadcasts."""
     chosen = (
         labels.selectExpr("CAST(doc_id AS long) AS doc_id", "TRY_CAST(label AS int) AS label")
         .where(F.col("doc_id").isNotNull() & F.col("label").between(0, training.n_classes - 1))
@@ -129,8 +140,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         .orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "label")
         .limit(training.max_examples)
     )
-    labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return _one_text_each(ids_and_texts(docs).join(F.broadcast(chosen), "doc_id"))
 
 
 def _pass(
@@ -173,7 +183,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Trai
     counts once and conflicting ones both count. Of several texts under one id, the greatest is used.
     Without any example, all classes stay equally likely.
     """
-    examples = pin(_examples(docs, labels, training))
+    examples = _examples(docs, labels, training)
     n_shards = math.ceil(examples.count() / training.examples_per_shard)
     model = Classifier.untrained(training.n_classes, training.seed)
     for number in range(training.passes if n_shards else 0):

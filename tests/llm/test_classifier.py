@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from premium_ledger.llm import queries
+from premium_ledger.llm import classifier, queries
 from premium_ledger.llm.classifier import Classifier, Training, classify, features, fit_classifier
+from premium_ledger.session import pin
 from tests.llm.corpus import ODD_ROWS, documents, prose, table, with_clashing_columns
 
 QUICK = Training(steps=400, examples_per_shard=25, passes=2)
@@ -62,6 +63,25 @@ def test_the_model_does_not_depend_on_partitioning(spark, scattered):
     assert np.array_equal(one.parameters, other.parameters)
 
 
+def test_texts_are_grouped_only_under_repeated_ids_where_the_greatest_is_learnt(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return pin(rows)
+
+    monkeypatch.setattr(classifier, "pin", recorded)
+    rows = [(1, "pears"), (2, None), (3, "plums"), (4, "figs")]
+    labels = labels_of(spark, [(1, 0), (1, 1), (1, 1), (2, 0), (3, 1), (4, 0), (None, 1), (99, 1)])
+    plain = fit_classifier(documents(spark, rows), labels, QUICK)
+    assert not any("max(text" in plan for plan in plans)
+
+    repeats = [(1, "apples"), (1, None), (2, ""), (3, "plums"), (None, "quinces")]
+    repeated = fit_classifier(documents(spark, [*repeats, *rows, *repeats]), labels, QUICK)
+    assert "LeftSemi" in plans[-1].partition("partial_max(text")[2]
+    assert np.array_equal(plain.parameters, repeated.parameters)
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir).collect()
     quality = {row.doc_id: row.quality for row in queries.read_table(spark, medium_dir, "labels").collect()}
